@@ -44,6 +44,11 @@ def _site_form_as_iso(text: Column) -> Column:
     return F.concat(F.concat_ws("-", year, month, day), F.lit("T"), clock, offset)
 
 
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The elapsed microseconds. Subtracting timestamps would follow the session's daylight saving changes."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
 def period_number(instant: ColumnOrName, seconds: int) -> Column:
     """The number of whole periods of ``seconds`` from the Unix epoch to ``instant``, negative before it."""
     micros, width = F.unix_micros(instant), F.lit(seconds * MICROS_PER_SECOND)

@@ -7,6 +7,9 @@ from reviewlake.functions import ColumnOrName, as_column
 
 _INTEGER = r"^\s*+([+-]?[0-9]++)(?:\.[0-9]*+)?\s*+\z"
 
+# 2**14 registers: at most 16 kB per sketch, for a standard error of about 0.8%.
+_SKETCH_PRECISION = 14
+
 
 def to_int(value: ColumnOrName) -> Column:
     """Read a text or number as a 32-bit integer, cutting off any fraction.
@@ -22,3 +25,8 @@ def to_int(value: ColumnOrName) -> Column:
 def sum_or_zero(value: ColumnOrName) -> Column:
     """The sum of whole numbers, 0 rather than null if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """An aggregate HyperLogLog sketch of the distinct values, which can be merged with others before estimating."""
+    return F.hll_sketch_agg(value, _SKETCH_PRECISION)

@@ -81,10 +81,15 @@ class Inputs:
         """The distinct pairs of a book and a listed, known author."""
         return reporting_credits(linked_by(self.books, "list"), self.authors)
 
+    @cached_property
+    def lead_credits(self) -> DataFrame:
+        """The title, author and language that the feature table shows for each book."""
+        return lead_credits(self.books, self.authors)
+
     @cached_property
     def featured_books(self) -> DataFrame:
         """The book-level columns of the feature table, one row per book."""
-        return lead_credits(self.books, self.authors).join(book_metrics(self.ratings), "book_id")
+        return self.lead_credits.join(book_metrics(self.ratings), "book_id")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -94,4 +99,4 @@ class Inputs:
     @cached_property
     def featured_reviews(self) -> DataFrame:
         """``features`` without the two book metrics, which saves a pass over the reviews."""
-        return describe_reviews(self.clean, lead_credits(self.books, self.authors), self.hot_books)
+        return describe_reviews(self.clean, self.lead_credits, self.hot_books)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.operators.ranking import distinct_rows
-from reviewlake.operators.rows import project, require_not_null
+from reviewlake.operators.rows import project, require_not_null, stack
 from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, SchemaError, require_columns
 
@@ -74,6 +74,11 @@ def build_bridge(books: DataFrame, authors: DataFrame) -> DataFrame:
             return bridge_from_name(books, authors)
 
 
+def links_of_every_kind(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """The links that each of the catalog's link columns gives, labelled in ``link_kind``."""
+    return stack({kind: build_bridge(linked_by(books, kind), authors) for kind in link_kinds(books)}, "link_kind")
+
+
 def author_credits(books: DataFrame) -> DataFrame:
     """One row per entry of a nested ``authors`` list, with its position from 1; one row of nulls for no entry."""
     entries = books.select("*", F.posexplode_outer("authors").alias("index", "entry"))

@@ -24,6 +24,11 @@ REPORTING_KEYS = (*REVIEW_IDS, "author_id")
 REPORTING_DEFAULTS = {"language": "Unknown", "n_votes": 0}
 
 
+def with_default_language(df: DataFrame) -> DataFrame:
+    """Give a null ``language`` its reporting default. Other values, the empty one included, stay."""
+    return fill_defaults(df, {"language": REPORTING_DEFAULTS["language"]})
+
+
 def prepare_reporting(curated: DataFrame) -> DataFrame:
     """Fix types, drop rows with invalid keys or ratings, fill defaults, title-case names and read the date."""
     require_columns(curated, CURATED_REVIEWS.names, "curated reviews")

@@ -79,8 +79,7 @@ def clean_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -
 def build_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the book-to-author links that each of the catalog's link columns gives."""
     inputs = Inputs(spark, data_dir)
-    catalogs = {kind: linking.linked_by(inputs.books, kind) for kind in linking.link_kinds(inputs.books)}
-    return stack({kind: linking.build_bridge(books, inputs.authors) for kind, books in catalogs.items()}, "link_kind")
+    return linking.links_of_every_kind(inputs.books, inputs.authors)
 
 
 def curate_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block. Its lineage stays, so lost partitions are rebuilt."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of the size of ``df``. It runs no job, and is reliable only close to a scan."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

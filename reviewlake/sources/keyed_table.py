@@ -42,7 +42,10 @@ class KeyedTable:
 
         A stream passes its own ``version`` for each batch, so that a replayed batch changes nothing.
         """
-        version = (self.version() or 0) + 1 if version is None else version
+        latest = self.version() or 0
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest} and cannot take {version}; was a checkpoint lost?")
         write_once(rows.select(self.schema.names), self.path, f"update={version}")
         if len(self._versions()[1]) >= self.updates_per_snapshot:
             self.compact()
@@ -66,6 +69,10 @@ class KeyedTable:
         untouched = stored.join(updated, list(self.keys), "left_anti")
         return newest.select(self.schema.names).unionByName(untouched)
 
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that the upsert with this version stored."""
+        return self._scan("update", [version]).select(self.schema.names)
+
     def _versions(self, up_to: int | None = None) -> tuple[list[int], list[int]]:
         """The last snapshot, if any, and the updates after it."""
         found: dict[str, list[int]] = {"snapshot": [], "update": []}

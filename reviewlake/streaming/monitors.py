@@ -1,0 +1,92 @@
+"""Streams that watch the change feed for signs of trouble."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from reviewlake.changes.feed import is_type
+from reviewlake.functions.dates import DAY, HOUR, MICROS_PER_SECOND, micros_between, period_number
+from reviewlake.functions.text import is_blank
+from reviewlake.operators.cleaning import valid_reviews
+from reviewlake.operators.profiling import gap_measures
+from reviewlake.schemas import BIGINT, INT, STRING, TIMESTAMP, record
+from reviewlake.sources.folders import read_parquet
+from reviewlake.sources.keyed_table import KeyedTable
+from reviewlake.streaming.base import Stream, first_deliveries
+
+HOURLY_PROFILE = record(
+    hour_start=TIMESTAMP,
+    total_rows=BIGINT,
+    null_review_id=BIGINT,
+    null_book_id=BIGINT,
+    null_user_id=BIGINT,
+    null_rating=BIGINT,
+    empty_text=BIGINT,
+    late_rows=BIGINT,
+)
+REVISIONS = record(
+    create_change_id=BIGINT,
+    edit_change_id=BIGINT,
+    review_id=STRING,
+    book_id=STRING,
+    first_rating=INT,
+    new_rating=INT,
+    seconds_between=BIGINT,
+)
+
+
+class QualityProfileStream(Stream):
+    """Counts gaps and late arrivals per UTC hour of receipt. Redeliveries count, and deletes do not."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.hours = KeyedTable(spark, self.path("hourly_profile"), HOURLY_PROFILE, ["hour_start"])
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        is_late = micros_between("changed_at", "received_at") > HOUR * MICROS_PER_SECOND
+        hours = (
+            rows.where(~is_type("delete"))
+            .groupBy(F.window("received_at", "1 hour"))
+            .agg(*gap_measures(), F.count_if(is_late).alias("late_rows"))
+            .withColumn("hour_start", F.col("window.start"))
+        )
+        return hours.writeStream.outputMode("update").foreachBatch(self.store_batch)
+
+    def store_batch(self, batch: DataFrame, number: int) -> None:
+        self.hours.upsert(batch, number + 1)
+
+    def result(self) -> DataFrame:
+        return self.hours.read()
+
+
+class RatingRevisionStream(Stream):
+    """Pairs each new review with its edits of the next 24 hours that give another rating, whichever arrives first.
+
+    The day is part of the join key, so a much-edited review is spread over tasks and is never compared with
+    changes that are more than two days away.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.revisions = self.folder("revisions")
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        valid = valid_reviews(rows).where(~is_blank("review_id")).withColumn("day", period_number("changed_at", DAY))
+        common = ["review_id", "day", "change_id", "rating", "changed_at"]
+        creates = first_deliveries(valid.where(is_type("create")).select(*common, "book_id")).withColumnsRenamed(
+            {"change_id": "create_change_id", "rating": "first_rating", "changed_at": "created_at"}
+        )
+        edits = first_deliveries(valid.where(is_type("edit")).select(common)).withColumnsRenamed(
+            {"change_id": "edit_change_id", "rating": "new_rating", "changed_at": "edited_at"}
+        )
+        delay = micros_between("created_at", "edited_at")
+        revisions = (
+            creates.withColumn("day", F.explode(F.array("day", F.col("day") + 1)))
+            .join(edits, ["review_id", "day"])
+            .where(delay.between(0, DAY * MICROS_PER_SECOND) & (F.col("first_rating") != F.col("new_rating")))
+            .withColumn("seconds_between", F.floor(delay / MICROS_PER_SECOND))
+        )
+        return revisions.select(REVISIONS.names).writeStream.format("parquet").option("path", self.revisions)
+
+    def result(self) -> DataFrame:
+        return read_parquet(self.spark, self.revisions, REVISIONS)
