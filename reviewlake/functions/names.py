@@ -1,17 +1,35 @@
 """Expressions for comparing people's names."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewlake.functions import ColumnOrName, as_column
 from reviewlake.functions.text import normalize_text
 
+# The Latin letters that are a base letter plus marks, and those base letters.
+_ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", letter)) > 1)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def fold_name(name: ColumnOrName) -> Column:
     """A name in lower case with single inner spaces and no outer ones. Accents stay."""
     return F.regexp_replace(normalize_text(name), " {2,}", " ")
 
 
+def plain_name(name: ColumnOrName) -> Column:
+    """A name without what varies between records of one person: case, accents, punctuation and ``Family, Given`` order."""
+    reordered = F.regexp_replace(name, r"^([^,]+),([^,]+)\z", "$2 $1")
+    unaccented = F.regexp_replace(F.translate(F.lower(reordered), _ACCENTED, _UNACCENTED), r"[\u0300-\u036f]", "")
+    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def abbreviated(name: ColumnOrName) -> Column:
+    """A ``plain_name`` with its given name cut to the initial."""
+    return F.regexp_replace(name, r"^(.)\S* ", "$1 ")
+
+
 def one_edit_keys(text: ColumnOrName) -> Column:
     """Join keys of which two texts share one if they are equal or one insertion, deletion or replacement apart.
 

@@ -33,6 +33,11 @@ def tokenize(text: ColumnOrName) -> Column:
     return F.split(text, " ")
 
 
+def bare_words(text: ColumnOrName) -> Column:
+    """The runs of letters in any script, without the digits, punctuation and markup tags around them."""
+    return F.regexp_extract_all(F.regexp_replace(text, "</?[a-zA-Z][^<>]*+>", " "), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def word_count(text: ColumnOrName) -> Column:
     """The number of pieces that ``tokenize`` gives, counted as spaces plus one without building them."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1

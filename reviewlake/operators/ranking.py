@@ -1,12 +1,17 @@
 """Deduplication and top-k per group, with the same result on every run."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import ColumnOrName
 from reviewlake.operators.skew import HotKeys
+from reviewlake.session import materialize
+
+# monotonically_increasing_id keeps the position within the partition in this many low bits.
+_OFFSET_BITS = 33
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -39,6 +44,18 @@ def surplus_rows(
     return heats.unionByName(finals).where(F.col("_place") > 1).select(df.columns)
 
 
+def numbered(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, without the single task that a window over everything needs.
+
+    The rows are sorted across partitions and stored. Only the size of each partition is fetched.
+    """
+    ordered = materialize(df.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    partition, offset = F.shiftright(name, _OFFSET_BITS), F.col(name).bitwiseAND(2**_OFFSET_BITS - 1)
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    return ordered.withColumn(name, F.lit(list(starts))[partition.cast("int")] + offset)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove the rows that equal another in every column, null being equal to null."""
     return df.distinct()

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from reviewlake.analytics import jobs as analytics
 from reviewlake.changes import jobs as changes
 from reviewlake.graph import jobs as graph
+from reviewlake.models import jobs as models
 from reviewlake.plans import jobs as flow
 from reviewlake.plans import steps
 from reviewlake.quality import jobs as quality
 from reviewlake.streaming import jobs as streaming
 
-JOB_MODULES = (flow, quality, analytics, changes, streaming, graph, steps)
+JOB_MODULES = (flow, quality, analytics, changes, streaming, graph, models, steps)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
