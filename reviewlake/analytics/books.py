@@ -5,14 +5,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions.dates import DAY, utc_day
+from reviewlake.functions.dates import DAY, parse_date_added, utc_day
 from reviewlake.functions.numbers import to_int
 from reviewlake.operators.aggregates import rating_totals
-from reviewlake.operators.cleaning import dated, with_instant
+from reviewlake.operators.cleaning import dated
 from reviewlake.operators.ranking import top_per_group
 from reviewlake.operators.reporting import with_default_language
 from reviewlake.operators.rows import MAX_RATING, MIN_RATING
-from reviewlake.operators.skew import attach
+from reviewlake.operators.skew import spread_join
+from reviewlake.session import materialize
 
 _RECENT_SECONDS = 30 * DAY
 
@@ -83,15 +84,13 @@ def metrics_as_of_review(reviews_clean: DataFrame) -> DataFrame:
     Unlike the book metrics of the feature table, these leak nothing from the review's future. Reviews of the same
     instant do not see each other, and an undated review gets nulls.
     """
-    reviews = with_instant(reviews_clean).withColumn("second", F.unix_seconds("date_added_ts"))
+    second = F.unix_seconds(parse_date_added("date_added")).alias("second")
+    reviews = materialize(reviews_clean.select("review_id", "book_id", "rating", second))
     standings = _standings(reviews.where(F.col("second").isNotNull()))
-    # Undated reviews match nothing. Each gets its own impossible second, so that they do not pile up on one key.
-    impossible = F.xxhash64("review_id").bitwiseAND(2**62 - 1) + 2**62
-    probes = reviews.select("review_id", "book_id", "date_added_ts", F.coalesce("second", impossible).alias("second"))
-    return attach(probes, standings, ["book_id", "second"], "left").select(
+    return spread_join(reviews, standings, ["book_id", "second"], "left").select(
         "review_id",
         "book_id",
-        "date_added_ts",
+        F.timestamp_seconds("second").alias("date_added_ts"),
         F.col("written").alias("prior_reviews"),
         F.try_divide("stars", "written").alias("prior_avg_rating"),
         (F.col("written") - F.col("aged")).alias("prior_30d_reviews"),

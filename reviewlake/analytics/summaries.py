@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.dates import parse_date_added, utc_day
@@ -49,20 +49,20 @@ def correlations(table: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) ->
 
     It is null for fewer than two rows or a constant column, where Spark's ``corr`` fails in ANSI mode.
     """
-
-    def describe(first: str, second: str) -> Column:
-        x, y = F.when(F.col(second).isNotNull(), F.col(first)), F.when(F.col(first).isNotNull(), F.col(second))
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        return F.struct(
-            F.lit(first).alias("feature_a"),
-            F.lit(second).alias("feature_b"),
-            F.count(x).alias("pair_count"),
-            F.when(both_vary, pearson).alias("correlation"),
-        )
-
-    pairs = F.array(*[describe(first, second) for first, second in combinations(columns, 2)])
-    return table.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(columns, 2))
+    points = F.array(*[F.struct(*pair).cast("struct<x: double, y: double>") for pair in pairs])
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    measured = (
+        table.select(F.posexplode(points).alias("pair", "point"))
+        .select("pair", "point.*")
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
+    )
+    names = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b")) for a, b in pairs])
+    every_pair = table.sparkSession.range(1).select(F.posexplode(names).alias("pair", "names"))
+    return every_pair.join(measured, "pair", "left").fillna({"pair_count": 0}).select("names.*", "pair_count", "correlation")
 
 
 def length_quantiles(features: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

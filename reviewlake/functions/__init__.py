@@ -1,5 +1,9 @@
 """Column expressions. All are built from Spark's own functions and give the same result under any session settings."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,18 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of ``conditions``; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of ``conditions``; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def fenced(value: Column) -> Column:
+    """A costly value as a one-row generator. Filters are not pushed through one, so they cannot recompute it."""
+    return F.explode(F.array(value))

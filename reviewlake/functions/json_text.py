@@ -5,13 +5,14 @@ reprints the non-string values that it reads as text (``4.50`` as ``4.5``). A si
 damaged line nor alter a value, so these expressions close those gaps around it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.schemas import STRING, record
+from reviewlake.functions import all_of, any_of
+from reviewlake.schemas import STRING, field_types, record
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -19,7 +20,12 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 _VERBATIM_DEPTH = 24
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_MAY_BE_REPRINTED = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'
+
+# How a reprinted list, object, infinity or fraction begins.
+_REPRINT = r'^(?:[\[{"]|-?[0-9]++\.)'
+
+# The one value whose reprint, 0, does not give itself away.
+_NEGATIVE_ZERO = r"-0[,}\s]"
 
 
 def _value_pattern() -> str:
@@ -39,10 +45,14 @@ def parse_object(line: Column, schema: T.StructType) -> Column:
 
     A string field takes any value: a JSON string unescaped, anything else as written. A field declared as a
     list of records must hold null or a list of objects and nulls. A field of any other type must convert to it.
-    Of a repeated name the last counts.
+    Of a repeated name the last counts. Most lines are parsed once; only doubtful ones get a second look.
     """
-    parts = F.struct(_strict_fields(line, schema.names).alias("fields"), _verbatim_members(line).alias("members"))
-    return _once(parts, lambda part: _typed_record(part["fields"], part["members"], schema))
+
+    def unless_doubtful(row: Column) -> Column:
+        doubtful = row.isNull() | _looks_reprinted(row, schema) | line.rlike(_NEGATIVE_ZERO)
+        return F.when(doubtful, _parse_verbatim(line, schema)).otherwise(row)
+
+    return _once(_parse_strictly(line, schema), unless_doubtful)
 
 
 def member_types(line: Column) -> Column:
@@ -57,7 +67,7 @@ def member_types(line: Column) -> Column:
             last, lambda entry: F.struct(entry["key"].alias("field_name"), _type_of(entry["value"]).alias("json_type"))
         )
 
-    return F.when(_strict_fields(line, ["any"]).isNotNull(), _once(members, last_of_each_name))
+    return F.when(_parse_strictly(line, record(any=STRING)).isNotNull(), _once(members, last_of_each_name))
 
 
 def _type_of(value: Column) -> Column:
@@ -76,57 +86,66 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _strict_fields(line: Column, names: Sequence[str]) -> Column:
-    """The named fields as text, or null unless ``line`` is exactly one standard JSON object.
+def _parse_strictly(line: Column, schema: T.StructType) -> Column:
+    """``from_json``, but null unless ``line`` is exactly one standard JSON object.
 
-    The line is parsed inside an envelope that ends with the line's own hash. Trailing text either breaks the
-    envelope, adds a second entry or keeps the parser from reaching that hash.
+    The line is parsed as the middle of a list, between two entries that hold the line's own hash. Whatever it has
+    besides one object breaks the list, lengthens it or parts it from one of those seals.
     """
     seal = F.xxhash64(line).cast("string")
-    envelope = F.concat(F.lit('{"entries":['), line, F.lit('],"seal":"'), seal, F.lit('"}'))
-    schema = record(entries=T.ArrayType(record(**dict.fromkeys(names, STRING))), seal=STRING, error=STRING)
-
-    def only_entry(parsed: Column) -> Column:
-        intact = parsed["error"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["entries"]) == 1)
-        return F.when(intact, F.get(parsed["entries"], 0))
-
-    return _once(F.from_json(envelope, schema, _OPTIONS), only_entry)
-
-
-def _verbatim_members(line: Column) -> Column:
-    """Names and values as written, last first. Null for the many lines in which nothing can be reprinted."""
-    names = F.reverse(F.json_object_keys(line))
-    values = F.reverse(F.regexp_extract_all(line, F.lit(_MEMBER_VALUES), 1))
-    return F.when(line.rlike(_MAY_BE_REPRINTED), F.struct(names.alias("names"), values.alias("values")))
-
+    envelope = F.concat(F.lit('{"entries":[{"_seal":'), seal, F.lit("},"), line, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+
+    def middle_entry(parsed: Column) -> Column:
+        first, middle, last = (F.get(parsed["entries"], index) for index in range(3))
+        sealed = (F.size(parsed["entries"]) == 3) & (first["_seal"] == last["_seal"]) & (last["_seal"] == seal)
+        return F.when(parsed["error"].isNull() & sealed, middle.dropFields("_seal"))
+
+    envelope_schema = record(entries=T.ArrayType(record(**field_types(schema), _seal=STRING)), error=STRING)
+    return _once(F.from_json(envelope, envelope_schema, _OPTIONS), middle_entry)
+
+
+def _looks_reprinted(value: Column, data_type: T.DataType) -> Column:
+    match data_type:
+        case T.StructType():
+            return any_of(_looks_reprinted(value[field.name], field.dataType) for field in data_type)
+        case T.ArrayType():
+            return F.exists(value, lambda entry: _looks_reprinted(entry, data_type.elementType))
+        case T.StringType():
+            return value.rlike(_REPRINT)
+        case _:
+            return F.lit(False)
+
+
+def _parse_verbatim(line: Column, schema: T.StructType) -> Column:
+    """``parse_object`` the slow way, cutting each non-string value out of the line itself."""
+    members = F.struct(
+        _parse_strictly(line, record(**dict.fromkeys(schema.names, STRING))).alias("parsed"),
+        F.reverse(F.json_object_keys(line)).alias("names"),
+        F.reverse(F.regexp_extract_all(line, F.lit(_MEMBER_VALUES), 1)).alias("written"),
+    )
 
-def _verbatim_value(members: Column, name: str, parsed: Column) -> Column:
-    """The member as written, or null if it is a string, is null or needs no correction."""
-    written = F.get(members["values"], F.array_position(members["names"], name).cast("int") - 1)
-    too_deep = F.size(members["names"]) != F.size(members["values"])
-    return F.when(too_deep, parsed).when(parsed.isNotNull() & ~written.startswith('"'), written)
+    def to_record(found: Column) -> Column:
+        def unless_a_value_was_lost(row: Column) -> Column:
+            return F.when(all_of(found["parsed"][name].isNull() | row[name].isNotNull() for name in schema.names), row)
 
+        converted = F.struct(*[_verbatim_field(found, field).alias(field.name) for field in schema])
+        return F.when(found["parsed"].isNotNull(), _once(converted, unless_a_value_was_lost))
 
-def _typed_record(fields: Column, members: Column, schema: T.StructType) -> Column:
-    def convert(field: T.StructField) -> Column:
-        verbatim = _verbatim_value(members, field.name, fields[field.name])
-        match field.dataType:
-            case T.ArrayType(elementType=T.StructType() as entry_schema):
-                return _record_list(verbatim, entry_schema)
-            case T.ArrayType() | T.MapType() | T.StructType():
-                return F.from_json(verbatim, field.dataType)
-            case _:
-                return F.coalesce(verbatim, fields[field.name]).try_cast(field.dataType)
+    return _once(members, to_record)
 
-    def unless_a_value_was_lost(row: Column) -> Column:
-        fits = F.lit(True)
-        for field in schema:
-            if field.dataType != STRING:
-                fits &= fields[field.name].isNull() | row[field.name].isNotNull()
-        return F.when(fits, row)
 
-    converted = F.struct(*[convert(field).alias(field.name) for field in schema])
-    return F.when(fields.isNotNull(), _once(converted, unless_a_value_was_lost))
+def _verbatim_field(members: Column, field: T.StructField) -> Column:
+    parsed = members["parsed"][field.name]
+    written = F.get(members["written"], F.array_position(members["names"], field.name).cast("int") - 1)
+    too_deep = F.size(members["names"]) != F.size(members["written"])
+    non_string = F.when(too_deep, parsed).when(parsed.isNotNull() & ~written.startswith('"'), written)
+    match field.dataType:
+        case T.ArrayType(elementType=T.StructType() as entry_schema):
+            return _record_list(non_string, entry_schema)
+        case T.ArrayType() | T.MapType() | T.StructType():
+            return F.from_json(non_string, field.dataType)
+        case _:
+            return F.coalesce(non_string, parsed).try_cast(field.dataType)
 
 
 def _record_list(text: Column, schema: T.StructType) -> Column:
@@ -134,8 +153,9 @@ def _record_list(text: Column, schema: T.StructType) -> Column:
 
     def records_of(entries: Column) -> Column:
         def unless_an_entry_was_lost(records: Column) -> Column:
-            return F.when(F.size(F.array_compact(records)) == F.size(F.array_remove(entries, "null")), records)
+            nulls = F.size(entries) - F.size(F.array_remove(entries, "null"))
+            return F.when(F.size(F.array_compact(records)) + nulls == F.json_array_length(text), records)
 
-        return _once(F.transform(entries, lambda entry: parse_object(entry, schema)), unless_an_entry_was_lost)
+        return _once(F.transform(entries, lambda entry: _parse_verbatim(entry, schema)), unless_an_entry_was_lost)
 
     return F.when(text.startswith("["), _once(F.regexp_extract_all(text, F.lit(_LIST_ENTRIES), 1), records_of))

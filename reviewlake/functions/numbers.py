@@ -18,7 +18,10 @@ def to_int(value: ColumnOrName) -> Column:
     ``'.5'`` or a value beyond 32 bits, gives null.
     """
     value = as_column(value)
-    digits = F.nullif(F.regexp_extract(value.cast("string"), _INTEGER, 1), F.lit(""))
+    text = value.cast("string")
+    # Nearly all ratings and vote counts are a single digit, and need no regular expression.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    digits = F.when(is_digit, text).when(text.rlike(_INTEGER), F.regexp_extract(text, _INTEGER, 1))
     return F.when(F.typeof(value) == "string", digits.try_cast("int")).otherwise(value.try_cast("int"))
 
 

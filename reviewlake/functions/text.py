@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions import ColumnOrName, as_column
 
 _DIGEST_LENGTH = 64
+_MAX_BYTES_PER_CODE_POINT = 4
 
 
 def trim_text(text: ColumnOrName) -> Column:
@@ -23,6 +24,11 @@ def text_length(text: ColumnOrName) -> Column:
     return F.length(text)
 
 
+def has_min_length(text: ColumnOrName, length: int) -> Column:
+    """Whether a text has ``length`` code points. They need no counting if its size in bytes already proves it."""
+    return (F.octet_length(text) >= length * _MAX_BYTES_PER_CODE_POINT) | (text_length(text) >= length)
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty or all-space text; never null."""
     return F.coalesce(F.trim(text), F.lit("")) == ""
@@ -35,7 +41,9 @@ def tokenize(text: ColumnOrName) -> Column:
 
 def bare_words(text: ColumnOrName) -> Column:
     """The runs of letters in any script, without the digits, punctuation and markup tags around them."""
-    return F.regexp_extract_all(F.regexp_replace(text, "</?[a-zA-Z][^<>]*+>", " "), F.lit(r"[\p{L}\p{M}]+"), 0)
+    text = as_column(text)
+    plain = F.when(text.contains("<"), F.regexp_replace(text, "</?[a-zA-Z][^<>]*+>", " ")).otherwise(text)
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -46,13 +54,13 @@ def word_count(text: ColumnOrName) -> Column:
 def standardize_case(text: ColumnOrName) -> Column:
     """Strip outer spaces and capitalize each word: ``' the SEA-wall'`` gives ``'The Sea-wall'``.
 
-    ``initcap`` is not used because it gives digraphs and ligatures their title form instead of upper case.
+    The faster ``initcap`` serves only for ASCII: it gives digraphs and ligatures their title form, not upper case.
     """
+    text = trim_text(text)
     words = F.transform(
-        tokenize(trim_text(text)),
-        lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))),
+        tokenize(text), lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
     )
-    return F.array_join(words, " ")
+    return F.when(F.octet_length(text) == text_length(text), F.initcap(text)).otherwise(F.array_join(words, " "))
 
 
 def fingerprint(text: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from reviewlake.graph.bipartite import BOOK, READER
 from reviewlake.graph.scores import rating_offsets
 from reviewlake.operators.rows import MAX_RATING, MIN_RATING
 from reviewlake.operators.skew import HotKeys, spread_join
+from reviewlake.session import cached
 
 NEUTRAL_RATING = (MIN_RATING + MAX_RATING) / 2
 
@@ -34,7 +35,9 @@ def ratings_from_text(training: DataFrame, unrated: DataFrame, vocabulary_size:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     encoder = PipelineModel([counter, Normalizer(inputCol="counts", outputCol="features")])
     known, unknown = (encoder.transform(df.withColumn("words", bare_words("review_text"))) for df in (training, unrated))
-    model = LinearRegression(labelCol="rating", solver="normal", regParam=1 / reviews, standardization=False).fit(known)
+    regression = LinearRegression(labelCol="rating", solver="normal", regParam=1 / reviews, standardization=False)
+    with cached(known.select("rating", "features")) as examples:
+        model = regression.fit(examples)
     return model.transform(unknown).select(*unrated.columns, _as_rating(F.col("prediction")))
 
 

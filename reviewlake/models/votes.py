@@ -1,8 +1,8 @@
 """Predicting which reviews will attract votes, so that promising new ones can be shown first."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The columns of the feature table that the model reads.
@@ -10,23 +10,24 @@ VOTE_INPUTS = ("n_votes", "review_length", "rating", "avg_rating_per_book", "num
 
 
 def vote_probabilities(training: DataFrame, unscored: DataFrame) -> DataFrame:
-    """``unscored`` with ``voted`` (null if the vote count is) and ``vote_probability``, by logistic regression.
-
-    The model looks at a review's length, its rating, how far it dissents from the book's and the book's popularity.
-    """
-    labelled, unscored = _encoded(training).where(F.col("voted").isNotNull()), _encoded(unscored)
-    if labelled.isEmpty():
-        return unscored.drop("features").withColumn("vote_probability", F.lit(0.5))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled.withColumn("label", F.col("voted").cast("double")))
-    probability = vector_to_array(F.col("probability"))[1].alias("vote_probability")
-    return model.transform(unscored).select(*unscored.columns, probability).drop("features")
+    """``unscored`` with ``voted`` (null if the vote count is) and ``vote_probability``, by logistic regression."""
+    voted, signals = F.col("n_votes") >= 1, _signals()
+    examples = training.where(voted.isNotNull()).select(
+        voted.cast("double").alias("label"), array_to_vector(F.array(*signals)).alias("features")
+    )
+    log_odds = F.lit(0.0)
+    if not examples.isEmpty():
+        # Scored from the weights: the model itself cannot be sent to tasks once the session has used an Observation.
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+        log_odds += model.intercept + sum(x * weight for x, weight in zip(signals, model.coefficients.tolist(), strict=True))
+    return unscored.withColumns({"voted": voted, "vote_probability": 1 / (1 + F.exp(-log_odds))})
 
 
-def _encoded(features: DataFrame) -> DataFrame:
-    signals = F.array(
+def _signals() -> list[Column]:
+    """A review's length, its rating, how far that dissents from the book's, and the book's popularity."""
+    return [
         F.log("review_length"),
         F.col("rating"),
         F.abs(F.col("rating") - F.col("avg_rating_per_book")),
         F.log("num_reviews_per_book"),
-    )
-    return features.withColumns({"voted": F.col("n_votes") >= 1, "features": array_to_vector(signals)})
+    ]

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions import all_of, fenced
 from reviewlake.functions.dates import parse_date_added
 from reviewlake.functions.numbers import to_int
-from reviewlake.functions.text import is_blank, text_length, trim_text
+from reviewlake.functions.text import has_min_length, is_blank, trim_text
 from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.operators.rows import (
     MAX_RATING,
     MIN_RATING,
     MIN_TEXT_LENGTH,
-    all_of,
     conform_types,
     filter_min_length,
     filter_range,
@@ -45,7 +45,7 @@ def rejection_reason() -> Column:
         .when(rating.isNull(), "unreadable_rating")
         .when(~rating.between(MIN_RATING, MAX_RATING), "rating_out_of_range")
         .when(F.col("review_text").isNull(), "null_text")
-        .when(text_length(trim_text("review_text")) < MIN_TEXT_LENGTH, "short_text")
+        .when(~has_min_length(trim_text("review_text"), MIN_TEXT_LENGTH), "short_text")
     )
 
 
@@ -72,10 +72,9 @@ def by_known_readers(reviews: DataFrame) -> DataFrame:
 
 def with_instant(reviews: DataFrame) -> DataFrame:
     """Add ``date_added_ts``, the instant of ``date_added``; null for an undated review."""
-    # Filters are not pushed through a generator, so later steps cannot cause a second parse.
-    return reviews.withColumn("date_added_ts", F.explode(F.array(parse_date_added("date_added"))))
+    return reviews.withColumn("date_added_ts", parse_date_added("date_added"))
 
 
 def dated(reviews: DataFrame) -> DataFrame:
     """The reviews whose date can be read, with ``date_added_ts``."""
-    return require_not_null(with_instant(reviews), ["date_added_ts"])
+    return require_not_null(reviews.withColumn("date_added_ts", fenced(parse_date_added("date_added"))), ["date_added_ts"])

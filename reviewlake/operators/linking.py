@@ -8,6 +8,7 @@ from reviewlake.operators.ranking import distinct_rows
 from reviewlake.operators.rows import project, require_not_null, stack
 from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, SchemaError, require_columns
+from reviewlake.session import materialize
 
 # The ways in which a catalog can name a book's authors, most trusted first, and the column that each needs.
 LINK_COLUMNS = {"key": "author_id", "list": "authors", "name": "author_name"}
@@ -118,9 +119,10 @@ def curate_reviews(
 ) -> DataFrame:
     """The curated table: one row per clean review and row of its book in ``credited_catalog``.
 
-    The three catalog tables are joined with each other first, so the review texts are shuffled only once.
+    The three catalog tables are joined with each other first and stored, which tells their size. So the review texts
+    go through a single join, and are not shuffled at all for a small catalog.
     """
-    catalog = credited_catalog(books, authors, bridge)
+    catalog = materialize(credited_catalog(books, authors, bridge))
     curated = spread_join(reviews_clean.select(CLEAN_REVIEWS.names), catalog, ["book_id"], hot=hot_books)
     return curated.select(CURATED_REVIEWS.names)
 

@@ -51,7 +51,7 @@ def merge_aggregates(reporting: DataFrame, hot_books: HotKeys | None = None) ->
     per_author = credits.groupBy("author_id").agg(_author_mean())
     figures = attach(credits, per_author, ["author_id"]).join(per_book, "book_id")
 
-    return spread_join(reporting, figures, ["book_id", "author_id"], hot=hot_books).select(
+    return spread_join(reporting, figures, ["book_id", "author_id"], "left", hot_books).select(
         *reporting.columns,
         "avg_rating_per_book",
         "num_reviews_per_book",

@@ -1,15 +1,14 @@
 """Row filters, projections and type fixes. None of them shuffles."""
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions import ColumnOrName, as_column
+from reviewlake.functions import ColumnOrName, all_of, as_column
 from reviewlake.functions.numbers import to_int
-from reviewlake.functions.text import is_blank, text_length
+from reviewlake.functions.text import has_min_length, is_blank
 
 # What makes a review valid: a rating of one to five stars and a text of at least ten characters.
 MIN_RATING = 1
@@ -17,11 +16,6 @@ MAX_RATING = 5
 MIN_TEXT_LENGTH = 10
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of ``conditions``; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def require_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop the rows in which any of ``columns`` is null. Empty strings pass."""
     return df.where(all_of(F.col(name).isNotNull() for name in columns))
@@ -34,7 +28,7 @@ def filter_range(df: DataFrame, column: str, low: int = MIN_RATING, high: int =
 
 def filter_min_length(df: DataFrame, column: str, length: int = MIN_TEXT_LENGTH) -> DataFrame:
     """Keep the rows whose ``column`` has at least ``length`` code points."""
-    return df.where(text_length(column) >= length)
+    return df.where(has_min_length(column, length))
 
 
 def drop_invalid_records(df: DataFrame, keys: Iterable[str], rating: str = "rating") -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.session import estimated_bytes, shuffle_partitions
+from reviewlake.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 ROWS_PER_SPLIT_SETTING = "spark.reviewlake.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 50_000
@@ -80,13 +80,13 @@ def spread_join(
     """Equi-join on ``keys``, spreading the hot rows of ``many`` over tasks and copying only their ``lookup`` rows.
 
     Without ``hot``, the hot keys are counted in ``many``. Pass those of its source if it is costly to compute.
+    Nothing is salted if Spark finds ``lookup`` small enough to broadcast, because ``many`` then stays in place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the copies of unmatched lookup rows")
-    hot = hot or HotKeys.find(many, *keys)
-    if not set(hot.keys) <= set(keys):
+    if hot and not set(hot.keys) <= set(keys):
         raise ValueError(f"Hot values of {list(hot.keys)} cannot serve a join on {list(keys)}")
-    if not hot.splits:
+    if fits_broadcast(lookup) or not (hot := hot or HotKeys.find(many, *keys)).splits:
         return many.join(lookup, list(keys), how)
     salted = many.withColumn(_SALT, hot.salt(*_telling_columns(many, keys)))
     return salted.join(lookup.withColumn(_SALT, hot.every_salt()), [*keys, _SALT], how).drop(_SALT)

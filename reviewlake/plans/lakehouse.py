@@ -3,7 +3,7 @@
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators.cleaning import clean_reviews
@@ -101,12 +101,16 @@ class Lakehouse:
 
     def derive_features(self) -> DataFrame:
         """Store the feature table of the gold curated table, check what was stored and return it."""
-        written = Observation()
-        features = build_features(self.read_gold("curated_reviews")).observe(written, F.count("*").alias("rows"))
-        write_gold(features, self.gold("features_v1"), self.fmt)
+        write_gold(build_features(self.read_gold("curated_reviews")), self.gold("features_v1"), self.fmt)
+        return self.checked_features()
+
+    def checked_features(self) -> DataFrame:
+        """The stored feature table, once it has its declared types and as many rows for each book as were counted."""
         stored = self.read_gold("features_v1")
         require_schema(stored, FEATURES, "features_v1")
-        _require_rows("features_v1", stored.count(), written.get["rows"])
+        rows = stored.groupBy("book_id", "num_reviews_per_book").count()
+        for book_id, expected, found in rows.where(F.col("count") != F.col("num_reviews_per_book")).take(1):
+            _require_rows(f"Book {book_id} in features_v1", found, expected)
         return stored
 
     def verify(self) -> None:

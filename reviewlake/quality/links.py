@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions import all_of
 from reviewlake.functions.numbers import sum_or_zero
 from reviewlake.operators.linking import (
     LINK_COLUMNS,
@@ -12,7 +13,7 @@ from reviewlake.operators.linking import (
     bridge_from_key,
     links_of_every_kind,
 )
-from reviewlake.operators.rows import all_of, require_not_null, stack
+from reviewlake.operators.rows import require_not_null, stack
 from reviewlake.operators.skew import HotKeys, spread_join
 
 # Each problem is an id that occurs in one place and in none of some others.

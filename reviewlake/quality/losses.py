@@ -8,7 +8,7 @@ from reviewlake.functions.text import fingerprint, trim_text
 from reviewlake.operators.cleaning import by_known_readers, rejection_reason, with_instant
 from reviewlake.operators.linking import author_details, book_details, build_bridge
 from reviewlake.operators.ranking import surplus_rows
-from reviewlake.operators.skew import HotKeys, spread_join
+from reviewlake.operators.skew import HotKeys, attach, spread_join
 from reviewlake.schemas import RAW_REVIEWS
 
 # How far a row gets through the three validation stages when it is rejected for each reason.
@@ -83,10 +83,10 @@ def _catalog_reach(books: DataFrame, authors: DataFrame) -> DataFrame:
 def duplicate_conflicts(reviews: DataFrame) -> DataFrame:
     """Per repeated ``review_id``: its copies, distinct versions, valid copies and the columns that disagree."""
     compared = [name for name in RAW_REVIEWS.names if name != "review_id"]
+    repeated = reviews.groupBy("review_id").count().where(F.col("count") > 1)
+    rows = reviews.withColumn("valid", rejection_reason().isNull()).withColumn("review_text", fingerprint("review_text"))
     versions = (
-        reviews.where(F.col("review_id").isNotNull())
-        .withColumn("valid", rejection_reason().isNull())
-        .withColumn("review_text", fingerprint("review_text"))
+        attach(rows, repeated, ["review_id"])
         .groupBy("review_id", *compared, "valid")
         .agg(F.count("*").alias("copies"))
     )
@@ -94,15 +94,11 @@ def duplicate_conflicts(reviews: DataFrame) -> DataFrame:
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    return (
-        versions.groupBy("review_id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            sum_or_zero(F.when(F.col("valid"), F.col("copies"))).alias("valid_copies"),
-            F.concat_ws(",", *[F.when(differs(name), name) for name in compared]).alias("differing_columns"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy("review_id").agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        sum_or_zero(F.when(F.col("valid"), F.col("copies"))).alias("valid_copies"),
+        F.concat_ws(",", *[F.when(differs(name), name) for name in compared]).alias("differing_columns"),
     )
 
 

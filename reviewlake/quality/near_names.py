@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.names import fold_name, one_edit_keys
+from reviewlake.functions.names import fold_name
 from reviewlake.operators.linking import author_details
 from reviewlake.operators.rows import require_not_null
 from reviewlake.operators.skew import HotKeys, attach, spread_join
+from reviewlake.session import shuffle_partitions
 
 
 def spellings_within_one_edit(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Every distinct pair of a ``wanted`` and a ``known`` value at ``edit_distance`` 0 or 1, by an equi-join."""
-    left, right = (
-        table.select(name).distinct().withColumn("key", F.explode(one_edit_keys(name)))
-        for table, name in ((wanted, "wanted"), (known, "known"))
-    )
-    pairs = left.join(right, "key").select("wanted", "known").distinct()
+    left, right = _one_edit_keys(wanted, "wanted"), _one_edit_keys(known, "known")
+    pairs = left.join(right.hint("merge"), "key").select("wanted", "known").distinct()
     return pairs.withColumn("edit_distance", F.levenshtein("wanted", "known", 1)).where(F.col("edit_distance") >= 0)
 
 
@@ -38,5 +36,20 @@ def suggest_author_links(books: DataFrame, authors: DataFrame) -> DataFrame:
     return attach(suggestions, suggestions.groupBy("book_id").agg(F.count("edit_distance").alias("candidates")), ["book_id"])
 
 
+def _one_edit_keys(table: DataFrame, column: str) -> DataFrame:
+    """Each distinct text with its join keys. Two share a ``key`` if they are at most one edit apart.
+
+    A key hashes what is left and right of a wildcard, which either covers a character or fills a gap. Texts further
+    apart share no key, hash collisions aside, so the join builds hardly any pair in vain.
+    """
+    texts = table.select(column).distinct().repartition(shuffle_partitions(table.sparkSession), column)
+    cut, covered = F.col("cut"), F.col("covered")
+    return (
+        texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(column))))
+        .withColumn("covered", F.explode(F.lit([0, 1])))
+        .select(column, F.xxhash64(F.left(column, cut), F.substr(column, cut + covered + 1)).alias("key"))
+    )
+
+
 def _closest(matches: DataFrame, key: str) -> DataFrame:
     return matches.groupBy(key, "author_id").agg(F.min("edit_distance").alias("edit_distance"))

@@ -82,6 +82,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """``action(item)`` for a few independent items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

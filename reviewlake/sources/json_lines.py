@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlake.functions import fenced
 from reviewlake.functions.json_text import parse_object
 from reviewlake.schemas import STRING, record
 from reviewlake.sources.filesystem import FileSystem, join
@@ -40,11 +41,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     if it starts well, and itself in ``malformed_line``.
     """
     carried = [name for name in lines.columns if name != "raw_line"]
-    # Filters are not pushed through a generator, so a later filter cannot cause a second parse.
-    parsed = F.explode(F.array(parse_object(F.col("raw_line"), schema))).alias("parsed")
     return (
         lines.where(~is_blank_line("raw_line"))
-        .select("*", parsed)
+        .withColumn("parsed", fenced(parse_object(F.col("raw_line"), schema)))
         .select("parsed.*", F.when(F.col("parsed").isNull(), F.col("raw_line")).alias("malformed_line"), *carried)
     )
 

@@ -10,13 +10,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from reviewlake.operators.skew import ROWS_PER_SPLIT_SETTING
 from reviewlake.sql_files import expand_sql
 
 TABLES = ("reviews", "books", "authors", "review_changes", "bronze_reviews", "bronze_books", "bronze_authors")
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
+# Makes tiny tables take the paths of huge ones: nothing is broadcast, and a key with a handful of rows is hot.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SPLIT_SETTING: 4}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -32,23 +39,50 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small table, built without Python workers."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def arrow_table(rows: Iterable[tuple], schema: T.StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; after ``df.collect()``, the one that adaptive execution ended with."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def files_in(folder: str | Path) -> dict[str, bytes]:
+    """The content of every file below ``folder``, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The same table, except that computing any row of it fails."""
+    return df.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
 
 
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run a statement, which may name the library's SQL files, over the tables of ``folder``."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder, f"{table}.parquet")
+    for name in TABLES:
+        path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
     return connection.sql(expand_sql(statement))
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC whatever the time zone of the machine or the session."""
-    table: pa.Table = df.toArrow()
-    columns = [[_naive(value) for value in column.to_pylist()] for column in table.columns]
+    columns = [[_naive(value) for value in column.to_pylist()] for column in df.toArrow().columns]
     return list(zip(*columns, strict=True))
 
 
