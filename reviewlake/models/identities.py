@@ -33,34 +33,27 @@ _SERIES = r"\(([^()]+), #[0-9]+\)"
 
 
 def resolve_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
-    """One row per ``author_id``, with its ``person_id`` (the person's least id) and the person's fullest name.
+    """One row per ``author_id``, with its ``person_id`` (the person's least id) and the person's usual full name.
 
     ``resolution`` is ``merged`` if the person has other ids too, ``namesake`` if look-alikes exist but are other
     people, and else ``unique``. ``evidence`` names what backed a merge; ``name_variants`` counts the id's own names.
     """
-    records = require_not_null(author_details(authors), ["author_id"]).withColumn("spelling", plain_name("name"))
+    distinct_records = require_not_null(author_details(authors), ["author_id"]).distinct()
+    records = materialize(distinct_records.withColumn("spelling", plain_name("name")))
     lookalikes = materialize(_lookalikes(records))
-    matches = materialize(_matches(lookalikes, _clues(books)))
-
-    ids = records.groupBy("author_id").agg(F.count_distinct("name").alias("name_variants"))
-    groups = connected_components(
-        ids.select(F.col("author_id").alias("node")), matches.withColumnsRenamed({"author_id": "node", "anchor": "neighbour"})
-    ).withColumnsRenamed({"node": "author_id", "component": "person_id"})
-    evidence = matches.groupBy("author_id").agg(F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("evidence"))
-    confusable = lookalikes.select("author_id", F.lit("namesake").alias("resolution")).distinct()
-    fullest_first = [F.desc(F.length("spelling")), "name"]
+    matches = materialize(_matches(lookalikes, materialize(_clues(books))))
+
+    ids = records.groupBy("author_id").agg(F.count("name").alias("name_variants"))
+    links = matches.select("author_id", "anchor").toDF("node", "neighbour")
+    groups = connected_components(ids.select("author_id").toDF("node"), links).toDF("author_id", "person_id", "ids")
+    kinds = F.array_join(F.array_sort(F.collect_set("kind")), ",")
     people = materialize(
-        dedup_by_key(records, ["author_id"], fullest_first)
-        .join(ids, "author_id")
-        .join(groups, "author_id")
-        .join(evidence, "author_id", "left")
-        .join(confusable, "author_id", "left")
+        ids.join(groups, "author_id")
+        .join(matches.groupBy("author_id").agg(kinds.alias("evidence")), "author_id", "left")
+        .join(lookalikes.groupBy("author_id").agg(F.count("*").alias("lookalikes")), "author_id", "left")
     )
-
-    tidy_name = standardize_case(F.regexp_replace("name", " {2,}", " ")).alias("person_name")
-    names = dedup_by_key(people, ["person_id"], fullest_first).select("person_id", tidy_name)
-    resolution = F.when(F.col("size") > 1, "merged").otherwise(F.coalesce("resolution", F.lit("unique")))
-    return attach(people, names, ["person_id"]).select(
+    resolution = F.when(F.col("ids") > 1, "merged").when(F.col("lookalikes") > 0, "namesake").otherwise("unique")
+    return spread_join(people, _person_names(records, people), ["person_id"]).select(
         "author_id", "person_id", "person_name", "name_variants", resolution.alias("resolution"), "evidence"
     )
 
@@ -80,6 +73,18 @@ def with_person_ratings(people: DataFrame, reviews: DataFrame, credits: DataFram
     return rated.select(*people.columns, "num_reviews_per_person", "avg_rating_per_person")
 
 
+def _person_names(records: DataFrame, people: DataFrame) -> DataFrame:
+    """Each person's most used spelling, a full one if there is any, as ``Given Family`` if some record has it so."""
+    written = F.struct(F.col("name").contains(",").alias("inverted"), standardize_case(fold_name("name")).alias("name"))
+    spellings = (
+        spread_join(records, people, ["author_id"])
+        .groupBy("person_id", "spelling")
+        .agg(F.count("*").alias("uses"), F.min(written)["name"].alias("person_name"))
+    )
+    best_first = [F.desc(abbreviated("spelling") != F.col("spelling")), F.desc("uses"), F.desc(F.length("spelling"))]
+    return dedup_by_key(spellings, ["person_id"], best_first).select("person_id", "person_name")
+
+
 def _lookalikes(records: DataFrame) -> DataFrame:
     """Per spelling (``block``) that several ids have or resemble: those ids, and whether each has it exactly."""
     spelled = records.where((F.col("spelling") != "") & (F.trim("author_id") != "")).select("author_id", "spelling").distinct()

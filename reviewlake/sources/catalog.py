@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ def publish_rows(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     df.write.saveAsTable(names["incoming"], format=fmt)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:final)", names)
     # A catalog that was lost or reset leaves table folders behind, and Spark refuses to reuse them.
-    retire(spark, join(spark.catalog.getDatabase(database).locationUri, table))
+    retire(spark, join(unquote(spark.catalog.getDatabase(database).locationUri), table))
     spark.sql("ALTER TABLE IDENTIFIER(:incoming) RENAME TO IDENTIFIER(:final)", names)
     if not spark.catalog.tableExists(names["final"]):
         raise RuntimeError(f"The catalog does not list {names['final']} after publishing it")

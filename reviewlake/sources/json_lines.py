@@ -26,7 +26,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line (``raw_line``) of a bronze folder with its ``file_name``, for plain files or ``write_lines`` output."""
     if FileSystem(spark, path).has_match(join(path, "file_name=*")):
         return spark.read.schema(LINES_BY_FILE).text(path).fillna({"file_name": ""})
-    return spark.read.text(path).select(F.col("value").alias("raw_line"), "_metadata.file_name")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path).select(F.col("value").alias("raw_line"), file_name.alias("file_name"))
 
 
 def is_blank_line(line: str) -> Column:
