@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.dates import parse_date_added, utc_day
@@ -62,7 +62,8 @@ def correlations(table: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) ->
     )
     names = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b")) for a, b in pairs])
     every_pair = table.sparkSession.range(1).select(F.posexplode(names).alias("pair", "names"))
-    return every_pair.join(measured, "pair", "left").fillna({"pair_count": 0}).select("names.*", "pair_count", "correlation")
+    pair_count = F.zeroifnull("pair_count").alias("pair_count")
+    return every_pair.join(measured, "pair", "left").select("names.*", pair_count, "correlation")
 
 
 def length_quantiles(features: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -75,11 +76,12 @@ def length_quantiles(features: DataFrame, percents: Sequence[int] = (50, 90, 99)
     ranked = histogram.withColumns(
         {"up_to": F.sum("reviews").over(language.orderBy("review_length")), "total": F.sum("reviews").over(language)}
     )
-    quantiles = [
-        F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, F.col("review_length"))).alias(f"p{percent}_words")
-        for percent in percents
-    ]
-    return ranked.groupBy("language").agg(F.sum("reviews").alias("review_count"), *quantiles)
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("up_to") * 100 >= F.col("total") * percent
+        return F.min(F.when(reached, F.col("review_length"))).alias(f"p{percent}_words")
+
+    return ranked.groupBy("language").agg(F.sum("reviews").alias("review_count"), *map(percentile, percents))
 
 
 def word_usage(features: DataFrame) -> DataFrame:
@@ -89,7 +91,8 @@ def word_usage(features: DataFrame) -> DataFrame:
     """
     words = F.col("words")
     sorted_words = features.select("rating", F.sort_array(F.array_remove(tokenize("review_text"), "")).alias("words"))
-    uses = sorted_words.select("rating", F.inline(F.arrays_zip(words, F.array_prepend(words, ""))).alias("word", "before"))
+    with_predecessors = F.arrays_zip(words, F.array_prepend(words, ""))
+    uses = sorted_words.select("rating", F.inline(with_predecessors).alias("word", "before"))
     first_use = F.col("word") != F.col("before")
     return (
         uses.where(F.col("word").isNotNull())

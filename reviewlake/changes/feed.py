@@ -32,7 +32,8 @@ def usable_changes(changes: DataFrame) -> DataFrame:
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The last usable change of each review."""
-    return top_per_group(usable_changes(changes), ["review_id"], [F.desc(name) for name in CHANGE_ORDER], 1).drop("place")
+    latest_first = [F.desc(name) for name in CHANGE_ORDER]
+    return top_per_group(usable_changes(changes), ["review_id"], latest_first, 1).drop("place")
 
 
 def number_deliveries(df: DataFrame, position: Column, count: int, units: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Every version of every review, with the period in which it was the current one."""
+"""Every version of every review, with the period in which it was the current one.
+
+A review's changes are put in order one hour at a time, and only a summary of each hour is ordered per review. So a
+review that a faulty client edits without end does not land on one task.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +11,9 @@ from reviewlake.changes.feed import CHANGE_ORDER, REVIEW_VALUES, usable_changes
 from reviewlake.functions.dates import HOUR, period_number
 from reviewlake.functions.text import fingerprint
 from reviewlake.schemas import CLEAN_REVIEWS
+from reviewlake.session import materialize
+
+HISTORY_COLUMNS = (*CLEAN_REVIEWS.names, "version_no", "valid_from", "valid_to")
 
 _HOURLY = ["review_id", "hour"]
 
@@ -16,32 +23,10 @@ def version_history(reviews_clean: DataFrame, changes: DataFrame) -> DataFrame:
 
     A review starts as its row in ``reviews_clean``, with null ``valid_from``. Changes that alter nothing are
     skipped, and a delete ends a version without starting one. The current version has null ``valid_to``.
-
-    A review's changes are put in order one hour at a time, and only a summary of each hour is ordered per review.
-    So a review that a faulty client edits without end does not land on one task.
     """
-    events = _ordered_within_hours(changes)
-    hours = _ordered_hours(events, reviews_clean)
-
-    altering = (
-        events.join(hours, _HOURLY)
-        .where(F.col("alters_within_hour") | (F.col("opens_hour") & F.col("opening_alters")))
-        .withColumn("valid_from", F.col("changed_at"))
-    )
-    in_hour = Window.partitionBy(*_HOURLY).orderBy(*CHANGE_ORDER)
-    later_versions = altering.withColumns(
-        {
-            "version_no": (F.col("versions_before") + F.count("content").over(in_hour)).cast("int"),
-            "valid_to": F.coalesce(F.lead("changed_at").over(in_hour), "next_altered_at"),
-        }
-    ).where(~F.col("deleted"))
-
-    ends = hours.groupBy("review_id").agg(F.min("altered_at").alias("valid_to"))
-    first_versions = reviews_clean.join(ends, "review_id", "left").withColumns(
-        {"version_no": F.lit(1), "valid_from": F.lit(None).cast("timestamp_ltz")}
-    )
-    columns = [*CLEAN_REVIEWS.names, "version_no", "valid_from", "valid_to"]
-    return first_versions.select(columns).unionByName(later_versions.select(columns))
+    events = materialize(_compared_within_hours(changes))
+    hours = materialize(_compared_hours(events))
+    return _starting_versions(reviews_clean, hours).unionByName(_later_versions(reviews_clean, hours, events))
 
 
 def _content() -> Column:
@@ -49,44 +34,72 @@ def _content() -> Column:
     return fingerprint(F.to_json(F.struct(*REVIEW_VALUES)))
 
 
-def _ordered_within_hours(changes: DataFrame) -> DataFrame:
-    """Each usable change once, with its ``content`` (null for a delete) compared to that of its hour's previous one."""
-    in_hour = Window.partitionBy(*_HOURLY).orderBy(*CHANGE_ORDER)
-    opens_hour = F.row_number().over(in_hour) == 1
+def _compared_within_hours(changes: DataFrame) -> DataFrame:
+    """Each usable change once, and whether it ``alters`` the previous one's ``content``; null for an hour's first."""
+    in_hour = Window.partitionBy(_HOURLY).orderBy(*CHANGE_ORDER)
     differs = ~F.col("content").eqNullSafe(F.lag("content").over(in_hour))
     return (
         usable_changes(changes)
         .distinct()
         .withColumns({"hour": period_number("changed_at", HOUR), "content": F.when(~F.col("deleted"), _content())})
-        .withColumns({"opens_hour": opens_hour, "alters_within_hour": ~opens_hour & differs})
+        .withColumn("alters", F.when(F.row_number().over(in_hour) > 1, differs))
     )
 
 
-def _ordered_hours(events: DataFrame, reviews_clean: DataFrame) -> DataFrame:
-    """Per review and hour, what its changes need to know about the other hours and the starting row."""
-    alters = F.col("alters_within_hour")
-    summaries = events.groupBy(*_HOURLY).agg(
-        F.max(F.when(F.col("opens_hour"), F.col("content"))).alias("opening"),
-        F.max_by("content", F.struct(*CHANGE_ORDER)).alias("closing"),
-        F.min("changed_at").alias("opened_at"),
-        F.min(F.when(alters, F.col("changed_at"))).alias("altered_within_at"),
-        F.count(F.when(alters, F.col("content"))).alias("versions_within"),
+def _compared_hours(events: DataFrame) -> DataFrame:
+    """One row per review and hour, and whether its opening change alters anything; null for a review's first hour."""
+    in_order = Window.partitionBy("review_id").orderBy("hour")
+    differs = ~F.col("opening").eqNullSafe(F.lag("closing").over(in_order))
+    return (
+        events.groupBy(_HOURLY)
+        .agg(
+            F.min_by("content", F.struct(*CHANGE_ORDER)).alias("opening"),
+            F.max_by("content", F.struct(*CHANGE_ORDER)).alias("closing"),
+            F.min("changed_at").alias("opened_at"),
+            F.min(F.when(F.col("alters"), F.col("changed_at"))).alias("altered_at"),
+            F.count_if(F.col("alters") & ~F.col("deleted")).alias("further_versions"),
+        )
+        .withColumn("opening_alters", F.when(F.row_number().over(in_order) > 1, differs))
+        .withColumn("altered_at", F.when(F.col("opening_alters"), F.col("opened_at")).otherwise(F.col("altered_at")))
     )
-    starts = reviews_clean.select("review_id", _content().alias("start"))
 
-    in_order, in_reverse = (Window.partitionBy("review_id").orderBy(order) for order in ("hour", F.desc("hour")))
-    earlier, later = (window.rowsBetween(Window.unboundedPreceding, -1) for window in (in_order, in_reverse))
-    before = F.when(F.row_number().over(in_order) == 1, F.col("start")).otherwise(F.lag("closing").over(in_order))
-    versions = F.col("versions_within") + (F.col("opening_alters") & F.col("opening").isNotNull()).cast("int")
-    return (
-        summaries.join(starts, "review_id", "left")
-        .withColumn("opening_alters", ~F.col("opening").eqNullSafe(before))
-        .withColumn("altered_at", F.when(F.col("opening_alters"), F.col("opened_at")).otherwise(F.col("altered_within_at")))
+
+def _starting_versions(reviews_clean: DataFrame, hours: DataFrame) -> DataFrame:
+    """A starting row ends with its review's first change, or if that repeats it, with the first that alters more."""
+    firsts = hours.groupBy("review_id").agg(
+        F.min_by("opening", "hour").alias("opening"),
+        F.min("opened_at").alias("opened_at"),
+        F.min("altered_at").alias("altered_at"),
+    )
+    valid_to = F.when(F.col("opening") == _content(), F.col("altered_at")).otherwise(F.col("opened_at"))
+    period = {"version_no": F.lit(1), "valid_from": F.lit(None).cast("timestamp_ltz"), "valid_to": valid_to}
+    return reviews_clean.join(firsts, "review_id", "left").withColumns(period).select(*HISTORY_COLUMNS)
+
+
+def _later_versions(reviews_clean: DataFrame, hours: DataFrame, events: DataFrame) -> DataFrame:
+    """Each hour learns how many versions precede it and when the next alteration follows; then it numbers its own."""
+    has_start = F.col("rating").isNotNull()
+    alters_start = ~F.col("opening").eqNullSafe(F.when(has_start, _content()))
+    versions = F.col("further_versions") + (F.col("opening_alters") & F.col("opening").isNotNull()).cast("int")
+    earlier, later = (
+        Window.partitionBy("review_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("hour"), F.desc("hour"))
+    )
+    context = (
+        hours.join(reviews_clean, "review_id", "left")
+        .withColumns({"opening_alters": F.coalesce("opening_alters", alters_start), "starts": has_start.cast("int")})
         .select(
             *_HOURLY,
             "opening_alters",
-            "altered_at",
+            (F.col("starts") + F.zeroifnull(F.sum(versions).over(earlier))).alias("versions_before"),
             F.min("altered_at").over(later).alias("next_altered_at"),
-            (F.col("start").isNotNull().cast("int") + F.zeroifnull(F.sum(versions).over(earlier))).alias("versions_before"),
         )
     )
+    in_hour = Window.partitionBy(_HOURLY).orderBy(*CHANGE_ORDER)
+    period = {
+        "version_no": (F.col("versions_before") + F.count("content").over(in_hour)).cast("int"),
+        "valid_from": F.col("changed_at"),
+        "valid_to": F.coalesce(F.lead("changed_at").over(in_hour), "next_altered_at"),
+    }
+    altering = events.join(context, _HOURLY).where(F.coalesce("alters", "opening_alters"))
+    return altering.withColumns(period).where(~F.col("deleted")).select(*HISTORY_COLUMNS)

@@ -32,7 +32,8 @@ class ReviewStore:
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply a batch of the feed in one step. Changes that are not newer than what is stored do nothing."""
-        stored = self.changed().select("review_id", F.struct(*CHANGE_ORDER).alias("stored_order"))
+        changed_before = self.table.rows_for(changes).where(F.col("change_id").isNotNull())
+        stored = changed_before.select("review_id", F.struct(*CHANGE_ORDER).alias("stored_order"))
         compared = deciding_changes(changes).join(stored, "review_id", "left")
         is_newer = F.col("stored_order").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored_order"))
         self.table.upsert(compared.where(is_newer), version)

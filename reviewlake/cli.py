@@ -5,40 +5,49 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from reviewlake.inputs import Inputs
 from reviewlake.plans.run import STAGES, run_lakehouse
-from reviewlake.registry import JOBS
+from reviewlake.registry import JOBS, STREAMS
 from reviewlake.session import build_session
 from reviewlake.sources.folders import write_gold
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    if options.command == "run" and options.root and "root" not in inspect.signature(JOBS[options.job]).parameters:
-        parser.error(f"{options.job} stores no tables, so it takes no --root")
-    {"jobs": _list_jobs, "lakehouse": _run_lakehouse, "run": _run_job}[options.command](options)
+    options.command(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewlake", description="Curate and analyze book reviews on Spark.")
     parser.add_argument("--master", help="Spark master URL; by default spark-submit's")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs and what each does")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("jobs", help="list the jobs and what each does").set_defaults(command=_list_jobs)
 
     lakehouse = commands.add_parser("lakehouse", help="run, or finish, the flow from ROOT/bronze to the gold tables")
+    lakehouse.set_defaults(command=_run_lakehouse)
     lakehouse.add_argument("root")
     lakehouse.add_argument("--format", default="parquet", help="format of the gold layer")
     lakehouse.add_argument("--database", help="catalog database for the published table")
     lakehouse.add_argument("--stop-after", choices=STAGES, help="end the run after this stage")
+    lakehouse.add_argument("--start-over", action="store_true", help="abandon an unfinished run")
 
     job = commands.add_parser("run", help="run one job over the tables of DATA_DIR")
+    job.set_defaults(command=_run_job)
     job.add_argument("job", choices=JOBS, metavar="job")
     job.add_argument("data_dir")
     job.add_argument("--root", help="folder for the tables that the job stores; by default a new shared folder")
     job.add_argument("--output", help="folder to write the result to, instead of showing its first rows")
     job.add_argument("--format", default="parquet", help="format of --output")
+
+    follow = commands.add_parser("follow", help="bring a stream's tables under ROOT up to date with the files in INBOX")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("data_dir", help="the catalog and the reviews to start from, for the streams that need them")
+    follow.add_argument("inbox")
+    follow.add_argument("root")
+    follow.add_argument("--every", help="keep running, and look for new files at this interval, such as '1 minute'")
     return parser
 
 
@@ -49,15 +58,26 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_lakehouse(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    lake = run_lakehouse(spark, options.root, options.format, options.database, options.stop_after)
+    lake = run_lakehouse(spark, options.root, options.format, options.database, options.stop_after, options.start_over)
     if options.stop_after is None:
         lake.summary().show(vertical=True)
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    stored_under = {"root": options.root} if options.root else {}
-    result = JOBS[options.job](build_session(options.master), options.data_dir, **stored_under)
+    job, stored_under = JOBS[options.job], {"root": options.root} if options.root else {}
+    if stored_under and "root" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} stores no tables, so it takes no --root")
+    result = job(build_session(options.master), options.data_dir, **stored_under)
     if options.output:
         write_gold(result, options.output, options.format)
     else:
         result.show(truncate=60)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    stream = STREAMS[options.stream](Inputs(build_session(options.master), options.data_dir), options.root)
+    if options.every:
+        stream.start(options.inbox, processingTime=options.every).awaitTermination()
+    else:
+        stream.catch_up(options.inbox)
+        stream.result().show(truncate=60)

@@ -93,7 +93,8 @@ def _parse_strictly(line: Column, schema: T.StructType) -> Column:
     besides one object breaks the list, lengthens it or parts it from one of those seals.
     """
     seal = F.xxhash64(line).cast("string")
-    envelope = F.concat(F.lit('{"entries":[{"_seal":'), seal, F.lit("},"), line, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    sealed_entry = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
+    envelope = F.concat(F.lit('{"entries":['), sealed_entry, F.lit(","), line, F.lit(","), sealed_entry, F.lit("]}"))
 
     def middle_entry(parsed: Column) -> Column:
         first, middle, last = (F.get(parsed["entries"], index) for index in range(3))

@@ -19,7 +19,7 @@ def fold_name(name: ColumnOrName) -> Column:
 
 
 def plain_name(name: ColumnOrName) -> Column:
-    """A name without what varies between records of one person: case, accents, punctuation and ``Family, Given`` order."""
+    """A name without what varies between one person's records: case, accents, punctuation and a comma's order."""
     reordered = F.regexp_replace(name, r"^([^,]+),([^,]+)\z", "$2 $1")
     unaccented = F.regexp_replace(F.translate(F.lower(reordered), _ACCENTED, _UNACCENTED), r"[\u0300-\u036f]", "")
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))

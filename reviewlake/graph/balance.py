@@ -59,7 +59,8 @@ class Balance:
 
     def reader_values(self, books: DataFrame) -> DataFrame:
         """Each reader's ``value``, given those of all books."""
-        return self.graph.edges_with(BOOK, books).groupBy(READER).agg((self._unmet() / self._stiffness()).alias("value"))
+        value = (self._unmet() / self._stiffness()).alias("value")
+        return self.graph.edges_with(BOOK, books).groupBy(READER).agg(value)
 
     def _stiffness(self) -> Column:
         return F.sum("weight") + self.shrinkage

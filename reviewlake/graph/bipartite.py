@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reviewlake.operators.cleaning import by_known_readers
 from reviewlake.operators.skew import HotKeys
-from reviewlake.session import cached, materialize, shuffle_partitions
+from reviewlake.session import cached, materialize, partitions_for, shuffle_partitions
 
 READER = "user_id"
 BOOK = "book_id"
@@ -27,12 +27,16 @@ class ReaderGraph:
     edges: DataFrame
     hubs: Mapping[str, HotKeys]
     edges_by: Mapping[str, DataFrame]
+    partitions: int
 
     def edges_with(self, side: str, values: DataFrame) -> DataFrame:
         """The edges of the nodes of one side that are in ``values``, with the columns of ``values`` added."""
         hubs = self.hubs[side]
-        salted = values.withColumn("salt", hubs.every_salt()) if hubs.splits else values
-        return self.edges_by[side].join(salted.hint("merge"), _layout_keys(hubs))
+        if hubs.splits:
+            values = values.withColumn("salt", hubs.every_salt())
+        if self.partitions != shuffle_partitions(values.sparkSession):
+            values = values.repartition(self.partitions, *_layout_keys(hubs))
+        return self.edges_by[side].join(values.hint("merge"), _layout_keys(hubs))
 
 
 @contextmanager
@@ -43,14 +47,16 @@ def reader_graph(edges: DataFrame) -> Iterator[ReaderGraph]:
     """
     edges = materialize(edges)
     hubs = {side: HotKeys.find(edges, side) for side in OTHER_SIDE}
+    partitions = partitions_for(edges)
 
     def laid_out(side: str) -> DataFrame:
         keys = _layout_keys(hubs[side])
         salted = edges.withColumn("salt", hubs[side].salt(OTHER_SIDE[side]))
-        return salted.repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(keys)
+        return salted.repartition(partitions, *keys).sortWithinPartitions(keys)
 
     with ExitStack() as copies:
-        yield ReaderGraph(edges, hubs, {side: copies.enter_context(cached(laid_out(side))) for side in OTHER_SIDE})
+        edges_by = {side: copies.enter_context(cached(laid_out(side))) for side in OTHER_SIDE}
+        yield ReaderGraph(edges, hubs, edges_by, partitions)
 
 
 def _layout_keys(hubs: HotKeys) -> list[str]:

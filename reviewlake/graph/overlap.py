@@ -102,7 +102,8 @@ def _pairs_through_bulk_readers(books: DataFrame, count: int) -> DataFrame:
     return (
         attach(books, best_offers, ["mask"])
         .where(F.col(BOOK) != F.col("other_book_id"))
-        .select(BOOK, "other_book_id", (F.col("readers") + F.col("other_readers")).alias("all_readers"), "shared_readers")
+        .withColumn("all_readers", F.col("readers") + F.col("other_readers"))
+        .select(BOOK, "other_book_id", "all_readers", "shared_readers")
     )
 
 

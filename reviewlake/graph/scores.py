@@ -47,4 +47,4 @@ def rating_offsets(reviews_clean: DataFrame, shrinkage: float = 5.0, tolerance:
 def debiased_ratings(reviews_clean: DataFrame) -> DataFrame:
     """Each book's mean rating, and the same corrected for harsh or generous readers and for having few reviews."""
     offsets = rating_offsets(reviews_clean)
-    return offsets.books.select(BOOK, "review_count", "avg_rating", (F.col("value") + offsets.mean).alias("adjusted_rating"))
+    return offsets.books.withColumn("adjusted_rating", F.col("value") + offsets.mean).drop("value")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.names import abbreviated, fold_name, plain_name
-from reviewlake.functions.text import standardize_case
+from reviewlake.functions.text import is_blank, standardize_case
 from reviewlake.graph.components import connected_components
 from reviewlake.operators.aggregates import rating_totals
 from reviewlake.operators.linking import author_details, listed_author_ids
@@ -87,7 +87,7 @@ def _person_names(records: DataFrame, people: DataFrame) -> DataFrame:
 
 def _lookalikes(records: DataFrame) -> DataFrame:
     """Per spelling (``block``) that several ids have or resemble: those ids, and whether each has it exactly."""
-    spelled = records.where((F.col("spelling") != "") & (F.trim("author_id") != "")).select("author_id", "spelling").distinct()
+    spelled = records.where(~is_blank("spelling") & ~is_blank("author_id")).select("author_id", "spelling")
     spelling = F.col("spelling")
     long = spelled.where(F.length(spelling) >= _MIN_LENGTH_FOR_TYPOS).where(abbreviated(spelling) != spelling)
     typos = spellings_within_one_edit(long.select(spelling.alias("wanted")), long.select(spelling.alias("known")))

@@ -27,15 +27,16 @@ def ratings_from_text(training: DataFrame, unrated: DataFrame, vocabulary_size:
 
     Choosing the words first keeps the model small enough to be fitted exactly in one pass over the texts.
     """
-    reviews, mean, spread = training.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).first()
+    count, mean, spread = training.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).first()
     vocabulary = _telling_words(training, mean, spread, vocabulary_size) if spread else []
     if not vocabulary:
         return unrated.withColumn("predicted_rating", F.lit(mean or NEUTRAL_RATING))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     encoder = PipelineModel([counter, Normalizer(inputCol="counts", outputCol="features")])
-    known, unknown = (encoder.transform(df.withColumn("words", bare_words("review_text"))) for df in (training, unrated))
-    regression = LinearRegression(labelCol="rating", solver="normal", regParam=1 / reviews, standardization=False)
+    words = bare_words("review_text")
+    known, unknown = (encoder.transform(reviews.withColumn("words", words)) for reviews in (training, unrated))
+    regression = LinearRegression(labelCol="rating", solver="normal", regParam=1 / count, standardization=False)
     with cached(known.select("rating", "features")) as examples:
         model = regression.fit(examples)
     return model.transform(unknown).select(*unrated.columns, _as_rating(F.col("prediction")))

@@ -30,9 +30,8 @@ def reader_segments(reviews_clean: DataFrame, segments: int = 4, starts: int = 4
 
     point = _standardized(readers, [F.log("review_count"), F.col("avg_rating"), F.log("avg_words")])
     points = readers.withColumn("features", array_to_vector(point))
-    runs = side_by_side(
-        readers.sparkSession, lambda seed: KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points), range(starts)
-    )
+    learners = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01) for seed in range(starts)]
+    runs = side_by_side(readers.sparkSession, lambda learner: learner.fit(points), learners)
     model = min(runs, key=lambda run: run.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
@@ -42,4 +41,5 @@ def reader_segments(reviews_clean: DataFrame, segments: int = 4, starts: int = 4
 def _standardized(df: DataFrame, measures: list[Column]) -> Column:
     """The measures as an array, each with mean 0 and standard deviation 1 over ``df``, or 0 if it is constant."""
     moments = df.agg(*[F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in measures]).first()
-    return F.array(*[(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(measures, moments, strict=True)])
+    scales = zip(measures, moments, strict=True)
+    return F.array(*[(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in scales])

@@ -46,7 +46,8 @@ def book_topics(features: DataFrame, topics: int = 12, vocabulary_size: int = 20
         described = catalog.join(mixes, "book_id", "left")
     else:
         described = catalog.withColumn("mix", _mix(F.lit(None).cast("array<double>"), [""]))
-    return described.select("book_id", "title", F.col("num_reviews_per_book").alias("review_count"), F.inline_outer("mix"))
+    review_count = F.col("num_reviews_per_book").alias("review_count")
+    return described.select("book_id", "title", review_count, F.inline_outer("mix"))
 
 
 def _thematic_words(uses: DataFrame, catalog: DataFrame, count: int) -> list[str]:
@@ -69,7 +70,7 @@ def _thematic_words(uses: DataFrame, catalog: DataFrame, count: int) -> list[str
 
 
 def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One word vector per book. Counts enter by their logarithm, so that a bestseller neither dominates nor overflows."""
+    """One word vector per book. Counts enter by their logarithm, so that a bestseller's stays small."""
     chosen = F.broadcast(uses.sparkSession.createDataFrame(pa.table({"word": vocabulary})))
     repeats = F.array_repeat("word", F.log2("reviews").cast("int") + 1)
     words = uses.join(chosen, "word").groupBy("book_id").agg(F.flatten(F.collect_list(repeats)).alias("words"))
@@ -79,7 +80,8 @@ def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 def _learn_mixes(documents: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
     share_per_step = min(1.0, max(2 / _TRAINING_STEPS, _MIN_BOOKS_PER_STEP / documents.count()))
-    model = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=share_per_step, learningOffset=1.0, seed=seed).fit(documents)
+    learner = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=share_per_step, learningOffset=1.0, seed=seed)
+    model = learner.fit(documents)
     leading_words = model.topicsMatrix().toArray().argsort(axis=0)[::-1][:_LABEL_WORDS].T
     labels = [", ".join(vocabulary[index] for index in indices) for indices in leading_words]
     shares = model.transform(documents).select("book_id", vector_to_array(F.col("topicDistribution")).alias("shares"))

@@ -19,7 +19,8 @@ def vote_probabilities(training: DataFrame, unscored: DataFrame) -> DataFrame:
     if not examples.isEmpty():
         # Scored from the weights: the model itself cannot be sent to tasks once the session has used an Observation.
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-        log_odds += model.intercept + sum(x * weight for x, weight in zip(signals, model.coefficients.tolist(), strict=True))
+        weighted = zip(signals, model.coefficients.tolist(), strict=True)
+        log_odds = model.intercept + sum(signal * weight for signal, weight in weighted)
     return unscored.withColumns({"voted": voted, "vote_probability": 1 / (1 + F.exp(-log_odds))})
 
 

@@ -1,6 +1,7 @@
 """Counts, rating means and word statistics. Each is one aggregation that Spark combines before it shuffles."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row: ``null_<column>`` and ``non_null_<column>`` for each of ``columns``."""
-    return df.agg(*(count for name in columns for count in (count_nulls(name), F.count(name).alias(f"non_null_{name}"))))
+    counts = [(count_nulls(name), F.count(name).alias(f"non_null_{name}")) for name in columns]
+    return df.agg(*chain.from_iterable(counts))
 
 
 def blank_count(df: DataFrame, column: str) -> DataFrame:

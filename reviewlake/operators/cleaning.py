@@ -77,4 +77,5 @@ def with_instant(reviews: DataFrame) -> DataFrame:
 
 def dated(reviews: DataFrame) -> DataFrame:
     """The reviews whose date can be read, with ``date_added_ts``."""
-    return require_not_null(reviews.withColumn("date_added_ts", fenced(parse_date_added("date_added"))), ["date_added_ts"])
+    parsed = reviews.withColumn("date_added_ts", fenced(parse_date_added("date_added")))
+    return require_not_null(parsed, ["date_added_ts"])

@@ -43,8 +43,13 @@ def project(df: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
 
 def conform_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert the named columns to the given SQL types. A value that does not convert becomes null."""
+    actual = dict(df.dtypes)
     return df.withColumns(
-        {name: to_int(name) if wanted == "int" else F.col(name).try_cast(wanted) for name, wanted in types.items()}
+        {
+            name: to_int(name) if wanted == "int" else F.col(name).try_cast(wanted)
+            for name, wanted in types.items()
+            if actual.get(name) != wanted
+        }
     )
 
 

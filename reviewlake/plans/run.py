@@ -21,17 +21,22 @@ STAGES = {
 
 
 def run_lakehouse(
-    spark: SparkSession, root: str, fmt: str = "parquet", database: str | None = None, stop_after: str | None = None
+    spark: SparkSession,
+    root: str,
+    fmt: str = "parquet",
+    database: str | None = None,
+    stop_after: str | None = None,
+    start_over: bool = False,
 ) -> Lakehouse:
     """Fill every layer under ``root`` from the exports in ``root/bronze/{reviews,books,authors}``.
 
     A stage counts as done only once its marker is in ``root/_runs``, never because its folder exists. If the last
-    run failed, or was ended early with ``stop_after``, this call finishes it. Otherwise it starts a new run.
+    run failed, or was ended early with ``stop_after``, this call finishes it, unless told to ``start_over``.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
     lake, files = Lakehouse(spark, root, fmt, database), FileSystem(spark, root)
-    run = _run_to_finish(files, join(root, "_runs"), fmt)
+    run = _run_to_finish(files, join(root, "_runs"), fmt, start_over)
     for stage, action in STAGES.items():
         if files.exists(join(run, stage)) and not _was_undone(lake, stage):
             log.info("Stage %s is already done", stage)
@@ -44,12 +49,12 @@ def run_lakehouse(
     return lake
 
 
-def _run_to_finish(files: FileSystem, runs: str, fmt: str) -> str:
+def _run_to_finish(files: FileSystem, runs: str, fmt: str, start_over: bool) -> str:
     """The marker folder of the last run, if that is unfinished and has the same gold format, else a new one."""
-    names = files.names_in(runs)
-    if names and names[-1].endswith(f"-{fmt}") and set(STAGES) - set(files.names_in(join(runs, names[-1]))):
-        return join(runs, names[-1])
-    return join(runs, f"{int(names[-1].partition('-')[0]) + 1 if names else 1:06d}-{fmt}")
+    last = max(files.names_in(runs), default="0")
+    number, _, last_fmt = last.partition("-")
+    finished = set(STAGES) <= set(files.names_in(join(runs, last)))
+    return join(runs, f"{int(number) + 1:06d}-{fmt}" if start_over or finished or last_fmt != fmt else last)
 
 
 def _was_undone(lake: Lakehouse, stage: str) -> bool:

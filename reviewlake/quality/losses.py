@@ -8,7 +8,7 @@ from reviewlake.functions.text import fingerprint, trim_text
 from reviewlake.operators.cleaning import by_known_readers, rejection_reason, with_instant
 from reviewlake.operators.linking import author_details, book_details, build_bridge
 from reviewlake.operators.ranking import surplus_rows
-from reviewlake.operators.skew import HotKeys, attach, spread_join
+from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import RAW_REVIEWS
 
 # How far a row gets through the three validation stages when it is rejected for each reason.
@@ -51,10 +51,10 @@ def loss_funnel(reviews: DataFrame, books: DataFrame, authors: DataFrame) -> Dat
     per_book = per_review.groupBy("book_id").agg(
         F.count("book_id").alias("survivors"), *[F.sum(stage).alias(stage) for stage in _RULE_STAGES]
     )
-    reach = F.coalesce("reach", F.lit(0))
+    reach, survivors = F.zeroifnull("reach"), F.col("survivors")
     totals = per_book.join(_catalog_reach(books, authors), "book_id", "left").agg(
         *[sum_or_zero(stage).alias(stage) for stage in _RULE_STAGES],
-        *[sum_or_zero(F.when(reach >= step, F.col("survivors"))).alias(stage) for step, stage in enumerate(_JOIN_STAGES)],
+        *[sum_or_zero(F.when(reach >= step, survivors)).alias(stage) for step, stage in enumerate(_JOIN_STAGES)],
     )
     stages = (*_RULE_STAGES, *_JOIN_STAGES)
     rows = [
@@ -83,23 +83,25 @@ def _catalog_reach(books: DataFrame, authors: DataFrame) -> DataFrame:
 def duplicate_conflicts(reviews: DataFrame) -> DataFrame:
     """Per repeated ``review_id``: its copies, distinct versions, valid copies and the columns that disagree."""
     compared = [name for name in RAW_REVIEWS.names if name != "review_id"]
-    repeated = reviews.groupBy("review_id").count().where(F.col("count") > 1)
-    rows = reviews.withColumn("valid", rejection_reason().isNull()).withColumn("review_text", fingerprint("review_text"))
     versions = (
-        attach(rows, repeated, ["review_id"])
+        reviews.where(F.col("review_id").isNotNull())
+        .withColumn("valid", rejection_reason().isNull())
+        .withColumn("review_text", fingerprint("review_text"))
         .groupBy("review_id", *compared, "valid")
         .agg(F.count("*").alias("copies"))
     )
 
     def differs(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        # Hashes give null a value of its own, and unlike texts they can be aggregated without sorting.
+        return F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
 
-    return versions.groupBy("review_id").agg(
+    conflicts = versions.groupBy("review_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         sum_or_zero(F.when(F.col("valid"), F.col("copies"))).alias("valid_copies"),
         F.concat_ws(",", *[F.when(differs(name), name) for name in compared]).alias("differing_columns"),
     )
+    return conflicts.where(F.col("copies") > 1)
 
 
 def repeat_reviews(reviews_clean: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def suggest_author_links(books: DataFrame, authors: DataFrame) -> DataFrame:
     offers = _closest(spread_join(people, near, ["known"]), "wanted")
     asked = unmatched.select("book_id", "wanted").distinct()
     suggestions = _closest(spread_join(asked, offers, ["wanted"], hot=HotKeys.find(named, "wanted")), "book_id")
-    return attach(suggestions, suggestions.groupBy("book_id").agg(F.count("edit_distance").alias("candidates")), ["book_id"])
+    counts = suggestions.groupBy("book_id").agg(F.count("edit_distance").alias("candidates"))
+    return attach(suggestions, counts, ["book_id"])
 
 
 def _one_edit_keys(table: DataFrame, column: str) -> DataFrame:

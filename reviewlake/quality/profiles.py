@@ -80,9 +80,10 @@ def dominant_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     Every value with 0.2% of the rows is found, and none with under 0.1%. Only fixed-size sketches are shuffled.
     """
     track = F.lit(_TRACKED_VALUES)
-    sketches = table.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    texts = table.select([F.col(name).cast("string") for name in columns])
+    sketches = texts.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("_rows"),
-        *[F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), track).alias(name) for name in columns],
+        *[F.call_function("approx_top_k_accumulate", name, track).alias(name) for name in columns],
     )
     merged = (
         sketches.unpivot("_rows", list(columns), "column_name", "sketch")

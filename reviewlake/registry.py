@@ -1,4 +1,4 @@
-"""Every job by name, for the command line."""
+"""Every job and every stream by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
@@ -8,17 +8,36 @@ from pyspark.sql import DataFrame
 from reviewlake.analytics import jobs as analytics
 from reviewlake.changes import jobs as changes
 from reviewlake.graph import jobs as graph
+from reviewlake.inputs import Inputs
 from reviewlake.models import jobs as models
 from reviewlake.plans import jobs as flow
 from reviewlake.plans import steps
 from reviewlake.quality import jobs as quality
 from reviewlake.streaming import jobs as streaming
+from reviewlake.streaming.base import Stream
+from reviewlake.streaming.books import BookMetricsStream, TrendingBooksStream
+from reviewlake.streaming.layers import CleanReviewStream, CuratedReviewStream
+from reviewlake.streaming.quality import QualityProfileStream
+from reviewlake.streaming.revisions import RatingRevisionStream
+from reviewlake.streaming.sessions import ReaderSessionStream
 
 JOB_MODULES = (flow, quality, analytics, changes, streaming, graph, models, steps)
 
+# A job is a public function of one of these modules. It takes a session and a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in JOB_MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# How to set up the stream behind each streaming job, from the static tables and the folder for its own.
+STREAMS: dict[str, Callable[[Inputs, str], Stream]] = {
+    "stream_bronze_to_clean": lambda tables, root: CleanReviewStream(tables.spark, root),
+    "stream_curate_reviews": lambda tables, root: CuratedReviewStream(tables.spark, root, tables.books, tables.authors),
+    "stream_book_metrics": lambda tables, root: BookMetricsStream(tables.spark, root, tables.ratings),
+    "stream_quality_profile": lambda tables, root: QualityProfileStream(tables.spark, root),
+    "stream_trending_books": lambda tables, root: TrendingBooksStream(tables.spark, root),
+    "stream_reviewer_sessions": lambda tables, root: ReaderSessionStream(tables.spark, root),
+    "stream_rating_revisions": lambda tables, root: RatingRevisionStream(tables.spark, root),
+}

@@ -21,13 +21,31 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STORED_BYTES_PER_PARTITION = 16 * 2**20
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without ``master``, spark-submit chooses the cluster."""
-    builder = SparkSession.builder.appName("reviewlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("reviewlake").config(map={**DEFAULT_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -82,6 +100,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_for(df: DataFrame) -> int:
+    """For where Spark cannot adapt it: a partition per core, or more for a large ``df``, up to the session's number."""
+    spark = df.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(df) // _STORED_BYTES_PER_PARTITION)
+    return min(needed, shuffle_partitions(spark))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

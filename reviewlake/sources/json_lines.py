@@ -23,7 +23,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line (``raw_line``) of a bronze folder with its ``file_name``, for plain files or ``write_lines`` output."""
+    """Every ``raw_line`` of a bronze folder with its ``file_name``, for plain files or ``write_lines`` output."""
     if FileSystem(spark, path).has_match(join(path, "file_name=*")):
         return spark.read.schema(LINES_BY_FILE).text(path).fillna({"file_name": ""})
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

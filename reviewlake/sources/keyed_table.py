@@ -11,6 +11,8 @@ from reviewlake.schemas import BIGINT, field_types, record
 from reviewlake.sources.filesystem import FileSystem, join
 from reviewlake.sources.folders import write_once
 
+_VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -59,19 +61,23 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
         snapshot, updates = self._versions(version)
-        stored = self._scan("snapshot", snapshot).select(self.schema.names)
+        stored = self._scan("snapshot", snapshot).drop(_VERSION)
         if not updates:
             return stored
-        updated = newest = self._scan("update", updates)
-        if len(updates) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("update")))
-            newest = updated.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = stored.join(updated, list(self.keys), "left_anti")
-        return newest.select(self.schema.names).unionByName(untouched)
+        updated = self._scan("update", updates)
+        newest = self._newest(updated) if len(updates) > 1 else updated.drop(_VERSION)
+        return newest.unionByName(stored.join(updated, list(self.keys), "left_anti"))
+
+    def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """What ``read`` gives for the keys in ``wanted``. Other rows are dropped before any versions are compared."""
+        snapshot, updates = self._versions(version)
+        versions = self._scan("snapshot", snapshot).unionByName(self._scan("update", updates))
+        found = versions.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return self._newest(found) if len(snapshot + updates) > 1 else found.select(self.schema.names)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that the upsert with this version stored."""
-        return self._scan("update", [version]).select(self.schema.names)
+        return self._scan("update", [version]).drop(_VERSION)
 
     def _versions(self, up_to: int | None = None) -> tuple[list[int], list[int]]:
         """The last snapshot, if any, and the updates after it."""
@@ -84,7 +90,13 @@ class KeyedTable:
         return snapshot, sorted(number for number in found["update"] if not snapshot or number > snapshot[0])
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(record(**field_types(self.schema), **{kind: BIGINT}))
         if not numbers:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*[join(self.path, f"{kind}={n}") for n in numbers])
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*nulls, F.col("id").alias(_VERSION)).where(F.lit(False))
+        reader = self.spark.read.schema(record(**field_types(self.schema), **{kind: BIGINT}))
+        folders = [join(self.path, f"{kind}={number}") for number in numbers]
+        return reader.option("basePath", self.path).parquet(*folders).withColumnRenamed(kind, _VERSION)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).select(self.schema.names)

@@ -1,14 +1,13 @@
 """What all streams share: their source, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reviewlake.schemas import REVIEW_CHANGES
-from reviewlake.sources.filesystem import FileSystem, join
+from reviewlake.session import settings, shuffle_partitions
+from reviewlake.sources.filesystem import join
 
 # Nothing bounds how late a change may come, so state is never evicted and belongs on disk rather than the heap.
 _STATE_DEFAULTS = {
@@ -31,50 +30,46 @@ class Stream(ABC):
     def path(self, name: str) -> str:
         return join(self.root, name)
 
-    def folder(self, name: str) -> str:
-        """``path(name)``, created so that it can be read before the first batch."""
-        FileSystem(self.spark, self.root).make_folder(self.path(name))
-        return self.path(name)
-
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The rows of the files in ``inbox``; Parquet files of the change feed unless a stream says otherwise."""
         return reader.schema(REVIEW_CHANGES).parquet(inbox)
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The streaming query over ``source``. An aggregation passes on only the groups that a batch updates."""
+        return rows
+
     @abstractmethod
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        """What happens to the rows of ``source``."""
+    def store_batch(self, batch: DataFrame, number: int) -> None:
+        """Store one batch of ``transform``. After a crash the last batch comes again and must not count twice."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, inbox: str, files_per_batch: int = 1000, **trigger: str | bool) -> StreamingQuery:
-        """Follow the files that land anywhere below ``inbox``. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(
+        self, inbox: str, files_per_batch: int = 1000, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Follow the files that land anywhere below ``inbox``. ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of state ``partitions`` for good; by default it is the session's.
+        """
         reader = self.spark.readStream.options(
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
         )
-        writer = self.sink(self.source(reader, inbox)).option("checkpointLocation", self.path("checkpoint"))
-        with _state_defaults(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
-
-    def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:
+        writer = self.transform(self.source(reader, inbox)).writeStream.foreachBatch(self.store_batch)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        chosen = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        chosen["spark.sql.shuffle.partitions"] = partitions or shuffle_partitions(self.spark)
+        # A query copies the settings when it starts, so the caller's session can be left as it was.
+        with settings(self.spark, chosen):
+            return writer.start(outputMode="update", checkpointLocation=self.path("checkpoint"))
+
+    def catch_up(self, inbox: str, files_per_batch: int = 1000, partitions: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""
-        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
+        self.start(inbox, files_per_batch, partitions, availableNow=True).awaitTermination()
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
     """Each change once, however much later it is delivered again. The state is one number per change."""
     return changes.dropDuplicates(["change_id"])
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the caller's session can be left as it was."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reviewlake.changes.feed import is_type
 from reviewlake.changes.store import ReviewStore
@@ -31,14 +30,11 @@ class BookMetricsStream(Stream):
         if self.totals.version() is None:
             self.totals.create(self.store.reviews().groupBy("book_id").agg(*rating_totals()))
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.store_batch)
-
     def store_batch(self, batch: DataFrame, number: int) -> None:
         """Reads both tables as they were before the batch, so a replay after a partial failure counts nothing twice."""
         self.store.merge(batch, number + 1)
         arrived = self.store.table.written_in(number + 1)
-        replaced = self.store.table.read(number).join(arrived, "review_id", "left_semi")
+        replaced = self.store.table.rows_for(arrived, number)
         differences = (
             arrived.withColumn("sign", F.lit(1))
             .unionByName(replaced.withColumn("sign", F.lit(-1)))
@@ -74,15 +70,14 @@ class TrendingBooksStream(Stream):
         self.places = places
         self.leaders = KeyedTable(spark, self.path("leaders"), LEADERBOARD, ["window_start"])
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
+    def transform(self, rows: DataFrame) -> DataFrame:
         creates = valid_reviews(rows.where(is_type("create"))).select("change_id", "changed_at", "book_id", "rating")
-        counts = (
+        return (
             first_deliveries(creates)
             .groupBy(F.window("changed_at", "24 hours", "6 hours"), "book_id")
             .agg(F.count("*").alias("new_reviews"), F.avg("rating").alias("avg_rating"))
             .select(F.col("window.start").alias("window_start"), "book_id", "new_reviews", "avg_rating")
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.store_batch)
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         contenders = (

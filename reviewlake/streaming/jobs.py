@@ -13,8 +13,9 @@ from reviewlake.session import new_workspace
 from reviewlake.streaming.base import Stream
 from reviewlake.streaming.books import BookMetricsStream, TrendingBooksStream
 from reviewlake.streaming.layers import CleanReviewStream, CuratedReviewStream
-from reviewlake.streaming.monitors import QualityProfileStream, RatingRevisionStream
+from reviewlake.streaming.quality import QualityProfileStream
 from reviewlake.streaming.replay import replay
+from reviewlake.streaming.revisions import RatingRevisionStream
 from reviewlake.streaming.sessions import ReaderSessionStream
 
 DELIVERIES = 3
@@ -30,7 +31,8 @@ def stream_bronze_to_clean(spark: SparkSession, data_dir: str, root: str | None
 def stream_curate_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Enrich newly created reviews with book and author as they arrive, and append them to gold exactly once."""
     inputs = Inputs(spark, data_dir)
-    return _replay_feed(CuratedReviewStream(spark, root or new_workspace(spark), inputs.books, inputs.authors), data_dir)
+    stream = CuratedReviewStream(spark, root or new_workspace(spark), inputs.books, inputs.authors)
+    return _replay_feed(stream, data_dir)
 
 
 def stream_book_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from reviewlake.changes.feed import is_type
 from reviewlake.operators.cleaning import valid_reviews
@@ -11,7 +11,8 @@ from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.operators.skew import spread_join
 from reviewlake.schemas import BIGINT, CLEAN_REVIEWS, CURATED_REVIEWS, RAW_REVIEWS, STRING, field_types, record
 from reviewlake.session import cached
-from reviewlake.sources.folders import read_parquet, replace_in_place, write_once
+from reviewlake.sources.batch_log import BatchLog
+from reviewlake.sources.folders import replace_in_place
 from reviewlake.sources.json_lines import parse_lines
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.base import Stream, first_deliveries
@@ -29,31 +30,23 @@ class CleanReviewStream(Stream):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.reviews = KeyedTable(spark, self.path("reviews"), CLEAN_REVIEWS, ["review_id"])
+        self.quarantine = BatchLog(spark, self.path("quarantine"), MALFORMED_LINES)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         lines = reader.schema(record(raw_line=STRING)).text(inbox)
         return parse_lines(lines.select("raw_line", "_metadata.file_path"), RAW_REVIEWS)
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.store_batch)
-
     def store_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as parsed:
-            malformed = parsed.where(F.col("malformed_line").isNotNull()).select(MALFORMED_LINES.names)
-            write_once(malformed, self.path("quarantine"), f"batch={number}")
-
+            self.quarantine.append(parsed.where(F.col("malformed_line").isNotNull()), number)
             arriving = valid_reviews(parsed).select(CLEAN_REVIEWS.names)
-            stored = self.reviews.read(number).join(arriving.select("review_id").distinct(), "review_id", "left_semi")
+            stored = self.reviews.rows_for(arriving, number)
             rivals = stored.withColumn("is_new", F.lit(False)).unionByName(arriving.withColumn("is_new", F.lit(True)))
             self.reviews.upsert(dedup_by_key(rivals, ["review_id"]).where("is_new"), number + 1)
 
     def result(self) -> DataFrame:
         return self.reviews.read()
 
-    def quarantine(self) -> DataFrame:
-        """Every malformed line so far, each once, with the path of its file."""
-        return read_parquet(self.spark, self.folder("quarantine"), MALFORMED_LINES).select(MALFORMED_LINES.names)
-
 
 class CuratedReviewStream(Stream):
     """Appends each valid new review to a gold folder exactly once, with its book and author.
@@ -64,16 +57,15 @@ class CuratedReviewStream(Stream):
     def __init__(self, spark: SparkSession, root: str, books: DataFrame, authors: DataFrame):
         super().__init__(spark, root)
         self.catalog = replace_in_place(credited_catalog(books, authors), self.path("catalog"))
-        self.gold = self.folder("curated_reviews")
+        self.gold = BatchLog(spark, self.path("curated_reviews"), CURATED_CHANGES)
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
+    def transform(self, rows: DataFrame) -> DataFrame:
         creates = valid_reviews(rows.where(is_type("create"))).select("change_id", *CLEAN_REVIEWS.names)
-        return first_deliveries(creates).writeStream.foreachBatch(self.store_batch)
+        return first_deliveries(creates)
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as creates:
-            curated = spread_join(creates, self.catalog, ["book_id"])
-            write_once(curated.select(CURATED_CHANGES.names), self.gold, f"batch={number}")
+            self.gold.append(spread_join(creates, self.catalog, ["book_id"]), number)
 
     def result(self) -> DataFrame:
-        return read_parquet(self.spark, self.gold, CURATED_CHANGES).select(CURATED_CHANGES.names)
+        return self.gold.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reviewlake.session import partitions_for
 from reviewlake.sources.filesystem import FileSystem, join
 from reviewlake.sources.folders import write_gold
 from reviewlake.streaming.base import Stream
@@ -14,13 +15,13 @@ def replay(stream: Stream, deliveries: DataFrame, fmt: str = "parquet", *split_b
     replay goes on with the deliveries that have not landed yet.
     """
     waiting, inbox = stream.path("waiting"), stream.path("inbox")
-    files = FileSystem(stream.spark, stream.root)
+    files, partitions = FileSystem(stream.spark, stream.root), partitions_for(deliveries)
     if files.exists(inbox):
-        stream.catch_up(inbox)
+        stream.catch_up(inbox, partitions=partitions)
     else:
         write_gold(deliveries, waiting, fmt, ["delivery", *split_by])
     numbers = [int(name.partition("=")[2]) for name in files.names_in(waiting) if name.startswith("delivery=")]
     for number in sorted(numbers):
         files.move(join(waiting, f"delivery={number}"), join(inbox, str(number)))
-        stream.catch_up(inbox)
+        stream.catch_up(inbox, partitions=partitions)
     return stream.result()

@@ -5,33 +5,39 @@ a reader's rows to one task. Here time is cut into slots as long as the gap. The
 session whatever their order, so only one row per reader and slot has to be put in order.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reviewlake.changes.feed import is_type
+from reviewlake.functions import ColumnOrName
 from reviewlake.functions.dates import MICROS_PER_SECOND, MINUTE, micros_between, period_number
 from reviewlake.operators.cleaning import by_known_readers
-from reviewlake.operators.skew import attach
+from reviewlake.operators.skew import spread_join
 from reviewlake.schemas import BIGINT, STRING, TIMESTAMP, record
-from reviewlake.sources.filesystem import join
-from reviewlake.sources.folders import read_parquet, write_once
+from reviewlake.session import materialize
+from reviewlake.sources.batch_log import BatchLog
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.base import Stream, first_deliveries
 
 SESSION_GAP = 30 * MINUTE
 
-ACTIVITY = record(user_id=STRING, book_id=STRING, changed_at=TIMESTAMP)
-SESSIONS = record(user_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, change_count=BIGINT, book_count=BIGINT)
+ACTIVITY = record(user_id=STRING, book_id=STRING, changed_at=TIMESTAMP, slot=BIGINT)
+SESSIONS = record(
+    user_id=STRING,
+    session_start=TIMESTAMP,
+    session_end=TIMESTAMP,
+    change_count=BIGINT,
+    book_count=BIGINT,
+)
 
 
 def sessionize(activity: DataFrame) -> DataFrame:
     """One row per session of ``activity``, with its first and last instant, its changes and its distinct books."""
-    visits = activity.groupBy("user_id", period_number("changed_at", SESSION_GAP).alias("slot"), "book_id").agg(
+    visits = activity.groupBy("user_id", _slot("changed_at").alias("slot"), "book_id").agg(
         F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at"), F.count("*").alias("changes")
     )
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = micros_between(F.lag("last_at").over(in_order), "first_at") <= SESSION_GAP * MICROS_PER_SECOND
+    continues = ~_is_gap(F.lag("last_at").over(in_order), "first_at")
     slots = (
         visits.groupBy("user_id", "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
@@ -52,23 +58,42 @@ def sessionize(activity: DataFrame) -> DataFrame:
 class ReaderSessionStream(Stream):
     """Keeps every reader's sessions current. A late change always counts, and may join two sessions into one.
 
-    Each batch is added to a log of who touched which book when, and the sessions of just its readers are rebuilt.
+    Each batch is added to a log of who touched which book when. Only the sessions that the batch's changes can
+    reach are rebuilt from it, so the older days of the log are not read again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        self.activity = BatchLog(spark, self.path("activity"), ACTIVITY)
         self.sessions = KeyedTable(spark, self.path("sessions"), SESSIONS, ["user_id"])
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        activity = by_known_readers(rows.where(~is_type("delete"))).select("change_id", *ACTIVITY.names)
-        return first_deliveries(activity).writeStream.foreachBatch(self.store_batch)
+    def transform(self, rows: DataFrame) -> DataFrame:
+        activity = by_known_readers(rows.where(~is_type("delete"))).withColumn("slot", _slot("changed_at"))
+        return first_deliveries(activity.select("change_id", *ACTIVITY.names))
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        log, part = self.path("activity"), f"batch={number}"
-        write_once(batch.select(ACTIVITY.names), log, part)
-        readers = read_parquet(self.spark, join(log, part), ACTIVITY).select("user_id").distinct()
-        history = attach(read_parquet(self.spark, log, ACTIVITY), readers, ["user_id"], "left_semi")
-        self.sessions.upsert(sessionize(history), number + 1)
+        arrived = self.activity.append(batch, number)
+        if number == 0:
+            self.sessions.upsert(sessionize(arrived), 1)
+            return
+        earliest = arrived.groupBy("user_id").agg(F.min("changed_at").alias("earliest"))
+        stored = materialize(earliest.join(self.sessions.rows_for(arrived, number), "user_id", "left"))
+        is_closed = _is_gap("session_end", "earliest")
+        since = F.min(F.least("earliest", F.when(~is_closed, F.col("session_start"))))
+
+        (first_slot,) = stored.agg(_slot(since)).first()
+        recent = self.activity.read().where(F.col("slot") >= first_slot)
+        reopened = spread_join(recent, stored.groupBy("user_id").agg(since.alias("since")), ["user_id"])
+        rebuilt = sessionize(reopened.where(F.col("changed_at") >= F.col("since")))
+        self.sessions.upsert(stored.where(is_closed).select(SESSIONS.names).unionByName(rebuilt), number + 1)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+
+def _slot(instant: ColumnOrName) -> Column:
+    return period_number(instant, SESSION_GAP)
+
+
+def _is_gap(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    return micros_between(earlier, later) > SESSION_GAP * MICROS_PER_SECOND

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import namedtuple
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -44,6 +45,11 @@ def change(change_id: int, change_type: str, minute: float, review: Review, dela
     return (change_id, change_type, changed_at, changed_at + timedelta(minutes=delay_minutes), *review)
 
 
+def reviews_of(shelves: Iterable[tuple[object, Iterable[object]]]) -> list[Review]:
+    """One review for each reader and each book on that reader's shelf."""
+    return [Review(f"{reader}-{book}", str(book), str(reader)) for reader, shelf in shelves for book in shelf]
+
+
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write a data folder; tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -99,7 +105,8 @@ _DATES = [
     "2022-12-15",
     "2023-01-15",
 ]
-_NAMES = ["Ada Reed", "ada reed", " Ada  Reed ", "Ada Red", "Ada Réed", "Ada Reeds", "Bo Lin", "Bo Lim", "X", "Y", "ÉVA ØST"]
+_KNOWN_NAMES = ["Ada Reed", " Ada  Reed ", "Ada Réed", "Bo Lin", "X", "ÉVA ØST"]
+_NAMES = [*_KNOWN_NAMES, "ada reed", "Ada Red", "Ada Reeds", "Bo Lim", "Y"]
 
 
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
@@ -129,7 +136,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
 
     def as_lines(name: str, objects: list[dict]) -> list[tuple]:
         written = [json.dumps(item, ensure_ascii=chance.random() < 0.5) for item in objects]
-        lines = [pick([line], [line[:-3], line + " x", f"[{line}]", line * 2, "", " \t", "{}", "null"]) for line in written]
+        no_record = ["", " \t", "{}", "null"]
+        lines = [pick([line], [line[:-3], line + " x", f"[{line}]", line * 2, *no_record]) for line in written]
         return [(number, f"{name} {chance.randint(0, 3)}=%.json", line) for number, line in enumerate(lines)]
 
     reviews = [a_review(900) for _ in range(900)]
@@ -148,7 +156,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             for _ in range(36)
         ]
     )
-    authors = with_copies([(pick([str(chance.randrange(18))], _ODD_IDS), pick(_NAMES[::2], [None, "", " "])) for _ in range(24)])
+    author_ids = [pick([str(chance.randrange(18))], _ODD_IDS) for _ in range(24)]
+    authors = with_copies([(author_id, pick(_KNOWN_NAMES, [None, "", " "])) for author_id in author_ids])
 
     changes, latest = [], reviews[0]
     for change_id in chance.sample(range(400), 400):
@@ -159,15 +168,19 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         changes.append(change(change_id, kind, minute, latest, chance.choice([0, 60, 60.001, -5, 9000])))
 
     def nested(book: Book) -> dict:
-        entries = book.authors and [author and {"author_id": author, "role": "Editor"} or None for author in book.authors]
-        return {"book_id": book.book_id, "title": book.title, "authors": pick([entries], ["someone", [1], {}]), "pages": 1.5}
+        entries = book.authors and [{"author_id": one, "role": "Editor"} if one else None for one in book.authors]
+        listed = pick([entries], ["someone", [1], {}])
+        return {"book_id": book.book_id, "title": book.title, "authors": listed, "pages": 1.5}
+
+    def with_numbers(review: Review) -> dict:
+        return review._asdict() | pick([{}], [{"rating": 4.5}, {"book_id": 1}])
 
     return {
         "reviews": reviews,
         "books": books,
         "authors": authors,
         "review_changes": with_copies(changes),
-        "bronze_reviews": as_lines("reviews", [r._asdict() | pick([{}], [{"rating": 4.5}, {"book_id": 1}]) for r in reviews]),
+        "bronze_reviews": as_lines("reviews", [with_numbers(review) for review in reviews]),
         "bronze_books": as_lines("books", [nested(book) for book in books]),
         "bronze_authors": as_lines("authors", [{"name": name, "author_id": author_id} for author_id, name in authors]),
     }

@@ -57,11 +57,14 @@ def test_the_split_into_batches_does_not_matter(spark, messy_dir, tmp_path):
     assert_matches_sql(store.reviews(), "upsert_reviews", messy_dir)
 
 
-def test_refreshing_again_changes_nothing(spark, messy_dir):
+def test_features_follow_the_store_batch_by_batch_and_refreshing_again_changes_nothing(spark, messy_dir, tmp_path):
     inputs = Inputs(spark, messy_dir)
-    decided = deciding_changes(inputs.changes)
-    once = materialize(refreshed_features(materialize(inputs.features), decided, inputs.lead_credits))
-    assert diff_features(once, refreshed_features(once, decided, inputs.lead_credits)).isEmpty()
+    store, features = ReviewStore(spark, str(tmp_path / "store")).start_from(inputs.clean), materialize(inputs.features)
+    for batch in ("change_id >= 200", "change_id < 200"):
+        store.merge(inputs.changes.where(batch))
+        features = materialize(refreshed_features(features, store.changed(), inputs.lead_credits))
+    assert_matches_sql(features, "refresh_features", messy_dir)
+    assert diff_features(features, refreshed_features(features, store.changed(), inputs.lead_credits)).isEmpty()
 
 
 def test_history_skips_what_alters_nothing_within_and_across_hours(spark):
@@ -92,7 +95,8 @@ def test_history_skips_what_alters_nothing_within_and_across_hours(spark):
 
 def test_only_months_that_differ_are_rewritten(spark, tmp_path):
     store = MonthlyReviews(spark, str(tmp_path / "months"))
-    store.replace(clean(spark, Review("same"), Review("moves", date_added="2020-02-01"), Review("goes", date_added=None)))
+    reviews = [Review("same"), Review("moves", date_added="2020-02-01"), Review("goes", date_added=None)]
+    store.replace(clean(spark, *reviews))
     january = files_in(Path(store.path, "review_month=2020-01"))
     decided = deciding_changes(
         feed(

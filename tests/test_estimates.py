@@ -19,7 +19,7 @@ def crowded_dir(tmp_path_factory):
         return str(chance.randrange(10**6) if chance.random() < 0.7 else int(chance.paretovariate(0.5)))
 
     days = [str(date(2020, 1, 1) + timedelta(days=3 * step)) for step in range(25)]
-    reviews = [Review(str(n), str(chance.randrange(6)), reader(), date_added=chance.choice(days)) for n in range(60_000)]
+    reviews = [Review(str(n), str(n % 6), reader(), date_added=chance.choice(days)) for n in range(60_000)]
     books = [Book(str(number), authors=["everywhere", f"a{number}"]) for number in range(6)]
     authors = [(author_id, "Name") for author_id in {entry for book in books for entry in book.authors}]
     return write_tables(tmp_path_factory.mktemp("crowded"), reviews=reviews, books=books, authors=authors)
@@ -57,5 +57,5 @@ def test_active_readers(spark, folder):
         WHERE added IS NOT NULL AND NOT ${blank(user_id)}
     """
     exact = sorted(run_sql(statement, folder).fetchall())
-    expected = [(day, count, pytest.approx(recent, rel=0.05), pytest.approx(ever, rel=0.05)) for day, count, recent, ever in exact]
+    expected = [(day, reviews, *(pytest.approx(n, rel=0.05) for n in readers)) for day, reviews, *readers in exact]
     assert sorted(rows_of(analytics.approx_active_reviewers(spark, folder))) == expected

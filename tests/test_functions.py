@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import dates, names, text
 from reviewlake.functions.numbers import to_int
-from tests.support import rows_of, settings, table
+from reviewlake.session import settings
+from tests.support import rows_of, table
 
 
 def applied(spark, function, values, data_type="string"):
-    return [row[0] for row in rows_of(table(spark, [(value,) for value in values], f"x {data_type}").select(function("x")))]
+    df = table(spark, [(value,) for value in values], f"x {data_type}")
+    return [row[0] for row in rows_of(df.select(function("x")))]
 
 
 def assert_maps(spark, function, expected: dict, data_type="string"):
@@ -28,8 +30,9 @@ def any_mode(spark, request):
 
 
 def test_integers_from_text(any_mode):
-    readable = {"4": 4, "4.7": 4, "-4.7": -4, "+3": 3, "03": 3, "5.": 5, " \t2\n\x0b": 2, "-2147483648": -(2**31), "0" * 30: 0}
-    unreadable = [None, "", " ", ":", "abc", "3,5", ".5", "1e2", "５", "4\xa0", "4 ", "4 4", "--4", "2147483648"]
+    readable = {"4": 4, "4.7": 4, "-4.7": -4, "+3": 3, "03": 3, "5.": 5, " \t2\n\x0b": 2}
+    readable |= {"-2147483648": -(2**31), "0" * 30: 0}
+    unreadable = [None, "", " ", ":", "abc", "3,5", ".5", "1e2", "５", "4\xa0", "4\u2028", "4 4", "--4", "2147483648"]
     assert_maps(any_mode, to_int, readable | dict.fromkeys(unreadable))
 
 
@@ -106,5 +109,5 @@ def test_bare_words(spark):
 
 def test_names(spark):
     assert_maps(spark, names.fold_name, {"  Éva   ØST ": "éva øst", None: None})
-    assert_maps(spark, names.plain_name, {"Réed-Poe,  ADA": "ada reed poe", "A. Réed": "a reed", " . ": ""})
+    assert_maps(spark, names.plain_name, {"Réed-Poe,  ADA": "ada reed poe", "A. Re\u0301ed": "a reed", " . ": ""})
     assert_maps(spark, names.abbreviated, {"ada may reed": "a may reed", "ada": "ada"})

@@ -13,8 +13,9 @@ from reviewlake.graph.core import dense_core
 from reviewlake.graph.overlap import also_reviewed
 from reviewlake.graph.scores import book_influence, debiased_ratings
 from reviewlake.inputs import Inputs
-from tests.samples import BOOKS, Book, Review, write_tables
-from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, data_dir, run_sql, settings, table
+from reviewlake.session import settings
+from tests.samples import BOOKS, Book, reviews_of, write_tables
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, data_dir, run_sql, table
 
 RATINGS = "user_id string, book_id string, rating int"
 
@@ -59,7 +60,8 @@ def exact_debiased(ratings):
     stars = np.array([rating for _, _, rating in ratings])
     offsets = np.linalg.solve(marks.T @ marks + 5 * np.eye(marks.shape[1]), marks.T @ (stars - stars.mean()))
     counts, sums = marks.sum(axis=0), stars @ marks
-    return [(book, int(counts[i]), float(sums[i] / counts[i]), float(stars.mean() + offsets[i])) for i, book in enumerate(books)]
+    measures = zip(counts.astype(int), sums / counts, stars.mean() + offsets, strict=True)
+    return [(book, *(value.item() for value in values)) for book, values in zip(books, measures, strict=False)]
 
 
 def exact_core(ratings):
@@ -72,7 +74,8 @@ def exact_core(ratings):
 
 
 @pytest.mark.parametrize(
-    ("analysis", "exact"), [(book_influence, exact_influence), (debiased_ratings, exact_debiased), (dense_core, exact_core)]
+    ("analysis", "exact"),
+    [(book_influence, exact_influence), (debiased_ratings, exact_debiased), (dense_core, exact_core)],
 )
 def test_odd_network_with_salted_hubs(spark, analysis, exact):
     expected = exact(odd_ratings())
@@ -83,7 +86,11 @@ def test_odd_network_with_salted_hubs(spark, analysis, exact):
 
 @pytest.mark.parametrize(
     ("job", "exact"),
-    [(jobs.book_influence, exact_influence), (jobs.debiased_book_ratings, exact_debiased), (jobs.dense_review_core, exact_core)],
+    [
+        (jobs.book_influence, exact_influence),
+        (jobs.debiased_book_ratings, exact_debiased),
+        (jobs.dense_review_core, exact_core),
+    ],
 )
 def test_sample_network(spark, job, exact):
     assert_rows(job(spark, data_dir("sf0.01")), exact(sample_ratings()), tolerance=1e-6)
@@ -118,7 +125,8 @@ def test_coauthors_of_overlapping_anthologies(spark):
         for member in members:
             colleagues[member].update(members)
     result = coauthor_groups(table(spark, [Book(None, authors=[None, *members]) for members in lists * 2], BOOKS))
-    assert_rows(result.select("author_id", "coauthor_count"), [(key, len(found) - 1) for key, found in colleagues.items()])
+    expected = [(author, len(found) - 1) for author, found in colleagues.items()]
+    assert_rows(result.select("author_id", "coauthor_count"), expected)
 
 
 @pytest.mark.parametrize("tile_size", [2, 12, 30], ids=["more busy readers than bits", "several bulk readers", "two"])
@@ -126,7 +134,7 @@ def test_overlap_is_exact_however_many_readers_count_as_bulk(spark, tmp_path, ti
     chance = random.Random(6)
     shelf_sizes = [90, 80, 25, 20, 15, 14] + [chance.randint(1, 8) for _ in range(100)]
     shelves = [chance.sample(range(100 if size > 8 else 45), size) for size in shelf_sizes]
-    reviews = [Review(f"{reader}-{book}", str(book), str(reader)) for reader, shelf in enumerate(shelves) for book in shelf]
-    folder = write_tables(tmp_path, reviews=reviews)
+    folder = write_tables(tmp_path, reviews=reviews_of(enumerate(shelves)))
     with settings(spark, AS_IF_HUGE):
-        assert_matches_sql(also_reviewed(Inputs(spark, folder).ratings, tile_size=tile_size), "also_reviewed_books", folder)
+        result = also_reviewed(Inputs(spark, folder).ratings, tile_size=tile_size)
+        assert_matches_sql(result, "also_reviewed_books", folder)

@@ -4,8 +4,9 @@ import pytest
 
 from reviewlake.plans import steps
 from reviewlake.registry import JOBS
+from reviewlake.session import settings
 from reviewlake.sql_files import has_sql
-from tests.support import AS_IF_HUGE, assert_matches_sql, data_dir, plan_of, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, data_dir, plan_of
 
 WITH_SQL = [name for name in JOBS if has_sql(name)]
 WHOLE_JOBS = [name for name, job in JOBS.items() if job.__module__ != steps.__name__]

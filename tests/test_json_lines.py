@@ -17,7 +17,7 @@ SCHEMA = record(a=STRING, list=T.ArrayType(record(x=STRING)))
 
 NOT_ONE_OBJECT = [
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},', '{"a":1}}', '{"a":1}]', '{"a":1}\xa0', '{"a":1'),
-    *('[{"a":1}]', "[]", "null", '"a"', "4", "plain text", "\x0c", '﻿{"a":1}'),
+    *('[{"a":1}]', "[]", "null", '"a"', "4", "plain text", "\x0c", '\ufeff{"a":1}'),
     *("{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1 /* c */}', '{"z":"\\q"}', '{"z":"a\tb"}'),
     *('{"a":1}],"z":[', '{"a":1}],"entries":[{},{"a":2}', '{"a":1},{}]}'),
 ]
@@ -50,13 +50,19 @@ def test_a_very_deep_value_does_not_lose_the_line(spark):
 
 
 def test_names_are_unescaped_and_case_sensitive_and_the_last_counts(spark):
-    lines = {'{"\\u0061":" \\u00e9\\n"}': " é\n", '{"A":1}': None, '{"a":1.10,"a":2.20}': "2.20", '{"a":1,"a":null}': None}
+    lines = {
+        '{"\\u0061":" \\u00e9\\n"}': " é\n",
+        '{"A":1}': None,
+        '{"a":1.10,"a":2.20}': "2.20",
+        '{"a":1,"a":null}': None,
+    }
     assert [row["a"] for row in parsed(spark, lines)] == list(lines.values())
 
 
 def test_a_list_field_takes_only_objects_and_nulls(spark):
     fitting = {'[{"x":1.50},null,{}]': [{"x": "1.50"}, None, {"x": None}], "[]": [], "null": None, '"x","list":[]': []}
-    assert [row["list"] for row in parsed(spark, [f'{{"list":{value}}}' for value in fitting])] == list(fitting.values())
+    rows = parsed(spark, [f'{{"list":{value}}}' for value in fitting])
+    assert [row["list"] for row in rows] == list(fitting.values())
     unfit = ['"[]"', '""', "{}", "5", "[1]", '[""]', "[[]]", '[{}, "x"]']
     assert parsed(spark, [f'{{"list":{value}}}' for value in unfit]) == [None] * len(unfit)
 
@@ -76,7 +82,8 @@ JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", li
 def test_random_objects_agree_with_python(spark, objects):
     lines = [json.dumps(item) for item in objects]
     values = [item.get("a") for item in objects]
-    assert [row["a"] for row in parsed(spark, lines)] == [v if isinstance(v, str | None) else json.dumps(v) for v in values]
+    as_text = [value if isinstance(value, str | None) else json.dumps(value) for value in values]
+    assert [row["a"] for row in parsed(spark, lines)] == as_text
     assert types_of(spark, lines) == [
         sorted((key, JSON_TYPES.get(type(value), "null")) for key, value in item.items()) for item in objects
     ]

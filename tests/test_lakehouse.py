@@ -12,9 +12,10 @@ from reviewlake.plans.lakehouse import Lakehouse, VerificationError
 from reviewlake.plans.run import STAGES, run_lakehouse
 from reviewlake.registry import JOBS
 from reviewlake.schemas import RAW_REVIEWS, SchemaError
+from reviewlake.session import settings
 from reviewlake.sources.folders import write_parquet
 from tests.samples import EDGE_AUTHORS, EDGE_BOOKS, EDGE_REVIEWS, Review
-from tests.support import assert_matches_sql, assert_rows, files_in, rows_of, run_sql, settings, table
+from tests.support import assert_matches_sql, assert_rows, files_in, rows_of, run_sql, table
 
 # Raw reviews and their empty texts, then the rows of every layer from the silver reviews to the features.
 SUMMARY = [(20, 2, 8, 5, 4, 6, 12, 12, 5)]
@@ -24,13 +25,14 @@ SUMMARY = [(20, 2, 8, 5, 4, 6, 12, 12, 5)]
 def root(tmp_path):
     exports = {
         "reviews": [review._asdict() for review in EDGE_REVIEWS],
-        "books": [book._asdict() | {"authors": [{"author_id": one} for one in book.authors or []]} for book in EDGE_BOOKS],
+        "books": [b._asdict() | {"authors": [{"author_id": one} for one in b.authors or []]} for b in EDGE_BOOKS],
         "authors": [{"author_id": author_id, "name": name} for author_id, name in EDGE_AUTHORS],
     }
     for dataset, objects in exports.items():
         (tmp_path / "bronze" / dataset).mkdir(parents=True)
         # The last line is made up to be malformed.
-        (tmp_path / "bronze" / dataset / "export.json").write_text("\n".join([*map(json.dumps, objects), '{"cut": "of']))
+        lines = [*map(json.dumps, objects), '{"cut": "of']
+        (tmp_path / "bronze" / dataset / "export.json").write_text("\n".join(lines))
     return str(tmp_path)
 
 
@@ -52,6 +54,12 @@ def test_a_run_can_stop_after_every_stage_and_repeats_none(spark, root):
     assert [path.parent.name for path in Path(root).glob("*/_retired/*/*")] == ["reviews"]
 
 
+def test_an_unfinished_run_can_be_abandoned(spark, root):
+    run_lakehouse(spark, root, stop_after="clean")
+    assert run_lakehouse(spark, root, stop_after="ingest").read_silver("reviews").count() == 8
+    assert run_lakehouse(spark, root, stop_after="ingest", start_over=True).read_silver("reviews").count() == 20
+
+
 def test_a_half_written_folder_is_not_taken_for_a_finished_one(spark, root):
     lake = run_lakehouse(spark, root, stop_after="clean")
     Path(lake.gold("curated_reviews")).mkdir(parents=True)
@@ -116,5 +124,7 @@ def test_command_line(spark, root, messy_dir, capsys):
         assert "feature_rows   | 5" in capsys.readouterr().out
         cli.main(["run", "book_metrics", messy_dir, "--output", f"{root}/metrics"])
         assert_matches_sql(spark.read.parquet(f"{root}/metrics"), "book_metrics", messy_dir)
+        cli.main(["follow", "stream_bronze_to_clean", messy_dir, f"{root}/bronze/reviews", f"{root}/live"])
+        assert "the valid twin row" in capsys.readouterr().out
         with pytest.raises(SystemExit):
             cli.main(["run", "book_metrics", messy_dir, "--root", root])

@@ -10,8 +10,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reviewlake.models import jobs
-from tests.samples import Book, Review, messy_tables, write_tables
-from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql, settings
+from reviewlake.session import settings
+from tests.samples import Book, Review, messy_tables, reviews_of, write_tables
+from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql
 
 CATALOG = {"books": [Book("b1", "Title", "eng", "a1", ["a1"])], "authors": [("a1", "Ada Reed")]}
 
@@ -28,7 +29,7 @@ def reader_reviews(folder):
 
 
 def relative_error(scored, training_mean):
-    return math.sqrt(((scored.rating - scored.predicted_rating) ** 2).mean() / ((scored.rating - training_mean) ** 2).mean())
+    return np.linalg.norm(scored.rating - scored.predicted_rating) / np.linalg.norm(scored.rating - training_mean)
 
 
 def test_wording_predicts_ratings_better_than_the_mean(spark, sample):
@@ -59,13 +60,18 @@ def test_voted_reviews_rank_above_others_even_after_an_observation(spark, sample
 
 @pytest.mark.parametrize(
     ("job", "outcome"),
-    [(jobs.predict_rating_from_text, "rating"), (jobs.predict_reader_ratings, "rating"), (jobs.predict_voted_reviews, "n_votes")],
+    [
+        (jobs.predict_rating_from_text, "rating"),
+        (jobs.predict_reader_ratings, "rating"),
+        (jobs.predict_voted_reviews, "n_votes"),
+    ],
 )
 def test_held_out_outcomes_do_not_reach_the_predictions(spark, tmp_path, job, outcome):
     kinds = [("5", "a wonderful and long read", "3"), ("1", "dreadful read", "0")]
     training = [Review(f"t{n}", "b1", f"u{n % 4}", *kinds[n % 2]) for n in range(80)]
     texts = ["a wonderful and long read", "dreadful read", "words never seen", "1234567890"]
-    later = [Review(f"l{n}", "b1", f"u{n + 2}", "3", text, "1", ["2024-01-01", None][n % 2]) for n, text in enumerate(texts)]
+    dates = ["2024-01-01", None] * 2
+    later = [Review(f"l{n}", "b1", f"u{n + 2}", "3", texts[n], "1", dates[n]) for n in range(4)]
     predictions = []
     for value in ("1", "5") if outcome == "rating" else ("0", "5"):
         reviews = training + [review._replace(**{outcome: value}) for review in later]
@@ -77,7 +83,11 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, tmp_path, job, ou
 
 @pytest.mark.parametrize(
     ("job", "untrained", "uniform"),
-    [(jobs.predict_rating_from_text, 3.0, 4.0), (jobs.predict_reader_ratings, 3.0, 4.0), (jobs.predict_voted_reviews, 0.5, 0.0)],
+    [
+        (jobs.predict_rating_from_text, 3.0, 4.0),
+        (jobs.predict_reader_ratings, 3.0, 4.0),
+        (jobs.predict_voted_reviews, 0.5, 0.0),
+    ],
 )
 def test_predictions_from_no_or_uniform_training_reviews(spark, tmp_path, job, untrained, uniform):
     for training, expected in (([], untrained), ([Review("old")], uniform)):
@@ -115,15 +125,15 @@ def test_recommendations_beat_random_picks(spark, sample):
 def test_readers_of_nearly_everything_get_what_is_left(spark, tmp_path):
     chance = random.Random(9)
     shelves = [chance.sample(range(80), size) for size in (80, 77, 70, 69, 60, 30, 5, 1)]
-    reviews = [Review(f"{reader}-{book}", str(book), str(reader)) for reader, shelf in enumerate(shelves) for book in shelf]
+    reviews = reviews_of(enumerate(shelves))
     with settings(spark, AS_IF_HUGE):
         checked_recommendations(spark, write_tables(tmp_path, reviews=reviews + messy_tables(seed=3)["reviews"][:40]))
 
 
 def test_recommendations_follow_the_readers_taste(spark, tmp_path):
     chance = random.Random(10)
-    shelves = {f"{genre}{n}": [f"{genre}{book}" for book in chance.sample(range(15), 4)] for genre in "xy" for n in range(150)}
-    reviews = [Review(f"{reader}-{book}", book, reader) for reader, shelf in shelves.items() for book in shelf]
+    genres = {genre: [f"{genre}{number}" for number in range(15)] for genre in "xy"}
+    reviews = reviews_of((f"{genre}{n}", chance.sample(genres[genre], 4)) for genre in genres for n in range(150))
     best = jobs.recommend_books(spark, write_tables(tmp_path, reviews=reviews)).where("place = 1").toPandas()
     assert (best.user_id.str[0] == best.book_id.str[0]).all()
 
@@ -137,7 +147,8 @@ def test_segments_are_tight(spark, sample):
     points = np.column_stack([readers.avg_rating, np.log(readers.review_count), np.log(readers.avg_words)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(readers.segment) == {0, 1, 2, 3}
-    distances = np.column_stack([((points - points[readers.segment == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(4)])
+    centres = np.array([points[readers.segment == segment].mean(axis=0) for segment in range(4)])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == readers.segment).mean() > 0.98
     assert distances[np.arange(len(points)), readers.segment].sum() < 0.5 * (points**2).sum()
 
@@ -157,7 +168,8 @@ def test_topics_recover_planted_themes_without_filler_words_or_names(spark, tmp_
         book = number % 60
         words = ["the", "and", "hero" + "x" * book, chance.choice(["good", "bad"]), *chance.sample(themes[book % 4], 4)]
         reviews.append(Review(str(number), str(book), review_text=" ".join(words)))
-    mixes = jobs.review_topics(spark, write_tables(tmp_path, reviews=reviews, books=books, authors=CATALOG["authors"])).toPandas()
+    folder = write_tables(tmp_path, reviews=reviews, books=books, authors=CATALOG["authors"])
+    mixes = jobs.review_topics(spark, folder).toPandas()
 
     assert mixes[mixes.topic.isna()].book_id.tolist() == ["60"]
     assert np.allclose(mixes.dropna().groupby("book_id").share.sum(), 1)
@@ -171,7 +183,8 @@ def test_author_ids_merge_only_on_a_similar_name_with_evidence(spark, tmp_path):
     authors = [
         *[("1", "Ada Reedmore"), ("1", "A. Reedmore"), ("2", "REEDMORE,  Ada"), ("3", "Adda Reedmore")],
         *[("4", "Ada Reedmore"), ("5", "Bo Linwood"), ("6", "B. Linwood"), ("7", "Cy Helper")],
-        *[("8", "Sam Poe Senior"), ("9", "Sam Poe Senior"), ("10", "Unlike Anyone"), ("11", None), (None, "Bo Linwood")],
+        *[("8", "Sam Poe Senior"), ("9", "Sam Poe Senior")],
+        *[("10", "Unlike Anyone"), ("11", None), (None, "Bo Linwood")],
         *[("12", "Di Marsh"), ("13", "Dot Marsh"), ("14", "D. Marsh"), ("p0", "Eve Verse"), ("p1", "Eve Verse")],
     ]
     shelf = [
@@ -182,8 +195,9 @@ def test_author_ids_merge_only_on_a_similar_name_with_evidence(spark, tmp_path):
     ]
     books = [Book(f"b{number}", title, "eng", listed[0], listed) for number, (title, listed) in enumerate(shelf)]
     reviews = [Review("r1", "b0", rating="5"), Review("r2", "b3", rating="2"), Review("r3", "b4", rating="1")]
+    folder = write_tables(tmp_path, reviews=reviews, books=books, authors=authors)
     with settings(spark, AS_IF_HUGE):
-        people = rows_of(jobs.resolve_author_identities(spark, write_tables(tmp_path, reviews=reviews, books=books, authors=authors)))
+        people = rows_of(jobs.resolve_author_identities(spark, folder))
     assert_rows(
         people,
         [

@@ -9,8 +9,9 @@ from reviewlake.inputs import Inputs
 from reviewlake.operators import aggregates, cleaning, features, linking, ranking, reporting
 from reviewlake.operators.profiling import describe_columns, profile_reviews
 from reviewlake.schemas import BOOK_AUTHORS, FEATURES, RAW_AUTHORS, RAW_REVIEWS, SchemaError, require_schema
+from reviewlake.session import settings
 from tests.samples import BOOKS, EDGE_AUTHORS, EDGE_BOOKS, EDGE_REVIEWS, messy_tables
-from tests.support import AS_IF_HUGE, assert_rows, plan_of, rows_of, settings, table
+from tests.support import AS_IF_HUGE, assert_rows, plan_of, rows_of, table
 
 
 @pytest.fixture
@@ -58,7 +59,8 @@ def test_a_row_has_no_rejection_reason_exactly_if_it_is_valid(spark, messy_dir):
 
 
 def test_numeric_ids_and_ratings_and_extra_columns_are_accepted(spark):
-    schema = "review_id int, book_id bigint, user_id int, rating double, review_text string, n_votes int, date_added string"
+    ids = "review_id int, book_id bigint, user_id int"
+    schema = f"{ids}, rating double, review_text string, n_votes int, date_added string"
     reviews = table(spark, [(1, 7, 3, 4.5, "long enough text", 2, None)], schema).withColumn("extra", F.lit(1))
     books = table(spark, [(7, "T", "eng", [9])], "book_id int, title string, language_code string, authors array<int>")
     authors = table(spark, [(9, "N")], "author_id bigint, name string")
@@ -110,8 +112,9 @@ def test_features_without_the_curated_table_are_the_same(spark, messy_dir, kind)
 
 def test_reporting(curated):
     prepared = reporting.prepare_reporting(curated)
+    merged = reporting.merge_aggregates(prepared)
     assert_rows(
-        reporting.merge_aggregates(prepared).select("review_id", "title", "name", "language", "n_votes", "avg_rating_per_author"),
+        merged.select("review_id", "title", "name", "language", "n_votes", "avg_rating_per_author"),
         [
             ("r01", "The Sea", "Ada Reed", "eng", 3, 4.5),
             ("r02", "The Sea", "Ada Reed", "eng", 0, 4.5),
@@ -125,7 +128,8 @@ def test_reporting(curated):
 
 def test_wrong_and_missing_columns_are_reported(spark):
     stored = table(spark, [(1,), (None,)], "book_id int")
-    assert_rows(describe_columns(stored, BOOK_AUTHORS), [("book_id", "string", "int", 2, 1), ("author_id", "string", None, 2, 0)])
+    report = [("book_id", "string", "int", 2, 1), ("author_id", "string", None, 2, 0)]
+    assert_rows(describe_columns(stored, BOOK_AUTHORS), report)
     with pytest.raises(SchemaError, match="lacks the column.* author_id"):
         require_schema(stored, BOOK_AUTHORS, "bridge")
     with pytest.raises(SchemaError, match="book_id is int, not string"):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.operators.skew import ROWS_PER_SPLIT_SETTING, HotKeys, attach, spread_join
-from tests.support import AS_IF_HUGE, assert_rows, plan_of, settings, table
+from reviewlake.session import settings
+from tests.support import AS_IF_HUGE, assert_rows, plan_of, table
 
 ROWS = 60_000
 CLUSTER_LIKE = {
@@ -46,7 +47,8 @@ def test_a_bestseller_is_spread_over_tasks(spark, skewed):
 
 
 def test_adaptive_execution_splits_an_attached_aggregate_but_not_a_plain_join(spark, skewed):
-    tiny = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    tiny = [f"spark.sql.adaptive.{size}" for size in sizes]
     with settings(spark, CLUSTER_LIKE | dict.fromkeys(tiny, "1k")):
         reviews = skewed.withColumn("text", F.sha1(F.col("review_id").cast("string")))
         counts = skewed.groupBy("book_id").count()

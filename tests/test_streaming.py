@@ -9,23 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewlake.inputs import Inputs
+from reviewlake.registry import STREAMS
 from reviewlake.schemas import REVIEW_CHANGES
 from reviewlake.sources.keyed_table import KeyedTable
-from reviewlake.streaming.books import BookMetricsStream, TrendingBooksStream
-from reviewlake.streaming.layers import CleanReviewStream, CuratedReviewStream
-from reviewlake.streaming.monitors import QualityProfileStream, RatingRevisionStream
+from reviewlake.streaming.layers import CleanReviewStream
 from reviewlake.streaming.sessions import ReaderSessionStream
 from tests.samples import Review, change, messy_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, run_sql
 
-STREAMS = {
-    "stream_curate_reviews": lambda inputs, root: CuratedReviewStream(inputs.spark, root, inputs.books, inputs.authors),
-    "stream_book_metrics": lambda inputs, root: BookMetricsStream(inputs.spark, root, inputs.ratings),
-    "stream_quality_profile": lambda inputs, root: QualityProfileStream(inputs.spark, root),
-    "stream_trending_books": lambda inputs, root: TrendingBooksStream(inputs.spark, root),
-    "stream_reviewer_sessions": lambda inputs, root: ReaderSessionStream(inputs.spark, root),
-    "stream_rating_revisions": lambda inputs, root: RatingRevisionStream(inputs.spark, root),
-}
+FEED_STREAMS = [name for name in STREAMS if name != "stream_bronze_to_clean"]
 
 
 @pytest.fixture
@@ -53,7 +45,7 @@ def crash_after_storing(stream, inbox):
         stream.catch_up(str(inbox))
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", FEED_STREAMS)
 def test_random_arrival_and_a_replayed_batch(spark, messy_dir, tmp_path, inbox, name):
     changes = messy_tables(seed=1)["review_changes"]
     random.Random(3).shuffle(changes)
@@ -64,8 +56,7 @@ def test_random_arrival_and_a_replayed_batch(spark, messy_dir, tmp_path, inbox,
     land(inbox, changes[::2])
     restarted().catch_up(str(inbox))
     os.utime(land(inbox, changes[1::2]), (86400, 86400))
-    if name != "stream_rating_revisions":
-        crash_after_storing(restarted(), inbox)
+    crash_after_storing(restarted(), inbox)
     stream = restarted()
     stream.catch_up(str(inbox))
     assert_matches_sql(stream.result(), name, messy_dir)
@@ -73,7 +64,8 @@ def test_random_arrival_and_a_replayed_batch(spark, messy_dir, tmp_path, inbox,
 
 
 def test_book_metrics_survive_a_crash_between_their_two_tables(spark, messy_dir, tmp_path, inbox, monkeypatch):
-    stream, upsert = STREAMS["stream_book_metrics"](Inputs(spark, messy_dir), str(tmp_path / "stream")), KeyedTable.upsert
+    stream = STREAMS["stream_book_metrics"](Inputs(spark, messy_dir), str(tmp_path / "stream"))
+    upsert = KeyedTable.upsert
 
     def only_reviews(stored, rows, version):
         assert stored is not stream.totals, "made to fail"
@@ -113,4 +105,4 @@ def test_json_files_give_the_batch_survivors_and_each_malformed_line_once(spark,
     assert stream.reviews.version() == 3
     assert_matches_sql(stream.result(), "stream_bronze_to_clean", messy_dir)
     malformed = run_sql("SELECT malformed_line FROM ${read_reviews_json} WHERE malformed_line IS NOT NULL", messy_dir)
-    assert Counter(rows_of(stream.quarantine().select("malformed_line"))) == Counter(malformed.fetchall())
+    assert Counter(rows_of(stream.quarantine.read().select("malformed_line"))) == Counter(malformed.fetchall())
