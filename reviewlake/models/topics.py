@@ -22,15 +22,19 @@ _MIN_CLUSTERING = 2.5
 # A thematic word also occurs in several books, which a character's name does not.
 _MIN_BOOKS = 4
 
+# Topics that the model has no use for wither to below this share of the average size, and are not reported.
+_MIN_RELATIVE_SIZE = 0.1
+
 _LABEL_WORDS = 8
 _TRAINING_STEPS = 30
 _MIN_BOOKS_PER_STEP = 1000
 
 
-def book_topics(features: DataFrame, topics: int = 12, vocabulary_size: int = 2000, seed: int = 1) -> DataFrame:
+def book_topics(features: DataFrame, topics: int = 16, vocabulary_size: int = 2000, seed: int = 1) -> DataFrame:
     """One row per book and ``topic``: the topic's leading words, its ``share`` in the book and whether it leads there.
 
-    A book's shares add up to 1. A book whose reviews use no thematic word has a single row with a null topic.
+    There are at most ``topics``, numbered from 0 by falling size, and a book's shares add up to 1. A book whose
+    reviews use no thematic word has a single row with a null topic.
     """
     books = ["book_id", "title", "language", "num_reviews_per_book"]
     uses = materialize(
@@ -82,9 +86,16 @@ def _learn_mixes(documents: DataFrame, vocabulary: list[str], topics: int, seed:
     share_per_step = min(1.0, max(2 / _TRAINING_STEPS, _MIN_BOOKS_PER_STEP / documents.count()))
     learner = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=share_per_step, learningOffset=1.0, seed=seed)
     model = learner.fit(documents)
-    leading_words = model.topicsMatrix().toArray().argsort(axis=0)[::-1][:_LABEL_WORDS].T
-    labels = [", ".join(vocabulary[index] for index in indices) for indices in leading_words]
-    shares = model.transform(documents).select("book_id", vector_to_array(F.col("topicDistribution")).alias("shares"))
+
+    word_weights = model.topicsMatrix().toArray().T
+    sizes = word_weights.sum(axis=1)
+    themes = [int(topic) for topic in (-sizes).argsort() if sizes[topic] >= _MIN_RELATIVE_SIZE * sizes.mean()]
+    labels = [", ".join(vocabulary[word] for word in (-word_weights[t]).argsort()[:_LABEL_WORDS]) for t in themes]
+
+    found = model.transform(documents).select("book_id", vector_to_array(F.col("topicDistribution")).alias("all"))
+    parts = [F.col("all")[topic] for topic in themes]
+    totalled = found.withColumn("total", sum(parts))
+    shares = totalled.select("book_id", F.array(*[part / F.col("total") for part in parts]).alias("shares"))
     return shares.select("book_id", _mix(F.col("shares"), labels).alias("mix"))
 
 

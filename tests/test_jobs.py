@@ -1,5 +1,7 @@
 """Every job against its SQL definition: on sample data, on deliberately messy tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reviewlake.plans import steps
@@ -8,31 +10,38 @@ from reviewlake.session import settings
 from reviewlake.sql_files import has_sql
 from tests.support import AS_IF_HUGE, assert_matches_sql, data_dir, plan_of
 
-WITH_SQL = [name for name in JOBS if has_sql(name)]
-WHOLE_JOBS = [name for name, job in JOBS.items() if job.__module__ != steps.__name__]
+SETTINGS = {"sample": {}, "messy": AS_IF_HUGE | {"spark.sql.ansi.enabled": False}, "empty": {}}
+CASES = [
+    *((tables, name) for tables in ("sample", "messy") for name in JOBS if has_sql(name)),
+    *(("empty", name) for name, job in JOBS.items() if job.__module__ != steps.__name__),
+]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_data(spark, name):
-    folder = data_dir("sf0.01")
-    result = JOBS[name](spark, folder)
-    assert_matches_sql(result, name, folder)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_messy_tables_with_salted_joins_and_without_ansi_mode(spark, messy_dir, name):
-    with settings(spark, AS_IF_HUGE | {"spark.sql.ansi.enabled": False}):
-        assert_matches_sql(JOBS[name](spark, messy_dir), name, messy_dir)
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.collect() == []
-        assert "void" not in dict(result.dtypes).values()
+def check_job(spark, name, folder, overrides):
+    session = spark.newSession()
+    with settings(session, overrides):
+        result = JOBS[name](session, folder)
+        if has_sql(name):
+            assert_matches_sql(result, name, folder)
+        else:
+            assert result.collect() == []
+            assert "void" not in dict(result.dtypes).values()
+        plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, messy_dir, empty_dir):
+    """The selected cases, running a few at a time: a job on so little data leaves most cores idle."""
+    folders = {"sample": data_dir("sf0.01"), "messy": messy_dir, "empty": empty_dir}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(kind, name): pool.submit(check_job, spark, name, folders[kind], SETTINGS[kind]) for kind, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job(checks, case):
+    checks[case].result()
