@@ -30,7 +30,8 @@ def reader_segments(reviews_clean: DataFrame, segments: int = 4, starts: int = 4
 
     point = _standardized(readers, [F.log("review_count"), F.col("avg_rating"), F.log("avg_words")])
     points = readers.withColumn("features", array_to_vector(point))
-    learners = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01) for seed in range(starts)]
+    # The default solver fails if there are fewer distinct points than segments.
+    learners = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row") for seed in range(starts)]
     runs = side_by_side(readers.sparkSession, lambda learner: learner.fit(points), learners)
     model = min(runs, key=lambda run: run.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -153,10 +153,14 @@ def test_segments_are_tight(spark, sample):
     assert distances[np.arange(len(points)), readers.segment].sum() < 0.5 * (points**2).sum()
 
 
-def test_identical_readers_share_a_segment(spark, tmp_path):
-    reviews = [Review(str(number), user_id=reader) for number, reader in enumerate(["a", "b", "c", " "])]
-    result = jobs.segment_reviewers(spark, write_tables(tmp_path, reviews=reviews))
-    assert_rows(result.select("user_id", "segment"), [("a", 0), ("b", 0), ("c", 0)])
+@pytest.mark.parametrize("ratings", ["4", "444", "15", "1355"])
+def test_fewer_distinct_readers_than_segments(spark, tmp_path, ratings):
+    reviews = [Review(str(number), user_id=str(number), rating=rating) for number, rating in enumerate(ratings)]
+    readers = jobs.segment_reviewers(spark, write_tables(tmp_path, reviews=[*reviews, Review("x", user_id=" ")]))
+    found = rows_of(readers.select("avg_rating", "segment"))
+    assert len(found) == len(ratings)
+    assert len(set(found)) == len(set(ratings))
+    assert {segment for _, segment in found} <= {0, 1, 2, 3}
 
 
 def test_topics_recover_planted_themes_without_filler_words_or_names(spark, tmp_path):
