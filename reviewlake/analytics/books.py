@@ -13,7 +13,7 @@ from reviewlake.operators.ranking import top_per_group
 from reviewlake.operators.reporting import with_default_language
 from reviewlake.operators.rows import MAX_RATING, MIN_RATING
 from reviewlake.operators.skew import spread_join
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 _RECENT_SECONDS = 30 * DAY
 

@@ -11,7 +11,7 @@ from reviewlake.changes.feed import CHANGE_ORDER, REVIEW_VALUES, usable_changes
 from reviewlake.functions.dates import HOUR, period_number
 from reviewlake.functions.text import fingerprint
 from reviewlake.schemas import CLEAN_REVIEWS
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 HISTORY_COLUMNS = (*CLEAN_REVIEWS.names, "version_no", "valid_from", "valid_to")
 

@@ -1,4 +1,7 @@
-"""Jobs that apply the change feed of ``data_dir`` to tables stored under ``root``, by default a new shared folder."""
+"""Jobs that apply the change feed of ``data_dir`` to tables stored under ``root``, by default a new shared folder.
+
+A table that is not there yet is first built from the reviews of ``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +13,13 @@ from reviewlake.changes.months import MonthlyReviews
 from reviewlake.changes.store import ReviewStore
 from reviewlake.inputs import Inputs
 from reviewlake.plans.lakehouse import Lakehouse
-from reviewlake.session import materialize, new_workspace
-from reviewlake.sources.folders import replace_in_place
+from reviewlake.scratch import materialize
+from reviewlake.sources.folders import is_stored, replace_in_place
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 2) -> DataFrame:
     """Merge new, edited and deleted reviews into the stored clean reviews, batch by batch in order of receipt."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root or new_workspace(spark))
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
     store = ReviewStore(spark, lake.silver("current_reviews")).start_from(inputs.clean)
     changes = in_order_of_receipt(inputs.changes, batches)
     for batch in range(batches):
@@ -25,9 +28,11 @@ def upsert_reviews(spark: SparkSession, data_dir: str, root: str | None = None,
 
 
 def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the feature table, then bring it up to date, including the book metrics of unchanged reviews."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root or new_workspace(spark))
-    return lake.store_gold("features_v1", _refreshed(inputs, lake.store_gold("features_v1", inputs.features)))
+    """Bring the stored feature table up to date, including the book metrics of unchanged reviews."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    if not is_stored(spark, lake.gold("features_v1")):
+        lake.store_gold("features_v1", inputs.features)
+    return lake.store_gold("features_v1", _refreshed(inputs, lake.read_gold("features_v1")))
 
 
 def diff_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +44,16 @@ def diff_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every version of every review with its period of validity, instead of overwriting it."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root or new_workspace(spark))
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
     return replace_in_place(version_history(inputs.clean, inputs.changes), lake.silver("review_versions"))
 
 
 def rewrite_changed_months(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the clean reviews by month, then apply the changes by replacing only the months that differ."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root or new_workspace(spark))
+    """Apply the changes to the clean reviews as stored by month, replacing only the months that differ."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
     store = MonthlyReviews(spark, lake.silver("reviews_by_month"))
-    store.replace(inputs.clean)
+    if not is_stored(spark, store.path):
+        store.replace(inputs.clean)
     return store.apply(_decided(inputs))
 
 

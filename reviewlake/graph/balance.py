@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.graph.bipartite import BOOK, READER, ReaderGraph
-from reviewlake.session import checkpoint
+from reviewlake.scratch import checkpoint
 
 _MAX_PASSES = 1000
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from reviewlake.operators.cleaning import by_known_readers
 from reviewlake.operators.skew import HotKeys
-from reviewlake.session import cached, materialize, partitions_for, shuffle_partitions
+from reviewlake.scratch import cached, materialize
+from reviewlake.session import shuffle_partitions
+from reviewlake.sizing import partitions_for
 
 READER = "user_id"
 BOOK = "book_id"

@@ -7,7 +7,7 @@ from reviewlake.functions.text import fingerprint
 from reviewlake.graph.components import connected_components
 from reviewlake.operators.linking import listed_author_ids
 from reviewlake.operators.skew import HotKeys, spread_join
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 
 def team_members(books: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.skew import HotKeys, attach, spread_join
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.graph.bipartite import BOOK, OTHER_SIDE, READER, ReaderGraph, reader_book_pairs, reader_graph
 from reviewlake.operators.rows import stack
-from reviewlake.session import checkpoint
+from reviewlake.scratch import checkpoint
 
 _KINDS = {READER: "reader", BOOK: "book"}
 

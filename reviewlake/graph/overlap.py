@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlake.graph.bipartite import BOOK, READER, reader_book_pairs
 from reviewlake.operators.ranking import top_per_group
 from reviewlake.operators.skew import HotKeys, attach, spread_join
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 MIN_SHARED_READERS = 2
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.cleaning import with_instant
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 TRAINING_END = datetime(2024, 1, 1, tzinfo=UTC)
 

@@ -21,7 +21,8 @@ from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.operators.rows import require_not_null
 from reviewlake.operators.skew import attach, spread_join
 from reviewlake.quality.near_names import spellings_within_one_edit
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
+from reviewlake.sizing import on_all_cores
 
 # One edit turns many short names into other real ones.
 _MIN_LENGTH_FOR_TYPOS = 8
@@ -60,7 +61,7 @@ def resolve_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
 
 def with_person_ratings(people: DataFrame, reviews: DataFrame, credits: DataFrame) -> DataFrame:
     """Add each person's review count and mean rating. A book credited to several of a person's ids counts once."""
-    works = attach(credits, people, ["author_id"]).select("book_id", "person_id").distinct()
+    works = spread_join(credits, people, ["author_id"]).select("book_id", "person_id").distinct()
     totals = (
         works.join(reviews.groupBy("book_id").agg(*rating_totals()), "book_id")
         .groupBy("person_id")
@@ -115,7 +116,7 @@ def _clues(books: DataFrame) -> DataFrame:
     """
     listed = F.array_sort(F.array_distinct(F.array_compact(F.coalesce(listed_author_ids(books), F.array()))))
     main_author = F.col("author_id").cast("string") if "author_id" in books.columns else F.lit(None)
-    rows = books.select(
+    rows = on_all_cores(books).select(
         F.col("book_id").cast("string").alias("book"),
         fold_name("title").alias("title"),
         F.regexp_extract(fold_name("title"), _SERIES, 1).alias("series"),
@@ -141,7 +142,7 @@ def _clues(books: DataFrame) -> DataFrame:
 def _matches(lookalikes: DataFrame, clues: DataFrame) -> DataFrame:
     """Each id that shares a telling clue with a look-alike, linked to one ``anchor`` among those who share it."""
     group = ["block", "kind", "clue"]
-    holders = attach(clues, lookalikes, ["author_id"])
+    holders = spread_join(clues, lookalikes, ["author_id"])
     anchors = (
         holders.groupBy(group)
         .agg(F.min(F.when(F.col("exact"), F.col("author_id"))).alias("anchor"), F.count("*").alias("holders"))

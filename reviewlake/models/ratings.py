@@ -11,7 +11,7 @@ from reviewlake.graph.bipartite import BOOK, READER
 from reviewlake.graph.scores import rating_offsets
 from reviewlake.operators.rows import MAX_RATING, MIN_RATING
 from reviewlake.operators.skew import HotKeys, spread_join
-from reviewlake.session import cached
+from reviewlake.scratch import cached
 
 NEUTRAL_RATING = (MIN_RATING + MAX_RATING) / 2
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewlake.graph.bipartite import BOOK, READER
 from reviewlake.operators.ranking import numbered, top_per_group
 from reviewlake.operators.skew import HotKeys, attach, spread_join
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 # A book with this many readers leads to its companions half of the time.
 _TRUST_READERS = 200

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import word_count
 from reviewlake.operators.cleaning import by_known_readers
-from reviewlake.session import materialize, side_by_side
+from reviewlake.scratch import materialize
+from reviewlake.session import side_by_side
 
 
 def reader_segments(reviews_clean: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:

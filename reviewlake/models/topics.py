@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.text import bare_words
 from reviewlake.operators.reporting import with_default_language
 from reviewlake.operators.skew import attach
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 # If one review uses a thematic word, another of the same book is this many times likelier to than any in its language.
 _MIN_CLUSTERING = 2.5

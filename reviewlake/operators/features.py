@@ -11,7 +11,7 @@ from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.operators.rows import conform_types, filter_min_length, require_not_null
 from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import CURATED_REVIEWS, FEATURES, require_columns
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 # The types that gold consumers rely on. review_id and date_added are passed through as they are.
 GOLD_TYPES = {"book_id": "string", "author_id": "string", "user_id": "string", "rating": "int", "n_votes": "int"}

@@ -8,7 +8,7 @@ from reviewlake.operators.ranking import distinct_rows
 from reviewlake.operators.rows import project, require_not_null, stack
 from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, SchemaError, require_columns
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 # The ways in which a catalog can name a book's authors, most trusted first, and the column that each needs.
 LINK_COLUMNS = {"key": "author_id", "list": "authors", "name": "author_name"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import ColumnOrName
 from reviewlake.operators.skew import HotKeys
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
 _OFFSET_BITS = 33

@@ -4,7 +4,7 @@ Curated rows repeat a review for every co-author and every repeated catalog row.
 start from two tables without repeats: the reviews, each once, and the distinct ``(book_id, author_id)`` credits.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.numbers import sum_or_zero
@@ -37,6 +37,11 @@ def prepare_reporting(curated: DataFrame) -> DataFrame:
     return with_instant(filled.withColumns({"title": standardize_case("title"), "name": standardize_case("name")}))
 
 
+def avg_rating_per_author(reporting: DataFrame) -> DataFrame:
+    """Each author's mean rating, review count and book count. A review counts once, and fully, for every co-author."""
+    return _author_totals(_credit_totals(reporting))
+
+
 def merge_aggregates(reporting: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
     """Every reporting row with its book's rating and word statistics and its author's mean rating.
 
@@ -46,10 +51,8 @@ def merge_aggregates(reporting: DataFrame, hot_books: HotKeys | None = None) ->
     reviews = distinct_rows(reporting.select("review_id", "book_id", "rating", words))
     per_book = reviews.groupBy("book_id").agg(*book_measures(), *word_measures(F.col("words")))
 
-    credited = distinct_rows(reporting.select("review_id", "book_id", "author_id", "rating"))
-    credits = credited.groupBy("book_id", "author_id").agg(*rating_totals())
-    per_author = credits.groupBy("author_id").agg(_author_mean())
-    figures = attach(credits, per_author, ["author_id"]).join(per_book, "book_id")
+    credits = _credit_totals(reporting)
+    figures = attach(credits, _author_totals(credits), ["author_id"]).join(per_book, "book_id")
 
     return spread_join(reporting, figures, ["book_id", "author_id"], "left", hot_books).select(
         *reporting.columns,
@@ -75,19 +78,14 @@ def reportable(reviews_clean: DataFrame) -> DataFrame:
     return drop_invalid_records(reviews_clean, REVIEW_IDS)
 
 
-def avg_rating_per_author(reviews: DataFrame, credits: DataFrame, authors: DataFrame) -> DataFrame:
-    """Each author's mean rating, review count and book count. A review counts fully for every co-author.
+def rated_authors(reviews: DataFrame, credits: DataFrame, authors: DataFrame) -> DataFrame:
+    """``avg_rating_per_author`` with the author's name, without building the reporting rows.
 
     Reviews are totalled per book before they meet the credits, so co-authors do not multiply them.
     """
     per_book = reviews.groupBy("book_id").agg(*rating_totals())
-    per_author = (
-        credits.join(per_book, "book_id")
-        .groupBy("author_id")
-        .agg(_author_mean(), F.sum("review_count").alias("num_reviews"), F.count("*").alias("num_books"))
-    )
     names = author_details(authors).groupBy("author_id").agg(F.min(standardize_case("name")).alias("name"))
-    return names.join(per_author, "author_id")
+    return names.join(_author_totals(credits.join(per_book, "book_id")), "author_id")
 
 
 def word_counts_by_rating(reviews: DataFrame, credits: DataFrame) -> DataFrame:
@@ -114,5 +112,14 @@ def word_counts_by_rating(reviews: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def _author_mean() -> Column:
-    return (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating_per_author")
+def _credit_totals(reporting: DataFrame) -> DataFrame:
+    credited = distinct_rows(reporting.select("review_id", "book_id", "author_id", "rating"))
+    return credited.groupBy("book_id", "author_id").agg(*rating_totals())
+
+
+def _author_totals(credit_totals: DataFrame) -> DataFrame:
+    return credit_totals.groupBy("author_id").agg(
+        (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating_per_author"),
+        F.sum("review_count").alias("num_reviews"),
+        F.count("*").alias("num_books"),
+    )

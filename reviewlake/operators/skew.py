@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.session import estimated_bytes, fits_broadcast, shuffle_partitions
+from reviewlake.session import shuffle_partitions
+from reviewlake.sizing import estimated_bytes, fits_broadcast
 
 ROWS_PER_SPLIT_SETTING = "spark.reviewlake.rowsPerSplit"
 DEFAULT_ROWS_PER_SPLIT = 50_000

@@ -22,7 +22,7 @@ from reviewlake.schemas import (
     REPORTING,
     require_schema,
 )
-from reviewlake.session import new_workspace, side_by_side
+from reviewlake.session import side_by_side
 from reviewlake.sources.catalog import publish_rows, query_table
 from reviewlake.sources.folders import replace_in_place, write_parquet
 from reviewlake.sources.json_lines import read_json, write_lines
@@ -71,7 +71,7 @@ def parse_date_added(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Copy the raw reviews to the silver layer, then replace that folder with one valid row per review."""
-    lake = _lakehouse(spark, root)
+    lake = Lakehouse.at(spark, root)
     write_parquet(Inputs(spark, data_dir).reviews, lake.silver("reviews"))
     return lake.clean()
 
@@ -119,13 +119,13 @@ def build_features(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def prepare_reporting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Prepare the gold curated table, with all co-authors, for reports: valid keys, defaults and tidy names."""
-    curated = _lakehouse(spark, root).store_gold("curated_reviews", Inputs(spark, data_dir).curated_from_lists)
+    curated = Lakehouse.at(spark, root).store_gold("curated_reviews", Inputs(spark, data_dir).curated_from_lists)
     return reporting.prepare_reporting(curated)
 
 
 def merge_aggregates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the reporting rows together with their book, author and word-count aggregates as one table."""
-    lake = _lakehouse(spark, root)
+    lake = Lakehouse.at(spark, root)
     name = lake.table("review_report")
     publish_rows(reporting.merge_aggregates(prepare_reporting(spark, data_dir, lake.root)), name)
 
@@ -148,7 +148,7 @@ def book_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_rating_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each author's mean rating, crediting every co-author of a reviewed book."""
     inputs = Inputs(spark, data_dir)
-    return reporting.avg_rating_per_author(reporting.reportable(inputs.ratings), inputs.credits, inputs.authors)
+    return reporting.rated_authors(reporting.reportable(inputs.ratings), inputs.credits, inputs.authors)
 
 
 def word_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def word_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the clean, curated and feature tables, then report each stored column's type and fill."""
-    inputs, lake = Inputs(spark, data_dir), _lakehouse(spark, root)
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
     clean = replace_in_place(inputs.clean, lake.silver("reviews"))
     lake.curate_from(clean, inputs.books, inputs.authors)
     lake.derive_features()
@@ -184,21 +184,17 @@ def restart_lakehouse(spark: SparkSession, data_dir: str, root: str | None = Non
     return run.run_lakehouse(spark, root).summary()
 
 
-def _lakehouse(spark: SparkSession, root: str | None) -> Lakehouse:
-    return Lakehouse(spark, root or new_workspace(spark))
-
-
 def _with_bronze(spark: SparkSession, data_dir: str, root: str | None, *datasets: str) -> Lakehouse:
-    inputs, lake = Inputs(spark, data_dir), _lakehouse(spark, root)
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
     side_by_side(spark, lambda dataset: write_lines(inputs.export(dataset), lake.bronze(dataset)), datasets)
     return lake
 
 
 def _with_curated(spark: SparkSession, data_dir: str, root: str | None) -> Lakehouse:
-    lake = _lakehouse(spark, root)
+    lake = Lakehouse.at(spark, root)
     lake.store_gold("curated_reviews", Inputs(spark, data_dir).curated)
     return lake
 
 
 def _curate(inputs: Inputs, books: DataFrame, root: str | None) -> DataFrame:
-    return _lakehouse(inputs.spark, root).curate_from(inputs.clean, books, inputs.authors, inputs.hot_books)
+    return Lakehouse.at(inputs.spark, root).curate_from(inputs.clean, books, inputs.authors, inputs.hot_books)

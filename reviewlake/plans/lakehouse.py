@@ -13,6 +13,7 @@ from reviewlake.operators.profiling import profile_reviews
 from reviewlake.operators.rows import stack
 from reviewlake.operators.skew import HotKeys
 from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, EXPORTS, FEATURES, require_schema
+from reviewlake.scratch import new_workspace
 from reviewlake.session import side_by_side
 from reviewlake.sources.catalog import create_database, publish_table
 from reviewlake.sources.filesystem import join
@@ -36,6 +37,11 @@ class Lakehouse:
     fmt: str = "parquet"
     database: str | None = None
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None, fmt: str = "parquet") -> "Lakehouse":
+        """The lakehouse under ``root``, or without one a new lakehouse in the cluster's shared folder."""
+        return cls(spark, root or new_workspace(spark), fmt)
+
     def bronze(self, dataset: str) -> str:
         return join(self.root, "bronze", dataset)
 

@@ -11,7 +11,6 @@ from reviewlake.inputs import Inputs
 from reviewlake.operators import aggregates, cleaning, features, linking, ranking, reporting, rows
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.schemas import RAW_AUTHORS, RAW_REVIEWS
-from reviewlake.session import new_workspace
 from reviewlake.sources import catalog, folders, json_lines
 
 ROWS_BY_RATING = "SELECT rating, count(*) AS row_count FROM IDENTIFIER(:table) GROUP BY rating"
@@ -19,7 +18,7 @@ ROWS_BY_RATING = "SELECT rating, count(*) AS row_count FROM IDENTIFIER(:table) G
 
 def read_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The raw author export read from JSON Lines files, with malformed lines in a side column."""
-    path = Lakehouse(spark, root or new_workspace(spark)).bronze("authors")
+    path = Lakehouse.at(spark, root).bronze("authors")
     json_lines.write_lines(Inputs(spark, data_dir).export("authors"), path)
     return json_lines.read_json(spark, path, RAW_AUTHORS)
 
@@ -31,35 +30,35 @@ def read_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_parquet(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The book-to-author bridge, stored in the silver layer and read back."""
-    inputs, path = Inputs(spark, data_dir), Lakehouse(spark, root or new_workspace(spark)).silver("book_authors")
+    inputs, path = Inputs(spark, data_dir), Lakehouse.at(spark, root).silver("book_authors")
     folders.write_parquet(linking.build_bridge(inputs.books, inputs.authors), path)
     return folders.read_parquet(spark, path)
 
 
 def replace_in_place(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A silver copy of the raw reviews after it has been replaced with its own valid rows."""
-    path = Lakehouse(spark, root or new_workspace(spark)).silver("reviews")
+    path = Lakehouse.at(spark, root).silver("reviews")
     folders.write_parquet(Inputs(spark, data_dir).reviews, path)
     return folders.replace_in_place(cleaning.valid_reviews(folders.read_parquet(spark, path)), path)
 
 
 def write_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The feature table, derived straight from the clean reviews, stored in the gold layer and read back."""
-    path = Lakehouse(spark, root or new_workspace(spark)).gold("features_v1")
+    path = Lakehouse.at(spark, root).gold("features_v1")
     folders.write_gold(Inputs(spark, data_dir).features, path)
     return folders.read_gold(spark, path)
 
 
 def read_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The curated table as read from a gold layer that is kept in another format, here ORC."""
-    lake = Lakehouse(spark, root or new_workspace(spark), fmt="orc")
+    lake = Lakehouse.at(spark, root, fmt="orc")
     lake.store_gold("curated_reviews", Inputs(spark, data_dir).curated)
     return folders.read_gold(spark, lake.gold("curated_reviews"), lake.fmt)
 
 
 def query_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The rows per rating of the published curated table, counted in SQL."""
-    name = Lakehouse(spark, root or new_workspace(spark)).table("curated_reviews")
+    name = Lakehouse.at(spark, root).table("curated_reviews")
     catalog.publish_rows(Inputs(spark, data_dir).curated, name)
     return catalog.query_table(spark, ROWS_BY_RATING, {"table": name})
 

@@ -8,7 +8,7 @@ from reviewlake.operators.rows import stack
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.quality import links, losses, near_names, profiles
 from reviewlake.schemas import EXPORTS
-from reviewlake.session import new_workspace, side_by_side
+from reviewlake.session import side_by_side
 from reviewlake.sources.folders import replace_in_place
 
 
@@ -38,7 +38,7 @@ def approx_dominant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the clean reviews and, in a folder beside them, every discarded raw row with its reason."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse(spark, root or new_workspace(spark))
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
     parts = {"reviews": inputs.clean, "quarantined_reviews": losses.rejected_reviews(inputs.reviews)}
     _, quarantine = side_by_side(spark, lambda name: replace_in_place(parts[name], lake.silver(name)), parts)
     return quarantine

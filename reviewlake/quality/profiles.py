@@ -9,6 +9,7 @@ from reviewlake.functions.dates import parse_date_added
 from reviewlake.functions.json_text import member_types
 from reviewlake.functions.numbers import sum_or_zero, to_int
 from reviewlake.functions.text import fingerprint, is_blank, text_length
+from reviewlake.sizing import on_all_cores
 
 # A value is reported from this share of the rows on.
 DOMINANT_SHARE = 0.0015
@@ -51,7 +52,8 @@ def profile_text_columns(table: DataFrame) -> DataFrame:
 def profile_json_fields(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per top-level field name and JSON type in ``raw_line``: its lines, its files and the first such file."""
     per_file = (
-        lines.select(*by, "file_name", F.inline(member_types(F.col("raw_line"))))
+        on_all_cores(lines)
+        .select(*by, "file_name", F.inline(member_types(F.col("raw_line"))))
         .groupBy(*by, "field_name", "json_type", "file_name")
         .agg(F.count("*").alias("lines"))
     )

@@ -1,28 +1,23 @@
-"""Session defaults and the shared folder that holds intermediate results."""
+"""Starting and using a Spark session."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# Results never depend on these; they only make jobs cheaper to run.
+# No result depends on these, so the jobs also run in a session that the caller has set up otherwise.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_STORED_BYTES_PER_PARTITION = 16 * 2**20
-
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without ``master``, spark-submit chooses the cluster."""
@@ -51,67 +46,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reviewlake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_workspace(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for a job whose caller names no output folder."""
-    return f"{shared_folder(spark).rstrip('/')}/reviewlake-{uuid.uuid4().hex}"
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage. The rows go to the shared folder, so they outlive executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later steps read only the columns they need and know the true size."""
-    spark = df.sparkSession
-    path = new_workspace(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block. Its lineage stays, so lost partitions are rebuilt."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of ``df``. It runs no job, and is reliable only close to a scan."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def partitions_for(df: DataFrame) -> int:
-    """For where Spark cannot adapt it: a partition per core, or more for a large ``df``, up to the session's number."""
-    spark = df.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(df) // _STORED_BYTES_PER_PARTITION)
-    return min(needed, shuffle_partitions(spark))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """``action(item)`` for a few independent items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

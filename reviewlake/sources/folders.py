@@ -1,9 +1,11 @@
 """Datasets stored as folders, replaced without putting the earlier rows at risk.
 
 Spark's own overwrite empties a folder before it writes, which loses the data if the write fails or reads from
-that folder. Here new rows go to ``_staging`` beside the dataset and are renamed into place once complete. What
-they replace moves to ``_retired``, as an undo copy. Nothing is ever deleted: expiring those two folders is left
-to the storage's retention rules. Each dataset may have one writer at a time.
+that folder. Here new rows pass through three areas beside the dataset, which may have one writer at a time:
+
+* ``_staging`` holds them while they are written. Whatever is left there is never used.
+* ``_pending`` holds them once they are complete. If the writer dies now, ``recover`` finishes its work.
+* ``_retired`` takes what they replace, as an undo copy.
 """
 
 import posixpath
@@ -36,9 +38,11 @@ def write_gold(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Seq
     if fmt in TRANSACTIONAL_FORMATS:
         df.write.save(path, format=fmt, mode="overwrite", partitionBy=list(partition_by), overwriteSchema=True)
         return
-    staged = _stage(df, path, fmt, partition_by)
-    _swap(FileSystem(df.sparkSession, path), staged, path, _new_version(path, "_retired"))
-    df.sparkSession.catalog.refreshByPath(path)
+    spark, staged = df.sparkSession, _stage(df, path, fmt, partition_by)
+    # What an earlier writer left pending must not come to light after these newer rows.
+    recover(spark, path)
+    FileSystem(spark, path).move(staged, _beside(path, "_pending", "whole"))
+    recover(spark, path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -53,7 +57,7 @@ def replace_in_place(df: DataFrame, path: str, fmt: str = "parquet") -> DataFram
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
-    """Make the partitions ``column=value`` of a Parquet dataset hold just the rows of ``df``.
+    """Make the partitions ``column=value`` of a recovered Parquet dataset hold just the rows of ``df``.
 
     A listed partition for which ``df`` has no row ends up absent, and the files of all others are not touched.
     Values must be plain words that need no escaping in a path.
@@ -62,9 +66,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[s
     staged = _stage(df, path, "parquet", [column])
     for value in values:
         files.make_folder(join(staged, f"{column}={value}"))
-    files.move(staged, _beside(path, "_pending"))
-    _swap_pending_partitions(files, path)
-    df.sparkSession.catalog.refreshByPath(path)
+    files.move(staged, _beside(path, "_pending", "partitions"))
+    recover(df.sparkSession, path)
 
 
 def write_once(df: DataFrame, path: str, part: str) -> None:
@@ -80,12 +83,18 @@ def write_once(df: DataFrame, path: str, part: str) -> None:
 
 
 def recover(spark: SparkSession, path: str) -> None:
-    """Repair a dataset whose last writer died between two renames. Does nothing otherwise."""
+    """Move into place any completely written rows that are pending for a dataset."""
     files = FileSystem(spark, path)
-    if files.exists(_beside(path, "_pending")):
-        _swap_pending_partitions(files, path)
-    elif not files.exists(path) and (retired := files.names_in(_beside(path, "_retired"))):
-        files.move(join(_beside(path, "_retired"), retired[-1]), path)
+    for extent, swap in (("whole", _swap), ("partitions", _swap_partitions)):
+        if files.exists(_beside(path, "_pending", extent)):
+            swap(files, _beside(path, "_pending", extent), path, _new_version(path, "_retired"))
+            spark.catalog.refreshByPath(path)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether there is a dataset at ``path``, after ``recover``."""
+    recover(spark, path)
+    return FileSystem(spark, path).exists(path)
 
 
 def retire(spark: SparkSession, path: str) -> None:
@@ -95,13 +104,13 @@ def retire(spark: SparkSession, path: str) -> None:
         files.move(path, _new_version(path, "_retired"))
 
 
-def _beside(path: str, area: str) -> str:
+def _beside(path: str, area: str, entry: str) -> str:
     parent, name = posixpath.split(path.rstrip("/"))
-    return join(parent, area, name)
+    return join(parent, area, name, entry)
 
 
 def _new_version(path: str, area: str) -> str:
-    return join(_beside(path, area), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    return _beside(path, area, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
 
 
 def _stage(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> str:
@@ -110,26 +119,25 @@ def _stage(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> s
     return staged
 
 
-def _swap(files: FileSystem, staged: str, target: str, retired: str) -> None:
+def _swap(files: FileSystem, pending: str, target: str, retired: str) -> None:
     if not files.exists(target):
-        files.move(staged, target)
+        files.move(pending, target)
         return
     files.move(target, retired)
     try:
-        files.move(staged, target)
+        files.move(pending, target)
     except Exception:
         files.move(retired, target)
         raise
 
 
-def _swap_pending_partitions(files: FileSystem, path: str) -> None:
-    """Move completely written partitions into place. An empty one stands for a partition that is to be absent."""
-    pending, retired = _beside(path, "_pending"), _new_version(path, "_retired")
+def _swap_partitions(files: FileSystem, pending: str, target: str, retired: str) -> None:
+    """An empty pending partition stands for one that is to be absent."""
     for name in files.names_in(pending):
         if "=" not in name:
             continue
-        if files.has_match(join(pending, name, "*")):
-            _swap(files, join(pending, name), join(path, name), join(retired, name))
-        elif files.exists(join(path, name)):
-            files.move(join(path, name), join(retired, name))
-    files.move(pending, _new_version(path, "_staging"))
+        if files.names_in(join(pending, name)):
+            _swap(files, join(pending, name), join(target, name), join(retired, name))
+        elif files.exists(join(target, name)):
+            files.move(join(target, name), join(retired, name))
+    files.move(pending, _new_version(target, "_staging"))

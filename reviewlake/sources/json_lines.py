@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from reviewlake.functions import fenced
 from reviewlake.functions.json_text import parse_object
 from reviewlake.schemas import STRING, record
+from reviewlake.sizing import on_all_cores
 from reviewlake.sources.filesystem import FileSystem, join
 from reviewlake.sources.folders import replace_in_place, write_gold
 
@@ -57,7 +58,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is None:
         found = spark.read.json(path, primitivesAsString=True, mode="DROPMALFORMED", recursiveFileLookup=True)
         schema = found.schema
-    return parse_lines(read_lines(spark, path).select("raw_line"), schema)
+    return parse_lines(on_all_cores(read_lines(spark, path)).select("raw_line"), schema)
 
 
 def bronze_to_silver(spark: SparkSession, source: str, target: str, schema: T.StructType) -> DataFrame:
@@ -67,7 +68,7 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str, schema: T.St
     how many were blank, malformed and loaded; the last figure is counted from the stored rows.
     """
     lines = read_lines(spark, source)
-    rows = parse_lines(lines, schema).where(F.col("malformed_line").isNull())
+    rows = parse_lines(on_all_cores(lines), schema).where(F.col("malformed_line").isNull())
     stored = replace_in_place(rows.select(*schema.names, F.col("file_name").alias("source_file")), target)
 
     seen = lines.select("file_name", F.when(is_blank_line("raw_line"), "blank").otherwise("filled").alias("kind"))

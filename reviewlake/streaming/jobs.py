@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.changes.feed import in_order_of_receipt, number_deliveries
 from reviewlake.inputs import Inputs
-from reviewlake.session import new_workspace
+from reviewlake.scratch import new_workspace
 from reviewlake.streaming.base import Stream
 from reviewlake.streaming.books import BookMetricsStream, TrendingBooksStream
 from reviewlake.streaming.layers import CleanReviewStream, CuratedReviewStream

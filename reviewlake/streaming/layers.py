@@ -10,7 +10,7 @@ from reviewlake.operators.linking import credited_catalog
 from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.operators.skew import spread_join
 from reviewlake.schemas import BIGINT, CLEAN_REVIEWS, CURATED_REVIEWS, RAW_REVIEWS, STRING, field_types, record
-from reviewlake.session import cached
+from reviewlake.scratch import cached
 from reviewlake.sources.batch_log import BatchLog
 from reviewlake.sources.folders import replace_in_place
 from reviewlake.sources.json_lines import parse_lines

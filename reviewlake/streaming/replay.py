@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reviewlake.session import partitions_for
+from reviewlake.sizing import partitions_for
 from reviewlake.sources.filesystem import FileSystem, join
 from reviewlake.sources.folders import write_gold
 from reviewlake.streaming.base import Stream

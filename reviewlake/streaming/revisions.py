@@ -9,7 +9,7 @@ from reviewlake.functions.text import is_blank
 from reviewlake.operators.cleaning import valid_reviews
 from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import BIGINT, INT, STRING, TIMESTAMP, record
-from reviewlake.session import partitions_for
+from reviewlake.sizing import partitions_for
 from reviewlake.sources.batch_log import BatchLog
 from reviewlake.streaming.base import Stream, first_deliveries
 

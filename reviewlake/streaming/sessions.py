@@ -14,7 +14,7 @@ from reviewlake.functions.dates import MICROS_PER_SECOND, MINUTE, micros_between
 from reviewlake.operators.cleaning import by_known_readers
 from reviewlake.operators.skew import spread_join
 from reviewlake.schemas import BIGINT, STRING, TIMESTAMP, record
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 from reviewlake.sources.batch_log import BatchLog
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.base import Stream, first_deliveries

@@ -14,7 +14,7 @@ from reviewlake.changes.store import ReviewStore
 from reviewlake.inputs import Inputs
 from reviewlake.operators.cleaning import clean_reviews
 from reviewlake.schemas import RAW_REVIEWS, REVIEW_CHANGES
-from reviewlake.session import materialize
+from reviewlake.scratch import materialize
 from tests.samples import FEED_START, Review, change, messy_tables
 from tests.support import assert_matches_sql, assert_rows, failing, files_in, table
 

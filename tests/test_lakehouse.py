@@ -109,7 +109,9 @@ def test_the_preview_shows_ten_of_the_curated_rows(spark, messy_dir):
     assert shown <= Counter(run_sql("SELECT * FROM ${curate_reviews}", messy_dir).fetchall())
 
 
-@pytest.mark.parametrize("name", ["merge_aggregates", "quarantine_reviews", "review_version_history", "upsert_reviews"])
+@pytest.mark.parametrize(
+    "name", ["merge_aggregates", "quarantine_reviews", "refresh_features", "review_version_history", "upsert_reviews"]
+)
 def test_a_job_can_be_rerun_on_the_same_root(spark, messy_dir, tmp_path, name):
     JOBS[name](spark, messy_dir, str(tmp_path))
     assert_matches_sql(JOBS[name](spark, messy_dir, str(tmp_path)), name, messy_dir)

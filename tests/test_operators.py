@@ -122,6 +122,7 @@ def test_reporting(curated):
             ("r07", "Dunes", "Bo Lin", "Unknown", 0, 1.5),
         ],
     )
+    assert_rows(reporting.avg_rating_per_author(prepared.union(prepared)), [("a1", 4.5, 2, 1), ("a2", 1.5, 2, 1)])
     assert_rows(aggregates.word_count_stats(prepared), [(4, 1, 5, 3.25, 13)])
     assert_rows(aggregates.word_count_stats(prepared, ["book_id"]), [("b1", 2, 1, 5, 3.0, 6), ("b2", 2, 3, 4, 3.5, 7)])
 

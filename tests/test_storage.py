@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from reviewlake import session
+from reviewlake import scratch
 from reviewlake.schemas import INT, STRING, record
 from reviewlake.sources import catalog, folders
 from reviewlake.sources.filesystem import FileSystem
@@ -56,20 +56,32 @@ def test_a_failed_write_leaves_the_old_rows(spark, path):
 
 def test_a_failed_rename_puts_the_old_rows_back(spark, path, monkeypatch):
     folders.write_parquet(table(spark, ROWS, SCHEMA), path)
-    break_move(monkeypatch, 2, OSError)
+    break_move(monkeypatch, 3, OSError)
     with pytest.raises(OSError):
         folders.write_parquet(table(spark, [], SCHEMA), path)
     assert_rows(folders.read_parquet(spark, path), ROWS)
 
 
-def test_a_death_between_the_renames_is_repaired(spark, path, monkeypatch):
-    for rows in (ROWS[:1], ROWS):
-        folders.write_parquet(table(spark, rows, SCHEMA), path)
+@pytest.mark.parametrize(("fatal_move", "survivors"), [(1, ROWS), (2, ROWS[:1]), (3, ROWS[:1])])
+def test_a_death_between_the_renames_leaves_the_old_or_the_new_rows(spark, path, monkeypatch, fatal_move, survivors):
+    folders.write_parquet(table(spark, ROWS, SCHEMA), path)
+    break_move(monkeypatch, fatal_move, Killed)
+    with pytest.raises(Killed):
+        folders.write_parquet(table(spark, ROWS[:1], SCHEMA), path)
+    assert folders.is_stored(spark, path)
+    assert_rows(folders.read_parquet(spark, path), survivors)
+
+
+def test_recovery_brings_no_outdated_rows_back(spark, path, monkeypatch):
+    folders.write_parquet(table(spark, ROWS, SCHEMA), path, ["key"])
     break_move(monkeypatch, 2, Killed)
     with pytest.raises(Killed):
-        folders.write_parquet(table(spark, [], SCHEMA), path)
+        folders.replace_partitions(table(spark, [(0, "a")], SCHEMA), path, "key", "a")
+    folders.write_parquet(table(spark, ROWS[1:], SCHEMA), path, ["key"])
     folders.recover(spark, path)
-    assert_rows(folders.read_parquet(spark, path), ROWS)
+    assert_rows(folders.read_parquet(spark, path), ROWS[1:])
+    folders.retire(spark, path)
+    assert not folders.is_stored(spark, path)
 
 
 def test_a_missing_format_is_an_error_not_a_fallback(spark, path):
@@ -138,12 +150,12 @@ def test_publishing_copies_replaces_and_survives_failures(spark, path, tmp_path)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    (stored_file,) = session.materialize(spark.range(3).coalesce(1)).inputFiles()
-    assert session.shared_folder(spark).removeprefix("file:") in stored_file
+    (stored_file,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
+    assert scratch.shared_folder(spark).removeprefix("file:") in stored_file
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
