@@ -1,21 +1,21 @@
 """Every version of every review, with the period in which it was the current one.
 
-A review's changes are put in order one hour at a time, and only a summary of each hour is ordered per review. So a
-review that a faulty client edits without end does not land on one task.
+The sorted changes are cut into slices of equal size. They are compared within their slice, and only a summary of each
+slice is ordered per review. So a review that a faulty client edits without end does not land on one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.changes.feed import CHANGE_ORDER, REVIEW_VALUES, usable_changes
-from reviewlake.functions.dates import HOUR, period_number
 from reviewlake.functions.text import fingerprint
 from reviewlake.schemas import CLEAN_REVIEWS
 from reviewlake.scratch import materialize
+from reviewlake.sizing import partitions_for
 
 HISTORY_COLUMNS = (*CLEAN_REVIEWS.names, "version_no", "valid_from", "valid_to")
 
-_HOURLY = ["review_id", "hour"]
+_SLICE = ["review_id", "slice"]
 
 
 def version_history(reviews_clean: DataFrame, changes: DataFrame) -> DataFrame:
@@ -24,9 +24,9 @@ def version_history(reviews_clean: DataFrame, changes: DataFrame) -> DataFrame:
     A review starts as its row in ``reviews_clean``, with null ``valid_from``. Changes that alter nothing are
     skipped, and a delete ends a version without starting one. The current version has null ``valid_to``.
     """
-    events = materialize(_compared_within_hours(changes))
-    hours = materialize(_compared_hours(events))
-    return _starting_versions(reviews_clean, hours).unionByName(_later_versions(reviews_clean, hours, events))
+    events = materialize(_compared_within_slices(changes))
+    slices = materialize(_compared_slices(events))
+    return _starting_versions(reviews_clean, slices).unionByName(_later_versions(reviews_clean, slices, events))
 
 
 def _content() -> Column:
@@ -34,24 +34,25 @@ def _content() -> Column:
     return fingerprint(F.to_json(F.struct(*REVIEW_VALUES)))
 
 
-def _compared_within_hours(changes: DataFrame) -> DataFrame:
-    """Each usable change once, and whether it ``alters`` the previous one's ``content``; null for an hour's first."""
-    in_hour = Window.partitionBy(_HOURLY).orderBy(*CHANGE_ORDER)
-    differs = ~F.col("content").eqNullSafe(F.lag("content").over(in_hour))
+def _compared_within_slices(changes: DataFrame) -> DataFrame:
+    """Each usable change once, and whether it ``alters`` the previous one's ``content``; null for a slice's first."""
+    in_slice = Window.partitionBy(_SLICE).orderBy(*CHANGE_ORDER)
+    differs = ~F.col("content").eqNullSafe(F.lag("content").over(in_slice))
     return (
         usable_changes(changes)
         .distinct()
-        .withColumns({"hour": period_number("changed_at", HOUR), "content": F.when(~F.col("deleted"), _content())})
-        .withColumn("alters", F.when(F.row_number().over(in_hour) > 1, differs))
+        .repartitionByRange(partitions_for(changes), "review_id", *CHANGE_ORDER)
+        .withColumns({"slice": F.spark_partition_id(), "content": F.when(~F.col("deleted"), _content())})
+        .withColumn("alters", F.when(F.row_number().over(in_slice) > 1, differs))
     )
 
 
-def _compared_hours(events: DataFrame) -> DataFrame:
-    """One row per review and hour, and whether its opening change alters anything; null for a review's first hour."""
-    in_order = Window.partitionBy("review_id").orderBy("hour")
+def _compared_slices(events: DataFrame) -> DataFrame:
+    """One row per review and slice, and whether its opening change alters anything; null for a review's first slice."""
+    in_order = Window.partitionBy("review_id").orderBy("slice")
     differs = ~F.col("opening").eqNullSafe(F.lag("closing").over(in_order))
     return (
-        events.groupBy(_HOURLY)
+        events.groupBy(_SLICE)
         .agg(
             F.min_by("content", F.struct(*CHANGE_ORDER)).alias("opening"),
             F.max_by("content", F.struct(*CHANGE_ORDER)).alias("closing"),
@@ -64,10 +65,10 @@ def _compared_hours(events: DataFrame) -> DataFrame:
     )
 
 
-def _starting_versions(reviews_clean: DataFrame, hours: DataFrame) -> DataFrame:
+def _starting_versions(reviews_clean: DataFrame, slices: DataFrame) -> DataFrame:
     """A starting row ends with its review's first change, or if that repeats it, with the first that alters more."""
-    firsts = hours.groupBy("review_id").agg(
-        F.min_by("opening", "hour").alias("opening"),
+    firsts = slices.groupBy("review_id").agg(
+        F.min_by("opening", "slice").alias("opening"),
         F.min("opened_at").alias("opened_at"),
         F.min("altered_at").alias("altered_at"),
     )
@@ -76,30 +77,30 @@ def _starting_versions(reviews_clean: DataFrame, hours: DataFrame) -> DataFrame:
     return reviews_clean.join(firsts, "review_id", "left").withColumns(period).select(*HISTORY_COLUMNS)
 
 
-def _later_versions(reviews_clean: DataFrame, hours: DataFrame, events: DataFrame) -> DataFrame:
-    """Each hour learns how many versions precede it and when the next alteration follows; then it numbers its own."""
+def _later_versions(reviews_clean: DataFrame, slices: DataFrame, events: DataFrame) -> DataFrame:
+    """Each slice learns how many versions precede it and when the next alteration follows; then it numbers its own."""
     has_start = F.col("rating").isNotNull()
     alters_start = ~F.col("opening").eqNullSafe(F.when(has_start, _content()))
     versions = F.col("further_versions") + (F.col("opening_alters") & F.col("opening").isNotNull()).cast("int")
     earlier, later = (
         Window.partitionBy("review_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        for order in (F.asc("hour"), F.desc("hour"))
+        for order in (F.asc("slice"), F.desc("slice"))
     )
     context = (
-        hours.join(reviews_clean, "review_id", "left")
+        slices.join(reviews_clean, "review_id", "left")
         .withColumns({"opening_alters": F.coalesce("opening_alters", alters_start), "starts": has_start.cast("int")})
         .select(
-            *_HOURLY,
+            *_SLICE,
             "opening_alters",
             (F.col("starts") + F.zeroifnull(F.sum(versions).over(earlier))).alias("versions_before"),
             F.min("altered_at").over(later).alias("next_altered_at"),
         )
     )
-    in_hour = Window.partitionBy(_HOURLY).orderBy(*CHANGE_ORDER)
+    in_slice = Window.partitionBy(_SLICE).orderBy(*CHANGE_ORDER)
     period = {
-        "version_no": (F.col("versions_before") + F.count("content").over(in_hour)).cast("int"),
+        "version_no": (F.col("versions_before") + F.count("content").over(in_slice)).cast("int"),
         "valid_from": F.col("changed_at"),
-        "valid_to": F.coalesce(F.lead("changed_at").over(in_hour), "next_altered_at"),
+        "valid_to": F.coalesce(F.lead("changed_at").over(in_slice), "next_altered_at"),
     }
-    altering = events.join(context, _HOURLY).where(F.coalesce("alters", "opening_alters"))
+    altering = events.join(context, _SLICE).where(F.coalesce("alters", "opening_alters"))
     return altering.withColumns(period).where(~F.col("deleted")).select(*HISTORY_COLUMNS)

@@ -2,8 +2,10 @@
 
 From each book, a reader moves on to one of its companions as often as others did, and otherwise to any book by its
 popularity; the fewer readers a book has had, the less its companions count. A candidate's score is that chance,
-averaged over the reader's books with more weight on those rated higher. Only companions and the most popular
-unread books can score highest, so no reader is compared with the whole catalog.
+averaged over the reader's books with more weight on those rated higher.
+
+Every unread book has a score, and the best are found exactly. They can only be companions of the reader's books or
+the most popular unread ones, so no reader is compared with the whole catalog.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,8 +19,8 @@ from reviewlake.scratch import materialize
 # A book with this many readers leads to its companions half of the time.
 _TRUST_READERS = 200
 
-# The model's size: how many companions it learns per book.
-_COMPANIONS = 20
+# Taken off every observed chance as noise. Chances add up to at most 1, so under 500 companions are left per book.
+_DISCOUNT = 0.002
 
 # A longer history is dealt into several strands, each put in order by its own task.
 _STRAND_LENGTH = 1000
@@ -26,41 +28,43 @@ _STRAND_LENGTH = 1000
 
 def recommend_books(training: DataFrame, count: int = 10) -> DataFrame:
     """Per reader, the ``count`` best books that others have reviewed and the reader has not, or all if fewer."""
-    shelf = training.groupBy(READER, BOOK).agg(F.max("rating").alias("rating"), F.min("date_added_ts").alias("added"))
-    readers = shelf.groupBy(READER).agg(F.count("*").alias("books"), F.sum("rating").alias("stars"))
-    history = materialize(spread_join(shelf, readers, [READER], hot=HotKeys.find(training, READER)))
-    books = numbered(history.groupBy(BOOK).agg(F.count("*").alias("readers")), [F.desc("readers"), BOOK], "rank")
+    history = materialize(_history(training))
+    chart = _popularity_chart(history)
     hot_books = HotKeys.find(history, BOOK)
+    own = spread_join(history, chart.drop("popularity"), [BOOK], hot=hot_books)
 
-    trust = F.col("rating") / F.col("stars") / (F.col("readers") + _TRUST_READERS)
-    own = spread_join(history, books, [BOOK], hot=hot_books).withColumn("trust", trust)
-    # The first unread books by popularity head the chart or closely follow an own book within this rank.
-    may_hide_popular = F.col("rank") < F.col("books") + count
-    leads = spread_join(own, _companions(history, books, count), [BOOK], hot=hot_books)
-    suggested = leads.where((F.col("together") > 0) | may_hide_popular).select(
-        READER, "candidate", "candidate_readers", (F.col("trust") * F.col("together") / 2).alias("affinity")
-    )
-
-    chart = books.where(F.col("rank") <= count).agg(F.collect_list(F.struct(BOOK, "readers"))).scalar()
-    openness = own.groupBy(READER).agg((F.sum("trust") * _TRUST_READERS).alias("openness"))
-    popular = openness.select(READER, chart.alias("chart")).select(
-        READER, F.inline("chart").alias("candidate", "candidate_readers"), F.lit(0.0).alias("affinity")
-    )
+    companions = spread_join(history, _companions(history, chart), [BOOK], hot=hot_books)
+    drawn_to = companions.select(READER, "candidate", "popularity", (F.col("weight") * F.col("chance")).alias("pull"))
     unread = (
-        suggested.unionByName(popular)
+        drawn_to.unionByName(_popular_candidates(own, chart, count, hot_books).withColumn("pull", F.lit(0.0)))
         .groupBy(READER, F.col("candidate").alias(BOOK))
-        .agg(F.sum("affinity").alias("affinity"), F.max("candidate_readers").alias("readers"))
+        .agg(F.sum("pull").alias("pull"), F.max("popularity").alias("popularity"))
         .join(history, [READER, BOOK], "left_anti")
     )
-    popularity = F.col("readers") / history.agg(F.count("*")).scalar()
-    scored = spread_join(unread, openness, [READER], hot=HotKeys.find(history, READER)).withColumn(
-        "score", F.col("affinity") + F.col("openness") * popularity
-    )
+
+    by_popularity = F.col("weight") * _TRUST_READERS / (F.col("readers") + _TRUST_READERS)
+    openness = own.groupBy(READER).agg(F.sum(by_popularity).alias("openness"))
+    score = F.col("pull") + F.col("openness") * F.col("popularity")
+    scored = spread_join(unread, openness, [READER], hot=HotKeys.find(history, READER)).withColumn("score", score)
     return top_per_group(scored, [READER], [F.desc("score"), BOOK], count).select(READER, "place", BOOK, "score")
 
 
-def _companions(history: DataFrame, books: DataFrame, count: int) -> DataFrame:
-    """Per book, the candidates most often reviewed next to it, and with ``together`` 0 those next in popularity."""
+def _history(training: DataFrame) -> DataFrame:
+    """One row per reader and book: when it was first reviewed, its ``weight`` and the reader's number of ``books``."""
+    shelf = training.groupBy(READER, BOOK).agg(F.max("rating").alias("rating"), F.min("date_added_ts").alias("added"))
+    readers = shelf.groupBy(READER).agg(F.count("*").alias("books"), F.sum("rating").alias("stars"))
+    joined = spread_join(shelf, readers, [READER], hot=HotKeys.find(training, READER))
+    return joined.select(READER, BOOK, "added", "books", (F.col("rating") / F.col("stars")).alias("weight"))
+
+
+def _popularity_chart(history: DataFrame) -> DataFrame:
+    """Each book's ``readers``, their share of all reviews as its ``popularity``, and its ``rank`` by that."""
+    chart = numbered(history.groupBy(BOOK).agg(F.count("*").alias("readers")), [F.desc("readers"), BOOK], "rank")
+    return chart.withColumn("popularity", F.col("readers") / history.count())
+
+
+def _companions(history: DataFrame, chart: DataFrame) -> DataFrame:
+    """Per book, each ``candidate`` that was reviewed next to it, with the ``chance`` of going on to it."""
     strand = F.pmod(F.hash(BOOK), F.ceil(F.col("books") / _STRAND_LENGTH))
     next_book = F.lead(BOOK).over(Window.partitionBy(READER, strand).orderBy("added", BOOK))
     steps = (
@@ -68,12 +72,24 @@ def _companions(history: DataFrame, books: DataFrame, count: int) -> DataFrame:
         .where(F.col("next_book").isNotNull())
         .select(F.stack(F.lit(2), BOOK, "next_book", "next_book", BOOK).alias(BOOK, "candidate"))
         .groupBy(BOOK, "candidate")
-        .agg(F.count("*").alias("together"))
-    )
-    candidates = books.select(F.col(BOOK).alias("candidate"), F.col("readers").alias("candidate_readers"), "rank")
-    frequent = top_per_group(
-        attach(steps, candidates, ["candidate"]), [BOOK], [F.desc("together"), "rank"], _COMPANIONS
+        .count()
     )
-    following = books.select(BOOK, F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)).alias("rank"))
-    runners_up = following.join(candidates, "rank").withColumn("together", F.lit(0))
-    return frequent.drop("place").unionByName(runners_up).drop("rank")
+    chance = F.col("count") / 2 / (F.col("readers") + _TRUST_READERS) - _DISCOUNT
+    likely = attach(steps, chart, [BOOK]).select(BOOK, "candidate", chance.alias("chance")).where(F.col("chance") > 0)
+    return attach(likely, chart.select(F.col(BOOK).alias("candidate"), "popularity"), ["candidate"])
+
+
+def _popular_candidates(own: DataFrame, chart: DataFrame, count: int, hot_books: HotKeys) -> DataFrame:
+    """Rows that include each reader's ``count`` most popular unread books.
+
+    Those either head the chart or closely follow one of the reader's own books, which then ranks within the
+    reader's number of books plus ``count``.
+    """
+    candidates = chart.select(F.col(BOOK).alias("candidate"), "popularity", "rank")
+    head = candidates.where(F.col("rank") <= count).agg(F.collect_list(F.struct("candidate", "popularity"))).scalar()
+    leaders = own.select(READER).distinct().withColumn("head", head).select(READER, F.inline("head"))
+
+    next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)).alias("rank")
+    runners_up = chart.select(BOOK, next_ranks).join(candidates, "rank").drop("rank")
+    in_the_way = own.where(F.col("rank") < F.col("books") + count).select(READER, BOOK)
+    return leaders.unionByName(spread_join(in_the_way, runners_up, [BOOK], hot=hot_books).drop(BOOK))

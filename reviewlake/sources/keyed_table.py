@@ -2,36 +2,41 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.schemas import BIGINT, field_types, record
+from reviewlake.sizing import estimated_bytes
 from reviewlake.sources.filesystem import FileSystem, join
-from reviewlake.sources.folders import write_once
+from reviewlake.sources.folders import read_parquet, write_once
 
-_VERSION = "_version"
+# The kinds of folder, each standing for more history than the next.
+_KINDS = ("snapshot", "merged", "update")
+
+# The snapshot is rewritten only once the changes since have grown to this share of its size.
+_SNAPSHOT_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered versions: full copies (``snapshot=N``) and the upserts after them (``update=N``).
+    """A folder of numbered versions: a full copy (``snapshot=N``) and the upserts after it (``update=N``).
 
     Changed keys are scattered over all of a table's files, so rewriting files would copy the table for every
-    batch. Instead an upsert adds one folder, with a single rename, and readers lay the updates over the last
-    snapshot. Every ``updates_per_snapshot`` upserts a new snapshot keeps reading cheap. Keys are never null.
+    batch. Instead an upsert adds one folder, with a single rename, and readers lay the updates over the snapshot.
+    Whenever there are ``max_updates`` of them, ``compact`` keeps reading cheap. Keys are never null.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     keys: Sequence[str]
-    updates_per_snapshot: int = 24
+    max_updates: int = 16
 
     def version(self) -> int | None:
         """The latest version, or None if nothing is stored yet."""
-        return max((number for numbers in self._versions() for number in numbers), default=None)
+        return max(self._folders(), default=None)
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0 of a new table."""
@@ -49,54 +54,65 @@ class KeyedTable:
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest} and cannot take {version}; was a checkpoint lost?")
         write_once(rows.select(self.schema.names), self.path, f"update={version}")
-        if len(self._versions()[1]) >= self.updates_per_snapshot:
+        if list(self._folders().values()).count("update") >= self.max_updates:
             self.compact()
 
     def compact(self) -> None:
-        """Store the current rows as one snapshot."""
-        _, updates = self._versions()
-        if updates:
-            write_once(self.read(), self.path, f"snapshot={updates[-1]}")
+        """Merge the updates with each other (``merged=N``), or into a new snapshot once they are large enough."""
+        folders = self._folders()
+        if "update" not in folders.values():
+            return
+        snapshot, changes = self._split(folders)
+        if estimated_bytes(self._scan(changes)) >= _SNAPSHOT_SHARE * estimated_bytes(self._scan(snapshot)):
+            write_once(self.read(), self.path, f"snapshot={max(folders)}")
+        else:
+            write_once(self._newest(self._scan(changes), changes), self.path, f"merged={max(folders)}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
-        snapshot, updates = self._versions(version)
-        stored = self._scan("snapshot", snapshot).drop(_VERSION)
-        if not updates:
-            return stored
-        updated = self._scan("update", updates)
-        newest = self._newest(updated) if len(updates) > 1 else updated.drop(_VERSION)
-        return newest.unionByName(stored.join(updated, list(self.keys), "left_anti"))
+        snapshot, changes = self._split(self._folders(version))
+        changed = self._scan(changes)
+        untouched = self._scan(snapshot).join(changed, list(self.keys), "left_anti").select(self.schema.names)
+        return self._newest(changed, changes).unionByName(untouched)
 
     def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """What ``read`` gives for the keys in ``wanted``. Other rows are dropped before any versions are compared."""
-        snapshot, updates = self._versions(version)
-        versions = self._scan("snapshot", snapshot).unionByName(self._scan("update", updates))
-        found = versions.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._newest(found) if len(snapshot + updates) > 1 else found.select(self.schema.names)
+        folders = self._folders(version)
+        found = self._scan(folders).join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return self._newest(found, folders)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that the upsert with this version stored."""
-        return self._scan("update", [version]).drop(_VERSION)
-
-    def _versions(self, up_to: int | None = None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if any, and the updates after it."""
-        found: dict[str, list[int]] = {"snapshot": [], "update": []}
-        for name in FileSystem(self.spark, self.path).names_in(self.path):
-            kind, _, number = name.partition("=")
-            if kind in found and (up_to is None or int(number) <= up_to):
-                found[kind].append(int(number))
-        snapshot = sorted(found["snapshot"])[-1:]
-        return snapshot, sorted(number for number in found["update"] if not snapshot or number > snapshot[0])
-
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+        return self._scan({version: "update"}).select(self.schema.names)
+
+    def _folders(self, version: int | None = None) -> dict[int, str]:
+        """The number and kind of each folder that makes up ``version``."""
+        names = [name.partition("=") for name in FileSystem(self.spark, self.path).names_in(self.path)]
+        needed: dict[int, str] = {}
+        for kind in _KINDS:
+            numbers = sorted(int(number) for found, _, number in names if found == kind)
+            usable = [n for n in numbers if n > max(needed, default=-1) and (version is None or n <= version)]
+            needed |= dict.fromkeys(usable if kind == "update" else usable[-1:], kind)
+        return needed
+
+    @staticmethod
+    def _split(folders: dict[int, str]) -> tuple[dict[int, str], dict[int, str]]:
+        snapshot = {number: kind for number, kind in folders.items() if kind == "snapshot"}
+        return snapshot, {number: kind for number, kind in folders.items() if number not in snapshot}
+
+    def _scan(self, folders: dict[int, str]) -> DataFrame:
+        """The rows of ``folders``, each with the ``_version`` that stored it."""
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls, F.col("id").alias(_VERSION)).where(F.lit(False))
-        reader = self.spark.read.schema(record(**field_types(self.schema), **{kind: BIGINT}))
-        folders = [join(self.path, f"{kind}={number}") for number in numbers]
-        return reader.option("basePath", self.path).parquet(*folders).withColumnRenamed(kind, _VERSION)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).select(self.schema.names)
+            return self.spark.range(0).select(*nulls, F.lit(0).alias("_version")).where(F.lit(False))
+        scans = [
+            read_parquet(self.spark, join(self.path, f"{kind}={n}"), self.schema).withColumn("_version", F.lit(n))
+            for n, kind in folders.items()
+        ]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _newest(self, rows: DataFrame, folders: dict[int, str]) -> DataFrame:
+        if len(folders) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(self.schema.names)

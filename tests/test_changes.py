@@ -67,7 +67,7 @@ def test_features_follow_the_store_batch_by_batch_and_refreshing_again_changes_n
     assert diff_features(features, refreshed_features(features, store.changed(), inputs.lead_credits)).isEmpty()
 
 
-def test_history_skips_what_alters_nothing_within_and_across_hours(spark):
+def test_history_skips_what_alters_nothing_within_and_across_slices(spark):
     history = version_history(
         clean(spark, Review("a")),
         feed(

@@ -105,18 +105,20 @@ def test_only_the_listed_partitions_are_replaced_even_after_a_death(spark, path,
     assert files_in(f"{path}/key=c") == untouched
 
 
-def test_upserts_replace_all_rows_of_their_keys_across_snapshots(spark, path):
-    stored = KeyedTable(spark, path, SCHEMA, ["key"], updates_per_snapshot=3)
+@pytest.mark.parametrize(("more_rows", "compacted"), [(0, "snapshot=4"), (20_000, "merged=4")])
+def test_upserts_replace_all_rows_of_their_keys_and_spare_a_large_snapshot(spark, path, more_rows, compacted):
+    stored = KeyedTable(spark, path, SCHEMA, ["key"], max_updates=2)
     assert stored.version() is None
     assert_rows(stored.read(), [])
-    stored.create(table(spark, ROWS, SCHEMA))
-    states = [ROWS]
-    for batch in ([(4, "a"), (5, "a")], [(6, "d")], [(7, "a"), (8, "b")], [], [(9, "d"), (9, "d")]):
+    states = [ROWS + [(number, str(number)) for number in range(more_rows)]]
+    stored.create(table(spark, states[0], SCHEMA))
+    for batch in ([(4, "a"), (5, "a")], [(6, "d")], [(7, "a"), (8, "b")], [], [(9, "b"), (9, "b")]):
         stored.upsert(table(spark, batch, SCHEMA))
         states.append(batch + [row for row in states[-1] if row[1] not in {key for _, key in batch}])
-    assert Path(path, "snapshot=3").exists()
+    assert Path(path, compacted).exists()
     for version, state in enumerate(states):
         assert_rows(stored.read(version), state)
+        assert_rows(stored.rows_for(table(spark, ROWS * 2, SCHEMA), version), [row for row in state if row[1] in "abc"])
 
 
 def test_an_upsert_is_not_repeated_and_leaves_nothing_if_it_fails(spark, path):
