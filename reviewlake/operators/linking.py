@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from reviewlake.operators.ranking import distinct_rows
 from reviewlake.operators.rows import project, require_not_null, stack
-from reviewlake.operators.skew import HotKeys, spread_join
+from reviewlake.operators.skew import HotKeys, spread_join, spread_joins
 from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, SchemaError, require_columns
 from reviewlake.scratch import materialize
 
@@ -104,10 +104,15 @@ def join_authors(df: DataFrame, authors: DataFrame, hot_authors: HotKeys | None
     return joined.withColumn("author_id", F.col("_known_id")).select(*df.columns, "name")
 
 
-def credited_catalog(books: DataFrame, authors: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
-    """Every combination of a catalog row, a link of its book and that link's author row."""
-    bridge = build_bridge(books, authors) if bridge is None else bridge
-    return join_bridge(book_details(books), join_authors(bridge, authors))
+def join_catalog(
+    reviews: DataFrame, books: DataFrame, named_links: DataFrame, hot_books: HotKeys | None = None
+) -> DataFrame:
+    """``join_books`` and ``join_bridge`` in one shuffle of the reviews, for links that went through ``join_authors``.
+
+    The two are not joined with each other first, which would square the rows of a much-repeated book id even if
+    no review names it.
+    """
+    return spread_joins(reviews, [book_details(books), named_links], ["book_id"], hot=hot_books)
 
 
 def curate_reviews(
@@ -117,13 +122,13 @@ def curate_reviews(
     bridge: DataFrame | None = None,
     hot_books: HotKeys | None = None,
 ) -> DataFrame:
-    """The curated table: one row per clean review and row of its book in ``credited_catalog``.
+    """The curated table: one row per clean review, catalog row of its book, link of its book and author row.
 
-    The three catalog tables are joined with each other first and stored, which tells their size. So the review texts
-    go through a single join, and are not shuffled at all for a small catalog.
+    The links get their authors first and are stored, which tells their size. So the review texts are shuffled
+    once, and not at all for a small catalog.
     """
-    catalog = materialize(credited_catalog(books, authors, bridge))
-    curated = spread_join(reviews_clean.select(CLEAN_REVIEWS.names), catalog, ["book_id"], hot=hot_books)
+    named_links = materialize(join_authors(build_bridge(books, authors) if bridge is None else bridge, authors))
+    curated = join_catalog(reviews_clean.select(CLEAN_REVIEWS.names), books, named_links, hot_books)
     return curated.select(CURATED_REVIEWS.names)
 
 

@@ -83,14 +83,24 @@ def spread_join(
     Without ``hot``, the hot keys are counted in ``many``. Pass those of its source if it is costly to compute.
     Nothing is salted if Spark finds ``lookup`` small enough to broadcast, because ``many`` then stays in place.
     """
+    return spread_joins(many, [lookup], keys, how, hot)
+
+
+def spread_joins(
+    many: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """``spread_join`` with each of ``lookups`` in turn. They share one salt, so ``many`` is shuffled at most once."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the copies of unmatched lookup rows")
     if hot and not set(hot.keys) <= set(keys):
         raise ValueError(f"Hot values of {list(hot.keys)} cannot serve a join on {list(keys)}")
-    if fits_broadcast(lookup) or not (hot := hot or HotKeys.find(many, *keys)).splits:
-        return many.join(lookup, list(keys), how)
-    salted = many.withColumn(_SALT, hot.salt(*_telling_columns(many, keys)))
-    return salted.join(lookup.withColumn(_SALT, hot.every_salt()), [*keys, _SALT], how).drop(_SALT)
+    if not all(map(fits_broadcast, lookups)) and (hot := hot or HotKeys.find(many, *keys)).splits:
+        many = many.withColumn(_SALT, hot.salt(*_telling_columns(many, keys)))
+        lookups = [lookup.withColumn(_SALT, hot.every_salt()) for lookup in lookups]
+        keys = [*keys, _SALT]
+    for lookup in lookups:
+        many = many.join(lookup, list(keys), how)
+    return many.drop(_SALT)
 
 
 def attach(many: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reviewlake.changes.feed import is_type
 from reviewlake.operators.cleaning import valid_reviews
-from reviewlake.operators.linking import credited_catalog
+from reviewlake.operators.linking import build_bridge, join_authors, join_catalog
 from reviewlake.operators.ranking import dedup_by_key
-from reviewlake.operators.skew import spread_join
 from reviewlake.schemas import BIGINT, CLEAN_REVIEWS, CURATED_REVIEWS, RAW_REVIEWS, STRING, field_types, record
 from reviewlake.scratch import cached
 from reviewlake.sources.batch_log import BatchLog
@@ -51,12 +50,13 @@ class CleanReviewStream(Stream):
 class CuratedReviewStream(Stream):
     """Appends each valid new review to a gold folder exactly once, with its book and author.
 
-    The catalog is joined and stored once, when the stream is set up, instead of in every batch.
+    Books are linked to their authors once, when the stream is set up, instead of in every batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, books: DataFrame, authors: DataFrame):
         super().__init__(spark, root)
-        self.catalog = replace_in_place(credited_catalog(books, authors), self.path("catalog"))
+        self.books = books
+        self.links = replace_in_place(join_authors(build_bridge(books, authors), authors), self.path("book_authors"))
         self.gold = BatchLog(spark, self.path("curated_reviews"), CURATED_CHANGES)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ class CuratedReviewStream(Stream):
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as creates:
-            self.gold.append(spread_join(creates, self.catalog, ["book_id"]), number)
+            self.gold.append(join_catalog(creates, self.books, self.links), number)
 
     def result(self) -> DataFrame:
         return self.gold.read()

@@ -9,9 +9,10 @@ from reviewlake.inputs import Inputs
 from reviewlake.operators import aggregates, cleaning, features, linking, ranking, reporting
 from reviewlake.operators.profiling import describe_columns, profile_reviews
 from reviewlake.schemas import BOOK_AUTHORS, FEATURES, RAW_AUTHORS, RAW_REVIEWS, SchemaError, require_schema
+from reviewlake.scratch import materialize
 from reviewlake.session import settings
 from tests.samples import BOOKS, EDGE_AUTHORS, EDGE_BOOKS, EDGE_REVIEWS, messy_tables
-from tests.support import AS_IF_HUGE, assert_rows, plan_of, rows_of, table
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_rows, plan_of, rows_of, table
 
 
 @pytest.fixture
@@ -165,6 +166,17 @@ def test_cleaning_filters_at_the_scan_and_thins_out_copies_before_its_only_shuff
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_curating_shuffles_the_reviews_once_and_does_not_square_an_unreviewed_book(spark, messy_dir):
+    inputs = Inputs(spark, messy_dir)
+    number = F.col("id").cast("string")
+    repeated = spark.range(200_000).select(F.lit("unreviewed").alias("book_id"), number.alias("author_id"))
+    books = inputs.books.unionByName(repeated, allowMissingColumns=True)
+    with settings(spark, AS_IF_HUGE):
+        curated = linking.curate_reviews(materialize(inputs.clean), books, inputs.authors)
+        assert plan_of(curated).count("Exchange") == len(["reviews", "books", "links"])
+        assert_matches_sql(curated, "curate_reviews", messy_dir)
+
+
 def test_ratings_are_deduplicated_without_their_text(spark, messy_dir):
     above_filter, _ = plan_of(Inputs(spark, messy_dir).ratings).rsplit("+- Filter", 1)
     assert "review_text" not in above_filter
