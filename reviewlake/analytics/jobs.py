@@ -3,78 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.analytics import authors, books, readers, summaries
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import open_inputs
 from reviewlake.operators.reporting import reportable
 
 
 def book_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each book's star histogram, median and spread, which its mean hides."""
-    return books.rating_distribution(Inputs(spark, data_dir).ratings)
+    return books.rating_distribution(open_inputs(spark, data_dir).ratings)
 
 
 def book_metrics_as_of_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every review its book's review count and mean rating as they stood just before it was written."""
-    return books.metrics_as_of_review(Inputs(spark, data_dir).clean)
+    return books.metrics_as_of_review(open_inputs(spark, data_dir).clean)
 
 
 def top_books_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best-rated books of each language among those with at least five reviews."""
-    return books.top_books_per_language(Inputs(spark, data_dir).featured_books)
+    return books.top_books_per_language(open_inputs(spark, data_dir).featured_books)
 
 
 def most_voted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the three most-voted reviews of every book."""
-    return books.most_voted_reviews(Inputs(spark, data_dir).clean)
+    return books.most_voted_reviews(open_inputs(spark, data_dir).clean)
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a book gets a sudden flood of reviews that may distort its mean."""
-    return books.rating_bursts(Inputs(spark, data_dir).clean)
+    return books.rating_bursts(open_inputs(spark, data_dir).clean)
 
 
 def reviewer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive per-reader features to go with the per-book ones: activity, strictness, wordiness and votes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return readers.reader_features(inputs.clean, inputs.hot_books)
 
 
 def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many readers keep reviewing in each month after their first review."""
-    return readers.retention(Inputs(spark, data_dir).clean)
+    return readers.retention(open_inputs(spark, data_dir).clean)
 
 
 def approx_active_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every day how many different readers wrote a review in the last 30 days and ever."""
-    return readers.active_readers(Inputs(spark, data_dir).clean)
+    return readers.active_readers(open_inputs(spark, data_dir).clean)
 
 
 def author_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each author's review volume and rating by month, over the trailing year and to date."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return authors.monthly_trend(reportable(inputs.clean), inputs.credits)
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different readers have reviewed each author."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return authors.reach(reportable(inputs.clean), inputs.credits)
 
 
 def review_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the feature table by language, year and rating, with every subtotal."""
-    return summaries.review_cube(Inputs(spark, data_dir).featured_reviews)
+    return summaries.review_cube(open_inputs(spark, data_dir).featured_reviews)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the numeric columns of the feature table move together."""
-    return summaries.correlations(Inputs(spark, data_dir).features)
+    return summaries.correlations(open_inputs(spark, data_dir).features)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median and the long tail of review length for each language."""
-    return summaries.length_quantiles(Inputs(spark, data_dir).featured_reviews)
+    return summaries.length_quantiles(open_inputs(spark, data_dir).featured_reviews)
 
 
 def word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each word is used in reviews and what ratings go with it."""
-    return summaries.word_usage(Inputs(spark, data_dir).featured_reviews)
+    return summaries.word_usage(open_inputs(spark, data_dir).featured_reviews)

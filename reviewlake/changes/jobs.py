@@ -11,7 +11,7 @@ from reviewlake.changes.feed import deciding_changes, in_order_of_receipt
 from reviewlake.changes.history import version_history
 from reviewlake.changes.months import MonthlyReviews
 from reviewlake.changes.store import ReviewStore
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import Inputs, open_inputs
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.scratch import materialize
 from reviewlake.sources.folders import is_stored, replace_in_place
@@ -19,7 +19,7 @@ from reviewlake.sources.folders import is_stored, replace_in_place
 
 def upsert_reviews(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 2) -> DataFrame:
     """Merge new, edited and deleted reviews into the stored clean reviews, batch by batch in order of receipt."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
     store = ReviewStore(spark, lake.silver("current_reviews")).start_from(inputs.clean)
     changes = in_order_of_receipt(inputs.changes, batches)
     for batch in range(batches):
@@ -29,7 +29,7 @@ def upsert_reviews(spark: SparkSession, data_dir: str, root: str | None = None,
 
 def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring the stored feature table up to date, including the book metrics of unchanged reviews."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
     if not is_stored(spark, lake.gold("features_v1")):
         lake.store_gold("features_v1", inputs.features)
     return lake.store_gold("features_v1", _refreshed(inputs, lake.read_gold("features_v1")))
@@ -37,20 +37,20 @@ def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None
 
 def diff_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the consumers of the feature table exactly what a refresh changes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     before = materialize(inputs.features)
     return diff_features(before, _refreshed(inputs, before))
 
 
 def review_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every version of every review with its period of validity, instead of overwriting it."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
     return replace_in_place(version_history(inputs.clean, inputs.changes), lake.silver("review_versions"))
 
 
 def rewrite_changed_months(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the changes to the clean reviews as stored by month, replacing only the months that differ."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
     store = MonthlyReviews(spark, lake.silver("reviews_by_month"))
     if not is_stored(spark, store.path):
         store.replace(inputs.clean)

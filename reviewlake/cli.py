@@ -5,9 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import open_inputs
 from reviewlake.plans.run import STAGES, run_lakehouse
 from reviewlake.registry import JOBS, STREAMS
+from reviewlake.schemas import RAW_BOOKS
 from reviewlake.session import build_session
 from reviewlake.sources.folders import write_gold
 
@@ -30,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     lakehouse.add_argument("root")
     lakehouse.add_argument("--format", default="parquet", help="format of the gold layer")
     lakehouse.add_argument("--database", help="catalog database for the published table")
+    lakehouse.add_argument("--link", choices=RAW_BOOKS, default="list", help="how the books name their authors")
     lakehouse.add_argument("--stop-after", choices=STAGES, help="end the run after this stage")
     lakehouse.add_argument("--start-over", action="store_true", help="abandon an unfinished run")
 
@@ -57,8 +59,15 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_lakehouse(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    lake = run_lakehouse(spark, options.root, options.format, options.database, options.stop_after, options.start_over)
+    lake = run_lakehouse(
+        build_session(options.master),
+        options.root,
+        options.format,
+        database=options.database,
+        link=options.link,
+        stop_after=options.stop_after,
+        start_over=options.start_over,
+    )
     if options.stop_after is None:
         lake.summary().show(vertical=True)
 
@@ -75,7 +84,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _follow(options: argparse.Namespace) -> None:
-    stream = STREAMS[options.stream](Inputs(build_session(options.master), options.data_dir), options.root)
+    stream = STREAMS[options.stream](open_inputs(build_session(options.master), options.data_dir), options.root)
     if options.every:
         stream.start(options.inbox, processingTime=options.every).awaitTermination()
     else:

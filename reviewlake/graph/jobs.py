@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.graph import coauthors, core, overlap, scores
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import open_inputs
 
 
 def also_reviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every book, list the ten books whose readers overlap most with its own."""
-    return overlap.also_reviewed(Inputs(spark, data_dir).ratings)
+    return overlap.also_reviewed(open_inputs(spark, data_dir).ratings)
 
 
 def book_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each book is in the network of readers and the books they reviewed."""
-    return scores.book_influence(Inputs(spark, data_dir).ratings)
+    return scores.book_influence(open_inputs(spark, data_dir).ratings)
 
 
 def debiased_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct each book's mean rating for harsh or generous readers and for having few reviews."""
-    return scores.debiased_ratings(Inputs(spark, data_dir).ratings)
+    return scores.debiased_ratings(open_inputs(spark, data_dir).ratings)
 
 
 def dense_review_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readers and books that each have at least five partners among themselves."""
-    return core.dense_core(Inputs(spark, data_dir).ratings)
+    return core.dense_core(open_inputs(spark, data_dir).ratings)
 
 
 def coauthor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of authors that are connected through co-written books."""
-    return coauthors.coauthor_groups(Inputs(spark, data_dir).books)
+    return coauthors.coauthor_groups(open_inputs(spark, data_dir).books)

@@ -1,4 +1,4 @@
-"""The tables of a data folder, and the derived tables that many jobs start from."""
+"""The tables that jobs start from: derived from a folder of raw tables, or read from a finished lakehouse."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -6,15 +6,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators.aggregates import book_metrics
-from reviewlake.operators.cleaning import clean_ratings, clean_reviews
+from reviewlake.operators.cleaning import RATING_COLUMNS, clean_ratings, clean_reviews
 from reviewlake.operators.features import describe_reviews, lead_credits
-from reviewlake.operators.linking import curate_reviews, linked_by
+from reviewlake.operators.linking import curate_reviews, with_all_authors
 from reviewlake.operators.reporting import reporting_credits
 from reviewlake.operators.skew import HotKeys
-from reviewlake.schemas import REVIEW_CHANGES
+from reviewlake.plans.lakehouse import Lakehouse
+from reviewlake.plans.run import finished_lakehouse
+from reviewlake.schemas import RAW_REVIEWS, REVIEW_CHANGES
 from reviewlake.sources.filesystem import join
 from reviewlake.sources.folders import read_parquet
-from reviewlake.sources.json_lines import LINES_BY_FILE
+from reviewlake.sources.json_lines import LINES_BY_FILE, read_json, read_lines, well_formed
+
+
+def open_inputs(spark: SparkSession, folder: str) -> "Inputs":
+    """The tables of ``folder``, which is either a folder of raw tables or the root of a lakehouse."""
+    lake = finished_lakehouse(spark, folder)
+    return LakehouseInputs(spark, folder, lake) if lake else Inputs(spark, folder)
 
 
 @dataclass(frozen=True)
@@ -53,7 +61,7 @@ class Inputs:
 
     @cached_property
     def hot_books(self) -> HotKeys:
-        """The most reviewed books, counted once in the raw id column for all joins of a job."""
+        """The most reviewed books, counted once in a stored id column for all joins of a job."""
         return HotKeys.find(self.reviews, "book_id")
 
     @cached_property
@@ -72,14 +80,14 @@ class Inputs:
         return curate_reviews(self.clean, self.books, self.authors, hot_books=self.hot_books)
 
     @cached_property
-    def curated_from_lists(self) -> DataFrame:
-        """The curated table with every listed co-author, from which reporting starts."""
-        return curate_reviews(self.clean, linked_by(self.books, "list"), self.authors, hot_books=self.hot_books)
+    def curated_with_coauthors(self) -> DataFrame:
+        """The curated table from which reporting starts, by the author lists if the catalog has them."""
+        return curate_reviews(self.clean, with_all_authors(self.books), self.authors, hot_books=self.hot_books)
 
     @cached_property
     def credits(self) -> DataFrame:
-        """The distinct pairs of a book and a listed, known author."""
-        return reporting_credits(linked_by(self.books, "list"), self.authors)
+        """The distinct pairs of a book and a known author, co-authors included."""
+        return reporting_credits(with_all_authors(self.books), self.authors)
 
     @cached_property
     def lead_credits(self) -> DataFrame:
@@ -98,5 +106,51 @@ class Inputs:
 
     @cached_property
     def featured_reviews(self) -> DataFrame:
-        """``features`` without the two book metrics, which saves a pass over the reviews."""
+        """``features`` for a job that needs neither book metric, which saves a pass over the reviews."""
         return describe_reviews(self.clean, self.lead_credits, self.hot_books)
+
+
+@dataclass(frozen=True)
+class LakehouseInputs(Inputs):
+    """The same tables from stored layers, so that a job cleans nothing and reads only the columns it needs."""
+
+    lake: Lakehouse
+
+    def path(self, table: str) -> str:
+        return self.lake.silver(table)
+
+    def export(self, dataset: str) -> DataFrame:
+        return read_lines(self.spark, self.lake.bronze(dataset))
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        """Parsed again from bronze, because cleaning has replaced them in silver."""
+        return well_formed(read_json(self.spark, self.lake.bronze("reviews"), RAW_REVIEWS))
+
+    @cached_property
+    def hot_books(self) -> HotKeys:
+        return HotKeys.find(self.clean, "book_id")
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return self.lake.read_silver("reviews")
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        return self.clean.select(*RATING_COLUMNS)
+
+    @cached_property
+    def curated(self) -> DataFrame:
+        return self.lake.read_gold("curated_reviews")
+
+    @cached_property
+    def curated_with_coauthors(self) -> DataFrame:
+        return self.curated
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return self.lake.read_gold("features_v1")
+
+    @cached_property
+    def featured_reviews(self) -> DataFrame:
+        return self.features

@@ -5,7 +5,7 @@ The predictive ones learn from the reviews dated before ``holdout.TRAINING_END``
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import open_inputs
 from reviewlake.models import identities, ratings, recommend, segments, topics, votes
 from reviewlake.models.holdout import split_by_date
 from reviewlake.operators.cleaning import by_known_readers
@@ -14,7 +14,7 @@ from reviewlake.operators.reporting import reportable
 
 def predict_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell a review's star rating from its wording, and score the newer reviews."""
-    reviews = Inputs(spark, data_dir).featured_reviews.select("review_id", "rating", "review_text", "date_added")
+    reviews = open_inputs(spark, data_dir).featured_reviews.select("review_id", "rating", "review_text", "date_added")
     return ratings.ratings_from_text(*split_by_date(reviews)).select("review_id", "rating", "predicted_rating")
 
 
@@ -31,27 +31,27 @@ def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_voted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the feature table which reviews attract votes, and score the newer reviews."""
-    features = Inputs(spark, data_dir).features.select("review_id", "date_added", *votes.VOTE_INPUTS)
+    features = open_inputs(spark, data_dir).features.select("review_id", "date_added", *votes.VOTE_INPUTS)
     return votes.vote_probabilities(*split_by_date(features)).select("review_id", "voted", "vote_probability")
 
 
 def segment_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster readers into four segments by how much they review, how kindly and at what length."""
-    return segments.reader_segments(Inputs(spark, data_dir).clean)
+    return segments.reader_segments(open_inputs(spark, data_dir).clean)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the themes that reviews talk about, and describe each book by its mix of themes."""
-    return topics.book_topics(Inputs(spark, data_dir).features)
+    return topics.book_topics(open_inputs(spark, data_dir).features)
 
 
 def resolve_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge author records that are one person under variant names, keep namesakes apart, and rate each person."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     people = identities.resolve_authors(inputs.books, inputs.authors)
     return identities.with_person_ratings(people, reportable(inputs.ratings), inputs.credits)
 
 
 def _reader_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    reviews = by_known_readers(Inputs(spark, data_dir).clean)
+    reviews = by_known_readers(open_inputs(spark, data_dir).clean)
     return split_by_date(reviews.select("review_id", "user_id", "book_id", "rating", "date_added"))

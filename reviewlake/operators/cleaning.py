@@ -20,6 +20,7 @@ from reviewlake.operators.rows import (
 from reviewlake.schemas import CLEAN_REVIEWS, RAW_REVIEWS, require_columns
 
 REVIEW_IDS = ("review_id", "book_id", "user_id")
+RATING_COLUMNS = (*REVIEW_IDS, "rating")
 
 _CLEAN_TYPES = {field.name: field.dataType.simpleString() for field in CLEAN_REVIEWS}
 
@@ -62,7 +63,7 @@ def clean_ratings(reviews: DataFrame) -> DataFrame:
 
     These columns lead the order that picks the survivor, so the later ones cannot change them.
     """
-    return dedup_by_key(valid_reviews(reviews).select(*REVIEW_IDS, "rating"), ["review_id"])
+    return dedup_by_key(valid_reviews(reviews).select(*RATING_COLUMNS), ["review_id"])
 
 
 def by_known_readers(reviews: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def linked_by(books: DataFrame, kind: str) -> DataFrame:
     return books.drop(*(column for other, column in LINK_COLUMNS.items() if other != kind))
 
 
+def with_all_authors(books: DataFrame) -> DataFrame:
+    """The catalog as linked by its author lists, the only link that names co-authors, if it has them."""
+    return linked_by(books, "list") if "list" in link_kinds(books) else books
+
+
 def book_details(books: DataFrame) -> DataFrame:
     """``book_id``, ``title`` and ``language`` of every catalog row."""
     require_columns(books, ["book_id", "title", "language_code"], "books")
@@ -42,12 +47,14 @@ def author_details(authors: DataFrame) -> DataFrame:
 
 def listed_author_ids(books: DataFrame) -> Column:
     """The ``authors`` list as ids, whether its entries are ids or records with an ``author_id``."""
+    require_columns(books, ["authors"], "books")
     holds_records = isinstance(books.schema["authors"].dataType.elementType, T.StructType)
     return F.col("authors.author_id" if holds_records else "authors").cast("array<string>")
 
 
 def bridge_from_key(books: DataFrame) -> DataFrame:
     """One link per catalog row that has an ``author_id``, repeats kept."""
+    require_columns(books, ["book_id", "author_id"], "books")
     return require_not_null(books.select(_as_text("book_id"), _as_text("author_id")), ["author_id"])
 
 
@@ -58,6 +65,7 @@ def bridge_from_array(books: DataFrame) -> DataFrame:
 
 def bridge_from_name(books: DataFrame, authors: DataFrame) -> DataFrame:
     """The distinct links whose ``author_name`` is exactly an author's name. All namesakes match."""
+    require_columns(books, ["book_id", "author_name"], "books")
     credits = books.select(_as_text("book_id"), F.col("author_name").alias("name"))
     namesakes = distinct_rows(author_details(authors))
     matches = spread_join(distinct_rows(credits), namesakes, ["name"], hot=HotKeys.find(credits, "name"))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.operators.aggregates import count_blanks, count_nulls
-from reviewlake.operators.cleaning import REVIEW_IDS
+from reviewlake.operators.cleaning import RATING_COLUMNS
 from reviewlake.sources.folders import read_gold
 
 
 def gap_measures() -> list[Column]:
     """``total_rows``, the nulls in each id and in the rating, and ``empty_text``."""
-    nulls = [count_nulls(name) for name in (*REVIEW_IDS, "rating")]
+    nulls = [count_nulls(name) for name in RATING_COLUMNS]
     return [F.count("*").alias("total_rows"), *nulls, count_blanks("review_text").alias("empty_text")]
 
 

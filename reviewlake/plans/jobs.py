@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import is_blank
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import Inputs, open_inputs
 from reviewlake.operators import aggregates, cleaning, linking, profiling, reporting
 from reviewlake.operators.rows import stack
 from reviewlake.plans import run
@@ -25,7 +25,7 @@ from reviewlake.schemas import (
 from reviewlake.session import side_by_side
 from reviewlake.sources.catalog import publish_rows, query_table
 from reviewlake.sources.folders import replace_in_place, write_parquet
-from reviewlake.sources.json_lines import read_json, write_lines
+from reviewlake.sources.json_lines import read_json, well_formed, write_lines
 
 ROWS_BY_LANGUAGE = """
     SELECT language,
@@ -48,8 +48,7 @@ def read_reviews_json(spark: SparkSession, data_dir: str, root: str | None = Non
 def read_books_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Read the raw book export and flatten its nested author lists into one row per credit."""
     lake = _with_bronze(spark, data_dir, root, "books")
-    books = read_json(spark, lake.bronze("books"), EXPORTS["books"])
-    return linking.author_credits(books.where(F.col("malformed_line").isNull()))
+    return linking.author_credits(well_formed(read_json(spark, lake.bronze("books"), EXPORTS["books"])))
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -59,12 +58,12 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None
 
 def profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing ids, ratings and texts in the raw reviews."""
-    return profiling.profile_reviews(Inputs(spark, data_dir).reviews)
+    return profiling.profile_reviews(open_inputs(spark, data_dir).reviews)
 
 
 def parse_date_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every raw review's date to an instant, and say whether it is missing, parsed or unparsed."""
-    reviews = cleaning.with_instant(Inputs(spark, data_dir).reviews.select("review_id", "date_added"))
+    reviews = cleaning.with_instant(open_inputs(spark, data_dir).reviews.select("review_id", "date_added"))
     status = F.when(is_blank("date_added"), "missing").when(F.col("date_added_ts").isNull(), "unparsed")
     return reviews.withColumn("status", status.otherwise("parsed"))
 
@@ -72,31 +71,31 @@ def parse_date_added(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Copy the raw reviews to the silver layer, then replace that folder with one valid row per review."""
     lake = Lakehouse.at(spark, root)
-    write_parquet(Inputs(spark, data_dir).reviews, lake.silver("reviews"))
+    write_parquet(open_inputs(spark, data_dir).reviews, lake.silver("reviews"))
     return lake.clean()
 
 
 def build_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the book-to-author links that each of the catalog's link columns gives."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return linking.links_of_every_kind(inputs.books, inputs.authors)
 
 
 def curate_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the gold curated table: clean reviews with their book and, by the most trusted link, its author."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return _curate(inputs, inputs.books, root)
 
 
 def curate_reviews_from_lists(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the gold curated table with one row per review and entry of its book's author list."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return _curate(inputs, linking.linked_by(inputs.books, "list"), root)
 
 
 def curate_reviews_from_names(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the gold curated table, finding each book's authors by their exact name."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return _curate(inputs, linking.linked_by(inputs.books, "name"), root)
 
 
@@ -119,8 +118,8 @@ def build_features(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def prepare_reporting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Prepare the gold curated table, with all co-authors, for reports: valid keys, defaults and tidy names."""
-    curated = Lakehouse.at(spark, root).store_gold("curated_reviews", Inputs(spark, data_dir).curated_from_lists)
-    return reporting.prepare_reporting(curated)
+    curated = open_inputs(spark, data_dir).curated_with_coauthors
+    return reporting.prepare_reporting(Lakehouse.at(spark, root).store_gold("curated_reviews", curated))
 
 
 def merge_aggregates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -140,26 +139,26 @@ def merge_aggregates(spark: SparkSession, data_dir: str, root: str | None = None
 
 def book_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each book's mean rating and review count, over the reviews of the reporting table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     credited = inputs.credits.select("book_id").distinct()
     return aggregates.book_metrics(reporting.reportable(inputs.ratings)).join(credited, "book_id")
 
 
 def avg_rating_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each author's mean rating, crediting every co-author of a reviewed book."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return reporting.rated_authors(reporting.reportable(inputs.ratings), inputs.credits, inputs.authors)
 
 
 def word_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how long the reviews of the reporting table are, overall and per rating."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return reporting.word_counts_by_rating(reporting.reportable(inputs.clean), inputs.credits)
 
 
 def verify_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the clean, curated and feature tables, then report each stored column's type and fill."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
     clean = replace_in_place(inputs.clean, lake.silver("reviews"))
     lake.curate_from(clean, inputs.books, inputs.authors)
     lake.derive_features()
@@ -185,14 +184,14 @@ def restart_lakehouse(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def _with_bronze(spark: SparkSession, data_dir: str, root: str | None, *datasets: str) -> Lakehouse:
-    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
     side_by_side(spark, lambda dataset: write_lines(inputs.export(dataset), lake.bronze(dataset)), datasets)
     return lake
 
 
 def _with_curated(spark: SparkSession, data_dir: str, root: str | None) -> Lakehouse:
     lake = Lakehouse.at(spark, root)
-    lake.store_gold("curated_reviews", Inputs(spark, data_dir).curated)
+    lake.store_gold("curated_reviews", open_inputs(spark, data_dir).curated)
     return lake
 
 

@@ -12,7 +12,7 @@ from reviewlake.operators.linking import build_bridge, curate_reviews
 from reviewlake.operators.profiling import profile_reviews
 from reviewlake.operators.rows import stack
 from reviewlake.operators.skew import HotKeys
-from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, EXPORTS, FEATURES, require_schema
+from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, EXPORTS, FEATURES, RAW_BOOKS, require_schema
 from reviewlake.scratch import new_workspace
 from reviewlake.session import side_by_side
 from reviewlake.sources.catalog import create_database, publish_table
@@ -30,12 +30,14 @@ class Lakehouse:
     """The layers under ``root``. Every stage replaces its output whole, so any of them can be run again.
 
     ``fmt`` is the format of the gold layer. Tables are published in ``database``, by default one of this root's own.
+    ``link`` is how the bronze books name their authors: by ``key``, ``list`` or ``name``.
     """
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
     database: str | None = None
+    link: str = "list"
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, fmt: str = "parquet") -> "Lakehouse":
@@ -72,11 +74,12 @@ class Lakehouse:
 
     def ingest(self) -> DataFrame:
         """Convert the three bronze exports to silver Parquet. Stores and returns the account of their lines."""
+        schemas = EXPORTS | {"books": RAW_BOOKS[self.link]}
 
         def convert(dataset: str) -> DataFrame:
-            return bronze_to_silver(self.spark, self.bronze(dataset), self.silver(dataset), EXPORTS[dataset])
+            return bronze_to_silver(self.spark, self.bronze(dataset), self.silver(dataset), schemas[dataset])
 
-        accounts = dict(zip(EXPORTS, side_by_side(self.spark, convert, EXPORTS), strict=True))
+        accounts = dict(zip(schemas, side_by_side(self.spark, convert, schemas), strict=True))
         return replace_in_place(stack(accounts, "dataset"), self.report("ingested_lines"))
 
     def profile(self) -> None:

@@ -19,12 +19,16 @@ STAGES = {
     "verify": Lakehouse.verify,
 }
 
+_RUNS = "_runs"
+
 
 def run_lakehouse(
     spark: SparkSession,
     root: str,
     fmt: str = "parquet",
+    *,
     database: str | None = None,
+    link: str = "list",
     stop_after: str | None = None,
     start_over: bool = False,
 ) -> Lakehouse:
@@ -35,8 +39,11 @@ def run_lakehouse(
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
-    lake, files = Lakehouse(spark, root, fmt, database), FileSystem(spark, root)
-    run = _run_to_finish(files, join(root, "_runs"), fmt, start_over)
+    lake, files = Lakehouse(spark, root, fmt, database, link), FileSystem(spark, root)
+    number, last_fmt, finished = _last_run(files, root)
+    if finished or start_over or last_fmt != fmt:
+        number += 1
+    run = join(root, _RUNS, f"{number:06d}-{fmt}")
     for stage, action in STAGES.items():
         if files.exists(join(run, stage)) and not _was_undone(lake, stage):
             log.info("Stage %s is already done", stage)
@@ -49,12 +56,21 @@ def run_lakehouse(
     return lake
 
 
-def _run_to_finish(files: FileSystem, runs: str, fmt: str, start_over: bool) -> str:
-    """The marker folder of the last run, if that is unfinished and has the same gold format, else a new one."""
-    last = max(files.names_in(runs), default="0")
-    number, _, last_fmt = last.partition("-")
-    finished = set(STAGES) <= set(files.names_in(join(runs, last)))
-    return join(runs, f"{int(number) + 1:06d}-{fmt}" if start_over or finished or last_fmt != fmt else last)
+def finished_lakehouse(spark: SparkSession, root: str) -> Lakehouse | None:
+    """The lakehouse under ``root``, or None if none was ever run there. Fails if its layers may not fit together."""
+    number, fmt, finished = _last_run(FileSystem(spark, root), root)
+    if not finished:
+        raise RuntimeError(f"The last run under {root} is unfinished; finish it before reading its layers")
+    return Lakehouse(spark, root, fmt) if number else None
+
+
+def _last_run(files: FileSystem, root: str) -> tuple[int, str, bool]:
+    """The last run's number (0 if there is none), its gold format and whether all its stages are done."""
+    name = max(files.names_in(join(root, _RUNS)), default=None)
+    if name is None:
+        return 0, "", True
+    number, _, fmt = name.partition("-")
+    return int(number), fmt, set(STAGES) <= set(files.names_in(join(root, _RUNS, name)))
 
 
 def _was_undone(lake: Lakehouse, stage: str) -> bool:

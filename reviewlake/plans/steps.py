@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions import numbers, text
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import open_inputs
 from reviewlake.operators import aggregates, cleaning, features, linking, ranking, reporting, rows
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.schemas import RAW_AUTHORS, RAW_REVIEWS
@@ -19,18 +19,18 @@ ROWS_BY_RATING = "SELECT rating, count(*) AS row_count FROM IDENTIFIER(:table) G
 def read_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The raw author export read from JSON Lines files, with malformed lines in a side column."""
     path = Lakehouse.at(spark, root).bronze("authors")
-    json_lines.write_lines(Inputs(spark, data_dir).export("authors"), path)
+    json_lines.write_lines(open_inputs(spark, data_dir).export("authors"), path)
     return json_lines.read_json(spark, path, RAW_AUTHORS)
 
 
 def read_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reviews, with the schema of their files."""
-    return folders.read_parquet(spark, Inputs(spark, data_dir).path("reviews"))
+    """The stored reviews, with the schema of their files."""
+    return folders.read_parquet(spark, open_inputs(spark, data_dir).path("reviews"))
 
 
 def write_parquet(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The book-to-author bridge, stored in the silver layer and read back."""
-    inputs, path = Inputs(spark, data_dir), Lakehouse.at(spark, root).silver("book_authors")
+    inputs, path = open_inputs(spark, data_dir), Lakehouse.at(spark, root).silver("book_authors")
     folders.write_parquet(linking.build_bridge(inputs.books, inputs.authors), path)
     return folders.read_parquet(spark, path)
 
@@ -38,67 +38,67 @@ def write_parquet(spark: SparkSession, data_dir: str, root: str | None = None) -
 def replace_in_place(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A silver copy of the raw reviews after it has been replaced with its own valid rows."""
     path = Lakehouse.at(spark, root).silver("reviews")
-    folders.write_parquet(Inputs(spark, data_dir).reviews, path)
+    folders.write_parquet(open_inputs(spark, data_dir).reviews, path)
     return folders.replace_in_place(cleaning.valid_reviews(folders.read_parquet(spark, path)), path)
 
 
 def write_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The feature table, derived straight from the clean reviews, stored in the gold layer and read back."""
     path = Lakehouse.at(spark, root).gold("features_v1")
-    folders.write_gold(Inputs(spark, data_dir).features, path)
+    folders.write_gold(open_inputs(spark, data_dir).features, path)
     return folders.read_gold(spark, path)
 
 
 def read_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The curated table as read from a gold layer that is kept in another format, here ORC."""
     lake = Lakehouse.at(spark, root, fmt="orc")
-    lake.store_gold("curated_reviews", Inputs(spark, data_dir).curated)
+    lake.store_gold("curated_reviews", open_inputs(spark, data_dir).curated)
     return folders.read_gold(spark, lake.gold("curated_reviews"), lake.fmt)
 
 
 def query_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The rows per rating of the published curated table, counted in SQL."""
     name = Lakehouse.at(spark, root).table("curated_reviews")
-    catalog.publish_rows(Inputs(spark, data_dir).curated, name)
+    catalog.publish_rows(open_inputs(spark, data_dir).curated, name)
     return catalog.query_table(spark, ROWS_BY_RATING, {"table": name})
 
 
 def require_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reviews that have all three ids."""
-    return rows.require_not_null(Inputs(spark, data_dir).reviews, cleaning.REVIEW_IDS)
+    return rows.require_not_null(open_inputs(spark, data_dir).reviews, cleaning.REVIEW_IDS)
 
 
 def to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw rating and vote count beside the integer that it is read as."""
-    reviews = Inputs(spark, data_dir).reviews.select("review_id", "rating", "n_votes")
+    reviews = open_inputs(spark, data_dir).reviews.select("review_id", "rating", "n_votes")
     return reviews.withColumns({"rating_int": numbers.to_int("rating"), "n_votes_int": numbers.to_int("n_votes")})
 
 
 def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied reviews with one to five stars."""
-    return rows.filter_range(cleaning.tidy_reviews(Inputs(spark, data_dir).reviews), "rating")
+    return rows.filter_range(cleaning.tidy_reviews(open_inputs(spark, data_dir).reviews), "rating")
 
 
 def filter_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied reviews with at least ten characters of text."""
-    return rows.filter_min_length(cleaning.tidy_reviews(Inputs(spark, data_dir).reviews), "review_text")
+    return rows.filter_min_length(cleaning.tidy_reviews(open_inputs(spark, data_dir).reviews), "review_text")
 
 
 def is_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw review, whether its reader and its text are blank."""
     flags = [text.is_blank("user_id").alias("blank_user"), text.is_blank("review_text").alias("blank_text")]
-    return Inputs(spark, data_dir).reviews.select("review_id", *flags)
+    return open_inputs(spark, data_dir).reviews.select("review_id", *flags)
 
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's columns that reach the gold layer, under their gold names."""
     mapping = {"book_id": "book_id", "title": "title", "language": "language_code"}
-    return rows.project(Inputs(spark, data_dir).books, mapping)
+    return rows.project(open_inputs(spark, data_dir).books, mapping)
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table with the gold types, which make the vote count an integer."""
-    return rows.conform_types(Inputs(spark, data_dir).curated, features.GOLD_TYPES)
+    return rows.conform_types(open_inputs(spark, data_dir).curated, features.GOLD_TYPES)
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,120 +108,124 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated rows whose four ids are not blank and whose rating is in range."""
-    return rows.drop_invalid_records(Inputs(spark, data_dir).curated, reporting.REPORTING_KEYS)
+    return rows.drop_invalid_records(open_inputs(spark, data_dir).curated, reporting.REPORTING_KEYS)
 
 
 def bridge_from_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that the catalog's ``author_id`` gives."""
-    return linking.bridge_from_key(Inputs(spark, data_dir).books)
+    return linking.bridge_from_key(open_inputs(spark, data_dir).books)
 
 
 def bridge_from_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that the catalog's author lists give."""
-    return linking.bridge_from_array(Inputs(spark, data_dir).books)
+    return linking.bridge_from_array(open_inputs(spark, data_dir).books)
 
 
 def bridge_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that exact matching of the catalog's author names gives."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return linking.bridge_from_name(inputs.books, inputs.authors)
 
 
 def join_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean reviews of known books, with title and language."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return linking.join_books(inputs.clean, inputs.books, inputs.hot_books)
 
 
 def join_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and rating of each clean review, once per link of its book."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return linking.join_bridge(inputs.ratings, linking.build_bridge(inputs.books, inputs.authors), inputs.hot_books)
 
 
 def join_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with its author's name, or with a null author if the author list lacks it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return linking.join_authors(linking.build_bridge(inputs.books, inputs.authors), inputs.authors)
 
 
 def attach_book_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and rating of each clean review, with its book's mean rating and review count."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return features.attach_book_metrics(inputs.ratings, aggregates.book_metrics(inputs.ratings), inputs.hot_books)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw reviews."""
-    return aggregates.row_count(Inputs(spark, data_dir).reviews)
+    return aggregates.row_count(open_inputs(spark, data_dir).reviews)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and non-null values in each column of the raw reviews."""
-    return aggregates.null_counts(Inputs(spark, data_dir).reviews, RAW_REVIEWS.names)
+    return aggregates.null_counts(open_inputs(spark, data_dir).reviews, RAW_REVIEWS.names)
 
 
 def blank_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw reviews without text."""
-    return aggregates.blank_count(Inputs(spark, data_dir).reviews, "review_text")
+    return aggregates.blank_count(open_inputs(spark, data_dir).reviews, "review_text")
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw row per review id, valid or not: the least by the other columns."""
-    return ranking.dedup_by_key(Inputs(spark, data_dir).reviews, ["review_id"])
+    return ranking.dedup_by_key(open_inputs(spark, data_dir).reviews, ["review_id"])
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reviews without exact copies."""
-    return ranking.distinct_rows(Inputs(spark, data_dir).reviews)
+    return ranking.distinct_rows(open_inputs(spark, data_dir).reviews)
 
 
 def avg_rating_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's mean rating over all its clean reviews, whether or not the catalog has it."""
-    return aggregates.avg_rating_per_book(Inputs(spark, data_dir).ratings)
+    return aggregates.avg_rating_per_book(open_inputs(spark, data_dir).ratings)
 
 
 def reviews_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's number of clean reviews, whether or not the catalog has it."""
-    return aggregates.reviews_per_book(Inputs(spark, data_dir).ratings)
+    return aggregates.reviews_per_book(open_inputs(spark, data_dir).ratings)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten clean reviews by id."""
-    return rows.preview(Inputs(spark, data_dir).clean, 10, ["review_id"])
+    return rows.preview(open_inputs(spark, data_dir).clean, 10, ["review_id"])
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw review's text without outer spaces."""
-    return Inputs(spark, data_dir).reviews.select("review_id", text.trim_text("review_text").alias("review_text"))
+    reviews = open_inputs(spark, data_dir).reviews
+    return reviews.select("review_id", text.trim_text("review_text").alias("review_text"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw review's text in lower case and without outer spaces."""
-    return Inputs(spark, data_dir).reviews.select("review_id", text.normalize_text("review_text").alias("review_text"))
+    reviews = open_inputs(spark, data_dir).reviews
+    return reviews.select("review_id", text.normalize_text("review_text").alias("review_text"))
 
 
 def text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every raw review's text in code points."""
-    return Inputs(spark, data_dir).reviews.select("review_id", text.text_length("review_text").alias("text_length"))
+    reviews = open_inputs(spark, data_dir).reviews
+    return reviews.select("review_id", text.text_length("review_text").alias("text_length"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece between single spaces of every raw review's text, with its position from 0."""
     pieces = F.posexplode(text.tokenize("review_text")).alias("position", "token")
-    return Inputs(spark, data_dir).reviews.select("review_id", pieces)
+    return open_inputs(spark, data_dir).reviews.select("review_id", pieces)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words in every raw review's text."""
-    return Inputs(spark, data_dir).reviews.select("review_id", text.word_count("review_text").alias("review_length"))
+    reviews = open_inputs(spark, data_dir).reviews
+    return reviews.select("review_id", text.word_count("review_text").alias("review_length"))
 
 
 def standardize_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog title as reports show it."""
-    return Inputs(spark, data_dir).books.select("book_id", text.standardize_case("title").alias("title"))
+    return open_inputs(spark, data_dir).books.select("book_id", text.standardize_case("title").alias("title"))
 
 
 def clean_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after its second cleaning, just before the features are added."""
-    return features.clean_curated(Inputs(spark, data_dir).curated)
+    return features.clean_curated(open_inputs(spark, data_dir).curated)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import open_inputs
 from reviewlake.operators.cleaning import REVIEW_IDS
 from reviewlake.operators.rows import stack
 from reviewlake.plans.lakehouse import Lakehouse
@@ -14,31 +14,31 @@ from reviewlake.sources.folders import replace_in_place
 
 def profile_silver_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the raw reviews, books and authors for gaps, cardinality and length."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     tables = {"reviews": inputs.reviews, "books": inputs.books, "authors": inputs.authors}
     return stack({name: profiles.profile_text_columns(table) for name, table in tables.items()}, "table_name")
 
 
 def profile_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields and value types that the raw exports really hold, to catch drift from the declared schemas."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     lines = stack({dataset: inputs.export(dataset) for dataset in EXPORTS}, "dataset")
     return profiles.profile_json_fields(lines, ["dataset"])
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw ratings, vote counts and dates that type conversion would silently turn into nulls."""
-    return profiles.unreadable_values(Inputs(spark, data_dir).reviews)
+    return profiles.unreadable_values(open_inputs(spark, data_dir).reviews)
 
 
 def approx_dominant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the ids that dominate the raw reviews, such as bestsellers and placeholder values."""
-    return profiles.dominant_values(Inputs(spark, data_dir).reviews, REVIEW_IDS)
+    return profiles.dominant_values(open_inputs(spark, data_dir).reviews, REVIEW_IDS)
 
 
 def quarantine_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the clean reviews and, in a folder beside them, every discarded raw row with its reason."""
-    inputs, lake = Inputs(spark, data_dir), Lakehouse.at(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
     parts = {"reviews": inputs.clean, "quarantined_reviews": losses.rejected_reviews(inputs.reviews)}
     _, quarantine = side_by_side(spark, lambda name: replace_in_place(parts[name], lake.silver(name)), parts)
     return quarantine
@@ -46,39 +46,39 @@ def quarantine_reviews(spark: SparkSession, data_dir: str, root: str | None = No
 
 def review_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile raw and gold row counts: how many reviews each cleaning rule and each join loses."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return losses.loss_funnel(inputs.reviews, inputs.books, inputs.authors)
 
 
 def duplicate_review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which repeated review ids are plain copies and which disagree, so that deduplication has to choose."""
-    return losses.duplicate_conflicts(Inputs(spark, data_dir).reviews)
+    return losses.duplicate_conflicts(open_inputs(spark, data_dir).reviews)
 
 
 def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find readers who reviewed one book several times under different ids, which deduplication misses."""
-    return losses.repeat_reviews(Inputs(spark, data_dir).clean)
+    return losses.repeat_reviews(open_inputs(spark, data_dir).clean)
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the ids between reviews, books and authors in both directions before they are joined."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return links.dangling_references(inputs.reviews, inputs.books, inputs.authors)
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how much co-authors and repeated catalog rows multiply each book's reviews in the curated table."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return links.fanout_audit(inputs.ratings, inputs.books, inputs.authors)
 
 
 def author_link_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three ways of linking each book to its authors, to see which can be trusted."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return links.link_agreement(inputs.books, inputs.authors)
 
 
 def suggest_author_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest authors for books that exact name matching misses because of case, spacing or one typo."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return near_names.suggest_author_links(inputs.books, inputs.authors)

@@ -10,7 +10,6 @@ from reviewlake.operators.linking import (
     author_details,
     book_details,
     bridge_from_array,
-    bridge_from_key,
     links_of_every_kind,
 )
 from reviewlake.operators.rows import require_not_null, stack
@@ -31,11 +30,12 @@ def dangling_references(reviews: DataFrame, books: DataFrame, authors: DataFrame
 
     One aggregation counts every id in every place, which replaces five anti-joins and absorbs hot ids.
     """
+    links = links_of_every_kind(books, authors)
     places = {
         "reviewed": (reviews, "book_id"),
         "catalogued": (books, "book_id"),
-        "main_author": (bridge_from_key(books), "author_id"),
-        "listed_author": (bridge_from_array(books), "author_id"),
+        "main_author": (links.where(F.col("link_kind") == "key"), "author_id"),
+        "listed_author": (links.where(F.col("link_kind") == "list"), "author_id"),
         "known_author": (authors, "author_id"),
     }
     ids = {

@@ -7,6 +7,7 @@ from reviewlake.functions.names import fold_name
 from reviewlake.operators.linking import author_details
 from reviewlake.operators.rows import require_not_null
 from reviewlake.operators.skew import HotKeys, attach, spread_join
+from reviewlake.schemas import require_columns
 from reviewlake.session import shuffle_partitions
 
 
@@ -22,6 +23,7 @@ def suggest_author_links(books: DataFrame, authors: DataFrame) -> DataFrame:
 
     Distinct spellings are compared, not rows, so a name that many books or authors share is handled once.
     """
+    require_columns(books, ["book_id", "author_name"], "books")
     authors = author_details(authors)
     named = books.select(F.col("book_id").cast("string"), F.col("author_name").alias("name")).dropna()
     named = named.withColumn("wanted", fold_name("name")).where(F.col("wanted") != "")

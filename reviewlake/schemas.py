@@ -36,14 +36,16 @@ RAW_REVIEWS = record(
     n_votes=STRING,
     date_added=STRING,
 )
-RAW_BOOKS = record(
-    book_id=STRING,
-    title=STRING,
-    language_code=STRING,
-    authors=T.ArrayType(record(author_id=STRING, role=STRING)),
-)
 RAW_AUTHORS = record(author_id=STRING, name=STRING)
-EXPORTS = {"reviews": RAW_REVIEWS, "books": RAW_BOOKS, "authors": RAW_AUTHORS}
+
+# A book export names its authors in one of three ways, usually by a list.
+_BOOK = {"book_id": STRING, "title": STRING, "language_code": STRING}
+RAW_BOOKS = {
+    "key": record(**_BOOK, author_id=STRING),
+    "list": record(**_BOOK, authors=T.ArrayType(record(author_id=STRING, role=STRING))),
+    "name": record(**_BOOK, author_name=STRING),
+}
+EXPORTS = {"reviews": RAW_REVIEWS, "books": RAW_BOOKS["list"], "authors": RAW_AUTHORS}
 
 REVIEW_CHANGES = record(
     change_id=BIGINT,

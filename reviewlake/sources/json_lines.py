@@ -50,6 +50,11 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parse_lines`` that came from an object, without the side column."""
+    return parsed.where(F.col("malformed_line").isNull()).drop("malformed_line")
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan JSON Lines files, keeping malformed lines in the side column ``malformed_line``.
 
@@ -68,7 +73,7 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str, schema: T.St
     how many were blank, malformed and loaded; the last figure is counted from the stored rows.
     """
     lines = read_lines(spark, source)
-    rows = parse_lines(on_all_cores(lines), schema).where(F.col("malformed_line").isNull())
+    rows = well_formed(parse_lines(on_all_cores(lines), schema))
     stored = replace_in_place(rows.select(*schema.names, F.col("file_name").alias("source_file")), target)
 
     seen = lines.select("file_name", F.when(is_blank_line("raw_line"), "blank").otherwise("filled").alias("kind"))

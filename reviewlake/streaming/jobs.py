@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.changes.feed import in_order_of_receipt, number_deliveries
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import open_inputs
 from reviewlake.scratch import new_workspace
 from reviewlake.streaming.base import Stream
 from reviewlake.streaming.books import BookMetricsStream, TrendingBooksStream
@@ -23,21 +23,21 @@ DELIVERIES = 3
 
 def stream_bronze_to_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the clean silver reviews current as raw JSON files land, setting malformed lines aside."""
-    lines = Inputs(spark, data_dir).export("reviews")
+    lines = open_inputs(spark, data_dir).export("reviews")
     files = number_deliveries(lines, F.hash("file_name"), DELIVERIES, lines.select("file_name").distinct())
     return replay(CleanReviewStream(spark, root or new_workspace(spark)), files, "text", "file_name")
 
 
 def stream_curate_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Enrich newly created reviews with book and author as they arrive, and append them to gold exactly once."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     stream = CuratedReviewStream(spark, root or new_workspace(spark), inputs.books, inputs.authors)
     return _replay_feed(stream, data_dir)
 
 
 def stream_book_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each book's review count and mean rating live while reviews are created, re-rated and deleted."""
-    ratings = Inputs(spark, data_dir).ratings
+    ratings = open_inputs(spark, data_dir).ratings
     return _replay_feed(BookMetricsStream(spark, root or new_workspace(spark), ratings), data_dir)
 
 
@@ -62,4 +62,4 @@ def stream_rating_revisions(spark: SparkSession, data_dir: str, root: str | None
 
 
 def _replay_feed(stream: Stream, data_dir: str) -> DataFrame:
-    return replay(stream, in_order_of_receipt(Inputs(stream.spark, data_dir).changes, DELIVERIES))
+    return replay(stream, in_order_of_receipt(open_inputs(stream.spark, data_dir).changes, DELIVERIES))

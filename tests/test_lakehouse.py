@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reviewlake import cli
@@ -14,8 +15,8 @@ from reviewlake.registry import JOBS
 from reviewlake.schemas import RAW_REVIEWS, SchemaError
 from reviewlake.session import settings
 from reviewlake.sources.folders import write_parquet
-from tests.samples import EDGE_AUTHORS, EDGE_BOOKS, EDGE_REVIEWS, Review
-from tests.support import assert_matches_sql, assert_rows, files_in, rows_of, run_sql, table
+from tests.samples import BOOKS, EDGE_AUTHORS, EDGE_BOOKS, EDGE_REVIEWS, Review, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, files_in, plan_of, rows_of, run_sql, table
 
 # Raw reviews and their empty texts, then the rows of every layer from the silver reviews to the features.
 SUMMARY = [(20, 2, 8, 5, 4, 6, 12, 12, 5)]
@@ -47,6 +48,11 @@ def test_a_second_run_takes_in_new_files_and_doubles_nothing(spark, root):
     assert_rows(lake.read_gold("features_v1"), first)
 
 
+@pytest.mark.parametrize(("link", "linked_rows"), [("key", (4, 6, 6, 5)), ("name", (3, 4, 4, 3))])
+def test_exports_with_other_kinds_of_link(spark, root, link, linked_rows):
+    assert_rows(run_lakehouse(spark, root, link=link).summary(), [(*SUMMARY[0][:5], *linked_rows)])
+
+
 def test_a_run_can_stop_after_every_stage_and_repeats_none(spark, root):
     for stage in STAGES:
         lake = run_lakehouse(spark, root, stop_after=stage)
@@ -103,6 +109,19 @@ def test_cleaning_fails_before_writing_if_a_column_is_missing(spark, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_jobs_run_on_the_stored_layers_of_a_finished_lakehouse(spark, root, tmp_path):
+    raw = write_tables(tmp_path / "raw", reviews=EDGE_REVIEWS, authors=EDGE_AUTHORS)
+    pq.write_table(arrow_table(EDGE_BOOKS, BOOKS).drop(["author_id", "author_name"]), f"{raw}/books.parquet")
+    run_lakehouse(spark, root, "orc", stop_after="curate")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        JOBS["book_metrics"](spark, root)
+
+    run_lakehouse(spark, root, "orc")
+    for name in ("book_metrics", "prepare_reporting", "review_cube", "review_loss_funnel", "dangling_references"):
+        assert_rows(JOBS[name](spark, root), JOBS[name](spark, raw))
+    assert "review_text" not in plan_of(JOBS["rating_bursts"](spark, root))
+
+
 def test_the_preview_shows_ten_of_the_curated_rows(spark, messy_dir):
     shown = Counter(rows_of(jobs.preview_curated(spark, messy_dir)))
     assert shown.total() == 10
