@@ -15,6 +15,7 @@ from reviewlake.graph.bipartite import BOOK, READER
 from reviewlake.operators.ranking import numbered, top_per_group
 from reviewlake.operators.skew import HotKeys, attach, spread_join
 from reviewlake.scratch import materialize
+from reviewlake.sizing import on_all_cores
 
 # A book with this many readers leads to its companions half of the time.
 _TRUST_READERS = 200
@@ -33,7 +34,7 @@ def recommend_books(training: DataFrame, count: int = 10) -> DataFrame:
     hot_books = HotKeys.find(history, BOOK)
     own = spread_join(history, chart.drop("popularity"), [BOOK], hot=hot_books)
 
-    companions = spread_join(history, _companions(history, chart), [BOOK], hot=hot_books)
+    companions = spread_join(on_all_cores(history), _companions(history, chart), [BOOK], hot=hot_books)
     drawn_to = companions.select(READER, "candidate", "popularity", (F.col("weight") * F.col("chance")).alias("pull"))
     unread = (
         drawn_to.unionByName(_popular_candidates(own, chart, count, hot_books).withColumn("pull", F.lit(0.0)))

@@ -15,6 +15,7 @@ from reviewlake.functions.text import bare_words
 from reviewlake.operators.reporting import with_default_language
 from reviewlake.operators.skew import attach
 from reviewlake.scratch import materialize
+from reviewlake.sizing import partitions_for
 
 # If one review uses a thematic word, another of the same book is this many times likelier to than any in its language.
 _MIN_CLUSTERING = 2.5
@@ -75,9 +76,11 @@ def _thematic_words(uses: DataFrame, catalog: DataFrame, count: int) -> list[str
 
 def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
     """One word vector per book. Counts enter by their logarithm, so that a bestseller's stays small."""
+    # The vocabulary's size is a parameter of the model, so it is safe to broadcast.
     chosen = F.broadcast(uses.sparkSession.createDataFrame(pa.table({"word": vocabulary})))
     repeats = F.array_repeat("word", F.log2("reviews").cast("int") + 1)
-    words = uses.join(chosen, "word").groupBy("book_id").agg(F.flatten(F.collect_list(repeats)).alias("words"))
+    thematic = uses.join(chosen, "word").repartition(partitions_for(uses), "book_id")
+    words = thematic.groupBy("book_id").agg(F.flatten(F.collect_list(repeats)).alias("words"))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     return materialize(counter.transform(words).select("book_id", "features").sortWithinPartitions("book_id"))
 

@@ -28,6 +28,7 @@ _SPLITS_PER_PARTITION = 4
 # Turns the rows of a split into bytes, to recognize a table that is too small to be worth counting.
 _STORED_BYTES_PER_ROW = 200
 
+_ROW_IDS = ("review_id", "change_id")
 _SALT = "_salt"
 
 
@@ -113,6 +114,6 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _telling_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    """What tells the rows of one key apart: the other ids, which lets Spark prune unused texts, or else everything."""
-    ids = [name for name in df.columns if name.endswith("_id") and name not in keys]
+    """What tells the rows of one key apart: their own ids, which lets Spark prune unused texts, or else everything."""
+    ids = [name for name in df.columns if name in _ROW_IDS and name not in keys]
     return ids or [name for name, data_type in df.dtypes if "map<" not in data_type]

@@ -45,7 +45,8 @@ def _one_edit_keys(table: DataFrame, column: str) -> DataFrame:
     A key hashes what is left and right of a wildcard, which either covers a character or fills a gap. Texts further
     apart share no key, hash collisions aside, so the join builds hardly any pair in vain.
     """
-    texts = table.select(column).distinct().repartition(shuffle_partitions(table.sparkSession), column)
+    # Each text becomes dozens of rows, which Spark does not foresee when it sizes the tasks.
+    texts = table.select(column).distinct().repartition(shuffle_partitions(table.sparkSession))
     cut, covered = F.col("cut"), F.col("covered")
     return (
         texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(column))))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from reviewlake.session import shuffle_partitions
 
-_MEGABYTE = 2**20
-_SCAN_BYTES_PER_TASK = 128 * _MEGABYTE
-_STORED_BYTES_PER_PARTITION = 16 * _MEGABYTE
+_TINY_SCAN_BYTES = 256 * 2**10
+_SCAN_BYTES_PER_TASK = 128 * 2**20
+_STORED_BYTES_PER_PARTITION = 16 * 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -29,4 +29,4 @@ def partitions_for(df: DataFrame) -> int:
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Before costly work on each row, deal out a scan that is worth several tasks but too small to get them."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if _MEGABYTE < estimated_bytes(df) < cores * _SCAN_BYTES_PER_TASK else df
+    return df.repartition(cores) if _TINY_SCAN_BYTES < estimated_bytes(df) < cores * _SCAN_BYTES_PER_TASK else df
