@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reviewlake.graph import jobs
 from reviewlake.graph.coauthors import coauthor_groups
@@ -96,6 +97,24 @@ def test_sample_network(spark, job, exact):
     assert_rows(job(spark, data_dir("sf0.01")), exact(sample_ratings()), tolerance=1e-6)
 
 
+def test_passes_survive_the_loss_of_all_that_executors_hold(spark, monkeypatch):
+    checkpoint, context, wiped = DataFrame.checkpoint, spark.sparkContext._jsc, []
+
+    def checkpoint_then_lose_executors(df):
+        saved, environment = checkpoint(df), context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+            wiped.append(cached_id)
+        return saved
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_then_lose_executors)
+    ratings = with_blank_readers(spark, odd_ratings())
+    assert_rows(debiased_ratings(ratings), exact_debiased(odd_ratings()), tolerance=1e-6)
+    assert_rows(dense_core(ratings), exact_core(odd_ratings()))
+    assert wiped
+
+
 def test_equal_ratings_need_no_correction(spark):
     result = debiased_ratings(table(spark, [("u", "a", 4), ("u", "b", 4), ("v", "a", 4)], RATINGS))
     assert_rows(result, [("a", 2, 4.0, 4.0), ("b", 1, 4.0, 4.0)])
