@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is. They change how a job runs, never what it returns."""
+"""Decisions about how to run a step that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
 
