@@ -112,7 +112,13 @@ def packed_ids(ids: ColumnOrName) -> Column:
 
 
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each piece. Pieces whose trees have the same height are encoded together."""
+    """The ids of each piece. One that is a token stays whole, even if no merges lead to it."""
+    whole = pc.index_in(pieces.cast(pa.binary()), vocabulary.tokens)
+    return pc.if_else(whole.is_valid(), lists_of(whole, np.ones(len(whole), int)), _merge_pieces(pieces, vocabulary))
+
+
+def _merge_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """What merging leaves of each piece. Pieces whose trees have the same height are merged together."""
     lengths = pc.binary_length(pieces).to_numpy()
     content = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
     starts, heights = np.cumsum(lengths) - lengths, np.frexp(np.maximum(lengths, 1))[1]

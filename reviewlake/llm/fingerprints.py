@@ -33,7 +33,6 @@ _WINDOWS_AT_ONCE = 4096
 _LENGTH_STEPS_PER_DOUBLING = 8
 _HEADER_STEP_COST = 4
 _OPPOSITE_SURCHARGE = 3
-_HEADER_DIGITS = 6
 _DIGITS_AT_ONCE = 8
 _LOW_BITS = 0x55555555
 
@@ -58,16 +57,16 @@ def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     def apart(start: int, digits: int) -> Column:
         return F.abs(_number(left, start, digits) - _number(right, start, digits))
 
-    def add_buckets(sums: Column, start: Column) -> Column:
-        ours, theirs = (_quartiles_passed(_number(side, start, _DIGITS_AT_ONCE)) for side in (left, right))
+    def add_buckets(sums: Column, pair: Column) -> Column:
+        ours, theirs = _quartiles_passed(pair[0]), _quartiles_passed(pair[1])
         crossed = [one.bitwiseXOR(other) for one, other in zip(ours, theirs, strict=True)]
         cost = sum(map(F.bit_count, crossed)) + _OPPOSITE_SURCHARGE * F.bit_count(crossed[0].bitwiseAND(crossed[2]))
         return F.array(sums[0] + cost, sums[1] + F.bit_count(ours[0].bitwiseOR(theirs[0])))
 
-    starts = F.lit(list(range(_HEADER_DIGITS, _HEADER_DIGITS + BUCKETS // 2, _DIGITS_AT_ONCE)))
-    body = F.aggregate(starts, F.lit([0, 0]), add_buckets, lambda sums: sums[0] * BUCKETS / F.greatest(sums[1], F.lit(1)))
+    pairs = F.zip_with(_body(left), _body(right), lambda ours, theirs: F.array(ours, theirs))
+    body = F.aggregate(pairs, F.lit([0, 0]), add_buckets, lambda sums: F.try_divide(sums[0] * BUCKETS, sums[1]))
     header = F.signum(apart(0, 2)) + _HEADER_STEP_COST * (apart(2, 2) + apart(4, 1) + apart(5, 1))
-    bounded = F.least(F.floor(header + body), F.lit(MAX_DIFFERENCE)).cast("int")
+    bounded = F.least(F.floor(header + F.zeroifnull(body)), F.lit(MAX_DIFFERENCE)).cast("int")
     return F.when(left.isNotNull() & right.isNotNull(), bounded)
 
 
@@ -76,10 +75,16 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     return 1 - difference(left, right) / MAX_DIFFERENCE
 
 
-def _number(hex_digits: Column, start: Column | int, digits: int) -> Column:
+def _number(hex_digits: Column, start: int, digits: int) -> Column:
     return F.conv(F.substring(hex_digits, start + 1, digits), 16, 10).cast("bigint")
 
 
+def _body(hex_digits: Column) -> Column:
+    """The buckets of a digest, sixteen to a number."""
+    groups = F.regexp_extract_all(F.right(hex_digits, F.lit(BUCKETS // 2)), F.lit("." * _DIGITS_AT_ONCE), 0)
+    return F.transform(groups, lambda group: _number(group, 0, _DIGITS_AT_ONCE))
+
+
 def _quartiles_passed(levels: Column) -> list[Column]:
     """For each of the three quartiles, a bit per bucket that says whether its count lies above it."""
     high, low = F.shiftright(levels, 1).bitwiseAND(_LOW_BITS), levels.bitwiseAND(_LOW_BITS)

@@ -31,6 +31,7 @@ _HEADER_FIELD = re.compile(r"\n([\w-]+):[ \t]*([^\r\n]*)")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _SURROGATE = re.compile("[\ud800-\udfff]")
+_OVERLONG_ENTITY = re.compile("&#[0-9]{100,};?")
 
 # HTML declares its character set within this many bytes.
 _DECLARATION_BYTES = 1024
@@ -108,7 +109,7 @@ def _decoded(payload: bytes, kind: str) -> str:
     declared = _CHARSET.search(f"{kind} {payload[:_DECLARATION_BYTES].decode('latin-1')}")
     if declared and declared[1].lower() != "utf-8":
         try:
-            return _SURROGATE.sub("�", payload.decode(declared[1], "replace"))
+            return _SURROGATE.sub("\ufffd", payload.decode(declared[1], "replace"))
         except (LookupError, UnicodeError):
             pass
     return payload.decode("utf-8-sig", "replace")
@@ -123,7 +124,7 @@ def _html_content(markup: str) -> dict:
         if tag["hidden"] and tag["hidden"].lower() == "title":
             titles.append(_plain(tag["content"]))
         elif link := _LINK.match(tag[0]):
-            links.append(html.unescape(link[link.lastindex]))
+            links.append(_plain(link[link.lastindex]))
         return ""
 
     lines = map(_plain, _MARKUP.sub(replace, markup).split("\0"))
@@ -131,4 +132,4 @@ def _html_content(markup: str) -> dict:
 
 
 def _plain(markup: str) -> str:
-    return " ".join(html.unescape(markup).split())
+    return " ".join(html.unescape(_OVERLONG_ENTITY.sub("\ufffd", markup)).split())
