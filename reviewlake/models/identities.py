@@ -5,10 +5,15 @@ Records with the same id are one person, whatever their names. Records with diff
 * their names look alike: equal but for case, accents, punctuation, order, one typo or an initial, and
 * the catalog backs that up: they have a book, a title, a series or a set of co-authors in common.
 
+Every such clue counts, the more the rarer it is: the title "Poems" or a busy translator proves little. A typo calls
+for more evidence the shorter the name is.
+
 A name alone never merges anyone, because namesakes have that too. Look-alikes who are listed together on one book
 are certainly two people, and as the evidence of one cannot be told from the other's, neither is merged at all.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +29,11 @@ from reviewlake.quality.near_names import spellings_within_one_edit
 from reviewlake.scratch import materialize
 from reviewlake.sizing import on_all_cores
 
-# One edit turns many short names into other real ones.
-_MIN_LENGTH_FOR_TYPOS = 8
+# A clue weighs 1 if only two authors have it, and a name if it is spelled the same. Their product must reach this.
+_MIN_EVIDENCE = 0.7
 
-# What more authors than this have in common, such as the title "Poems" or a busy translator, proves nothing.
-_MAX_AUTHORS_PER_CLUE = 10
+# A typo takes this many characters' worth off a name's weight, as one edit turns many short names into other real ones.
+_TYPO_COST = 2
 
 _SERIES = r"\(([^()]+), #[0-9]+\)"
 
@@ -87,24 +92,25 @@ def _person_names(records: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _lookalikes(records: DataFrame) -> DataFrame:
-    """Per spelling (``block``) that several ids have or resemble: those ids, and whether each has it exactly."""
+    """Per spelling (``block``) that several ids have or resemble: those ids, their ``likeness`` and if it is ``exact``."""
     spelled = records.where(~is_blank("spelling") & ~is_blank("author_id")).select("author_id", "spelling")
     spelling = F.col("spelling")
-    long = spelled.where(F.length(spelling) >= _MIN_LENGTH_FOR_TYPOS).where(abbreviated(spelling) != spelling)
-    typos = spellings_within_one_edit(long.select(spelling.alias("wanted")), long.select(spelling.alias("known")))
+    full = spelled.where(abbreviated(spelling) != spelling)
+    typos = spellings_within_one_edit(full.select(spelling.alias("wanted")), full.select(spelling.alias("known")))
+    likeness = 1 - _TYPO_COST / F.greatest(F.length("wanted"), F.length("known"))
     # An initial stands for a full name only if no other full name fits it.
     initials = (
-        spelled.where(abbreviated(spelling) != spelling)
-        .groupBy(abbreviated(spelling).alias("wanted"))
+        full.groupBy(abbreviated(spelling).alias("wanted"))
         .agg(F.when(F.min(spelling) == F.max(spelling), F.min(spelling)).alias("known"))
+        .withColumn("likeness", F.lit(1.0))
     )
-    resemblances = typos.select("wanted", "known").unionByName(initials).where(F.col("wanted") != F.col("known"))
-    resembling = attach(spelled, resemblances.toDF("spelling", "block"), ["spelling"])
+    resemblances = typos.select("wanted", "known", likeness).union(initials).where(F.col("wanted") != F.col("known"))
+    resembling = attach(spelled, resemblances.toDF("spelling", "block", "likeness"), ["spelling"])
     members = (
-        spelled.withColumn("block", spelling)
+        spelled.withColumns({"block": spelling, "likeness": F.lit(1.0)})
         .unionByName(resembling)
         .groupBy("block", "author_id")
-        .agg(F.bool_or(spelling == F.col("block")).alias("exact"))
+        .agg(F.bool_or(spelling == F.col("block")).alias("exact"), F.max("likeness").alias("likeness"))
     )
     return attach(members, members.groupBy("block").count().where(F.col("count") > 1), ["block"], "left_semi")
 
@@ -140,7 +146,7 @@ def _clues(books: DataFrame) -> DataFrame:
 
 
 def _matches(lookalikes: DataFrame, clues: DataFrame) -> DataFrame:
-    """Each id that shares a telling clue with a look-alike, linked to one ``anchor`` among those who share it."""
+    """Each id with the clues that tie it firmly to a look-alike, the one ``anchor`` among those who share a clue."""
     group = ["block", "kind", "clue"]
     holders = spread_join(clues, lookalikes, ["author_id"])
     anchors = (
@@ -152,5 +158,12 @@ def _matches(lookalikes: DataFrame, clues: DataFrame) -> DataFrame:
 
     listed_together = shared.where(F.col("kind") == "listing").select("author_id").distinct()
     doubtful = spread_join(shared, listed_together, ["author_id"], "left_semi").select(group).distinct()
-    commonplace = clues.groupBy("kind", "clue").count().where(F.col("count") > _MAX_AUTHORS_PER_CLUE)
-    return spread_join(shared, commonplace, ["kind", "clue"], "left_anti").join(doubtful, group, "left_anti")
+    undoubted = shared.join(doubtful, group, "left_anti")
+
+    authors = max(clues.select("author_id").distinct().count(), 2) + 1
+    rarity = F.log(authors / F.count("*")) / math.log(authors / 2)
+    weighed = attach(undoubted, clues.groupBy("kind", "clue").agg(rarity.alias("rarity")), ["kind", "clue"])
+    ties = weighed.where(F.col("author_id") != F.col("anchor")).groupBy("block", "author_id", "anchor")
+    firm = ties.agg(F.sum(F.col("likeness") * F.col("rarity")).alias("weight"), F.collect_set("kind").alias("kinds"))
+    either_end = F.explode(F.array("author_id", "anchor")).alias("author_id")
+    return firm.where(F.col("weight") >= _MIN_EVIDENCE).select(either_end, "anchor", F.explode("kinds").alias("kind"))

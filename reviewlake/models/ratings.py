@@ -1,7 +1,7 @@
 """Predicting star ratings, from a review's wording or from who rates what."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +15,28 @@ from reviewlake.scratch import cached
 
 NEUTRAL_RATING = (MIN_RATING + MAX_RATING) / 2
 
-# A word is telling if the mean rating of its reviews lies this many standard errors from the overall mean.
-_MIN_EVIDENCE = 3.0
+# Each word's weight is held back as if it also made up this many reviews of average rating.
+_PRIOR_REVIEWS = 2
 
-# Each word is weighed as if it also occurred in this many reviews of average rating.
-_PRIOR_REVIEWS = 10
+_TRAINING_STEPS = 40
 
 
-def ratings_from_text(training: DataFrame, unrated: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
-    """``unrated`` with ``predicted_rating``, by ridge regression on the telling words of ``review_text``.
+def ratings_from_text(training: DataFrame, unrated: DataFrame, width: int = 2**18) -> DataFrame:
+    """``unrated`` with ``predicted_rating``, by ridge regression on all words of ``review_text``.
 
-    Choosing the words first keeps the model small enough to be fitted exactly in one pass over the texts.
+    The words are hashed into a vector of fixed ``width``, so none is left out and no vocabulary is gathered.
     """
     count, mean, spread = training.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).first()
-    vocabulary = _telling_words(training, mean, spread, vocabulary_size) if spread else []
-    if not vocabulary:
+    if not spread:
         return unrated.withColumn("predicted_rating", F.lit(mean or NEUTRAL_RATING))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=width, binary=True)
     encoder = PipelineModel([counter, Normalizer(inputCol="counts", outputCol="features")])
     words = bare_words("review_text")
     known, unknown = (encoder.transform(reviews.withColumn("words", words)) for reviews in (training, unrated))
-    regression = LinearRegression(labelCol="rating", solver="normal", regParam=1 / count, standardization=False)
+    regression = LinearRegression(
+        labelCol="rating", solver="l-bfgs", maxIter=_TRAINING_STEPS, regParam=_PRIOR_REVIEWS / count, standardization=False
+    )
     with cached(known.select("rating", "features")) as examples:
         model = regression.fit(examples)
     return model.transform(unknown).select(*unrated.columns, _as_rating(F.col("prediction")))
@@ -57,16 +57,5 @@ def ratings_from_readers(training: DataFrame, unrated: DataFrame) -> DataFrame:
     return scored.select(*unrated.columns, (book.isNull() | reader.isNull()).alias("cold_start"), _as_rating(estimate))
 
 
-def _telling_words(training: DataFrame, mean: float, spread: float, count: int) -> list[str]:
-    evidence = F.abs(F.sum("rating") - F.count("*") * mean) / (spread * F.sqrt(F.count("*") + _PRIOR_REVIEWS))
-    words = (
-        training.select("rating", F.explode(F.array_distinct(bare_words("review_text"))).alias("word"))
-        .groupBy("word")
-        .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-    )
-    return [row["word"] for row in words.orderBy(F.desc("evidence"), "word").take(count)]
-
-
 def _as_rating(estimate: Column) -> Column:
     return F.greatest(F.least(estimate, F.lit(MAX_RATING)), F.lit(MIN_RATING)).alias("predicted_rating")

@@ -1,61 +1,70 @@
 """Recommending books by what other readers reviewed just before or after the reader's own.
 
 From each book, a reader moves on to one of its companions as often as others did, and otherwise to any book by its
-popularity; the fewer readers a book has had, the less its companions count. A candidate's score is that chance,
-averaged over the reader's books with more weight on those rated higher.
+popularity; the fewer readers a book has had, the less its companions count. A candidate's score is the best such chance
+from any of the reader's books, scaled by the stars that the reader gave that book.
 
-Every unread book has a score, and the best are found exactly. They can only be companions of the reader's books or
-the most popular unread ones, so no reader is compared with the whole catalog.
+Every unread book has a score, every pair of companions counts, and the best are found exactly. For a reader of n books
+they lie among the first n + ``count`` companions of each, or among the most popular unread books. So no reader is
+compared with the whole catalog, nor with all companions of a bestseller.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.graph.bipartite import BOOK, READER
 from reviewlake.operators.ranking import numbered, top_per_group
+from reviewlake.operators.rows import MAX_RATING
 from reviewlake.operators.skew import HotKeys, attach, spread_join
-from reviewlake.scratch import materialize
 from reviewlake.sizing import on_all_cores
 
 # A book with this many readers leads to its companions half of the time.
-_TRUST_READERS = 200
-
-# Taken off every observed chance as noise. Chances add up to at most 1, so under 500 companions are left per book.
-_DISCOUNT = 0.002
-
-# A longer history is dealt into several strands, each put in order by its own task.
-_STRAND_LENGTH = 1000
+_TRUST_READERS = 50
 
 
 def recommend_books(training: DataFrame, count: int = 10) -> DataFrame:
     """Per reader, the ``count`` best books that others have reviewed and the reader has not, or all if fewer."""
-    history = materialize(_history(training))
+    history = reading_history(training)
     chart = _popularity_chart(history)
     hot_books = HotKeys.find(history, BOOK)
     own = spread_join(history, chart.drop("popularity"), [BOOK], hot=hot_books)
 
-    companions = spread_join(on_all_cores(history), _companions(history, chart), [BOOK], hot=hot_books)
-    drawn_to = companions.select(READER, "candidate", "popularity", (F.col("weight") * F.col("chance")).alias("pull"))
+    depth = F.col("books") + count
+    asking = on_all_cores(history).withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth, count))))
+    companions = _companions(history, chart).withColumn("tier", _tier(F.col("rank"), count))
+    by_company = spread_join(asking, companions, [BOOK, "tier"], hot=hot_books).where(F.col("rank") <= depth)
+
+    openness = F.max(F.col("weight") * _TRUST_READERS / (F.col("readers") + _TRUST_READERS)).alias("weight")
+    popular = _popular_candidates(own, chart, count, hot_books).withColumnRenamed("popularity", "chance")
+    by_popularity = spread_join(popular, own.groupBy(READER).agg(openness), [READER], hot=HotKeys.find(history, READER))
+
     unread = (
-        drawn_to.unionByName(_popular_candidates(own, chart, count, hot_books).withColumn("pull", F.lit(0.0)))
+        by_popularity.unionByName(by_company.select(by_popularity.columns))
         .groupBy(READER, F.col("candidate").alias(BOOK))
-        .agg(F.sum("pull").alias("pull"), F.max("popularity").alias("popularity"))
+        .agg(F.max(F.col("weight") * F.col("chance")).alias("score"))
         .join(history, [READER, BOOK], "left_anti")
     )
+    return top_per_group(unread, [READER], [F.desc("score"), BOOK], count).select(READER, "place", BOOK, "score")
 
-    by_popularity = F.col("weight") * _TRUST_READERS / (F.col("readers") + _TRUST_READERS)
-    openness = own.groupBy(READER).agg(F.sum(by_popularity).alias("openness"))
-    score = F.col("pull") + F.col("openness") * F.col("popularity")
-    scored = spread_join(unread, openness, [READER], hot=HotKeys.find(history, READER)).withColumn("score", score)
-    return top_per_group(scored, [READER], [F.desc("score"), BOOK], count).select(READER, "place", BOOK, "score")
 
+def reading_history(training: DataFrame) -> DataFrame:
+    """One row per reader and book, with its ``weight``, the reader's number of ``books`` and a ``position``.
 
-def _history(training: DataFrame) -> DataFrame:
-    """One row per reader and book: when it was first reviewed, its ``weight`` and the reader's number of ``books``."""
+    Positions run on through each reader's books in the order of their first reviews. They come from a sort across
+    tasks, which cuts a long history into ranges of time.
+    """
     shelf = training.groupBy(READER, BOOK).agg(F.max("rating").alias("rating"), F.min("date_added_ts").alias("added"))
-    readers = shelf.groupBy(READER).agg(F.count("*").alias("books"), F.sum("rating").alias("stars"))
+    readers = shelf.groupBy(READER).agg(F.count("*").alias("books"))
     joined = spread_join(shelf, readers, [READER], hot=HotKeys.find(training, READER))
-    return joined.select(READER, BOOK, "added", "books", (F.col("rating") / F.col("stars")).alias("weight"))
+    weighted = joined.select(READER, BOOK, "added", "books", (F.col("rating") / MAX_RATING).alias("weight"))
+    return numbered(weighted, [READER, "added", BOOK], "position")
+
+
+def neighbouring_books(history: DataFrame) -> DataFrame:
+    """Per book, each ``candidate`` that was reviewed just before or after it, and the ``count`` of such readers."""
+    following = history.select(READER, (F.col("position") - 1).alias("position"), F.col(BOOK).alias("next_book"))
+    both_ways = F.stack(F.lit(2), BOOK, "next_book", "next_book", BOOK).alias(BOOK, "candidate")
+    return history.join(following, [READER, "position"]).select(both_ways).groupBy(BOOK, "candidate").count()
 
 
 def _popularity_chart(history: DataFrame) -> DataFrame:
@@ -65,19 +74,18 @@ def _popularity_chart(history: DataFrame) -> DataFrame:
 
 
 def _companions(history: DataFrame, chart: DataFrame) -> DataFrame:
-    """Per book, each ``candidate`` that was reviewed next to it, with the ``chance`` of going on to it."""
-    strand = F.pmod(F.hash(BOOK), F.ceil(F.col("books") / _STRAND_LENGTH))
-    next_book = F.lead(BOOK).over(Window.partitionBy(READER, strand).orderBy("added", BOOK))
-    steps = (
-        history.select(BOOK, next_book.alias("next_book"))
-        .where(F.col("next_book").isNotNull())
-        .select(F.stack(F.lit(2), BOOK, "next_book", "next_book", BOOK).alias(BOOK, "candidate"))
-        .groupBy(BOOK, "candidate")
-        .count()
-    )
-    chance = F.col("count") / 2 / (F.col("readers") + _TRUST_READERS) - _DISCOUNT
-    likely = attach(steps, chart, [BOOK]).select(BOOK, "candidate", chance.alias("chance")).where(F.col("chance") > 0)
-    return attach(likely, chart.select(F.col(BOOK).alias("candidate"), "popularity"), ["candidate"])
+    """The ``neighbouring_books``, with the ``chance`` of going on to each and its ``rank`` by that within the book."""
+    steps = attach(neighbouring_books(history), chart.select(BOOK, "readers"), [BOOK])
+    steps = attach(steps, chart.select(F.col(BOOK).alias("candidate"), "popularity"), ["candidate"])
+    chance = (F.col("count") / 2 + _TRUST_READERS * F.col("popularity")) / (F.col("readers") + _TRUST_READERS)
+    listed = numbered(steps.select(BOOK, "candidate", chance.alias("chance")), [BOOK, F.desc("chance"), "candidate"], "line")
+    starts = listed.groupBy(BOOK).agg((F.min("line") - 1).alias("start"))
+    return attach(listed, starts, [BOOK]).withColumn("rank", F.col("line") - F.col("start")).drop("line", "start")
+
+
+def _tier(rank: Column, count: int) -> Column:
+    """Ranks in runs that double in length, so that an equi-join fetches at most twice the ranks that are asked for."""
+    return F.floor(F.log2(1 + rank / (2 * count))).cast("int")
 
 
 def _popular_candidates(own: DataFrame, chart: DataFrame, count: int, hot_books: HotKeys) -> DataFrame:

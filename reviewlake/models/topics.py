@@ -1,41 +1,41 @@
 """The themes that reviews talk about, and each book's mix of them, by latent Dirichlet allocation.
 
-A single review is too short to show a theme, so all the reviews of a book form one document. No stop-word list is
-needed, in any language: a word is thematic if it clusters in some books more than chance would have it.
+A single review is too short to show a theme, so all the reviews of a book form one document. No word is left out and
+no stop-word list is needed, in any language: a word weighs more the more it clusters in some books beyond chance.
 """
 
-import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import bare_words
 from reviewlake.operators.reporting import with_default_language
-from reviewlake.operators.skew import attach
+from reviewlake.operators.skew import attach, spread_join
+from reviewlake.schemas import record
 from reviewlake.scratch import materialize
 from reviewlake.sizing import partitions_for
 
-# If one review uses a thematic word, another of the same book is this many times likelier to than any in its language.
-_MIN_CLUSTERING = 2.5
+# Clustering is measured as if a word had also met itself this often purely by chance, so that rare words show little.
+_PRIOR_MEETINGS = 0.3
 
-# A thematic word also occurs in several books, which a character's name does not.
-_MIN_BOOKS = 4
+# A word that has spread to this many further books gets half its weight. A character's name stays in one.
+_TRUST_BOOKS = 3
 
-# Topics that the model has no use for wither to below this share of the average size, and are not reported.
-_MIN_RELATIVE_SIZE = 0.1
+# The weight of a word that does not cluster at all. It decides only for books that have no better words.
+_LEAST_WEIGHT = 0.01
 
 _LABEL_WORDS = 8
-_TRAINING_STEPS = 30
-_MIN_BOOKS_PER_STEP = 1000
+_TRAINING_STEPS = 20
 
 
-def book_topics(features: DataFrame, topics: int = 16, vocabulary_size: int = 2000, seed: int = 1) -> DataFrame:
+def book_topics(features: DataFrame, topics: int = 16, width: int = 2**15, seed: int = 1) -> DataFrame:
     """One row per book and ``topic``: the topic's leading words, its ``share`` in the book and whether it leads there.
 
-    There are at most ``topics``, numbered from 0 by falling size, and a book's shares add up to 1. A book whose
-    reviews use no thematic word has a single row with a null topic.
+    The ``topics`` are numbered from 0 by falling size, and a book's shares add up to 1. Words are hashed into vectors of
+    fixed ``width``, and every step of the training draws on all books. A book whose reviews have no word at all has a
+    single row with a null topic.
     """
     books = ["book_id", "title", "language", "num_reviews_per_book"]
     uses = materialize(
@@ -45,60 +45,61 @@ def book_topics(features: DataFrame, topics: int = 16, vocabulary_size: int = 20
         .agg(F.count("*").alias("reviews"))
     )
     catalog = uses.select(books).distinct()
-    vocabulary = _thematic_words(uses, catalog, vocabulary_size)
-    if vocabulary:
-        mixes = _learn_mixes(_documents(uses, vocabulary), vocabulary, topics, seed)
-        described = catalog.join(mixes, "book_id", "left")
+    words = materialize(_weighted_words(uses, catalog).withColumn("slot", F.pmod(F.hash("word"), width)))
+    # One row per slot, so the model's width bounds what is fetched here.
+    names = dict(words.groupBy("slot").agg(F.max(F.struct("mass", "word"))["word"]).collect())
+    if names:
+        described = catalog.join(_learn_mixes(_documents(uses, words, width), names, topics, seed), "book_id", "left")
     else:
         described = catalog.withColumn("mix", _mix(F.lit(None).cast("array<double>"), [""]))
     review_count = F.col("num_reviews_per_book").alias("review_count")
     return described.select("book_id", "title", review_count, F.inline_outer("mix"))
 
 
-def _thematic_words(uses: DataFrame, catalog: DataFrame, count: int) -> list[str]:
-    """The ``count`` thematic words that occur in the most books."""
-    reviews = F.col("reviews")
+def _weighted_words(uses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every ``word`` with its ``weight``, and as its ``mass`` that weight times the books that it occurs in.
+
+    If one review uses the word, its clustering is how many times likelier another of the same book is to use it than
+    any review in that language.
+    """
+    reviews, books = F.col("reviews"), F.sum("books")
     languages = catalog.groupBy("language").agg(F.sum("num_reviews_per_book").alias("language_reviews"))
-    per_language = uses.groupBy("word", "language").agg(
+    per_language = uses.dropna(subset="word").groupBy("word", "language").agg(
         F.count("*").alias("books"),
         F.sum(reviews).alias("reviews"),
         F.sum(F.try_divide(reviews - 1, F.col("num_reviews_per_book") - 1) * reviews).alias("met_in_book"),
     )
-    clustering = F.sum("met_in_book") / F.sum(reviews / F.col("language_reviews") * reviews)
-    words = (
-        attach(per_language, languages, ["language"])
-        .groupBy("word")
-        .agg(F.sum("books").alias("books"), clustering.alias("clustering"))
-        .where(F.col("word").isNotNull() & (F.col("books") >= _MIN_BOOKS) & (F.col("clustering") >= _MIN_CLUSTERING))
-    )
-    return [row["word"] for row in words.orderBy(F.desc("books"), "word").take(count)]
+    by_chance = F.sum(reviews / F.col("language_reviews") * reviews)
+    clustering = (F.zeroifnull(F.sum("met_in_book")) + _PRIOR_MEETINGS) / (by_chance + _PRIOR_MEETINGS)
+    weight = F.greatest(F.log2(clustering) * (books - 1) / (books - 1 + _TRUST_BOOKS), F.lit(_LEAST_WEIGHT))
+    joined = attach(per_language, languages, ["language"])
+    return joined.groupBy("word").agg(weight.alias("weight"), (weight * books).alias("mass"))
 
 
-def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _documents(uses: DataFrame, words: DataFrame, width: int) -> DataFrame:
     """One word vector per book. Counts enter by their logarithm, so that a bestseller's stays small."""
-    # The vocabulary's size is a parameter of the model, so it is safe to broadcast.
-    chosen = F.broadcast(uses.sparkSession.createDataFrame(pa.table({"word": vocabulary})))
-    repeats = F.array_repeat("word", F.log2("reviews").cast("int") + 1)
-    thematic = uses.join(chosen, "word").repartition(partitions_for(uses), "book_id")
-    words = thematic.groupBy("book_id").agg(F.flatten(F.collect_list(repeats)).alias("words"))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    return materialize(counter.transform(words).select("book_id", "features").sortWithinPartitions("book_id"))
-
-
-def _learn_mixes(documents: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    share_per_step = min(1.0, max(2 / _TRAINING_STEPS, _MIN_BOOKS_PER_STEP / documents.count()))
-    learner = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=share_per_step, learningOffset=1.0, seed=seed)
-    model = learner.fit(documents)
-
-    word_weights = model.topicsMatrix().toArray().T
-    sizes = word_weights.sum(axis=1)
-    themes = [int(topic) for topic in (-sizes).argsort() if sizes[topic] >= _MIN_RELATIVE_SIZE * sizes.mean()]
-    labels = [", ".join(vocabulary[word] for word in (-word_weights[t]).argsort()[:_LABEL_WORDS]) for t in themes]
-
+    value = F.sum(F.col("weight") * (F.log2("reviews") + 1)).alias("value")
+    weighted = spread_join(uses, words, ["word"]).groupBy("book_id", "slot").agg(value)
+    entries = F.array_sort(F.collect_list(F.struct("slot", "value")))
+    vector = _sparse_vector(width, entries["slot"], entries["value"]).alias("features")
+    by_book = weighted.repartition(partitions_for(uses), "book_id").groupBy("book_id")
+    return materialize(by_book.agg(vector).sortWithinPartitions("book_id"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but reads it from the JSON form of its fields."""
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), record(vector=VectorUDT()))["vector"]
+
+
+def _learn_mixes(documents: DataFrame, names: dict[int, str], topics: int, seed: int) -> DataFrame:
+    model = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
+    slots = sorted(names)
+    word_weights = model.topicsMatrix().toArray()[slots].T
+    themes = (-word_weights.sum(axis=1)).argsort().tolist()
+    labels = [", ".join(names[slots[word]] for word in (-word_weights[t]).argsort()[:_LABEL_WORDS]) for t in themes]
     found = model.transform(documents).select("book_id", vector_to_array(F.col("topicDistribution")).alias("all"))
-    parts = [F.col("all")[topic] for topic in themes]
-    totalled = found.withColumn("total", sum(parts))
-    shares = totalled.select("book_id", F.array(*[part / F.col("total") for part in parts]).alias("shares"))
+    shares = found.select("book_id", F.array(*[F.col("all")[topic] for topic in themes]).alias("shares"))
     return shares.select("book_id", _mix(F.col("shares"), labels).alias("mix"))
 
 

@@ -2,7 +2,9 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -10,11 +12,14 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reviewlake.models import jobs
+from reviewlake.models.ratings import ratings_from_text
+from reviewlake.models.recommend import neighbouring_books, reading_history, recommend_books
 from reviewlake.session import settings
-from tests.samples import Book, Review, messy_tables, reviews_of, write_tables
-from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql
+from tests.samples import FEED_START, Book, Review, messy_tables, reviews_of, write_tables
+from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql, table
 
 CATALOG = {"books": [Book("b1", "Title", "eng", "a1", ["a1"])], "authors": [("a1", "Ada Reed")]}
+MANY_WORDS = ["".join(letters) for letters in product("abcdefg", repeat=4)][:2400]
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +46,12 @@ def test_wording_predicts_ratings_better_than_the_mean(spark, sample):
     assert relative_error(scored, features.rating[is_training].mean()) < 0.85
 
 
+def test_every_word_can_tell_a_rating_however_many_do(spark):
+    reviews = table(spark, [(word, 1 + n % 2 * 4) for n, word in enumerate(MANY_WORDS)] * 12, "review_text string, rating int")
+    scored = ratings_from_text(reviews, reviews.distinct()).toPandas()
+    assert (abs(scored.rating - scored.predicted_rating) < 0.5).mean() > 0.98
+
+
 def test_readers_and_books_predict_ratings_better_than_the_mean(spark, sample):
     training, later = reader_reviews(sample)
     scored = jobs.predict_reader_ratings(spark, sample).toPandas()
@@ -138,6 +149,38 @@ def test_recommendations_follow_the_readers_taste(spark, tmp_path):
     assert (best.user_id.str[0] == best.book_id.str[0]).all()
 
 
+def timed_shelves(spark, shelves):
+    rows = [
+        (str(reader), str(book), 1 + book % 5, FEED_START + timedelta(minutes=minute))
+        for reader, shelf in enumerate(shelves)
+        for minute, book in enumerate(shelf)
+    ]
+    return table(spark, rows, "user_id string, book_id string, rating int, date_added_ts timestamp")
+
+
+def test_companions_are_true_neighbours_in_a_history_that_spans_tasks(spark):
+    shelf = random.Random(1).sample(range(1001), 1001)
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = neighbouring_books(reading_history(timed_shelves(spark, [shelf])))
+    assert_rows(found, [(str(a), str(b), 1) for order in (shelf, shelf[::-1]) for a, b in pairwise(order)])
+
+
+def test_recommendations_are_the_best_of_all_unread_books(spark):
+    chance = random.Random(12)
+    shelves = [[0, *chance.sample(range(1, 150), size)] for size in [140, 60, *[1, 2, 3] * 100]]
+    readers = Counter(book for shelf in shelves for book in shelf)
+    steps = Counter(pair for shelf in shelves for order in (shelf, shelf[::-1]) for pair in pairwise(order))
+
+    def score(own, other):
+        return (1 + own % 5) / 5 * (steps[own, other] / 2 + 50 * readers[other] / readers.total()) / (readers[own] + 50)
+
+    expected = []
+    for reader, shelf in enumerate(shelves):
+        scores = sorted((max(score(own, other) for own in shelf) for other in readers.keys() - shelf), reverse=True)
+        expected += [(str(reader), place, value) for place, value in enumerate(scores[:10], 1)]
+    assert_rows(recommend_books(timed_shelves(spark, shelves)).drop("book_id"), expected)
+
+
 def test_segments_are_tight(spark, sample):
     readers = jobs.segment_reviewers(spark, sample)
     expected = run_sql("SELECT user_id, review_count, avg_rating, avg_words FROM ${reviewer_features}", sample)
@@ -183,6 +226,24 @@ def test_topics_recover_planted_themes_without_filler_words_or_names(spark, tmp_
         assert set(words.split(", ")) <= set(themes[int(book) % 4])
 
 
+def test_every_book_with_a_word_gets_all_topics_however_many_words_tell(spark, tmp_path):
+    texts = [" ".join(MANY_WORDS[book % 12 :: 12]) for book in range(60)] + ["unrepeated"]
+    reviews = [Review(f"{book}-{n}", str(book), review_text=text) for book, text in enumerate(texts) for n in range(3)]
+    books = [Book(str(book), "Title", "eng", "a1") for book in range(61)]
+    mixes = jobs.review_topics(spark, write_tables(tmp_path, reviews=reviews, books=books, authors=CATALOG["authors"]))
+    totals = mixes.groupBy("book_id").agg(F.count("topic"), F.sum("share"), F.max("share") > 0.4)
+    assert_rows(totals, [(str(book), 16, 1.0, book < 60) for book in range(61)])
+
+
+def test_a_clue_weighs_by_its_rarity_in_the_catalog_and_a_typo_by_the_length_of_the_name(spark, tmp_path):
+    authors = [("p0", "Eve Verse"), ("p1", "Eve Verse"), ("1", "Bo Lin"), ("2", "Bo Lim"), ("3", "Al Roe"), ("4", "Al Poe")]
+    shelf = [("Poems", f"p{n}") for n in range(11)] + [(f"Title {n}", f"other{n}") for n in range(3000)]
+    shelf += [*product(["Tides", "Reeds"], "12"), *product(["Dunes"], "34")]
+    books = [Book(str(number), title, "eng", author) for number, (title, author) in enumerate(shelf)]
+    people = jobs.resolve_author_identities(spark, write_tables(tmp_path, books=books, authors=authors))
+    assert_rows(people.select("author_id", "person_id"), [("p0", "p0"), ("p1", "p0"), "11", "21", "33", "44"])
+
+
 def test_author_ids_merge_only_on_a_similar_name_with_evidence(spark, tmp_path):
     authors = [
         *[("1", "Ada Reedmore"), ("1", "A. Reedmore"), ("2", "REEDMORE,  Ada"), ("3", "Adda Reedmore")],
