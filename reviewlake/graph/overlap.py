@@ -7,9 +7,13 @@ large part of the catalog. The books of such bulk readers are never paired, and
 * Books that share nothing but bulk readers differ, as partners, only in their mask and their number of readers.
   So just the few books with the fewest readers of each mask can make anyone's list.
 
-All other readers' books are paired in tiles of bounded size that are spread over the cluster.
+Masks save work only while many books share one, and each further bulk reader can double their number. So the
+comparisons are counted beforehand for several numbers of bulk readers, none included, and the cheapest is taken. Books
+and masks alike are paired in tiles of bounded size that are spread over the cluster.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,16 @@ from reviewlake.scratch import materialize
 MIN_SHARED_READERS = 2
 
 _MASK_BITS = 62
+_BULK_READER_CHOICES = (2, 4, 8, 12, 16, 24, _MASK_BITS)
+_BIT_PAIR = ["low_bit", "high_bit"]
+
+
+@dataclass(frozen=True)
+class PairingPlan:
+    """The ``bulk`` readers to mask, and the ``comparisons`` that it then takes to cover all busy readers."""
+
+    bulk: list[str]
+    comparisons: float
 
 
 def also_reviewed(reviews_clean: DataFrame, count: int = 10, tile_size: int = 500) -> DataFrame:
@@ -29,28 +43,63 @@ def also_reviewed(reviews_clean: DataFrame, count: int = 10, tile_size: int = 50
     ``tile_size`` is the number of books from which a reader's books are split; it does not affect the result.
     """
     edges = materialize(reader_book_pairs(reviews_clean))
-    busy = edges.groupBy(READER).count().where(F.col("count") > tile_size)
-    bulk = [row[READER] for row in busy.orderBy(F.desc("count"), READER).take(_MASK_BITS)]
-    bit = F.array_position(F.lit(bulk).cast("array<string>"), F.col(READER)).cast("int")
-    mask = F.zeroifnull(F.bit_or(F.when(bit > 0, _power_of_two(bit - 1))))
-    books = (
-        edges.groupBy(BOOK)
-        .agg(F.count("*").alias("readers"), mask.alias("mask"))
-        .where(F.col("readers") >= MIN_SHARED_READERS)
-    )
+    plan = plan_pairing(edges, count, tile_size)
+    books = _masked_books(edges, plan.bulk)
 
-    shelves = spread_join(edges.where(bit == 0), books, [BOOK]).withColumn("tiles", F.lit(1))
-    if len(bulk) == _MASK_BITS:
-        shelves = spread_join(shelves, busy, [READER], "left", HotKeys.find(edges, READER))
+    shelves = spread_join(edges.where(~F.col(READER).isin(plan.bulk)), books, [BOOK]).withColumn("tiles", F.lit(1))
+    if plan.comparisons:
+        shelves = spread_join(shelves, _busy_readers(edges, tile_size), [READER], "left", HotKeys.find(edges, READER))
         shelves = shelves.withColumn("tiles", F.coalesce(F.ceil(F.col("count") / tile_size).cast("int"), "tiles"))
     best = _most_similar(_pairs_through_ordinary_readers(shelves), count)
-    if bulk:
-        both = best.drop("place", "similarity").unionByName(_pairs_through_bulk_readers(books, count))
+    if plan.bulk:
+        best = materialize(best)
+        both = best.drop("place", "similarity").unionByName(_pairs_through_bulk_readers(books, best, count, tile_size))
         pairs = both.groupBy(BOOK, "other_book_id", "all_readers").agg(F.max("shared_readers").alias("shared_readers"))
         best = _most_similar(pairs, count)
     return best.select(BOOK, "place", "other_book_id", "shared_readers", "similarity")
 
 
+def plan_pairing(edges: DataFrame, count: int, tile_size: int) -> PairingPlan:
+    """The plan with the fewest comparisons. It never has more than pairing the books of every busy reader."""
+    busy, books = _busy_readers(edges, tile_size), F.col("count")
+    heaviest = busy.orderBy(books.desc(), READER).take(_MASK_BITS)
+    if not heaviest:
+        return PairingPlan([], 0)
+    readers = [reader for reader, _ in heaviest]
+    (all_pairs,) = busy.agg(F.sum(books / 2 * (books - 1))).first()
+
+    choices = sorted({min(size, len(readers)) for size in _BULK_READER_CHOICES})
+    cut = _masked_books(edges, readers).withColumn("size", F.explode(F.lit(choices)))
+    cut = cut.withColumn("mask", F.col("mask").bitwiseAND(_power_of_two(F.col("size")) - 1))
+    per_key = F.col("masks").cast("double") * F.col("offers")
+    meetings = dict(_census(cut, count, "size").groupBy("size").agg(F.sum(per_key)).collect())
+
+    def plan_for(size: int) -> PairingPlan:
+        saved = sum(own / 2 * (own - 1) for _, own in heaviest[:size])
+        return PairingPlan(readers[:size], all_pairs - saved + meetings.get(size, 0))
+
+    return min(map(plan_for, [0, *choices]), key=lambda plan: plan.comparisons)
+
+
+def _busy_readers(edges: DataFrame, tile_size: int) -> DataFrame:
+    return edges.groupBy(READER).count().where(F.col("count") > tile_size)
+
+
+def _masked_books(edges: DataFrame, bulk: list[str]) -> DataFrame:
+    """The books with enough ``readers`` to have a partner, each with the ``mask`` of its readers among ``bulk``."""
+    bit = F.array_position(F.lit(bulk).cast("array<string>"), F.col(READER)).cast("int")
+    mask = F.zeroifnull(F.bit_or(F.when(bit > 0, _power_of_two(bit - 1))))
+    books = edges.groupBy(BOOK).agg(F.count("*").alias("readers"), mask.alias("mask"))
+    return books.where(F.col("readers") >= MIN_SHARED_READERS)
+
+
+def _census(books: DataFrame, count: int, *by: str) -> DataFrame:
+    """For every two bits, how many ``masks`` have both, and how many ``offers`` of partners those masks make."""
+    masks = books.groupBy(*by, "mask").agg(F.least(F.count("*"), F.lit(count + 1)).alias("offers"))
+    totals = F.count("*").alias("masks"), F.sum("offers").alias("offers")
+    return _with_bit_pairs(masks, "mask").groupBy(*by, *_BIT_PAIR).agg(*totals)
+
+
 def _most_similar(pairs: DataFrame, count: int) -> DataFrame:
     scored = pairs.withColumn("similarity", F.col("shared_readers") / (F.col("all_readers") - F.col("shared_readers")))
     return top_per_group(scored, [BOOK], [F.desc("similarity"), F.desc("shared_readers"), "other_book_id"], count)
@@ -80,27 +129,38 @@ def _pairs_through_ordinary_readers(shelves: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_through_bulk_readers(books: DataFrame, count: int) -> DataFrame:
+def _pairs_through_bulk_readers(books: DataFrame, best: DataFrame, count: int, tile_size: int) -> DataFrame:
     """Each book's best partners by bulk readers alone. A pair that has other readers too is undercounted here.
 
     Whatever is left out has ``count`` other partners ahead of it that share as many bulk readers and have no more
-    readers. One more than ``count`` is kept, because one of them may be the book itself.
+    readers. One more than ``count`` is kept, because one of them may be the book itself. A book does not look at all if
+    its bulk readers are too small a share of its readers to beat the last of its ``best`` partners so far.
     """
-    books = books.where(F.bit_count("mask") >= MIN_SHARED_READERS)
+    books = materialize(books.where(F.bit_count("mask") >= MIN_SHARED_READERS))
+    to_beat = books.join(best.where(F.col("place") == count).select(BOOK, "similarity"), BOOK, "left")
+    seekers = to_beat.where(F.bit_count("mask") / F.col("readers") >= F.zeroifnull("similarity"))
     offers = top_per_group(books, ["mask"], ["readers", BOOK], count + 1).select(
         F.col(BOOK).alias("other_book_id"), F.col("readers").alias("other_readers"), F.col("mask").alias("other_mask")
     )
-    # Masks meet on two bits that they share, and only on their lowest two, so that they meet once.
+    tiles = F.ceil(F.sqrt(F.col("masks").cast("double") * F.col("offers")) / tile_size).cast("int").alias("tiles")
+    # There are fewer than 2,000 pairs of bits, so this is safe to broadcast.
+    tiling = F.broadcast(_census(books, count).select(*_BIT_PAIR, tiles))
+
+    def tiled(side: DataFrame, mask: str, own: str, every: str) -> DataFrame:
+        keyed = _with_bit_pairs(side, mask).join(tiling, _BIT_PAIR).withColumn(own, F.pmod(F.hash(mask), F.col("tiles")))
+        return keyed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
+
+    # Masks meet on two bits that they share, and count only on their lowest two, so that they count once.
     shared = F.col("mask").bitwiseAND(F.col("other_mask"))
     meetings = (
-        _with_bit_pairs(books.select("mask").distinct(), "mask")
-        .join(_with_bit_pairs(offers, "other_mask"), ["low_bit", "high_bit"])
+        tiled(seekers.select("mask").distinct(), "mask", "row", "column")
+        .join(tiled(offers, "other_mask", "column", "row").hint("merge"), [*_BIT_PAIR, "row", "column"])
         .where(shared.bitwiseAND(F.col("high_bit") - 1) == F.col("low_bit"))
         .withColumn("shared_readers", F.bit_count(shared).cast("bigint"))
     )
     best_offers = top_per_group(meetings, ["mask", "shared_readers"], ["other_readers", "other_book_id"], count + 1)
     return (
-        attach(books, best_offers, ["mask"])
+        attach(seekers, best_offers, ["mask"])
         .where(F.col(BOOK) != F.col("other_book_id"))
         .withColumn("all_readers", F.col("readers") + F.col("other_readers"))
         .select(BOOK, "other_book_id", "all_readers", "shared_readers")

@@ -1,5 +1,6 @@
 """The network analyses against brute force, on networks with hubs, chains and odd ids."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ from reviewlake.graph import jobs
 from reviewlake.graph.coauthors import coauthor_groups
 from reviewlake.graph.components import connected_components
 from reviewlake.graph.core import dense_core
-from reviewlake.graph.overlap import also_reviewed
+from reviewlake.graph.overlap import also_reviewed, plan_pairing
 from reviewlake.graph.scores import book_influence, debiased_ratings
 from reviewlake.inputs import Inputs
 from reviewlake.session import settings
@@ -157,3 +158,23 @@ def test_overlap_is_exact_however_many_readers_count_as_bulk(spark, tmp_path, ti
     with settings(spark, AS_IF_HUGE):
         result = also_reviewed(Inputs(spark, folder).ratings, tile_size=tile_size)
         assert_matches_sql(result, "also_reviewed_books", folder)
+
+
+def exact_overlap(ratings):
+    readers = defaultdict(set)
+    for reader, book, _ in ratings:
+        readers[book].add(reader)
+    for book, own in readers.items():
+        partners = [(len(own & theirs), len(own | theirs), other) for other, theirs in readers.items() if other != book]
+        ranked = sorted((-both / either, -both, other) for both, either, other in partners if both >= 2)
+        yield from ((book, place, other, -both, -score) for place, (score, both, other) in enumerate(ranked[:10], 1))
+
+
+@pytest.mark.parametrize(("heavy", "shelf", "most_work"), [(62, 90, 1), (4, 250, 0.05)])
+def test_heavy_readers_count_in_full_and_never_cost_more_than_pairing_their_books(spark, heavy, shelf, most_work):
+    chance = random.Random(7)
+    sizes = [shelf] * heavy + [chance.randint(1, 12) for _ in range(200)]
+    ratings = [(str(reader), str(book), 3) for reader, size in enumerate(sizes) for book in chance.sample(range(300), size)]
+    plan = plan_pairing(table(spark, ratings, RATINGS), count=10, tile_size=20)
+    assert plan.bulk and plan.comparisons <= most_work * heavy * math.comb(shelf, 2)
+    assert_rows(also_reviewed(with_blank_readers(spark, ratings), tile_size=20), exact_overlap(ratings))
