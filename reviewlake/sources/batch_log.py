@@ -1,5 +1,7 @@
 """An append-only Parquet dataset that takes each numbered batch exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,16 +12,18 @@ from reviewlake.sources.folders import read_parquet, write_once
 
 
 class BatchLog:
-    """A folder with one subfolder ``batch=N`` per batch. Any Parquet reader can read it."""
+    """A folder with one subfolder ``batch=N`` per batch, split further by ``partition_by``. Any reader can read it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
         FileSystem(spark, path).make_folder(path)
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch, unless an earlier attempt already has, and return it as stored."""
         part = f"batch={number}"
-        write_once(rows.select(self.schema.names), self.path, part)
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        write_once(rows.select(self.schema.names), self.path, part, self.partition_by)
         return read_parquet(self.spark, join(self.path, part), self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -19,20 +19,37 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 def publish_rows(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Copy ``df`` into the managed table ``name``, replacing any earlier one.
 
-    The copy is made under another name first, so a failed copy leaves the earlier table in service.
+    The copy is made under another name first, and the earlier table is dropped only once the copy has taken its name.
+    So a failure leaves the earlier table in service.
     """
     spark = df.sparkSession
     database, _, table = name.lower().rpartition(".")
     database = database or spark.catalog.currentDatabase()
-    names = {"final": f"{database}.{table}", "incoming": f"{database}.{table}_incoming_{uuid.uuid4().hex[:8]}"}
+    final, tag = f"{database}.{table}", uuid.uuid4().hex[:8]
+    incoming, outgoing = f"{final}_incoming_{tag}", f"{final}_outgoing_{tag}"
 
-    df.write.saveAsTable(names["incoming"], format=fmt)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:final)", names)
-    # A catalog that was lost or reset leaves table folders behind, and Spark refuses to reuse them.
-    retire(spark, join(unquote(spark.catalog.getDatabase(database).locationUri), table))
-    spark.sql("ALTER TABLE IDENTIFIER(:incoming) RENAME TO IDENTIFIER(:final)", names)
-    if not spark.catalog.tableExists(names["final"]):
-        raise RuntimeError(f"The catalog does not list {names['final']} after publishing it")
+    df.write.saveAsTable(incoming, format=fmt)
+    if replaces := spark.catalog.tableExists(final):
+        _rename(spark, final, outgoing)
+    try:
+        # A catalog that was lost or reset leaves table folders behind, and Spark refuses to reuse them.
+        retire(spark, join(unquote(spark.catalog.getDatabase(database).locationUri), table))
+        _rename(spark, incoming, final)
+    except Exception:
+        if replaces:
+            _rename(spark, outgoing, final)
+        raise
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": outgoing})
+    _require_listed(spark, final)
+
+
+def register_folder(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> None:
+    """Make a dataset available to SQL where it lies, unless a managed copy is already published under that name."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        return
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    spark.catalog.createTable(name, FileSystem(spark, path).absolute(path), fmt)
+    _require_listed(spark, name)
 
 
 def publish_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> None:
@@ -43,3 +60,12 @@ def publish_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet
 def query_table(spark: SparkSession, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL over published tables. ``:name`` markers take their values from ``parameters``."""
     return spark.sql(sql, dict(parameters or {}))
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
+
+
+def _require_listed(spark: SparkSession, name: str) -> None:
+    if not spark.catalog.tableExists(name):
+        raise RuntimeError(f"The catalog does not list {name} after it was added")

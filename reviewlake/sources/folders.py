@@ -10,10 +10,11 @@ that folder. Here new rows pass through three areas beside the dataset, which ma
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.sources.filesystem import FileSystem, join
@@ -21,6 +22,12 @@ from reviewlake.sources.filesystem import FileSystem, join
 # Formats whose own overwrite is already atomic and keeps history.
 TRANSACTIONAL_FORMATS = ("delta",)
 
+# What gives a dataset's format away, in the order in which to look for it.
+_FORMAT_SIGNS = {"delta": "_delta_log", "parquet": "*.parquet", "orc": "*.orc", "avro": "*.avro", "json": "*.json"}
+
+# Among pending files, the folder with an empty file for each one that they replace.
+_REPLACED = "_replaced"
+
 
 def read_gold(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Scan the current rows of a dataset, with the schema of its files unless one is given."""
@@ -33,16 +40,48 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return read_gold(spark, path, "parquet", schema)
 
 
-def write_gold(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-    """Replace a dataset whole. If the write fails, the earlier rows stay readable."""
+def stored_format(spark: SparkSession, path: str) -> str | None:
+    """The format of the dataset at ``path``, which may be a glob; None if there is none."""
+    files = FileSystem(spark, path)
+    return next((fmt for fmt, sign in _FORMAT_SIGNS.items() if files.has_match(join(path, sign))), None)
+
+
+def write_gold(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    audit: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Replace a dataset whole. If the write fails, the earlier rows stay readable.
+
+    ``audit`` sees the new rows before any reader does, and can fail to hold them back.
+    """
     if fmt in TRANSACTIONAL_FORMATS:
+        if audit:
+            audit(df)
         df.write.save(path, format=fmt, mode="overwrite", partitionBy=list(partition_by), overwriteSchema=True)
         return
-    spark, staged = df.sparkSession, _stage(df, path, fmt, partition_by)
-    # What an earlier writer left pending must not come to light after these newer rows.
-    recover(spark, path)
-    FileSystem(spark, path).move(staged, _beside(path, "_pending", "whole"))
-    recover(spark, path)
+    staged = _stage(df, path, fmt, partition_by)
+    if audit:
+        audit(read_gold(df.sparkSession, staged, fmt, df.schema))
+    _commit_whole(df.sparkSession, staged, path)
+
+
+def write_selected(df: DataFrame, path: str, column: str, value: str) -> DataFrame:
+    """Replace a Parquet dataset with the rows that have the plain word ``value`` in ``column``, less that column.
+
+    The other rows are stored aside in the same pass. Returns all rows as stored.
+    """
+    spark, files = df.sparkSession, FileSystem(df.sparkSession, path)
+    staged = _stage(df, path, "parquet", [column])
+    selected = join(staged, f"{column}={value}")
+    if not files.exists(selected):
+        df.drop(column).limit(0).write.parquet(selected)
+    files.touch(join(selected, "_SUCCESS"))
+    _commit_whole(spark, selected, path)
+    stored = read_parquet(spark, path, df.drop(column).schema).withColumn(column, F.lit(value))
+    return stored.unionByName(read_parquet(spark, staged, df.schema))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -70,7 +109,17 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[s
     recover(df.sparkSession, path)
 
 
-def write_once(df: DataFrame, path: str, part: str) -> None:
+def replace_files(df: DataFrame, path: str, names: Iterable[str], fmt: str = "parquet") -> None:
+    """Put the rows of ``df`` in place of the named files of a recovered, unpartitioned dataset. The others stay."""
+    files = FileSystem(df.sparkSession, path)
+    staged = _stage(df, path, fmt, ())
+    for name in names:
+        files.touch(join(staged, _REPLACED, name))
+    files.move(staged, _beside(path, "_pending", "files"))
+    recover(df.sparkSession, path)
+
+
+def write_once(df: DataFrame, path: str, part: str, partition_by: Sequence[str] = ()) -> None:
     """Add the Parquet subfolder ``part`` to a dataset in one step, unless an earlier attempt already has.
 
     ``df`` is computed either way, because a stateful stream commits its state only when its batch is consumed.
@@ -79,13 +128,13 @@ def write_once(df: DataFrame, path: str, part: str) -> None:
     if files.exists(join(path, part)):
         df.write.format("noop").mode("overwrite").save()
     else:
-        files.move(_stage(df, path, "parquet", ()), join(path, part))
+        files.move(_stage(df, path, "parquet", partition_by), join(path, part))
 
 
 def recover(spark: SparkSession, path: str) -> None:
     """Move into place any completely written rows that are pending for a dataset."""
     files = FileSystem(spark, path)
-    for extent, swap in (("whole", _swap), ("partitions", _swap_partitions)):
+    for extent, swap in (("whole", _swap), ("partitions", _swap_partitions), ("files", _swap_files)):
         if files.exists(_beside(path, "_pending", extent)):
             swap(files, _beside(path, "_pending", extent), path, _new_version(path, "_retired"))
             spark.catalog.refreshByPath(path)
@@ -119,6 +168,13 @@ def _stage(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> s
     return staged
 
 
+def _commit_whole(spark: SparkSession, staged: str, path: str) -> None:
+    # What an earlier writer left pending must not come to light after these newer rows.
+    recover(spark, path)
+    FileSystem(spark, path).move(staged, _beside(path, "_pending", "whole"))
+    recover(spark, path)
+
+
 def _swap(files: FileSystem, pending: str, target: str, retired: str) -> None:
     if not files.exists(target):
         files.move(pending, target)
@@ -141,3 +197,14 @@ def _swap_partitions(files: FileSystem, pending: str, target: str, retired: str)
         elif files.exists(join(target, name)):
             files.move(join(target, name), join(retired, name))
     files.move(pending, _new_version(target, "_staging"))
+
+
+def _swap_files(files: FileSystem, pending: str, target: str, retired: str) -> None:
+    """The replaced files go into the pending folder, which then becomes the undo copy."""
+    for name in files.names_in(join(pending, _REPLACED)):
+        if files.exists(join(target, name)):
+            files.move(join(target, name), join(pending, "rows", name))
+    for name in files.names_in(pending):
+        if name.startswith("part-"):
+            files.move(join(pending, name), join(target, name))
+    files.move(pending, retired)

@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts at the cost of the changed rows, not of the whole table."""
+"""A job's own state as a Parquet table, which takes upserts at the cost of the changed rows and keeps its versions."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.sizing import estimated_bytes
+from reviewlake.sources.dataset import matching
 from reviewlake.sources.filesystem import FileSystem, join
 from reviewlake.sources.folders import read_parquet, write_once
 
@@ -25,7 +26,8 @@ class KeyedTable:
 
     Changed keys are scattered over all of a table's files, so rewriting files would copy the table for every
     batch. Instead an upsert adds one folder, with a single rename, and readers lay the updates over the snapshot.
-    Whenever there are ``max_updates`` of them, ``compact`` keeps reading cheap. Keys are never null.
+    Whenever there are ``max_updates`` of them, ``compact`` keeps reading cheap. Keys are never null, and the files are
+    in their order, so looking up a few skips nearly everything. Only this class can read the folder.
     """
 
     spark: SparkSession
@@ -42,7 +44,7 @@ class KeyedTable:
         """Store ``rows`` as version 0 of a new table."""
         if self.version() is not None:
             raise FileExistsError(f"{self.path} already holds a table")
-        write_once(rows.select(self.schema.names), self.path, "snapshot=0")
+        write_once(rows.select(self.schema.names).orderBy(*self.keys), self.path, "snapshot=0")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace all stored rows of the keys in ``rows`` with ``rows``, as the next version.
@@ -53,7 +55,7 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest} and cannot take {version}; was a checkpoint lost?")
-        write_once(rows.select(self.schema.names), self.path, f"update={version}")
+        write_once(rows.select(self.schema.names).sortWithinPartitions(*self.keys), self.path, f"update={version}")
         if list(self._folders().values()).count("update") >= self.max_updates:
             self.compact()
 
@@ -64,9 +66,10 @@ class KeyedTable:
             return
         snapshot, changes = self._split(folders)
         if estimated_bytes(self._scan(changes)) >= _SNAPSHOT_SHARE * estimated_bytes(self._scan(snapshot)):
-            write_once(self.read(), self.path, f"snapshot={max(folders)}")
+            write_once(self.read().orderBy(*self.keys), self.path, f"snapshot={max(folders)}")
         else:
-            write_once(self._newest(self._scan(changes), changes), self.path, f"merged={max(folders)}")
+            merged = self._newest(self._scan(changes), changes)
+            write_once(merged.orderBy(*self.keys), self.path, f"merged={max(folders)}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest."""
@@ -76,10 +79,15 @@ class KeyedTable:
         return self._newest(changed, changes).unionByName(untouched)
 
     def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """What ``read`` gives for the keys in ``wanted``. Other rows are dropped before any versions are compared."""
+        """What ``read`` gives for the values of the first key in ``wanted``, dropping the others before all else."""
         folders = self._folders(version)
-        found = self._scan(folders).join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._newest(found, folders)
+        found = self._scan(folders)
+        return self._newest(matching(found, wanted, self.keys[0]) if folders else found, folders)
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The current rows of all keys that were stored after ``version``, and of more if it has been compacted."""
+        folders = {number: kind for number, kind in self._folders().items() if number > version}
+        return self._newest(self._scan(folders), folders)
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that the upsert with this version stored."""

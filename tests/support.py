@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reviewlake.operators.skew import ROWS_PER_SPLIT_SETTING
+from reviewlake.session import settings
 from reviewlake.sql_files import expand_sql
 
 TABLES = ("reviews", "books", "authors", "review_changes", "bronze_reviews", "bronze_books", "bronze_authors")
@@ -25,6 +26,8 @@ AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SPLIT_SETTING
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -43,6 +46,19 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the file scans of ``df`` deliver, after whatever they can skip."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The relative paths of the files with rows below ``folder``. Spark never uses such a name twice."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
 def files_in(folder: str | Path) -> dict[str, bytes]:
     """The content of every file below ``folder``, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -2,15 +2,19 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from reviewlake import scratch
 from reviewlake.schemas import INT, STRING, record
+from reviewlake.session import settings
 from reviewlake.sources import catalog, folders
+from reviewlake.sources.dataset import Dataset
 from reviewlake.sources.filesystem import FileSystem
 from reviewlake.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, failing, files_in, table
+from tests.support import assert_rows, failing, files_in, rows_scanned, table
 
 SCHEMA = record(value=INT, key=STRING)
 ROWS = [(1, "a"), (2, "b"), (3, "c")]
@@ -121,6 +125,35 @@ def test_upserts_replace_all_rows_of_their_keys_and_spare_a_large_snapshot(spark
         assert_rows(stored.rows_for(table(spark, ROWS * 2, SCHEMA), version), [row for row in state if row[1] in "abc"])
 
 
+def test_a_few_keys_are_looked_up_without_reading_most_of_the_table(spark, path):
+    stored = KeyedTable(spark, path, SCHEMA, ["key"])
+    rows = spark.range(200_000).selectExpr("int(id) AS value", "md5(string(id)) AS key")
+    stored.create(rows)
+    few, many = (rows.where(f"value < {count}") for count in (2, 300))
+    assert rows_scanned(stored.rows_for(few)) <= 50_000
+    assert_rows(stored.rows_for(few), few)
+    assert_rows(stored.rows_for(many), many)
+
+
+@pytest.mark.parametrize("fatal_move", [1, 2, 3, 4])
+def test_a_death_while_files_are_replaced_leaves_the_old_or_the_new_rows(spark, path, monkeypatch, fatal_move):
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 2}):
+        folders.write_parquet(table(spark, ROWS, SCHEMA).coalesce(1), path)
+    dataset, new = Dataset(spark, path, SCHEMA), table(spark, [(10, "a")], SCHEMA)
+    break_move(monkeypatch, fatal_move, Killed)
+    with pytest.raises(Killed):
+        dataset.replace_rows(new, "key", new)
+    assert_rows(dataset.read(), ROWS if fatal_move == 1 else [(10, "a"), *ROWS[1:]])
+
+
+def test_a_transactional_format_is_handed_to_spark_without_staging(spark, path, monkeypatch):
+    rows, calls = table(spark, ROWS, SCHEMA), []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, to, **how: calls.append((to, how["format"], how["mode"])))
+    monkeypatch.setattr(DataFrameReader, "format", lambda _, fmt: SimpleNamespace(load=lambda at: (at, fmt)))
+    assert folders.replace_in_place(rows, path, "delta") == (path, "delta")
+    assert calls == [(path, "delta", "overwrite")]
+
+
 def test_an_upsert_is_not_repeated_and_leaves_nothing_if_it_fails(spark, path):
     stored = KeyedTable(spark, path, SCHEMA, ["key"])
     stored.upsert(table(spark, ROWS, SCHEMA), version=2)
@@ -135,7 +168,7 @@ def test_an_upsert_is_not_repeated_and_leaves_nothing_if_it_fails(spark, path):
     assert_rows(stored.read(), ROWS)
 
 
-def test_publishing_copies_replaces_and_survives_failures(spark, path, tmp_path):
+def test_publishing_copies_replaces_and_survives_failures(spark, path, tmp_path, monkeypatch):
     catalog.create_database(spark, "publishing", str(tmp_path / "it's a warehouse"))
     (tmp_path / "it's a warehouse" / "shown").mkdir()
     (tmp_path / "it's a warehouse" / "shown" / "left-by-an-earlier-catalog").write_text("x")
@@ -146,6 +179,9 @@ def test_publishing_copies_replaces_and_survives_failures(spark, path, tmp_path)
         catalog.publish_rows(failing(table(spark, ROWS, SCHEMA)), "publishing.shown")
 
     assert [(entry.name, entry.tableType) for entry in spark.catalog.listTables("publishing")] == [("shown", "MANAGED")]
+    monkeypatch.setattr(catalog, "retire", Mock(side_effect=OSError("made to fail")))
+    with pytest.raises(OSError, match="made to fail"):
+        catalog.publish_rows(table(spark, [], SCHEMA), "publishing.shown")
     assert_rows(catalog.query_table(spark, "SELECT * FROM publishing.shown WHERE value > :low", {"low": 1}), ROWS[1:])
     spark.sql("DROP TABLE publishing.shown")
     assert_rows(folders.read_gold(spark, path), ROWS)
