@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 from reviewlake.functions import all_of, any_of
 from reviewlake.schemas import STRING, field_types, record
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-
-# Values nested deeper than this are still read, but in Spark's compact spelling.
-_VERBATIM_DEPTH = 24
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -27,17 +29,8 @@ _REPRINT = r'^(?:[\[{"]|-?[0-9]++\.)'
 # The one value whose reprint, 0, does not give itself away.
 _NEGATIVE_ZERO = r"-0[,}\s]"
 
-
-def _value_pattern() -> str:
-    """Matches one value inside text that is already known to be valid JSON."""
-    inner = _STRING
-    for _ in range(_VERBATIM_DEPTH):
-        inner = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{inner})*+[\]}}]'
-    return rf"{inner}|[-+.\w]++"
-
-
-_MEMBER_VALUES = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_value_pattern()})"
-_LIST_ENTRIES = rf"\G\s*+[\[,]\s*+({_value_pattern()})"
+# Everything up to and including the next bracket, comma or colon outside a string.
+_TOKEN = rf'\G(?:{_STRING}|[^"\[\]{{}},:]++)*+[\[\]{{}},:]'
 
 
 def parse_object(line: Column, schema: T.StructType) -> Column:
@@ -59,7 +52,7 @@ def member_types(line: Column) -> Column:
     """The top-level ``(field_name, json_type)`` pairs of ``line``, or null unless it is exactly one JSON object."""
     # With every string value emptied, a value's first character tells its type.
     emptied = F.regexp_replace(line, rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}', '$1""')
-    members = F.reverse(F.map_entries(F.from_json(emptied, T.MapType(STRING, STRING))))
+    members = F.reverse(F.map_entries(F.from_json(emptied, T.MapType(STRING, STRING), _OPTIONS)))
 
     def last_of_each_name(entries: Column) -> Column:
         last = F.filter(entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1)
@@ -117,36 +110,67 @@ def _looks_reprinted(value: Column, data_type: T.DataType) -> Column:
             return F.lit(False)
 
 
+def _is_object(line: Column) -> Column:
+    return _parse_strictly(line, record(_unused=STRING)).isNotNull()
+
+
 def _parse_verbatim(line: Column, schema: T.StructType) -> Column:
-    """``parse_object`` the slow way, cutting each non-string value out of the line itself."""
-    members = F.struct(
-        _parse_strictly(line, record(**dict.fromkeys(schema.names, STRING))).alias("parsed"),
-        F.reverse(F.json_object_keys(line)).alias("names"),
-        F.reverse(F.regexp_extract_all(line, F.lit(_MEMBER_VALUES), 1)).alias("written"),
-    )
+    """``parse_object`` the slow way, cutting each value out of the line itself."""
+
+    def as_written(parts: Column) -> Column:
+        names, values = (F.reverse(F.filter(parts, lambda _, index: index % 2 == turn)) for turn in (0, 1))
+
+        def last_values(names: Column) -> Column:
+            places = [F.array_position(names, name).cast("int") - 1 for name in schema.names]
+            return F.transform(F.array(*[F.get(values, place) for place in places]), lambda v: F.when(v != "null", v))
+
+        return _once(_unescaped(F.array_join(names, ",")), last_values)
 
-    def to_record(found: Column) -> Column:
+    def to_record(written: Column) -> Column:
         def unless_a_value_was_lost(row: Column) -> Column:
-            return F.when(all_of(found["parsed"][name].isNull() | row[name].isNotNull() for name in schema.names), row)
+            return F.when(all_of(written[n].isNull() | row[name].isNotNull() for n, name in enumerate(schema.names)), row)
 
-        converted = F.struct(*[_verbatim_field(found, field).alias(field.name) for field in schema])
-        return F.when(found["parsed"].isNotNull(), _once(converted, unless_a_value_was_lost))
+        converted = [_converted(written[n], field.dataType).alias(field.name) for n, field in enumerate(schema)]
+        return _once(F.struct(*converted), unless_a_value_was_lost)
 
-    return _once(members, to_record)
+    return F.when(_is_object(line), _once(_once(_outer_parts(line), as_written), to_record))
 
 
-def _verbatim_field(members: Column, field: T.StructField) -> Column:
-    parsed = members["parsed"][field.name]
-    written = F.get(members["written"], F.array_position(members["names"], field.name).cast("int") - 1)
-    too_deep = F.size(members["names"]) != F.size(members["written"])
-    non_string = F.when(too_deep, parsed).when(parsed.isNotNull() & ~written.startswith('"'), written)
-    match field.dataType:
+def _unescaped(strings: Column) -> Column:
+    """The contents of JSON strings that are joined by commas."""
+    return F.from_json(F.concat(F.lit("["), strings, F.lit("]")), T.ArrayType(STRING), _OPTIONS)
+
+
+def _outer_parts(text: Column) -> Column:
+    """The entries of a valid JSON list as written, or an object's names and values in turn, however deep they nest."""
+
+    def step(state: Column, token: Column) -> Column:
+        mark, end = F.right(token, F.lit(1)), state["end"] + F.length(token)
+        depth = state["depth"] + mark.isin("[", "{").cast("int")
+        cuts = F.when(depth == 1, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return progress(depth - mark.isin("]", "}").cast("int"), end, cuts)
+
+    def progress(depth: Column, end: Column, cuts: Column) -> Column:
+        return F.struct(depth, end, cuts).cast("struct<depth: int, end: int, cuts: array<int>>")
+
+    def parts(state: Column) -> Column:
+        def after(cut: Column, index: Column) -> Column:
+            return F.btrim(F.substr(text, cut + 1, F.get(state["cuts"], index + 1) - cut - 1), F.lit(" \t\r\n"))
+
+        return F.filter(F.transform(state["cuts"], after), lambda part: part != "")
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.aggregate(tokens, progress(F.lit(0), F.lit(0), F.array()), step, parts)
+
+
+def _converted(written: Column, data_type: T.DataType) -> Column:
+    match data_type:
         case T.ArrayType(elementType=T.StructType() as entry_schema):
-            return _record_list(non_string, entry_schema)
+            return _record_list(written, entry_schema)
         case T.ArrayType() | T.MapType() | T.StructType():
-            return F.from_json(non_string, field.dataType)
+            return F.when(~written.startswith('"'), F.from_json(written, data_type, _OPTIONS))
         case _:
-            return F.coalesce(non_string, parsed).try_cast(field.dataType)
+            return F.when(written.startswith('"'), _unescaped(written)[0]).otherwise(written).try_cast(data_type)
 
 
 def _record_list(text: Column, schema: T.StructType) -> Column:
@@ -155,8 +179,8 @@ def _record_list(text: Column, schema: T.StructType) -> Column:
     def records_of(entries: Column) -> Column:
         def unless_an_entry_was_lost(records: Column) -> Column:
             nulls = F.size(entries) - F.size(F.array_remove(entries, "null"))
-            return F.when(F.size(F.array_compact(records)) + nulls == F.json_array_length(text), records)
+            return F.when(F.size(F.array_compact(records)) + nulls == F.size(entries), records)
 
         return _once(F.transform(entries, lambda entry: _parse_verbatim(entry, schema)), unless_an_entry_was_lost)
 
-    return F.when(text.startswith("["), _once(F.regexp_extract_all(text, F.lit(_LIST_ENTRIES), 1), records_of))
+    return F.when(text.startswith("["), _once(_outer_parts(text), records_of))

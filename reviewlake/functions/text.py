@@ -57,9 +57,13 @@ def standardize_case(text: ColumnOrName) -> Column:
     The faster ``initcap`` serves only for ASCII: it gives digraphs and ligatures their title form, not upper case.
     """
     text = trim_text(text)
-    words = F.transform(
-        tokenize(text), lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
-    )
+
+    def capitalized(word: Column) -> Column:
+        """The word is lowered whole, because a final sigma depends on the letter before it."""
+        first = F.substring(word, 1, 1)
+        return F.concat(F.upper(first), F.substr(F.lower(word), F.length(F.lower(first)) + 1))
+
+    words = F.transform(tokenize(text), capitalized)
     return F.when(F.octet_length(text) == text_length(text), F.initcap(text)).otherwise(F.array_join(words, " "))
 
 

@@ -9,10 +9,12 @@ from reviewlake.functions.json_text import parse_object
 from reviewlake.schemas import STRING, record
 from reviewlake.sizing import on_all_cores
 from reviewlake.sources.filesystem import FileSystem, join
-from reviewlake.sources.folders import replace_in_place, write_gold
+from reviewlake.sources.folders import write_gold, write_selected
 
 LINES_BY_FILE = record(raw_line=STRING, file_name=STRING)
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Lay archived lines (``file_name``, ``raw_line``) out as a bronze folder.
@@ -26,9 +28,19 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``raw_line`` of a bronze folder with its ``file_name``, for plain files or ``write_lines`` output."""
     if FileSystem(spark, path).has_match(join(path, "file_name=*")):
-        return spark.read.schema(LINES_BY_FILE).text(path).fillna({"file_name": ""})
+        return unmarked(spark.read.schema(LINES_BY_FILE).text(path).fillna({"file_name": ""}))
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path).select(F.col("value").alias("raw_line"), file_name.alias("file_name"))
+    return unmarked(spark.read.text(path).select(F.col("value").alias("raw_line"), file_name.alias("file_name")))
+
+
+def unmarked(lines: DataFrame) -> DataFrame:
+    """Drop the byte order marks before every ``raw_line``.
+
+    Spark drops one at the start of a file. Joining or splitting files moves such lines, so all are treated alike.
+    """
+    line = F.col("raw_line")
+    without_marks = F.when(line.startswith(_BYTE_ORDER_MARK), F.ltrim(line, F.lit(_BYTE_ORDER_MARK)))
+    return lines.withColumn("raw_line", without_marks.otherwise(line))
 
 
 def is_blank_line(line: str) -> Column:
@@ -70,22 +82,19 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str, schema: T.St
     """Replace the Parquet folder ``target`` with the well-formed lines of ``source``, uncleaned.
 
     Each stored row names its export in ``source_file``. Returns, per ``file_name``, how many lines it has and
-    how many were blank, malformed and loaded; the last figure is counted from the stored rows.
+    how many were blank, malformed and loaded. The source is read once, and the figures are counted from what is stored.
     """
-    lines = read_lines(spark, source)
-    rows = well_formed(parse_lines(on_all_cores(lines), schema))
-    stored = replace_in_place(rows.select(*schema.names, F.col("file_name").alias("source_file")), target)
-
-    seen = lines.select("file_name", F.when(is_blank_line("raw_line"), "blank").otherwise("filled").alias("kind"))
-    loaded = stored.select(F.col("source_file").alias("file_name"), F.lit("loaded").alias("kind"))
-    blank, filled, kept = (F.count_if(F.col("kind") == kind) for kind in ("blank", "filled", "loaded"))
+    lines = on_all_cores(read_lines(spark, source)).withColumn("parsed", fenced(parse_object(F.col("raw_line"), schema)))
+    outcome = F.when(F.col("parsed").isNotNull(), "loaded").when(is_blank_line("raw_line"), "blank")
+    rows = lines.select("parsed.*", F.col("file_name").alias("source_file"), outcome.otherwise("malformed").alias("line"))
+    blank, malformed, loaded = (F.count_if(F.col("line") == kind) for kind in ("blank", "malformed", "loaded"))
     return (
-        seen.unionByName(loaded)
-        .groupBy("file_name")
+        write_selected(rows, target, "line", "loaded")
+        .groupBy(F.col("source_file").alias("file_name"))
         .agg(
-            (blank + filled).alias("total_lines"),
+            F.count("*").alias("total_lines"),
             blank.alias("blank_lines"),
-            (filled - kept).alias("malformed_lines"),
-            kept.alias("loaded_rows"),
+            malformed.alias("malformed_lines"),
+            loaded.alias("loaded_rows"),
         )
     )

@@ -111,3 +111,7 @@ def test_names(spark):
     assert_maps(spark, names.fold_name, {"  Éva   ØST ": "éva øst", None: None})
     assert_maps(spark, names.plain_name, {"Réed-Poe,  ADA": "ada reed poe", "A. Re\u0301ed": "a reed", " . ": ""})
     assert_maps(spark, names.abbreviated, {"ada may reed": "a may reed", "ada": "ada"})
+
+
+def test_a_final_sigma_is_recognized_after_a_single_letter(spark):
+    assert table(spark, [("ΩΣ ΟΔΟΣ",)], "x string").select(text.standardize_case("x")).first()[0] == "Ως Οδος"

@@ -43,10 +43,11 @@ def test_values_that_are_not_strings_stay_as_written(spark):
     assert [row["a"] for row in parsed(spark, [f'{{"z":{{"a":0}}, "a" :  {value} }}' for value in values])] == values
 
 
-def test_a_very_deep_value_does_not_lose_the_line(spark):
-    deep = "[" * 100 + "]" * 100
-    line = f'{{"z":{deep},"a":{deep},"list":[{{"x":"1"}}]}}'
-    assert parsed(spark, [line]) == [{"a": deep, "list": [{"x": "1"}]}]
+@pytest.mark.parametrize("unknown", ["[" * 100 + "]" * 100, '{"k":' * 3000 + "1" + "}" * 3000, "7" * 1200], ids=len)
+def test_unknown_fields_do_not_matter_however_deep_or_long(spark, unknown):
+    values = ["4.50", "4e0", "[ " * 100 + "1.0" + "]" * 100]
+    lines = [f'{{"z":{unknown},"a":{value},"list":[{{"z":{unknown},"x":{value}}}]}}' for value in values]
+    assert parsed(spark, lines) == [{"a": value, "list": [{"x": value}]} for value in values]
 
 
 def test_names_are_unescaped_and_case_sensitive_and_the_last_counts(spark):
@@ -124,3 +125,11 @@ def test_laid_out_lines_come_back_unchanged(spark, tmp_path):
     lines = [("{}", "001"), ("", "001"), ("  é ", "a/b=c%.json"), ("x", "_hidden"), ("x", ""), ("x", "")]
     write_lines(table(spark, lines, LINES_BY_FILE), str(tmp_path / "out"))
     assert_rows(read_lines(spark, str(tmp_path / "out")), lines)
+
+
+@pytest.mark.parametrize("parts", [1, 2, 6])
+def test_a_byte_order_mark_means_the_same_on_every_line(spark, tmp_path, parts):
+    lines = [(line, "f") for line in ['\ufeff{"name": "Ada"}', "\ufeff\ufeffx", "\ufeff"] * 2]
+    write_lines(table(spark, lines, LINES_BY_FILE).repartition(parts), str(tmp_path / "in"))
+    assert_rows(read_json(spark, str(tmp_path / "in"), RAW_AUTHORS), [(None, "Ada", None), (None, None, "x")] * 2)
+    assert_rows(bronze_to_silver(spark, str(tmp_path / "in"), str(tmp_path / "out"), RAW_AUTHORS), [("f", 6, 2, 2, 2)])
