@@ -1,14 +1,16 @@
 """The feature table: one row per review with a known author, its length and its book's rating metrics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.numbers import to_int
-from reviewlake.functions.text import normalize_text, trim_text, word_count
+from reviewlake.functions.text import has_min_length, normalize_text, trim_text, word_count
 from reviewlake.operators.aggregates import book_metrics
 from reviewlake.operators.linking import author_details, book_details, build_bridge
 from reviewlake.operators.ranking import dedup_by_key
-from reviewlake.operators.rows import conform_types, filter_min_length, require_not_null
+from reviewlake.operators.rows import MIN_TEXT_LENGTH, conform_types, require_not_null
 from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import CURATED_REVIEWS, FEATURES, require_columns
 from reviewlake.scratch import materialize
@@ -19,14 +21,14 @@ GOLD_TYPES = {"book_id": "string", "author_id": "string", "user_id": "string", "
 # Of a review's curated rows, the least by these columns stands for it.
 CREDIT_ORDER = ("title", "author_id", "name", "language")
 
+# Ties are settled by what the book metrics depend on before the text, so the metrics can do without it.
+_SURVIVOR_ORDER = (*CREDIT_ORDER, "book_id", "user_id", "rating")
+
 
 def clean_curated(curated: DataFrame) -> DataFrame:
     """Return to one row per review, with a known author, lower-case text, trimmed names and integer votes."""
-    require_columns(curated, CURATED_REVIEWS.names, "curated reviews")
-    complete = require_not_null(curated, ["rating", "review_text", "book_id", "author_id"])
-    single = dedup_by_key(complete.select(CURATED_REVIEWS.names), ["review_id"], CREDIT_ORDER)
-    tidy = _trim_credit(single).withColumn("review_text", normalize_text("review_text"))
-    return conform_types(filter_min_length(tidy, "review_text"), GOLD_TYPES)
+    survivors = _survivors(curated, CURATED_REVIEWS.names)
+    return conform_types(_trim_credit(survivors).withColumn("review_text", normalize_text("review_text")), GOLD_TYPES)
 
 
 def attach_book_metrics(reviews: DataFrame, metrics: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
@@ -35,10 +37,11 @@ def attach_book_metrics(reviews: DataFrame, metrics: DataFrame, hot_books: HotKe
 
 
 def build_features(curated: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
-    """The feature table of a curated table. Book metrics count each surviving review once."""
+    """The feature table of a curated table. Book metrics count each surviving review once, and shuffle no text."""
     reviews = clean_curated(curated).withColumn("review_length", word_count("review_text"))
-    hot_books = hot_books or HotKeys.find(curated, "book_id")
-    return attach_book_metrics(reviews, book_metrics(reviews), hot_books).select(FEATURES.names)
+    ratings = _survivors(curated, ["review_id", *_SURVIVOR_ORDER])
+    metrics = book_metrics(conform_types(ratings, {name: GOLD_TYPES[name] for name in ("book_id", "rating")}))
+    return attach_book_metrics(reviews, metrics, hot_books or HotKeys.find(curated, "book_id")).select(FEATURES.names)
 
 
 def lead_credits(books: DataFrame, authors: DataFrame) -> DataFrame:
@@ -70,5 +73,15 @@ def describe_reviews(reviews_clean: DataFrame, per_book: DataFrame, hot_books: H
     return joined.select([name for name in FEATURES.names if name in present])
 
 
+def _survivors(curated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of each review's least complete row, unless its text is too short once normalized."""
+    require_columns(curated, CURATED_REVIEWS.names, "curated reviews")
+    complete = require_not_null(curated, ["rating", "review_text", "book_id", "author_id"])
+    # Lower-casing never shortens a text, so it can matter only for one that is too short as it stands.
+    trimmed, lowered = (has_min_length(form("review_text"), MIN_TEXT_LENGTH) for form in (trim_text, normalize_text))
+    rows = complete.select(*columns, (~trimmed & ~lowered).alias("too_short"))
+    return dedup_by_key(rows, ["review_id"], [*_SURVIVOR_ORDER, "too_short"]).where("NOT too_short").drop("too_short")
+
+
 def _trim_credit(df: DataFrame) -> DataFrame:
     return df.withColumns({"title": trim_text("title"), "name": trim_text("name")})

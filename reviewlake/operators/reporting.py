@@ -17,6 +17,7 @@ from reviewlake.operators.ranking import distinct_rows
 from reviewlake.operators.rows import conform_types, drop_invalid_records, fill_defaults
 from reviewlake.operators.skew import HotKeys, attach, spread_join
 from reviewlake.schemas import CURATED_REVIEWS, require_columns
+from reviewlake.scratch import materialize
 
 REPORTING_KEYS = (*REVIEW_IDS, "author_id")
 
@@ -45,16 +46,19 @@ def avg_rating_per_author(reporting: DataFrame) -> DataFrame:
 def merge_aggregates(reporting: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
     """Every reporting row with its book's rating and word statistics and its author's mean rating.
 
-    The figures are assembled per credit first, so the rows with their texts go through a single join.
+    The figures are assembled per credit from one stored table without texts, so the reporting rows are read twice and
+    go through a single join.
     """
     words = word_count("review_text").alias("words")
-    reviews = distinct_rows(reporting.select("review_id", "book_id", "rating", words))
+    narrow = materialize(reporting.select("review_id", "book_id", "author_id", "rating", words))
+    reviews = distinct_rows(narrow.drop("author_id"))
     per_book = reviews.groupBy("book_id").agg(*book_measures(), *word_measures(F.col("words")))
 
-    credits = _credit_totals(reporting)
+    credits = _credit_totals(narrow)
     figures = attach(credits, _author_totals(credits), ["author_id"]).join(per_book, "book_id")
 
-    return spread_join(reporting, figures, ["book_id", "author_id"], "left", hot_books).select(
+    hot_books = hot_books or HotKeys.find(narrow, "book_id")
+    return spread_join(reporting, materialize(figures), ["book_id", "author_id"], "left", hot_books).select(
         *reporting.columns,
         "avg_rating_per_book",
         "num_reviews_per_book",

@@ -180,3 +180,15 @@ def test_curating_shuffles_the_reviews_once_and_does_not_square_an_unreviewed_bo
 def test_ratings_are_deduplicated_without_their_text(spark, messy_dir):
     above_filter, _ = plan_of(Inputs(spark, messy_dir).ratings).rsplit("+- Filter", 1)
     assert "review_text" not in above_filter
+
+
+def test_features_sort_their_texts_only_for_the_rows_and_reports_read_gold_twice(spark, messy_dir, monkeypatch):
+    curated, stored = materialize(Inputs(spark, messy_dir).curated), []
+    windows = [line for line in plan_of(features.build_features(curated)).splitlines() if "- Window [" in line]
+    assert sorted("review_text" in window for window in windows) == [False, True]
+
+    monkeypatch.setattr(reporting, "materialize", lambda df: stored.append(df) or materialize(df))
+    merged = reporting.merge_aggregates(reporting.prepare_reporting(curated))
+    scans = [line for df in (*stored, merged) for line in plan_of(df).splitlines() if "FileScan" in line]
+    assert sum("review_text" in scan for scan in scans) == 2
+    assert sum(set(curated.inputFiles()) <= set(df.inputFiles()) for df in (*stored, merged)) == 2
