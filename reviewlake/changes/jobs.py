@@ -1,45 +1,69 @@
 """Jobs that apply the change feed of ``data_dir`` to tables stored under ``root``, by default a new shared folder.
 
-A table that is not there yet is first built from the reviews of ``data_dir``.
+A table that is not there yet is first built from the reviews of ``data_dir``. Jobs on one root share what it has been
+delivered, so they may be called in any order and with any parts of the feed.
 """
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.changes.delivery import ChangingLakehouse
 from reviewlake.changes.features import diff_features, refreshed_features
 from reviewlake.changes.feed import deciding_changes, in_order_of_receipt
 from reviewlake.changes.history import version_history
-from reviewlake.changes.months import MonthlyReviews
-from reviewlake.changes.store import ReviewStore
-from reviewlake.inputs import Inputs, open_inputs
+from reviewlake.inputs import open_inputs
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.scratch import materialize
-from reviewlake.sources.folders import is_stored, replace_in_place
+from reviewlake.sources.folders import is_stored, replace_in_place, write_parquet
+
+SECOND_DELIVERY_FROM = datetime(2025, 1, 16, tzinfo=UTC)
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 2) -> DataFrame:
     """Merge new, edited and deleted reviews into the stored clean reviews, batch by batch in order of receipt."""
-    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
-    store = ReviewStore(spark, lake.silver("current_reviews")).start_from(inputs.clean)
-    changes = in_order_of_receipt(inputs.changes, batches)
+    target = _with_reviews(spark, data_dir, root)
+    changes = in_order_of_receipt(target.catalog.changes, batches)
     for batch in range(batches):
-        store.merge(changes.where(F.col("delivery") == batch))
-    return store.reviews()
+        target.deliver(changes.where(F.col("delivery") == batch))
+    return target.reviews.read()
 
 
 def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring the stored feature table up to date, including the book metrics of unchanged reviews."""
-    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
-    if not is_stored(spark, lake.gold("features_v1")):
-        lake.store_gold("features_v1", inputs.features)
-    return lake.store_gold("features_v1", _refreshed(inputs, lake.read_gold("features_v1")))
+    target = _target(spark, data_dir, root)
+    if not is_stored(spark, target.features.path):
+        by_book = target.catalog.features.hint("rebalance", "book_id").sortWithinPartitions("book_id")
+        target.lake.store_gold("features_v1", by_book)
+    target.deliver(target.catalog.changes)
+    return target.features.read()
+
+
+def update_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Carry two deliveries, then the first again, through silver, gold and the published table, and compare them."""
+    target = _with_reviews(spark, data_dir, root, "orc")
+    lake, inputs = target.lake, target.catalog
+    if not is_stored(spark, target.curated.path):
+        lake.curate_from(target.reviews.read(), inputs.books, inputs.authors)
+    if not is_stored(spark, target.features.path):
+        lake.derive_features()
+    lake.publish()
+
+    is_early, reports = F.col("received_at") < F.lit(SECOND_DELIVERY_FROM), []
+    for number, belongs in enumerate([is_early, ~is_early, is_early], 1):
+        target.deliver(inputs.changes.where(belongs))
+        reports.append(materialize(_layers_by_book(lake).select(F.lit(number).alias("delivery"), "*")))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def diff_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the consumers of the feature table exactly what a refresh changes."""
     inputs = open_inputs(spark, data_dir)
-    before = materialize(inputs.features)
-    return diff_features(before, _refreshed(inputs, before))
+    # Stored, so that Spark knows their size and can spare the large table a shuffle when they are few.
+    before, decided = materialize(inputs.features), materialize(deciding_changes(inputs.changes))
+    return diff_features(before, refreshed_features(before, decided, inputs.lead_credits))
 
 
 def review_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -50,17 +74,34 @@ def review_version_history(spark: SparkSession, data_dir: str, root: str | None
 
 def rewrite_changed_months(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the changes to the clean reviews as stored by month, replacing only the months that differ."""
-    inputs, lake = open_inputs(spark, data_dir), Lakehouse.at(spark, root)
-    store = MonthlyReviews(spark, lake.silver("reviews_by_month"))
-    if not is_stored(spark, store.path):
-        store.replace(inputs.clean)
-    return store.apply(_decided(inputs))
-
-
-def _decided(inputs: Inputs) -> DataFrame:
-    """Stored, so that Spark knows their size and can spare the large table a shuffle when they are few."""
-    return materialize(deciding_changes(inputs.changes))
-
-
-def _refreshed(inputs: Inputs, features: DataFrame) -> DataFrame:
-    return refreshed_features(features, _decided(inputs), inputs.lead_credits)
+    target = _target(spark, data_dir, root)
+    if not is_stored(spark, target.months.path):
+        target.months.replace(target.catalog.clean)
+    target.deliver(target.catalog.changes)
+    return target.update_months()
+
+
+def _target(spark: SparkSession, data_dir: str, root: str | None, fmt: str = "parquet") -> ChangingLakehouse:
+    return ChangingLakehouse(Lakehouse.at(spark, root, fmt), open_inputs(spark, data_dir))
+
+
+def _with_reviews(spark: SparkSession, data_dir: str, root: str | None, fmt: str = "parquet") -> ChangingLakehouse:
+    target = _target(spark, data_dir, root, fmt)
+    if not is_stored(spark, target.reviews.path):
+        write_parquet(target.catalog.clean.withColumn("last_change_id", F.lit(None).cast("long")), target.reviews.path)
+    return target
+
+
+def _layers_by_book(lake: Lakehouse) -> DataFrame:
+    """For each book in silver, its rows and its mean rating as every layer has them stored."""
+    rows, rating = F.count("*"), F.avg("rating")
+    silver = lake.read_silver("reviews"), rows.alias("silver_reviews"), rating.alias("silver_avg_rating")
+    curated = lake.read_gold("curated_reviews"), rows.alias("curated_rows")
+    table = lake.spark.table(lake.table("curated_reviews"))
+    published = table, rows.alias("published_rows"), rating.alias("published_avg_rating")
+    stored_mean = F.max("avg_rating_per_book").alias("avg_rating_per_book")
+    features = lake.read_gold("features_v1"), rows.alias("feature_rows"), stored_mean
+    layers = [layer.groupBy("book_id").agg(*measures) for layer, *measures in (silver, curated, published, features)]
+    counts = ["silver_reviews", "curated_rows", "published_rows", "feature_rows"]
+    joined = reduce(lambda books, layer: books.join(layer, "book_id", "left"), layers).fillna(0, counts)
+    return joined.select("book_id", *counts, "silver_avg_rating", "published_avg_rating", "avg_rating_per_book")

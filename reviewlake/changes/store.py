@@ -1,4 +1,4 @@
-"""The stored clean reviews as a target for merging changes."""
+"""The memory of which change decides each review, against which late and repeated deliveries are checked."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from reviewlake.changes.feed import CHANGE_ORDER, REVIEW_VALUES, deciding_changes
 from reviewlake.schemas import BIGINT, BOOLEAN, CLEAN_REVIEWS, TIMESTAMP, record
+from reviewlake.scratch import cached
 from reviewlake.sources.keyed_table import KeyedTable
 
 
 class ReviewStore:
-    """The current version of every review, with the change that produced it.
+    """The current version of every review that it has been given, with the change that produced it.
 
     A deleted review stays as a marker, so that an older change arriving late cannot revive it. A consumer that
     needs only some of a review's ``values`` may keep a store of just those.
@@ -30,19 +31,21 @@ class ReviewStore:
             self.table.create(reviews_clean.withColumns({**untouched, "deleted": F.lit(False)}))
         return self
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
-        """Apply a batch of the feed in one step. Changes that are not newer than what is stored do nothing."""
-        changed_before = self.table.rows_for(changes).where(F.col("change_id").isNotNull())
-        stored = changed_before.select("review_id", F.struct(*CHANGE_ORDER).alias("stored_order"))
-        compared = deciding_changes(changes).join(stored, "review_id", "left")
-        is_newer = F.col("stored_order").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored_order"))
-        self.table.upsert(compared.where(is_newer), version)
-
-    def changed(self) -> DataFrame:
-        """The deciding change of every review that has had one, deletes included."""
-        return self.table.read().where(F.col("change_id").isNotNull())
+    def merge(self, changes: DataFrame) -> None:
+        """Take in a batch of the feed as one new version, or write nothing if none of its changes is ``newer``."""
+        with cached(newer(changes, self.table.rows_for(changes))) as accepted:
+            if not accepted.isEmpty():
+                self.table.upsert(accepted.hint("rebalance"))
 
     def reviews(self) -> DataFrame:
         """The reviews that exist now, with ``last_change_id``, which is null for one that no change has touched."""
         current = self.table.read().where(~F.col("deleted"))
         return current.select(*self.columns, F.col("change_id").alias("last_change_id"))
+
+
+def newer(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deciding change of each review in ``changes``, if it comes after the one among the ``stored`` rows."""
+    order = F.struct(*CHANGE_ORDER)
+    known = stored.where(F.col("change_id").isNotNull()).select("review_id", order.alias("stored_order"))
+    compared = deciding_changes(changes).join(known, "review_id", "left")
+    return compared.where(F.col("stored_order").isNull() | (order > F.col("stored_order"))).drop("stored_order")

@@ -4,13 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
+from reviewlake.changes.delivery import ChangingLakehouse
 from reviewlake.inputs import open_inputs
-from reviewlake.plans.run import STAGES, run_lakehouse
+from reviewlake.plans.run import STAGES, finished_lakehouse, reopen_lakehouse, run_lakehouse
 from reviewlake.registry import JOBS, STREAMS
-from reviewlake.schemas import RAW_BOOKS
+from reviewlake.schemas import RAW_BOOKS, REVIEW_CHANGES
 from reviewlake.session import build_session
-from reviewlake.sources.folders import write_gold
+from reviewlake.sources.folders import read_parquet, write_gold
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,6 +37,18 @@ def _parser() -> argparse.ArgumentParser:
     lakehouse.add_argument("--stop-after", choices=STAGES, help="end the run after this stage")
     lakehouse.add_argument("--start-over", action="store_true", help="abandon an unfinished run")
 
+    update = commands.add_parser("update", help="carry a delivery of review changes through the lakehouse under ROOT")
+    update.set_defaults(command=_update)
+    update.add_argument("root")
+    update.add_argument("changes", help="Parquet file or folder with rows of the change feed")
+    update.add_argument("--database", help="catalog database of the published table")
+
+    sql = commands.add_parser("sql", help="query the tables curated_reviews and features_v1 of the lakehouse under ROOT")
+    sql.set_defaults(command=_query)
+    sql.add_argument("root")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     job = commands.add_parser("run", help="run one job over the tables of DATA_DIR")
     job.set_defaults(command=_run_job)
     job.add_argument("job", choices=JOBS, metavar="job")
@@ -72,6 +86,21 @@ def _run_lakehouse(options: argparse.Namespace) -> None:
         lake.summary().show(vertical=True)
 
 
+def _update(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    if not (lake := finished_lakehouse(spark, options.root)):
+        raise SystemExit(f"No lakehouse has been run under {options.root}")
+    target = ChangingLakehouse(replace(lake, database=options.database), open_inputs(spark, options.root))
+    target.deliver(read_parquet(spark, options.changes, REVIEW_CHANGES))
+
+
+def _query(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    for dataset, name in reopen_lakehouse(spark, options.root).items():
+        spark.table(name).createOrReplaceTempView(dataset)
+    spark.sql(options.statement).show(options.rows, truncate=60)
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job, stored_under = JOBS[options.job], {"root": options.root} if options.root else {}
     if stored_under and "root" not in inspect.signature(job).parameters:

@@ -13,7 +13,7 @@ from reviewlake.operators.reporting import reporting_credits
 from reviewlake.operators.skew import HotKeys
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.plans.run import finished_lakehouse
-from reviewlake.schemas import RAW_REVIEWS, REVIEW_CHANGES
+from reviewlake.schemas import CLEAN_REVIEWS, RAW_REVIEWS, REVIEW_CHANGES
 from reviewlake.sources.filesystem import join
 from reviewlake.sources.folders import read_parquet
 from reviewlake.sources.json_lines import LINES_BY_FILE, read_json, read_lines, well_formed
@@ -133,7 +133,7 @@ class LakehouseInputs(Inputs):
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.lake.read_silver("reviews")
+        return self.lake.read_silver("reviews").select(CLEAN_REVIEWS.names)
 
     @cached_property
     def ratings(self) -> DataFrame:

@@ -4,12 +4,14 @@ Each reads the tables of ``data_dir``, stores its layers under ``root`` and retu
 ``root`` it works in a new folder inside the cluster's shared folder.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import is_blank
 from reviewlake.inputs import Inputs, open_inputs
-from reviewlake.operators import aggregates, cleaning, linking, profiling, reporting
+from reviewlake.operators import aggregates, cleaning, linking, profiling, reporting, star
 from reviewlake.operators.rows import stack
 from reviewlake.plans import run
 from reviewlake.plans.lakehouse import Lakehouse, VerificationError
@@ -37,6 +39,26 @@ ROWS_BY_LANGUAGE = """
     GROUP BY language
 """
 TEN_ROWS = "SELECT * FROM IDENTIFIER(:table) LIMIT 10"
+GOLD_BY_AUTHOR = """
+    SELECT curated.author_id, curated_rows, review_count, coalesce(feature_rows, 0) AS feature_rows, avg_words
+    FROM (SELECT author_id, count(*) AS curated_rows, count(DISTINCT review_id) AS review_count
+          FROM IDENTIFIER(:curated_reviews) GROUP BY author_id) curated
+    LEFT JOIN (SELECT author_id, count(*) AS feature_rows, avg(review_length) AS avg_words
+               FROM IDENTIFIER(:features_v1) GROUP BY author_id) features
+      ON curated.author_id = features.author_id
+"""
+CREDITED_REVIEWS = """
+    SELECT review_id, author_id, book_id, user_id, rating, review_text, n_votes, date_added_ts,
+           title, language, name, weight
+    FROM IDENTIFIER(:fact_reviews)
+    JOIN (SELECT * FROM IDENTIFIER(:book_credits)
+          JOIN IDENTIFIER(:dim_books) USING (book_id)
+          JOIN IDENTIFIER(:dim_authors) USING (author_id)) credits USING (book_id)
+"""
+
+
+class RehearsedStop(Exception):
+    """Ends a run on purpose, as a failure would."""
 
 
 def read_reviews_json(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -137,6 +159,17 @@ def merge_aggregates(spark: SparkSession, data_dir: str, root: str | None = None
     return published
 
 
+def publish_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish reviews, books, authors and weighted credits as four tables for dashboards, and join them in SQL."""
+    lake = Lakehouse.at(spark, root)
+    tables = star.star_schema(prepare_reporting(spark, data_dir, lake.root))
+    names = {table: lake.table(table) for table in tables}
+    side_by_side(spark, lambda table: publish_rows(tables[table], names[table]), tables)
+    if faults := star.integrity_faults({table: spark.table(name) for table, name in names.items()}):
+        raise VerificationError(f"The published star schema has {', '.join(faults)}")
+    return query_table(spark, CREDITED_REVIEWS, names)
+
+
 def book_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each book's mean rating and review count, over the reviews of the reporting table."""
     inputs = open_inputs(spark, data_dir)
@@ -172,15 +205,27 @@ def verify_dataset(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def run_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run every layer, from the raw JSON exports to the published table, and return the stored features."""
-    root = _with_bronze(spark, data_dir, root, *EXPORTS).root
-    return run.run_lakehouse(spark, root).read_gold("features_v1")
+    lake = _with_bronze(spark, data_dir, root, *EXPORTS)
+    return run.run_lakehouse(spark, lake.root, lake.fmt).read_gold("features_v1")
 
 
 def restart_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rehearse a recovery: stop a run once the raw reviews are replaced, finish it, and count every layer."""
-    root = _with_bronze(spark, data_dir, root, *EXPORTS).root
-    run.run_lakehouse(spark, root, stop_after="clean")
-    return run.run_lakehouse(spark, root).summary()
+    """Rehearse a recovery: stop a run with gold files written but not committed, finish it, and count every layer."""
+
+    def stop(dataset: str, _: DataFrame) -> None:
+        raise RehearsedStop(dataset)
+
+    lake = _with_bronze(spark, data_dir, root, *EXPORTS)
+    with suppress(RehearsedStop):
+        run.run_lakehouse(spark, lake.root, lake.fmt, audit=stop)
+    return run.run_lakehouse(spark, lake.root, lake.fmt).summary()
+
+
+def reopen_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rehearse a later session: finish a run in ORC, forget its table, and report on the gold tables found again."""
+    lake = run.run_lakehouse(spark, _with_bronze(spark, data_dir, root, *EXPORTS).root, "orc")
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": lake.table("curated_reviews")})
+    return query_table(spark, GOLD_BY_AUTHOR, run.reopen_lakehouse(spark, lake.root))
 
 
 def _with_bronze(spark: SparkSession, data_dir: str, root: str | None, *datasets: str) -> Lakehouse:

@@ -1,7 +1,9 @@
 """The folders and tables of one lakehouse, and the stages that fill them."""
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,23 @@ from reviewlake.operators.skew import HotKeys
 from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, EXPORTS, FEATURES, RAW_BOOKS, require_schema
 from reviewlake.scratch import new_workspace
 from reviewlake.session import side_by_side
-from reviewlake.sources.catalog import create_database, publish_table
+from reviewlake.sources.catalog import create_database, publish_table, register_folder
 from reviewlake.sources.filesystem import join
-from reviewlake.sources.folders import read_gold, read_parquet, recover, replace_in_place, write_gold, write_parquet
+from reviewlake.sources.folders import (
+    read_gold,
+    read_parquet,
+    recover,
+    replace_in_place,
+    stored_format,
+    write_gold,
+    write_parquet,
+)
 from reviewlake.sources.json_lines import bronze_to_silver
 
+GOLD_TABLES = ("curated_reviews", "features_v1")
+
+Audit = Callable[[str, DataFrame], None]
+
 
 class VerificationError(RuntimeError):
     """What was read back is not what was written."""
@@ -30,7 +44,8 @@ class Lakehouse:
     """The layers under ``root``. Every stage replaces its output whole, so any of them can be run again.
 
     ``fmt`` is the format of the gold layer. Tables are published in ``database``, by default one of this root's own.
-    ``link`` is how the bronze books name their authors: by ``key``, ``list`` or ``name``.
+    ``link`` is how the bronze books name their authors: by ``key``, ``list`` or ``name``. ``audit`` gets the name and
+    the newly written rows of each gold dataset before they are committed, and can fail to hold them back.
     """
 
     spark: SparkSession
@@ -38,11 +53,16 @@ class Lakehouse:
     fmt: str = "parquet"
     database: str | None = None
     link: str = "list"
+    audit: Audit | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, fmt: str = "parquet") -> "Lakehouse":
-        """The lakehouse under ``root``, or without one a new lakehouse in the cluster's shared folder."""
-        return cls(spark, root or new_workspace(spark), fmt)
+        """The lakehouse under ``root``, or without one a new lakehouse in the cluster's shared folder.
+
+        It keeps the format of any gold tables that it already has; ``fmt`` is for one that has none.
+        """
+        found = root and stored_format(spark, join(root, "gold", "*"))
+        return cls(spark, root or new_workspace(spark), found or fmt)
 
     def bronze(self, dataset: str) -> str:
         return join(self.root, "bronze", dataset)
@@ -64,13 +84,17 @@ class Lakehouse:
 
     def store_gold(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Replace a gold dataset and return it as stored."""
-        return replace_in_place(rows, self.gold(dataset), self.fmt)
+        write_gold(rows, self.gold(dataset), self.fmt, audit=self.audit and partial(self.audit, dataset))
+        return read_gold(self.spark, self.gold(dataset), self.fmt, rows.schema)
 
     def table(self, name: str) -> str:
         """The full name of a published table. Creates the database if need be."""
-        database = self.database or f"reviewlake_{hashlib.sha256(self.root.rstrip('/').encode()).hexdigest()[:12]}"
-        create_database(self.spark, database, join(self.root, "warehouse"))
-        return f"{database}.{name}"
+        create_database(self.spark, self._database(), join(self.root, "warehouse"))
+        return f"{self._database()}.{name}"
+
+    def has_table(self, name: str) -> bool:
+        """Whether the session's catalog lists this table of the lakehouse."""
+        return self.spark.catalog.tableExists(f"{self._database()}.{name}")
 
     def ingest(self) -> DataFrame:
         """Convert the three bronze exports to silver Parquet. Stores and returns the account of their lines."""
@@ -108,9 +132,16 @@ class Lakehouse:
         publish_table(self.spark, self.gold("curated_reviews"), name, self.fmt)
         return name
 
+    def register_gold(self) -> dict[str, str]:
+        """Make the gold folders available to SQL without copying them, and return each one's full table name."""
+        tables = {dataset: self.table(dataset) for dataset in GOLD_TABLES}
+        for dataset, name in tables.items():
+            register_folder(self.spark, self.gold(dataset), name, self.fmt)
+        return tables
+
     def derive_features(self) -> DataFrame:
         """Store the feature table of the gold curated table, check what was stored and return it."""
-        write_gold(build_features(self.read_gold("curated_reviews")), self.gold("features_v1"), self.fmt)
+        self.store_gold("features_v1", build_features(self.read_gold("curated_reviews")))
         return self.checked_features()
 
     def checked_features(self) -> DataFrame:
@@ -147,6 +178,9 @@ class Lakehouse:
             *(table.agg(F.count("*")).scalar().alias(name) for name, table in tables.items()),
         )
 
+    def _database(self) -> str:
+        return self.database or f"reviewlake_{hashlib.sha256(self.root.rstrip('/').encode()).hexdigest()[:12]}"
+
 
 def _require_rows(table: str, found: int, expected: int) -> None:
     if found != expected:

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from reviewlake.plans.lakehouse import Lakehouse
+from reviewlake.plans.lakehouse import GOLD_TABLES, Audit, Lakehouse
 from reviewlake.sources.filesystem import FileSystem, join
 
 log = logging.getLogger(__name__)
@@ -31,15 +31,17 @@ def run_lakehouse(
     link: str = "list",
     stop_after: str | None = None,
     start_over: bool = False,
+    audit: Audit | None = None,
 ) -> Lakehouse:
     """Fill every layer under ``root`` from the exports in ``root/bronze/{reviews,books,authors}``.
 
     A stage counts as done only once its marker is in ``root/_runs``, never because its folder exists. If the last
-    run failed, or was ended early with ``stop_after``, this call finishes it, unless told to ``start_over``.
+    run failed, or was ended early with ``stop_after``, this call finishes it, unless told to ``start_over``. The
+    other options are those of ``Lakehouse``.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
-    lake, files = Lakehouse(spark, root, fmt, database, link), FileSystem(spark, root)
+    lake, files = Lakehouse(spark, root, fmt, database, link, audit), FileSystem(spark, root)
     number, last_fmt, finished = _last_run(files, root)
     if finished or start_over or last_fmt != fmt:
         number += 1
@@ -64,6 +66,17 @@ def finished_lakehouse(spark: SparkSession, root: str) -> Lakehouse | None:
     return Lakehouse(spark, root, fmt) if number else None
 
 
+def reopen_lakehouse(spark: SparkSession, root: str) -> dict[str, str]:
+    """Register the finished gold tables under ``root`` in this session's catalog, and return their full names.
+
+    Their format is found from the root, and nothing in it is rebuilt or changed.
+    """
+    lake, files = finished_lakehouse(spark, root) or Lakehouse.at(spark, root), FileSystem(spark, root)
+    if missing := [dataset for dataset in GOLD_TABLES if not files.exists(lake.gold(dataset))]:
+        raise FileNotFoundError(f"{root} has no finished gold table {' or '.join(missing)}")
+    return lake.register_gold()
+
+
 def _last_run(files: FileSystem, root: str) -> tuple[int, str, bool]:
     """The last run's number (0 if there is none), its gold format and whether all its stages are done."""
     name = max(files.names_in(join(root, _RUNS)), default=None)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.changes.feed import is_type
-from reviewlake.changes.store import ReviewStore
+from reviewlake.changes.store import ReviewStore, newer
 from reviewlake.operators.aggregates import rating_totals
 from reviewlake.operators.cleaning import valid_reviews
 from reviewlake.operators.ranking import top_per_group
 from reviewlake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
+from reviewlake.scratch import cached
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.base import Stream, first_deliveries
 
@@ -19,8 +20,8 @@ LEADERBOARD = record(window_start=TIMESTAMP, place=INT, book_id=STRING, new_revi
 class BookMetricsStream(Stream):
     """Keeps each book's review count and mean rating current while reviews are created, edited and deleted.
 
-    It remembers the book and rating of every review, so that a change can withdraw them. A batch writes only the
-    reviews and books that it touches. ``ratings`` are the clean reviews to start from, read on the first start only.
+    It remembers the book and rating of every review, so that a change can withdraw them. A batch looks up and writes
+    only the reviews and books that it touches. ``ratings`` are the clean reviews to start from, read only at first.
     """
 
     def __init__(self, spark: SparkSession, root: str, ratings: DataFrame):
@@ -32,23 +33,16 @@ class BookMetricsStream(Stream):
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         """Reads both tables as they were before the batch, so a replay after a partial failure counts nothing twice."""
-        self.store.merge(batch, number + 1)
-        arrived = self.store.table.written_in(number + 1)
-        replaced = self.store.table.rows_for(arrived, number)
-        differences = (
-            arrived.withColumn("sign", F.lit(1))
-            .unionByName(replaced.withColumn("sign", F.lit(-1)))
-            .where(~F.col("deleted"))
-            .groupBy("book_id")
-            .agg(F.sum("sign").alias("more_reviews"), F.sum(F.col("sign") * F.col("rating")).alias("more_stars"))
-        )
-        totals = differences.join(self.totals.read(number), "book_id", "left").withColumns(
-            {
-                "review_count": F.zeroifnull("review_count") + F.col("more_reviews"),
-                "rating_sum": F.zeroifnull("rating_sum") + F.col("more_stars"),
-            }
-        )
-        self.totals.upsert(totals, number + 1)
+        reviews, version = self.store.table, number + 1
+        with cached(reviews.rows_for(batch, number)) as known:
+            reviews.upsert(newer(batch, known), version)
+            arrived = reviews.written_in(version)
+            replaced = known.join(arrived, "review_id", "left_semi")
+            ratings = arrived.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+            differences = ratings.where(~F.col("deleted")).select("book_id", "sign", F.col("sign") * F.col("rating"))
+            terms = self.totals.rows_for(differences, number).union(differences)
+            sums = [F.sum(name).alias(name) for name in ("review_count", "rating_sum")]
+            self.totals.upsert(terms.groupBy("book_id").agg(*sums), version)
 
     def result(self) -> DataFrame:
         reviewed = self.totals.read().where(F.col("review_count") > 0)

@@ -11,9 +11,9 @@ from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.schemas import BIGINT, CLEAN_REVIEWS, CURATED_REVIEWS, RAW_REVIEWS, STRING, field_types, record
 from reviewlake.scratch import cached
 from reviewlake.sources.batch_log import BatchLog
-from reviewlake.sources.folders import replace_in_place
-from reviewlake.sources.json_lines import parse_lines
-from reviewlake.sources.keyed_table import KeyedTable
+from reviewlake.sources.dataset import Dataset, matching
+from reviewlake.sources.folders import is_stored, replace_in_place, write_parquet
+from reviewlake.sources.json_lines import parse_lines, unmarked
 from reviewlake.streaming.base import Stream, first_deliveries
 
 CURATED_CHANGES = record(change_id=BIGINT, **field_types(CURATED_REVIEWS))
@@ -23,29 +23,42 @@ MALFORMED_LINES = record(file_path=STRING, malformed_line=STRING)
 class CleanReviewStream(Stream):
     """Keeps one clean row per review as JSON Lines files land, and sets malformed lines aside.
 
-    A copy in a later file replaces the stored row exactly if the batch rules would have chosen it.
+    A copy in a later file replaces the stored row exactly if the batch rules would have chosen it. That is rare, so
+    the folder ``reviews`` is plain Parquet: a batch adds files, and rewrites only those that hold a replaced row.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.reviews = KeyedTable(spark, self.path("reviews"), CLEAN_REVIEWS, ["review_id"])
+        self.reviews = Dataset(spark, self.path("reviews"), CLEAN_REVIEWS)
         self.quarantine = BatchLog(spark, self.path("quarantine"), MALFORMED_LINES)
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         lines = reader.schema(record(raw_line=STRING)).text(inbox)
-        return parse_lines(lines.select("raw_line", "_metadata.file_path"), RAW_REVIEWS)
+        return parse_lines(unmarked(lines.select("raw_line", "_metadata.file_path")), RAW_REVIEWS)
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as parsed:
             self.quarantine.append(parsed.where(F.col("malformed_line").isNotNull()), number)
             arriving = valid_reviews(parsed).select(CLEAN_REVIEWS.names)
-            stored = self.reviews.rows_for(arriving, number)
-            rivals = stored.withColumn("is_new", F.lit(False)).unionByName(arriving.withColumn("is_new", F.lit(True)))
-            self.reviews.upsert(dedup_by_key(rivals, ["review_id"]).where("is_new"), number + 1)
+            if is_stored(self.spark, self.reviews.path):
+                self._merge(arriving)
+            else:
+                first = dedup_by_key(arriving, ["review_id"])
+                write_parquet(first.sortWithinPartitions("review_id"), self.reviews.path)
 
     def result(self) -> DataFrame:
+        if not is_stored(self.spark, self.reviews.path):
+            return self.spark.createDataFrame([], CLEAN_REVIEWS)
         return self.reviews.read()
 
+    def _merge(self, arriving: DataFrame) -> None:
+        """A replayed batch finds its own rows stored, so it has no winners and writes nothing."""
+        stored = matching(self.reviews.in_files_with(arriving, "review_id"), arriving, "review_id")
+        rivals = stored.withColumn("is_new", F.lit(False)).unionByName(arriving.withColumn("is_new", F.lit(True)))
+        with cached(stored), cached(dedup_by_key(rivals, ["review_id"]).where("is_new")) as winners:
+            if not winners.isEmpty():
+                self.reviews.replace_rows(stored.join(winners, "review_id", "left_semi"), "review_id", winners)
+
 
 class CuratedReviewStream(Stream):
     """Appends each valid new review to a gold folder exactly once, with its book and author.

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from reviewlake.changes.feed import is_type
 from reviewlake.functions import ColumnOrName
-from reviewlake.functions.dates import MICROS_PER_SECOND, MINUTE, micros_between, period_number
+from reviewlake.functions.dates import DAY, MICROS_PER_SECOND, MINUTE, micros_between, period_number
 from reviewlake.operators.cleaning import by_known_readers
-from reviewlake.operators.skew import spread_join
-from reviewlake.schemas import BIGINT, STRING, TIMESTAMP, record
-from reviewlake.scratch import materialize
+from reviewlake.schemas import BIGINT, STRING, TIMESTAMP, field_types, record
+from reviewlake.scratch import cached
 from reviewlake.sources.batch_log import BatchLog
-from reviewlake.sources.keyed_table import KeyedTable
+from reviewlake.sources.filesystem import FileSystem
+from reviewlake.sources.folders import read_parquet, recover, replace_partitions
 from reviewlake.streaming.base import Stream, first_deliveries
 
 SESSION_GAP = 30 * MINUTE
 
-ACTIVITY = record(user_id=STRING, book_id=STRING, changed_at=TIMESTAMP, slot=BIGINT)
+ACTIVITY = record(user_id=STRING, book_id=STRING, changed_at=TIMESTAMP, slot=BIGINT, day=BIGINT)
 SESSIONS = record(
     user_id=STRING,
     session_start=TIMESTAMP,
@@ -29,6 +29,7 @@ SESSIONS = record(
     change_count=BIGINT,
     book_count=BIGINT,
 )
+SESSIONS_BY_DAY = record(**field_types(SESSIONS), day=BIGINT)
 
 
 def sessionize(activity: DataFrame) -> DataFrame:
@@ -58,37 +59,50 @@ def sessionize(activity: DataFrame) -> DataFrame:
 class ReaderSessionStream(Stream):
     """Keeps every reader's sessions current. A late change always counts, and may join two sessions into one.
 
-    Each batch is added to a log of who touched which book when. Only the sessions that the batch's changes can
-    reach are rebuilt from it, so the older days of the log are not read again.
+    Each batch is added to a log of who touched which book when, and a session is stored under every day that it runs
+    through. A batch rebuilds only the sessions in or next to its own slots, and reads and writes only their days.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.activity = BatchLog(spark, self.path("activity"), ACTIVITY)
-        self.sessions = KeyedTable(spark, self.path("sessions"), SESSIONS, ["user_id"])
+        self.activity = BatchLog(spark, self.path("activity"), ACTIVITY, ["day"])
+        FileSystem(spark, root).make_folder(self.path("sessions"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        activity = by_known_readers(rows.where(~is_type("delete"))).withColumn("slot", _slot("changed_at"))
+        periods = {"slot": _slot("changed_at"), "day": period_number("changed_at", DAY)}
+        activity = by_known_readers(rows.where(~is_type("delete"))).withColumns(periods)
         return first_deliveries(activity.select("change_id", *ACTIVITY.names))
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        arrived = self.activity.append(batch, number)
-        if number == 0:
-            self.sessions.upsert(sessionize(arrived), 1)
-            return
-        earliest = arrived.groupBy("user_id").agg(F.min("changed_at").alias("earliest"))
-        stored = materialize(earliest.join(self.sessions.rows_for(arrived, number), "user_id", "left"))
-        is_closed = _is_gap("session_end", "earliest")
-        since = F.min(F.least("earliest", F.when(~is_closed, F.col("session_start"))))
-
-        (first_slot,) = stored.agg(_slot(since)).first()
-        recent = self.activity.read().where(F.col("slot") >= first_slot)
-        reopened = spread_join(recent, stored.groupBy("user_id").agg(since.alias("since")), ["user_id"])
-        rebuilt = sessionize(reopened.where(F.col("changed_at") >= F.col("since")))
-        self.sessions.upsert(stored.where(is_closed).select(SESSIONS.names).unionByName(rebuilt), number + 1)
+        """A replayed batch finds the sessions that it made, and rebuilds them as they are."""
+        arrived = self.activity.append(batch, number).select("user_id", "slot")
+        nearby = arrived.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))).distinct()
+        spanned = F.explode(F.sequence(_slot("session_start"), _slot("session_end")))
+        stored = self._stored()
+        within_reach = stored.where(F.col("day").isin(_days_of(nearby))).withColumn("slot", spanned)
+        touched = within_reach.join(nearby, ["user_id", "slot"], "left_semi")
+        with cached(touched.select("user_id", "session_start", "session_end").distinct()) as reopened:
+            slots = reopened.select("user_id", spanned.alias("slot")).union(arrived).distinct()
+            if not (days := _days_of(slots)):
+                return
+            on_those_days = F.col("day").isin(days)
+            rebuilt = sessionize(self.activity.read().where(on_those_days).join(slots, ["user_id", "slot"], "left_semi"))
+            own_days = F.sequence(period_number("session_start", DAY), period_number("session_end", DAY))
+            staying = stored.where(on_those_days).join(reopened, ["user_id", "session_start"], "left_anti")
+            rows = staying.unionByName(rebuilt.withColumn("day", F.explode(own_days)))
+            replace_partitions(rows.hint("rebalance", "day"), self.path("sessions"), "day", map(str, days))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self._stored().where(F.col("day") == period_number("session_start", DAY)).select(SESSIONS.names)
+
+    def _stored(self) -> DataFrame:
+        recover(self.spark, self.path("sessions"))
+        return read_parquet(self.spark, self.path("sessions"), SESSIONS_BY_DAY)
+
+
+def _days_of(slots: DataFrame) -> list[int]:
+    """The calendar bounds what is fetched here."""
+    return [row[0] for row in slots.select(F.floor(F.col("slot") / (DAY // SESSION_GAP))).distinct().collect()]
 
 
 def _slot(instant: ColumnOrName) -> Column:

@@ -6,17 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from reviewlake.changes.features import diff_features, refreshed_features
+from reviewlake.changes import jobs
+from reviewlake.changes.delivery import ChangingLakehouse
 from reviewlake.changes.feed import deciding_changes
 from reviewlake.changes.history import version_history
 from reviewlake.changes.months import MonthlyReviews
 from reviewlake.changes.store import ReviewStore
 from reviewlake.inputs import Inputs
 from reviewlake.operators.cleaning import clean_reviews
+from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.schemas import RAW_REVIEWS, REVIEW_CHANGES
-from reviewlake.scratch import materialize
-from tests.samples import FEED_START, Review, change, messy_tables
-from tests.support import assert_matches_sql, assert_rows, failing, files_in, table
+from reviewlake.sources.folders import write_parquet
+from tests.samples import FEED_START, Book, Review, change, messy_tables, write_tables
+from tests.support import assert_matches_sql, assert_rows, data_files, failing, files_in, table
 
 
 def clean(spark, *reviews):
@@ -39,7 +41,7 @@ def test_late_and_repeated_changes_neither_override_nor_revive(spark, tmp_path):
     for batch in (newer, older, newer):
         store.merge(batch)
         assert_rows(store.reviews().select("review_id", "rating", "last_change_id"), [("b", 1, 6), ("c", 4, None)])
-    assert store.table.written_in(2).isEmpty() and store.table.written_in(3).isEmpty()
+    assert store.table.version() == 1
 
     with pytest.raises(Exception, match="made to fail"):
         store.merge(failing(feed(spark, change(10, "delete", 30, Review("b")))))
@@ -57,14 +59,49 @@ def test_the_split_into_batches_does_not_matter(spark, messy_dir, tmp_path):
     assert_matches_sql(store.reviews(), "upsert_reviews", messy_dir)
 
 
-def test_features_follow_the_store_batch_by_batch_and_refreshing_again_changes_nothing(spark, messy_dir, tmp_path):
-    inputs = Inputs(spark, messy_dir)
-    store, features = ReviewStore(spark, str(tmp_path / "store")).start_from(inputs.clean), materialize(inputs.features)
-    for batch in ("change_id >= 200", "change_id < 200"):
-        store.merge(inputs.changes.where(batch))
-        features = materialize(refreshed_features(features, store.changed(), inputs.lead_credits))
-    assert_matches_sql(features, "refresh_features", messy_dir)
-    assert diff_features(features, refreshed_features(features, store.changed(), inputs.lead_credits)).isEmpty()
+CATALOG = {"books": [Book(f"b{n}", "Title", "eng", "a1") for n in range(8)], "authors": [("a1", "Ada Reed")]}
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "fmt"),
+    [
+        (jobs.upsert_reviews, "silver/reviews", "parquet"),
+        (jobs.refresh_features, "gold/features_v1", "orc"),
+        (jobs.rewrite_changed_months, "silver/reviews_by_month", "parquet"),
+    ],
+)
+def test_a_later_delivery_of_older_changes_leaves_the_plain_folder_as_it_is(spark, tmp_path, job, folder, fmt):
+    newer = [change(5, "delete", 10, Review("a")), change(6, "edit", 10, Review("b", rating="5"))]
+    older = [change(1, "edit", 5, Review("a")), change(2, "edit", 5, Review("b", rating="1"))]
+    root, stored = tmp_path / "root", []
+    Lakehouse(spark, str(root), "orc").store_gold("other", spark.range(1))
+    for number, delivery in enumerate([newer, older, []]):
+        data = write_tables(tmp_path / str(number), reviews=[*map(Review, "abc")], review_changes=delivery, **CATALOG)
+        job(spark, data, str(root))
+        assert_rows(spark.read.load(str(root / folder), fmt).select("review_id", "rating"), [("b", 5), ("c", 4)])
+        stored.append(files_in(root))
+    assert stored[0] == stored[1] == stored[2]
+
+
+def test_a_small_delivery_rewrites_only_its_files_and_a_table_left_behind_catches_up(spark, tmp_path, monkeypatch):
+    reviews = [Review(f"r{number}", f"b{number % 8}") for number in range(64)]
+    changes = [change(1, "edit", 0, Review("r0", "b1", rating="1"))]
+    data = write_tables(tmp_path / "data", reviews=reviews, review_changes=changes, **CATALOG)
+    inputs, lake = Inputs(spark, data), Lakehouse(spark, str(tmp_path / "root"))
+    target = ChangingLakehouse(lake, inputs)
+    write_parquet(inputs.clean.selectExpr("*", "bigint(NULL) AS last_change_id").repartition(4), target.reviews.path)
+    lake.store_gold("features_v1", inputs.features.repartitionByRange(4, "book_id"))
+    before = {dataset.path: data_files(dataset.path) for dataset in (target.reviews, target.features)}
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
+        patch.setattr("reviewlake.changes.delivery.refreshed_features", lambda rows, *_: failing(rows))
+        target.deliver(inputs.changes)
+    assert_matches_sql(spark.read.parquet(target.reviews.path), "upsert_reviews", data)
+    assert_matches_sql(spark.read.parquet(target.features.path), "build_features", data)
+
+    target.deliver(feed(spark))
+    assert_matches_sql(spark.read.parquet(target.features.path), "refresh_features", data)
+    assert [len(names & data_files(path)) for path, names in before.items()] == [3, 3]
 
 
 def test_history_skips_what_alters_nothing_within_and_across_slices(spark):

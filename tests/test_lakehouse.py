@@ -10,12 +10,12 @@ import pytest
 from reviewlake import cli
 from reviewlake.plans import jobs
 from reviewlake.plans.lakehouse import Lakehouse, VerificationError
-from reviewlake.plans.run import STAGES, run_lakehouse
+from reviewlake.plans.run import STAGES, reopen_lakehouse, run_lakehouse
 from reviewlake.registry import JOBS
 from reviewlake.schemas import RAW_REVIEWS, SchemaError
 from reviewlake.session import settings
 from reviewlake.sources.folders import write_parquet
-from tests.samples import BOOKS, EDGE_AUTHORS, EDGE_BOOKS, EDGE_REVIEWS, Review, write_tables
+from tests.samples import BOOKS, EDGE_AUTHORS, EDGE_BOOKS, EDGE_REVIEWS, Review, change, write_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, files_in, plan_of, rows_of, run_sql, table
 
 # Raw reviews and their empty texts, then the rows of every layer from the silver reviews to the features.
@@ -73,6 +73,12 @@ def test_a_half_written_folder_is_not_taken_for_a_finished_one(spark, root):
     assert_rows(run_lakehouse(spark, root).summary(), SUMMARY)
 
 
+def test_the_rehearsed_restart_stops_with_gold_files_that_are_not_committed(spark, messy_dir, tmp_path):
+    assert_matches_sql(jobs.restart_lakehouse(spark, messy_dir, str(tmp_path)), "restart_lakehouse", messy_dir)
+    assert list(tmp_path.glob("gold/_staging/curated_reviews/*/part-*"))
+    assert len(list(tmp_path.glob("_runs/*"))) == 1
+
+
 def test_a_crash_right_after_cleaning_keeps_the_raw_profile(spark, root, monkeypatch):
     def clean_and_crash(lake):
         lake.clean()
@@ -149,3 +155,23 @@ def test_command_line(spark, root, messy_dir, capsys):
         assert "the valid twin row" in capsys.readouterr().out
         with pytest.raises(SystemExit):
             cli.main(["run", "book_metrics", messy_dir, "--root", root])
+
+
+def test_reports_and_a_later_session_see_delivered_changes(spark, root, tmp_path, capsys):
+    with pytest.raises(FileNotFoundError, match="no finished gold"):
+        reopen_lakehouse(spark, root)
+    lake = run_lakehouse(spark, root, "orc")
+    spark.sql(f"DROP TABLE {lake.table('curated_reviews')}")
+    changes = [change(1, "create", 0, Review("new", rating="1")), change(2, "delete", 0, Review("r03"))]
+    feed = f"{write_tables(tmp_path / 'feed', review_changes=changes)}/review_changes.parquet"
+    counts = "SELECT concat_ws('/', count(*), (SELECT count(*) FROM curated_reviews), min(rating)) FROM features_v1"
+
+    time_zone = "spark.sql.session.timeZone"
+    with settings(spark, {time_zone: spark.conf.get(time_zone)}):
+        cli.main(["sql", root, f"{counts} WHERE book_id = 'b1'"])
+        assert "2/12/4" in capsys.readouterr().out
+        cli.main(["update", root, feed])
+        gold = files_in(f"{root}/gold")
+        cli.main(["sql", root, f"{counts} WHERE book_id = 'b1'"])
+        assert "3/12/1" in capsys.readouterr().out and files_in(f"{root}/gold") == gold
+    assert_rows(JOBS["reviews_per_book"](spark, root).where("book_id < 'b3'"), [("b1", 3), ("b2", 2)])

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and after a crash in the middle of a batch."""
 
+import json
 import os
 import random
 from collections import Counter
@@ -11,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 from reviewlake.inputs import Inputs
 from reviewlake.registry import STREAMS
 from reviewlake.schemas import REVIEW_CHANGES
+from reviewlake.scratch import shared_folder
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.layers import CleanReviewStream
 from reviewlake.streaming.sessions import ReaderSessionStream
 from tests.samples import Review, change, messy_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_matches_sql, assert_rows, data_files, rows_of, run_sql
 
 FEED_STREAMS = [name for name in STREAMS if name != "stream_bronze_to_clean"]
 
@@ -102,7 +104,34 @@ def test_json_files_give_the_batch_survivors_and_each_malformed_line_once(spark,
     stream = CleanReviewStream(spark, root)
     stream.catch_up(str(inbox), files_per_batch=1)
 
-    assert stream.reviews.version() == 3
-    assert_matches_sql(stream.result(), "stream_bronze_to_clean", messy_dir)
+    assert_matches_sql(spark.read.parquet(stream.reviews.path), "stream_bronze_to_clean", messy_dir)
     malformed = run_sql("SELECT malformed_line FROM ${read_reviews_json} WHERE malformed_line IS NOT NULL", messy_dir)
     assert Counter(rows_of(stream.quarantine.read().select("malformed_line"))) == Counter(malformed.fetchall())
+
+
+def test_new_reviews_add_files_and_a_lesser_copy_replaces_only_its_own(spark, tmp_path, inbox):
+    stream, seen = CleanReviewStream(spark, str(tmp_path / "stream")), []
+    steps = [("a", 4, {"a": 4}), ("b", 4, {"a": 4, "b": 4}), ("b", 5, {"a": 4, "b": 4}), ("b", 2, {"a": 4, "b": 2})]
+    for number, (review_id, rating, expected) in enumerate(steps):
+        (inbox / f"{number}.json").write_text(json.dumps(Review(review_id, rating=rating)._asdict()))
+        stream.catch_up(str(inbox))
+        assert_rows(spark.read.parquet(stream.reviews.path).select("review_id", "rating"), expected.items())
+        seen.append(data_files(stream.reviews.path))
+    assert seen[0] < seen[1] == seen[2] and seen[2] & seen[3] == seen[0]
+
+
+def test_a_batch_touches_only_the_days_of_its_sessions_and_leaves_no_scratch(spark, tmp_path, inbox):
+    day, stream = 1440, ReaderSessionStream(spark, str(tmp_path / "stream"))
+    minutes = [600, 2 * day + 600, *range(4 * day - 30, 5 * day + 31, 30)]
+    land(inbox, [change(minute, "edit", minute, Review("a")) for minute in minutes])
+    stream.catch_up(str(inbox))
+    scratch = shared_folder(spark).removeprefix("file:")
+    before, scratch_before = data_files(stream.path("sessions")), os.listdir(scratch)
+    _, quiet_day, *_ = sorted((tmp_path / "stream" / "activity").rglob("part-*"))
+    quiet_day.write_text("made up to fail any scan of this day")
+
+    land(inbox, [change(minute, "edit", minute, Review("b", "b2")) for minute in (630, 5 * day + 60)])
+    stream.catch_up(str(inbox))
+    assert_rows(stream.result().select("change_count", "book_count"), [(2, 2), (1, 1), (52, 2)])
+    assert before & data_files(stream.path("sessions")) == {sorted(before)[1]}
+    assert os.listdir(scratch) == scratch_before
