@@ -3,7 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from reviewlake.operators.skew import ROWS_PER_SPLIT_SETTING
 from reviewlake.plans import steps
 from reviewlake.registry import JOBS
 from reviewlake.session import settings
@@ -19,8 +21,13 @@ CASES = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(df):
+    plan = plan_of(df)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+
+
 def check_job(spark, name, folder, overrides):
-    session = spark.newSession()
+    session, folder = spark.newSession(), folder or data_dir("sf0.01")
     with settings(session, overrides):
         result = JOBS[name](session, folder)
         if has_sql(name):
@@ -28,18 +35,31 @@ def check_job(spark, name, folder, overrides):
         else:
             assert result.collect() == []
             assert "void" not in dict(result.dtypes).values()
-        plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_scalable(result)
+
+
+def guarded(store):
+    """``store``, which first inspects the plan that it is about to run if the tables are treated as huge."""
+
+    def inspect_and_store(df):
+        if df.sparkSession.conf.get(ROWS_PER_SPLIT_SETTING, None):
+            assert_scalable(df)
+        return store(df)
+
+    return inspect_and_store
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, messy_dir, empty_dir):
     """The selected cases, running a few at a time: a job on so little data leaves most cores idle."""
-    folders = {"sample": data_dir("sf0.01"), "messy": messy_dir, "empty": empty_dir}
+    folders = {"sample": None, "messy": messy_dir, "empty": empty_dir}
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {(kind, name): pool.submit(check_job, spark, name, folders[kind], SETTINGS[kind]) for kind, name in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(guarded(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "checkpoint", guarded(DataFrame.checkpoint))
+        yield {(kind, job): pool.submit(check_job, spark, job, folders[kind], SETTINGS[kind]) for kind, job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
