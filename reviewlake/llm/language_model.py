@@ -1,11 +1,10 @@
 """Scoring documents with an n-gram model that is learned from the corpus itself and keeps every n-gram.
 
 Such a model outgrows any machine, so it is never put together. Documents are stored in blocks of a few megabytes.
-Each block sends its distinct n-grams, with their counts in its training texts, to shards chosen by hash, and gets the
-totals of the corpus back. From these it builds the part of the backoff automaton that its texts reach, and walks it.
+Each block reports its distinct n-grams with their counts in its training texts, and gets the totals of the corpus back
+(see ``key_totals``). From these it builds the part of the backoff automaton that its texts reach, and walks it.
 
-A block names an n-gram once however often it occurs, so no key is hot. N-grams travel as sorted arrays of 63-bit
-hashes, at about six bytes each; among n different ones, a given one shares its hash with a chance of n in 2**63.
+N-grams travel as 63-bit hashes. Among n different ones, a given one shares its hash with a chance of n in 2**63.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +12,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +19,10 @@ from pyspark.sql import types as T
 from reviewlake.functions import ColumnOrName, as_column
 from reviewlake.llm.automaton import START, Automaton, NGrams
 from reviewlake.llm.batches import BLOCK_BYTES, block_slices, prepare_workers, whole_text
+from reviewlake.llm.key_totals import FAN_OUT, REQUESTS, Hop, plan_hops, read_totals, replies_to
 from reviewlake.scratch import materialize
 
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-_REQUESTS = "shard bigint, block bigint, keys binary, uses binary"
-_ANSWERS = "shard bigint, block bigint, counts binary, tokens bigint, words bigint"
 
 
 def score_with_ngrams(
@@ -36,6 +33,7 @@ def score_with_ngrams(
     order: int = 2,
     smoothing: float = 60.0,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The columns ``keep`` of every row, with its whole text's scores under a model of all rows with ``is_training``.
 
@@ -43,25 +41,25 @@ def score_with_ngrams(
     ``n_known`` occur among the ``train_tokens``. ``score`` is its log10 probability under the ``Automaton``, and
     ``base_score`` that under the automaton's root alone. A null or empty text is just the end mark. A null
     ``is_training`` is false, and without training rows all scores are 0. Repeated rows stay and each counts. Kept
-    columns with the names of the results are replaced. ``block_bytes`` affects no result.
+    columns with the names of the results are replaced. ``block_bytes`` and ``fan_out`` affect no result.
     """
-    if order < 1 or smoothing <= 0:
-        raise ValueError("The order and the smoothing must be positive")
+    if order < 1 or smoothing <= 0 or fan_out < 2:
+        raise ValueError("The order and the smoothing must be positive, and the fan-out at least 2")
     prepare_workers(docs.sparkSession)
     training = F.coalesce(as_column(is_training), F.lit(False))
     rows = docs.select(F.struct(*keep).alias("kept"), training.alias("training"), whole_text(text).alias("text"))
     blocks = rows.mapInArrow(lambda batches: _stored_blocks(batches, block_bytes), "rows binary")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    shards = blocks.count()
+    first_hop, *further_hops = plan_hops(blocks.count(), fan_out)
 
-    requests = blocks.mapInArrow(lambda batches: _requests(batches, order, shards), _REQUESTS)
-    answers = materialize(requests.groupBy("shard").applyInArrow(_answers, _ANSWERS))
-    tokens, words = (total or 0 for total in answers.agg(F.sum("tokens"), F.sum("words")).first())
+    requests = blocks.mapInArrow(lambda batches: _requests(batches, order, first_hop), REQUESTS)
+    replies = materialize(replies_to(requests, further_hops))
+    tokens, words = (total or 0 for total in replies.agg(F.sum("odd_total"), F.sum("odd_keys")).first())
 
-    def score_block(block: pa.Table, block_answers: pa.Table) -> pa.Table:
+    def score_block(block: pa.Table, own_replies: pa.Table) -> pa.Table:
         kept, ngrams = _opened(block["rows"][0], order)
         counts = np.empty(len(ngrams.keys), np.int64)
-        counts[np.argsort(ngrams.keys)] = np.concatenate([*map(_unpacked, block_answers.sort_by("shard")["counts"])])
+        counts[np.argsort(ngrams.keys)] = read_totals(own_replies)
         weights = Automaton(ngrams, counts, tokens + words + 1, smoothing).traverse(ngrams.tokens)
         is_token, seen = ngrams.tokens != START, counts[ngrams.tokens]
 
@@ -80,7 +78,7 @@ def score_with_ngrams(
         )
 
     scores = T.StructType.fromDDL(_SCORES)
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    paired = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
     scored = paired.applyInArrow(score_block, T.StructType([rows.schema["kept"], *scores]))
     carried = [name for name in rows.schema["kept"].dataType.names if name.lower() not in scores.names]
     return scored.select(*[F.col("kept")[name].alias(name) for name in carried], *scores.names)
@@ -101,48 +99,9 @@ def _opened(stored: pa.BinaryScalar, order: int) -> tuple[pa.Array, NGrams]:
     return rows["kept"], NGrams.of(rows["text"], rows["training"].to_numpy(zero_copy_only=False), order)
 
 
-def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """A row for each block and shard. Shards are ranges of keys, so a row holds the small gaps between sorted keys."""
+def _requests(batches: Iterator[pa.RecordBatch], order: int, hop: Hop) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, stored in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
             _, ngrams = _opened(stored, order)
             by_key = np.argsort(ngrams.keys)
-            keys, uses = ngrams.keys[by_key], ngrams.uses[by_key]
-            shard = ((keys >> 32) * shards >> 32).view(np.int64)
-            firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-            yield pa.record_batch(
-                {
-                    "shard": shard[firsts],
-                    "block": np.full(len(firsts), block),
-                    "keys": [_packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, firsts[1:])],
-                    "uses": [_packed(part) for part in np.split(uses, firsts[1:])],
-                }
-            )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """The corpus count of every key of every request. The first row also has the shard's tokens and distinct tokens."""
-    asked = [np.cumsum(_unpacked(gaps)) for gaps in requests["keys"]]
-    keys, key_at = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(key_at, np.concatenate([*map(_unpacked, requests["uses"])])).astype(np.int64)
-    replies = np.split(totals[key_at], np.cumsum([len(part) for part in asked])[:-1])
-    token_totals, is_first = totals[keys & 1 == 1], np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "block": requests["block"],
-            "counts": [_packed(reply) for reply in replies],
-            "tokens": is_first * token_totals.sum(),
-            "words": is_first * np.count_nonzero(token_totals),
-        }
-    )
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed with the bytes of equal significance together."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+            yield hop.requests(block, ngrams.keys[by_key], ngrams.uses[by_key])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm import jobs
 from reviewlake.llm.automaton import END, START, Automaton, NGrams
+from reviewlake.llm.key_totals import plan_hops
 from reviewlake.llm.language_model import score_with_ngrams
 from tests.llm.corpus import ODD_TEXTS, prose, texts_table, words_of
 from tests.support import assert_rows, data_dir, table
@@ -29,7 +30,8 @@ def plain_scores(texts, trains, order, smoothing):
         if not context:
             return (seen[(), word] + 1) / total
         shorter = smoothing / (smoothing + math.sqrt(contexts[context]))
-        return (1 - shorter) * seen[context, word] / max(contexts[context], 1) + shorter * probability(context[1:], word)
+        frequency = seen[context, word] / max(contexts[context], 1)
+        return (1 - shorter) * frequency + shorter * probability(context[1:], word)
 
     for key, own in enumerate(map(events, texts)):
         base = sum(math.log10(probability((), word)) for _, word in own)
@@ -37,12 +39,12 @@ def plain_scores(texts, trains, order, smoothing):
         yield key, len(own), sum(seen[(), word] > 0 for _, word in own), len(taught), base, score
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 2000), (2, 10**7), (3, 2000), (4, 500)])
-def test_scores_follow_the_definition_however_the_corpus_is_cut(spark, order, block_bytes):
+@pytest.mark.parametrize(("order", "block_bytes", "fan_out"), [(1, 900, 99), (2, 10**7, 99), (3, 2000, 6), (4, 500, 4)])
+def test_scores_follow_the_definition_however_the_corpus_is_cut(spark, order, block_bytes, fan_out):
     texts = [*ODD_TEXTS, *ODD_TEXTS[:-1], *(prose(seed % 20) for seed in range(40)), prose(1, 50, "south")]
     trains = [(True, False, True, None)[key % 4] for key in range(len(texts))]
     docs = table(spark, zip(range(len(texts)), texts, trains, strict=True), "doc_id bigint, text string, used boolean")
-    result = score_with_ngrams(docs, "used", order=order, smoothing=2, block_bytes=block_bytes)
+    result = score_with_ngrams(docs, "used", order=order, smoothing=2, block_bytes=block_bytes, fan_out=fan_out)
     assert_rows(result, plain_scores(texts, trains, order, 2))
 
 
@@ -51,7 +53,13 @@ def test_every_state_gives_a_distribution():
     words = range(END, ngrams.levels[0].stop)
     automaton = Automaton(ngrams, ngrams.uses, root_total=11 + 4 + 1, smoothing=1)
     for context in [(), *((first, second) for first in words[1:] for second in words[1:])]:
-        assert sum(10 ** automaton.traverse(np.array([START, *context, word]))[-1] for word in words) == pytest.approx(1)
+        weights = [automaton.traverse(np.array([START, *context, word]))[-1] for word in words]
+        assert sum(10**weight for weight in weights) == pytest.approx(1)
+
+
+def test_a_huge_corpus_takes_one_more_hop_with_as_many_receivers_as_blocks():
+    assert [plan_hops(blocks) for blocks in (0, 8192)] == [[(1, 1)], [(1, 8192)]]
+    assert plan_hops(20_000_000) == [(2442, 8191), (1, 2442 * 8191)]
 
 
 def test_no_training_rows_repeated_rows_and_clashing_columns(spark):
