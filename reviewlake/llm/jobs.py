@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import fenced
 from reviewlake.llm import bpe
+from reviewlake.llm.fingerprints import digest
 from reviewlake.llm.host_quality import judge_by_host
 from reviewlake.llm.language_id import fit_language_identifier, identify_languages
 from reviewlake.llm.language_model import score_with_ngrams
@@ -40,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores) if 1 < estimated_bytes(table) / _LEAST_SPLIT_BYTES < cores else table
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quartile bucket digest, by which edited copies of it can be recognized."""
+    return read_table(spark, data_dir, "documents").select("doc_id", digest("text").alias("fingerprint"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A fifth of them is held out of training, to measure it on."""
     docs = _documents(spark, data_dir, folds=5, held_out=0)
@@ -96,7 +102,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
+    """The place of every piece of every document in as few training sequences as can be found."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
@@ -113,3 +119,16 @@ def _documents(spark: SparkSession, data_dir: str, folds: int, held_out: int) ->
 
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+JOBS = (
+    document_fingerprints,
+    document_languages,
+    url_verdicts,
+    duplicate_groups,
+    document_likelihoods,
+    token_digests,
+    rule_verdicts,
+    quality_scores,
+    packed_documents,
+)

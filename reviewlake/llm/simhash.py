@@ -75,8 +75,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     tag, place = spare_name(), spare_name()
     values = [docs[index] for index, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind]
-    identity = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(*values).alias("hash"))
-    tagged = docs.withColumn(tag, identity)
+    identity = F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(*values).alias("hash")
+    tagged = docs.withColumn(tag, F.struct(*identity))
     groups = near_duplicate_groups(tagged.select(tag, text), tag, text, **options)
     survivors = groups.select(F.col("component_id").alias(tag)).distinct()
     once = tagged.withColumn(place, F.row_number().over(Window.partitionBy(tag).orderBy(key))).where(F.col(place) == 1)
@@ -84,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS) -> DataFrame:
-    """The pairs ``low``, ``high`` of the distinct values of ``fingerprint`` that differ in at most ``max_distance`` bits.
+    """The pairs ``low``, ``high`` of a table of distinct ``fingerprint`` that are within ``max_distance`` bits.
 
     Of two points in range, one has at least as many bits set as the other, so at least half of its way there leads
     down. It walks that half, the other walks the rest in any direction, and they meet in a cell. More ``segments``
@@ -111,7 +111,7 @@ def _bit_counts(name: str, width: int) -> list[Column]:
 
 
 def _walk(points: DataFrame, steps: int, directions: list[int], width: int) -> DataFrame:
-    """A row for every ``cell`` within so many steps of each point. A cell holds its counts in fields of ``width`` bits."""
+    """A row for every ``cell`` within so many steps of each point. A cell holds each count in ``width`` bits."""
     moves = [(0, 0), *((shift, direction) for shift in range(0, 64, width) for direction in directions)]
     choices = F.array(*[F.struct(*map(F.lit, (number, *move))) for number, move in enumerate(moves)])
     cell, shift = F.col("cell"), F.col("shift")

@@ -149,9 +149,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     """The name and the verdict of the rule for the row's ``host`` and ``path``, or null."""
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"Unknown verdicts: {sorted(unknown)}")
-    dotted, path = F.concat(F.lit("."), "host"), F.col("path")
-    fitting = [
-        F.when(dotted.endswith(f".{rule.host}") & path.startswith(rule.path), F.lit([rule.host + rule.path, rule.verdict]))
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+
+    def if_it_fits(rule: Rule) -> Column:
+        fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
+        return F.when(fits, F.lit([rule.host + rule.path, rule.verdict]))
+
+    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+    return F.coalesce(*map(if_it_fits, longest_first), F.lit(None).cast("array<string>"))

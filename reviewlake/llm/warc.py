@@ -54,7 +54,7 @@ def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
 
 
 def header_of(fields: Mapping[str, Column], block: ColumnOrName) -> Column:
-    """A record's header from its ``fields`` and its block's length. Null fields are left out, and none can break a line."""
+    """A header from the ``fields`` and the block's length. Null fields are left out, and none can break a line."""
     fields = {**fields, "Content-Length": F.length(block)}
     lines = [F.concat(F.lit(f"{name}: "), F.regexp_replace(value, "[\r\n]", " ")) for name, value in fields.items()]
     return F.concat_ws("\r\n", F.lit(VERSION), *lines)

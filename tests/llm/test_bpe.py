@@ -1,7 +1,7 @@
 """Byte-pair encoding against tiktoken, and the round trip through decoding."""
 
-import hashlib
 import struct
+from hashlib import sha256
 from itertools import product
 
 import pytest
@@ -23,7 +23,7 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist()) if token}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def assert_round_trip(spark, vocabulary, texts):
@@ -67,7 +67,7 @@ def test_unknown_ids_decode_to_null(spark):
 def test_sample_documents(spark, vocabulary):
     docs, encode = sample_table("documents"), library_encoder(vocabulary)
     expected = [
-        (key, len(ids), *(hashlib.sha256(part).hexdigest() for part in (struct.pack(f"<{len(ids)}I", *ids), text.encode())))
+        (key, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(text.encode()).hexdigest())
         for key, text, ids in zip(docs.doc_id, docs.text, map(encode, docs.text), strict=True)
     ]
     assert_rows(jobs.token_digests(spark, data_dir("sf0.01")), expected)

@@ -49,6 +49,7 @@ def test_likeness_falls_with_the_size_of_an_edit_wherever_it_is(spark):
     text, other = prose(1, 400), prose(2, 400, "south")
     edits = [text, text[:-100] + other[:100], other[:900] + text[900:], other]
     pairs = table(spark, [(text, edit) for edit in edits] + [("ab", "xy")], "a string, b string")
-    same, close, further, unrelated, short = (row[0] for row in rows_of(pairs.select(likeness(digest("a"), digest("b")))))
+    scores = rows_of(pairs.select(likeness(digest("a"), digest("b"))))
+    same, close, further, unrelated, short = (row[0] for row in scores)
     assert 1 == same > close > further > unrelated >= 0
     assert short < 0.2

@@ -67,7 +67,8 @@ def test_the_prior_recovers_the_distribution_that_the_rates_came_from(spark):
 
 
 @pytest.mark.parametrize(
-    ("hosts", "prior"), [([], (1, 1)), ([(1, 4)], (50, 150)), ([(0, 3), (0, 9)], (0, 200)), ([(0, 1), (1, 1)], (100, 100))]
+    ("hosts", "prior"),
+    [([], (1, 1)), ([(1, 4)], (50, 150)), ([(0, 3), (0, 9)], (0, 200)), ([(0, 1), (1, 1)], (100, 100))],
 )
 def test_the_prior_where_hosts_show_no_spread(spark, hosts, prior):
     assert beta_prior(table(spark, hosts, COUNTS)) == prior

@@ -5,22 +5,13 @@ import zlib
 import pytest
 
 from reviewlake.llm import jobs
+from reviewlake.llm.__main__ import main
+from reviewlake.session import settings
 from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
 from tests.support import assert_rows, rows_of
 
-JOBS = [
-    jobs.document_languages,
-    jobs.url_verdicts,
-    jobs.duplicate_groups,
-    jobs.document_likelihoods,
-    jobs.token_digests,
-    jobs.rule_verdicts,
-    jobs.quality_scores,
-    jobs.packed_documents,
-]
 
-
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_null_and_repeated_rows_each_get_a_result_and_no_rows_get_none(spark, tmp_path, job):
     documents = [(key, text, "north", None, 0) for key, text in enumerate(ODD_TEXTS[:-1])] * 2 + [(None,) * 5] * 2
     pages = [(key, text, None) for key, text, *_ in documents]
@@ -32,9 +23,16 @@ def test_null_and_repeated_rows_each_get_a_result_and_no_rows_get_none(spark, tm
 
 @pytest.mark.parametrize(("job", "folds", "held_out"), [(jobs.document_languages, 5, 0), (jobs.quality_scores, 3, 1)])
 def test_held_out_answers_do_not_reach_the_predictions(spark, tmp_path, job, folds, held_out):
-    results = []
+    texts, results = [prose(key, 20, ("north", "south")[key % 2]) for key in range(40)], []
     for flip in (0, 1):
         answers = {key: (key + flip * (zlib.crc32(str(key).encode()) % folds == held_out)) % 2 for key in range(40)}
-        documents = [(key, prose(key, 20, ("north", "south")[key % 2]), str(answers[key]), str(flip), 0) for key in answers]
+        documents = [(key, text, str(answers[key]), str(flip), 0) for key, text in enumerate(texts)]
         results.append(job(spark, write_corpus(tmp_path / str(flip), documents, answers.items())))
     assert_rows(*results)
+
+
+def test_command_line(spark, tmp_path):
+    time_zone, folder = "spark.sql.session.timeZone", write_corpus(tmp_path, [(7, "text", None, None, 4)])
+    with settings(spark, {time_zone: spark.conf.get(time_zone)}):
+        main(["document_fingerprints", folder, f"{folder}/out"])
+    assert_rows(spark.read.parquet(f"{folder}/out"), jobs.document_fingerprints(spark, folder))

@@ -29,7 +29,8 @@ def loads_of(placed, capacity):
 
 
 def test_large_items_are_matched_and_small_ones_take_the_tightest_gap():
-    assert pack_lengths([5, 9, 7, 5, 6, 1, 3, 4], 12) == [(2, 6), (0, 0), (1, 0), (1, 7), (2, 0), (2, 11), (0, 9), (3, 0)]
+    places = pack_lengths([5, 9, 7, 5, 6, 1, 3, 4], 12)
+    assert places == [(2, 6), (0, 0), (1, 0), (1, 7), (2, 0), (2, 11), (0, 9), (3, 0)]
     assert pack_lengths([], 12) == []
     with pytest.raises(ValueError, match="between 0 and 12"):
         pack_lengths([13], 12)

@@ -38,7 +38,7 @@ def test_fingerprints_of_odd_texts(spark, size):
 def test_the_range_join_misses_no_pair(spark, distance, segments):
     chance = random.Random(distance)
     centres, bits = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(4))], [0, 1, 2, 3, 30, 31, 32, 61, 62, 63]
-    values = {c ^ sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 4))) for c in centres for _ in range(60)}
+    values = {centre ^ sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 4))) for centre in centres * 60}
     signed = sorted((value + 2**63) % 2**64 - 2**63 for value in values)
     expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
     assert_rows(close_pairs(table(spark, zip(signed), "fingerprint bigint"), distance, segments), expected)
