@@ -25,7 +25,7 @@ CURRENT_REVIEWS = record(**field_types(CLEAN_REVIEWS), last_change_id=BIGINT)
 
 
 class ChangingLakehouse:
-    """The tables of ``lake`` as targets for changes. ``catalog`` has the books and authors that its gold was built from."""
+    """The tables of ``lake`` as targets for changes. ``catalog`` has the books and authors behind its gold."""
 
     def __init__(self, lake: Lakehouse, catalog: Inputs):
         self.lake, self.catalog = lake, catalog
@@ -82,7 +82,8 @@ class ChangingLakehouse:
     def _update_features(self, decided: DataFrame) -> None:
         left = matching(self.features.read().select("review_id", "book_id"), decided, "review_id")
         books = left.select("book_id").union(decided.select("book_id"))
-        self.features.rewrite(books, "book_id", lambda rows: refreshed_features(rows, decided, self.catalog.lead_credits))
+        credits = self.catalog.lead_credits
+        self.features.rewrite(books, "book_id", lambda rows: refreshed_features(rows, decided, credits))
         if self.lake.has_table("features_v1"):
             self.lake.spark.catalog.refreshTable(self.lake.table("features_v1"))
 

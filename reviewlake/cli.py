@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("changes", help="Parquet file or folder with rows of the change feed")
     update.add_argument("--database", help="catalog database of the published table")
 
-    sql = commands.add_parser("sql", help="query the tables curated_reviews and features_v1 of the lakehouse under ROOT")
+    sql = commands.add_parser("sql", help="query curated_reviews and features_v1 of the lakehouse under ROOT")
     sql.set_defaults(command=_query)
     sql.add_argument("root")
     sql.add_argument("statement")

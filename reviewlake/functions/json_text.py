@@ -60,7 +60,7 @@ def member_types(line: Column) -> Column:
             last, lambda entry: F.struct(entry["key"].alias("field_name"), _type_of(entry["value"]).alias("json_type"))
         )
 
-    return F.when(_parse_strictly(line, record(any=STRING)).isNotNull(), _once(members, last_of_each_name))
+    return F.when(_is_object(line), _once(members, last_of_each_name))
 
 
 def _type_of(value: Column) -> Column:
@@ -128,7 +128,8 @@ def _parse_verbatim(line: Column, schema: T.StructType) -> Column:
 
     def to_record(written: Column) -> Column:
         def unless_a_value_was_lost(row: Column) -> Column:
-            return F.when(all_of(written[n].isNull() | row[name].isNotNull() for n, name in enumerate(schema.names)), row)
+            kept = [written[n].isNull() | row[name].isNotNull() for n, name in enumerate(schema.names)]
+            return F.when(all_of(kept), row)
 
         converted = [_converted(written[n], field.dataType).alias(field.name) for n, field in enumerate(schema)]
         return _once(F.struct(*converted), unless_a_value_was_lost)

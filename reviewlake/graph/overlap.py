@@ -147,7 +147,8 @@ def _pairs_through_bulk_readers(books: DataFrame, best: DataFrame, count: int, t
     tiling = F.broadcast(_census(books, count).select(*_BIT_PAIR, tiles))
 
     def tiled(side: DataFrame, mask: str, own: str, every: str) -> DataFrame:
-        keyed = _with_bit_pairs(side, mask).join(tiling, _BIT_PAIR).withColumn(own, F.pmod(F.hash(mask), F.col("tiles")))
+        keyed = _with_bit_pairs(side, mask).join(tiling, _BIT_PAIR)
+        keyed = keyed.withColumn(own, F.pmod(F.hash(mask), F.col("tiles")))
         return keyed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
 
     # Masks meet on two bits that they share, and count only on their lowest two, so that they count once.

@@ -92,7 +92,7 @@ def _person_names(records: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _lookalikes(records: DataFrame) -> DataFrame:
-    """Per spelling (``block``) that several ids have or resemble: those ids, their ``likeness`` and if it is ``exact``."""
+    """Per spelling (``block``) that several ids have or resemble: those ids, with ``likeness`` and ``exact``."""
     spelled = records.where(~is_blank("spelling") & ~is_blank("author_id")).select("author_id", "spelling")
     spelling = F.col("spelling")
     full = spelled.where(abbreviated(spelling) != spelling)

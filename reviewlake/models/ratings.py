@@ -34,11 +34,9 @@ def ratings_from_text(training: DataFrame, unrated: DataFrame, width: int = 2**1
     encoder = PipelineModel([counter, Normalizer(inputCol="counts", outputCol="features")])
     words = bare_words("review_text")
     known, unknown = (encoder.transform(reviews.withColumn("words", words)) for reviews in (training, unrated))
-    regression = LinearRegression(
-        labelCol="rating", solver="l-bfgs", maxIter=_TRAINING_STEPS, regParam=_PRIOR_REVIEWS / count, standardization=False
-    )
+    regression = LinearRegression(labelCol="rating", solver="l-bfgs", maxIter=_TRAINING_STEPS, standardization=False)
     with cached(known.select("rating", "features")) as examples:
-        model = regression.fit(examples)
+        model = regression.setRegParam(_PRIOR_REVIEWS / count).fit(examples)
     return model.transform(unknown).select(*unrated.columns, _as_rating(F.col("prediction")))
 
 

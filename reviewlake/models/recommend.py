@@ -78,7 +78,8 @@ def _companions(history: DataFrame, chart: DataFrame) -> DataFrame:
     steps = attach(neighbouring_books(history), chart.select(BOOK, "readers"), [BOOK])
     steps = attach(steps, chart.select(F.col(BOOK).alias("candidate"), "popularity"), ["candidate"])
     chance = (F.col("count") / 2 + _TRUST_READERS * F.col("popularity")) / (F.col("readers") + _TRUST_READERS)
-    listed = numbered(steps.select(BOOK, "candidate", chance.alias("chance")), [BOOK, F.desc("chance"), "candidate"], "line")
+    chances = steps.select(BOOK, "candidate", chance.alias("chance"))
+    listed = numbered(chances, [BOOK, F.desc("chance"), "candidate"], "line")
     starts = listed.groupBy(BOOK).agg((F.min("line") - 1).alias("start"))
     return attach(listed, starts, [BOOK]).withColumn("rank", F.col("line") - F.col("start")).drop("line", "start")
 

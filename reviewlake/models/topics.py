@@ -33,9 +33,9 @@ _TRAINING_STEPS = 20
 def book_topics(features: DataFrame, topics: int = 16, width: int = 2**15, seed: int = 1) -> DataFrame:
     """One row per book and ``topic``: the topic's leading words, its ``share`` in the book and whether it leads there.
 
-    The ``topics`` are numbered from 0 by falling size, and a book's shares add up to 1. Words are hashed into vectors of
-    fixed ``width``, and every step of the training draws on all books. A book whose reviews have no word at all has a
-    single row with a null topic.
+    The ``topics`` are numbered from 0 by falling size, and a book's shares add up to 1. Words are hashed into vectors
+    of fixed ``width``, and every step of the training draws on all books. A book whose reviews have no word at all has
+    a single row with a null topic.
     """
     books = ["book_id", "title", "language", "num_reviews_per_book"]
     uses = materialize(
@@ -88,8 +88,8 @@ def _documents(uses: DataFrame, words: DataFrame, width: int) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds one, but reads it from the JSON form of its fields."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), record(vector=VectorUDT()))["vector"]
+    fields = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    return F.from_json(F.to_json(F.struct(F.struct(*fields).alias("vector"))), record(vector=VectorUDT()))["vector"]
 
 
 def _learn_mixes(documents: DataFrame, names: dict[int, str], topics: int, seed: int) -> DataFrame:

@@ -36,11 +36,11 @@ def star_schema(reporting: DataFrame) -> dict[str, DataFrame]:
 
 def integrity_faults(tables: Mapping[str, DataFrame]) -> list[str]:
     """Which of the tables repeat a key or name a row that their dimension lacks, found in one job over the keys."""
-    offenders = {
-        f"repeated keys in {table}": tables[table].groupBy(keys).count().where("count > 1") for table, keys in KEYS.items()
-    }
+    offenders = {}
+    for table, keys in KEYS.items():
+        offenders[f"repeated keys in {table}"] = tables[table].groupBy(keys).count().where("count > 1")
     for table, dimension in FOREIGN_KEYS:
         used = tables[table].select(KEYS[dimension]).distinct()
-        offenders[f"keys in {table} that {dimension} lacks"] = used.join(tables[dimension], KEYS[dimension], "left_anti")
+        offenders[f"keys of {table} not in {dimension}"] = used.join(tables[dimension], KEYS[dimension], "left_anti")
     faults = stack({fault: rows.select() for fault, rows in offenders.items()}, "fault").distinct()
     return sorted(row.fault for row in faults.collect())

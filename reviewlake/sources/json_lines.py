@@ -84,12 +84,14 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str, schema: T.St
     Each stored row names its export in ``source_file``. Returns, per ``file_name``, how many lines it has and
     how many were blank, malformed and loaded. The source is read once, and the figures are counted from what is stored.
     """
-    lines = on_all_cores(read_lines(spark, source)).withColumn("parsed", fenced(parse_object(F.col("raw_line"), schema)))
+    parsed = fenced(parse_object(F.col("raw_line"), schema))
+    lines = on_all_cores(read_lines(spark, source)).withColumn("parsed", parsed)
     outcome = F.when(F.col("parsed").isNotNull(), "loaded").when(is_blank_line("raw_line"), "blank")
-    rows = lines.select("parsed.*", F.col("file_name").alias("source_file"), outcome.otherwise("malformed").alias("line"))
-    blank, malformed, loaded = (F.count_if(F.col("line") == kind) for kind in ("blank", "malformed", "loaded"))
+    lines = lines.withColumns({"source_file": F.col("file_name"), "_outcome": outcome.otherwise("malformed")})
+    rows = lines.select("parsed.*", "source_file", "_outcome")
+    blank, malformed, loaded = (F.count_if(F.col("_outcome") == kind) for kind in ("blank", "malformed", "loaded"))
     return (
-        write_selected(rows, target, "line", "loaded")
+        write_selected(rows, target, "_outcome", "loaded")
         .groupBy(F.col("source_file").alias("file_name"))
         .agg(
             F.count("*").alias("total_lines"),

@@ -12,6 +12,7 @@ from reviewlake.changes.feed import is_type
 from reviewlake.functions import ColumnOrName
 from reviewlake.functions.dates import DAY, MICROS_PER_SECOND, MINUTE, micros_between, period_number
 from reviewlake.operators.cleaning import by_known_readers
+from reviewlake.operators.skew import attach
 from reviewlake.schemas import BIGINT, STRING, TIMESTAMP, field_types, record
 from reviewlake.scratch import cached
 from reviewlake.sources.batch_log import BatchLog
@@ -86,7 +87,8 @@ class ReaderSessionStream(Stream):
             if not (days := _days_of(slots)):
                 return
             on_those_days = F.col("day").isin(days)
-            rebuilt = sessionize(self.activity.read().where(on_those_days).join(slots, ["user_id", "slot"], "left_semi"))
+            logged = self.activity.read().where(on_those_days)
+            rebuilt = sessionize(attach(logged, slots, ["user_id", "slot"], "left_semi"))
             own_days = F.sequence(period_number("session_start", DAY), period_number("session_end", DAY))
             staying = stored.where(on_those_days).join(reopened, ["user_id", "session_start"], "left_anti")
             rows = staying.unionByName(rebuilt.withColumn("day", F.explode(own_days)))

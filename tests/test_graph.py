@@ -174,7 +174,8 @@ def exact_overlap(ratings):
 def test_heavy_readers_count_in_full_and_never_cost_more_than_pairing_their_books(spark, heavy, shelf, most_work):
     chance = random.Random(7)
     sizes = [shelf] * heavy + [chance.randint(1, 12) for _ in range(200)]
-    ratings = [(str(reader), str(book), 3) for reader, size in enumerate(sizes) for book in chance.sample(range(300), size)]
+    shelves = [chance.sample(range(300), size) for size in sizes]
+    ratings = [(str(reader), str(book), 3) for reader, books in enumerate(shelves) for book in books]
     plan = plan_pairing(table(spark, ratings, RATINGS), count=10, tile_size=20)
     assert plan.bulk and plan.comparisons <= most_work * heavy * math.comb(shelf, 2)
     assert_rows(also_reviewed(with_blank_readers(spark, ratings), tile_size=20), exact_overlap(ratings))

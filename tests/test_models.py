@@ -47,7 +47,8 @@ def test_wording_predicts_ratings_better_than_the_mean(spark, sample):
 
 
 def test_every_word_can_tell_a_rating_however_many_do(spark):
-    reviews = table(spark, [(word, 1 + n % 2 * 4) for n, word in enumerate(MANY_WORDS)] * 12, "review_text string, rating int")
+    rows = [(word, 1 + number % 2 * 4) for number, word in enumerate(MANY_WORDS)]
+    reviews = table(spark, rows * 12, "review_text string, rating int")
     scored = ratings_from_text(reviews, reviews.distinct()).toPandas()
     assert (abs(scored.rating - scored.predicted_rating) < 0.5).mean() > 0.98
 
@@ -236,7 +237,8 @@ def test_every_book_with_a_word_gets_all_topics_however_many_words_tell(spark, t
 
 
 def test_a_clue_weighs_by_its_rarity_in_the_catalog_and_a_typo_by_the_length_of_the_name(spark, tmp_path):
-    authors = [("p0", "Eve Verse"), ("p1", "Eve Verse"), ("1", "Bo Lin"), ("2", "Bo Lim"), ("3", "Al Roe"), ("4", "Al Poe")]
+    authors = [("p0", "Eve Verse"), ("p1", "Eve Verse"), ("1", "Bo Lin"), ("2", "Bo Lim")]
+    authors += [("3", "Al Roe"), ("4", "Al Poe")]
     shelf = [("Poems", f"p{n}") for n in range(11)] + [(f"Title {n}", f"other{n}") for n in range(3000)]
     shelf += [*product(["Tides", "Reeds"], "12"), *product(["Dunes"], "34")]
     books = [Book(str(number), title, "eng", author) for number, (title, author) in enumerate(shelf)]

@@ -141,7 +141,8 @@ def test_top_books(run):
 
 
 def test_most_voted(run):
-    found = run("most_voted_reviews", reviews=reviews(book_id="aaaaaab", n_votes=["2", "10", "2.9", "2", "-6", "x", "0"]))
+    votes = ["2", "10", "2.9", "2", "-6", "x", "0"]
+    found = run("most_voted_reviews", reviews=reviews(book_id="aaaaaab", n_votes=votes))
     expected = [(1, "01", 10, 0.625), (2, "00", 2, 0.125), (3, "02", 2, 0.125)]
     assert_rows(found.select("place", "review_id", "n_votes", "vote_share"), expected)
 
@@ -190,7 +191,8 @@ def test_cube(run, messy):
     rows = reviews(book_id=["b1", "b2"], user_id=["", "u"], n_votes=["-3", None], date_added=["2020-01-01", None])
     own = [("eng", 2020), ("eng", None), (None, 2020)], [("Unknown", 0), ("Unknown", None), (None, 0)], [(None, None)]
     measures = (1, 1, 1, 3.0, -3), (1, 1, 1, 3.0, 0), (2, 2, 2, 3.0, -3)
-    cells = [(*cell, star, *sums) for group, sums in zip(own, measures, strict=True) for cell in group for star in (4, None)]
+    groups = zip(own, measures, strict=True)
+    cells = [(*cell, rating, *sums) for group, sums in groups for cell in group for rating in (4, None)]
     assert_rows(run("review_cube", reviews=rows), cells)
     cube = messy("review_cube")
     subsets = cube.review_count.groupby([cube[name].isna() for name in ("language", "review_year", "rating")])
@@ -223,5 +225,6 @@ def test_feature_differences(run):
     edits = [Review("01", n_votes=None), Review("02", "b2", review_text="LONG enough text"), Review("new", rating="1")]
     feed = [change(n, "edit", 0, review) for n, review in enumerate([*edits, Review("03", "no such book")])]
     found = run("diff_feature_snapshots", reviews=reviews(book_id=["b1", "b1", "b2", "b1"]), review_changes=feed)
-    stayed = [("00", "b1", "book_metrics", "avg_rating_per_book"), ("01", "b1", "edited", "n_votes,avg_rating_per_book")]
+    stayed = [("00", "b1", "book_metrics", "avg_rating_per_book")]
+    stayed += [("01", "b1", "edited", "n_votes,avg_rating_per_book")]
     assert_rows(found, [*stayed, ("03", "b1", "removed", None), ("new", "b1", "added", None)])
