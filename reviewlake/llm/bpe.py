@@ -3,7 +3,7 @@
 Each piece of a text has a segment tree over its byte positions. A leaf holds the rank of the pair that starts there,
 with the position in its low bits, and a node the minimum below it. The root is thus the leftmost pair of least rank.
 A merge changes three leaves, those of the two live neighbours and its own, at logarithmic cost each. The trees of all
-distinct pieces of a block stand in one array and merge in step.
+distinct pieces of a block stand in one array and merge in step; a very long piece has a tree to itself.
 """
 
 import base64
@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LEAVES_AT_ONCE = 2**16
 _SPLIT_BYTES_AT_ONCE = 2**17
 
+# For fewer trees than this, a step of array operations costs more than plain Python.
+_LEAST_TREES_IN_STEP = 16
+
 
 class Vocabulary:
     """The bytes of each token by rank, and the rank that every two tokens merge into."""
@@ -47,6 +50,7 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pairs, self._ranks = pd.Index(list(merges), np.int64), np.array([*merges.values(), self.absent])
+        self._merges = merges
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -59,6 +63,10 @@ class Vocabulary:
         """The token that each two make together, or ``absent``, which ranks after all."""
         return self._ranks[self._pairs.get_indexer(self._pair(left, right))]
 
+    def merged_one(self, left: int, right: int) -> int:
+        """``merged`` for a single pair."""
+        return self._merges.get(self._pair(left, right), self.absent)
+
     def _pair(self, left, right):
         return left * (self.absent + 1) + right
 
@@ -67,7 +75,7 @@ def encode(text: ColumnOrName, vocabulary: Vocabulary, pattern: str = SPLIT_PATT
     """The token ids of the whole text, with each match of ``pattern`` encoded by itself.
 
     A null or empty text has none. The names of special tokens are ordinary text. Pieces may be of any length, and of
-    pairs with equal rank the leftmost merges first.
+    pairs with equal rank the leftmost merges first. Equal texts get equal ids, whatever else the table holds.
     """
     splitter = regex.compile(pattern)
     if splitter.groups:
@@ -130,13 +138,40 @@ def _merge_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
             tokens = np.full((len(group), 2**height), vocabulary.absent)
             filled = positions < lengths[group, None]
             tokens[filled] = vocabulary.byte_ids[content[(starts[group, None] + positions)[filled]]]
-            _merge(tokens.ravel(), height, vocabulary)
+            if len(group) >= _LEAST_TREES_IN_STEP:
+                _merge_in_step(tokens.ravel(), height, vocabulary)
+            else:
+                tokens = np.array([_merged_alone(piece, vocabulary) for piece in tokens.tolist()])
             live = tokens != vocabulary.absent
             results.append(lists_of(tokens[live].astype(np.int32), live.sum(axis=1)))
     return pa.concat_arrays(results).take(np.argsort(np.argsort(heights, kind="stable")))
 
 
-def _merge(tokens: np.ndarray, height: int, vocabulary: Vocabulary) -> None:
+def _merged_alone(tokens: list[int], vocabulary: Vocabulary) -> list[int]:
+    """``_merge_in_step`` for one piece. The children of a node are at twice its index and after that."""
+    size, absent = len(tokens), vocabulary.absent
+    before, after = [size - 1, *range(size - 1)], [*range(1, size), 0]
+    tree = [absent << 32] * (2 * size)
+
+    def update(position: int) -> None:
+        node, value = size + position, vocabulary.merged_one(tokens[position], tokens[after[position]]) << 32 | position
+        while node and tree[node] != value:
+            tree[node] = value
+            node, value = node >> 1, min(value, tree[node ^ 1])
+
+    for position in range(tokens.index(absent)):
+        update(position)
+    while tree[1] >> 32 < absent:
+        rank, left = divmod(tree[1], 2**32)
+        right = after[left]
+        tokens[left], tokens[right] = rank, absent
+        after[left], before[after[right]] = after[right], left
+        for position in (before[left], right, left):
+            update(position)
+    return tokens
+
+
+def _merge_in_step(tokens: np.ndarray, height: int, vocabulary: Vocabulary) -> None:
     """Merge in place. Each piece has ``2**height`` positions, of which the last is always ``absent``."""
     positions = np.arange(len(tokens))
     before, after = np.roll(positions, 1), np.roll(positions, -1)

@@ -39,6 +39,10 @@ def test_odd_texts(spark, name):
     assert_round_trip(spark, bpe.Vocabulary.read(tokenizer_file(name)), [*ODD_TEXTS, *runs])
 
 
+def test_very_long_pieces(spark, vocabulary):
+    assert_round_trip(spark, vocabulary, ["a" * 200_001, "".join(filter(str.isalpha, ODD_TEXTS[-1]))])
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_encode(spark, vocabulary, texts):
     assert_round_trip(spark, vocabulary, texts)
