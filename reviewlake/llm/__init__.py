@@ -1 +1,5 @@
-"""Preparing text corpora for language-model training. The rest of the library does not depend on this package."""
+"""Preparing text corpora for language-model training. The rest of the library does not depend on this package.
+
+Every operator reads its texts whole, with memory in proportion to the longest, and gives an empty result with the
+usual columns for an empty table. Its own docstring says what becomes of nulls, ties, repeats and clashing names.
+"""

@@ -23,6 +23,7 @@ def derive_records(records: DataFrame, copied_fields: Sequence[str] = ()) -> Dat
 
     A response that is not text gets only metadata, and an empty one an empty text. Other record types, rows without
     a header and further columns are left out. Ids follow from the response alone, so repeated rows give repeated rows.
+    A null block is empty, pages are converted whole, and no rows give no rows.
     """
     responses = records.where(F.lower(field("header", "WARC-Type")) == "response")
     responses = responses.select("header", F.coalesce("block", F.lit(b"")).alias("block"))

@@ -74,7 +74,8 @@ def judge_by_host(docs: DataFrame, host: str = "source", text: str = "text", rul
 
     A document is kept if it breaks no rule and its host is kept. One with a null host stands alone: it has no rate
     and only its own failures count. Null and empty texts are too short. Repeated rows stay and each counts. Columns
-    with the names of the results are replaced. The texts are read once and never shuffled.
+    with the names of the results are replaced. The texts are read once, whole, and never shuffled. A value exactly at
+    a limit passes, and no rows give no rows.
     """
     broken = rules.broken()
     names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))

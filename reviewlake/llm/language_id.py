@@ -127,6 +127,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text: st
 
     A null text, one without a letter, and any text if no language was learned, get ``und`` and 0. A text in a
     language that was not learned gets a low score. Repeated rows stay, and columns of the two names are replaced.
+    Ties go to the first language in alphabetical order. Texts may be of any length, and no rows give no rows.
     """
     return with_fields(docs, over_texts(identifier.predict, text, "lang_pred string, score double", _BLOCK_ROWS))
 

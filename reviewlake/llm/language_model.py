@@ -41,7 +41,8 @@ def score_with_ngrams(
     ``n_known`` occur among the ``train_tokens``. ``score`` is its log10 probability under the ``Automaton``, and
     ``base_score`` that under the automaton's root alone. A null or empty text is just the end mark. A null
     ``is_training`` is false, and without training rows all scores are 0. Repeated rows stay and each counts. Kept
-    columns with the names of the results are replaced. ``block_bytes`` and ``fan_out`` affect no result.
+    columns with the names of the results are replaced. Texts may be of any length, and no rows give no rows.
+    ``block_bytes`` and ``fan_out`` affect no result.
     """
     if order < 1 or smoothing <= 0 or fan_out < 2:
         raise ValueError("The order and the smoothing must be positive, and the fan-out at least 2")

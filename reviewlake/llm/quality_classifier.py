@@ -105,7 +105,7 @@ def score_quality(
 
     Texts that tie with the last of the ``neighbours`` vote too. A text that resembles no labelled one, such as a null
     or empty text, scores 0. If nothing was labelled, every text scores 0.5. Repeated rows stay, and columns of the
-    two names are replaced.
+    two names are replaced. Texts may be of any length, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 

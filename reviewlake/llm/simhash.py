@@ -58,6 +58,7 @@ def near_duplicate_groups(
     A group is what chains of fingerprints with at most ``max_distance`` differing bits connect. Equal fingerprints are
     collapsed first, so copies are never paired. Null and blank texts form one group. Repeated rows stay. A null key
     takes part, but names only a group that has no other. Columns with the names of the results are replaced.
+    Texts may be of any length, and no rows give no rows.
     """
     rows = materialize(docs.withColumn("fingerprint", simhash(text, shingle_words)).drop(text, "component_id"))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(key).alias("least")))
@@ -71,7 +72,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """One whole row of each of the ``near_duplicate_groups``: that with the least key, null last.
 
-    Among rows with the same key, a hash of their values decides. Of repeated rows one stays.
+    Among rows with the same key, a hash of their values decides. Of repeated rows one stays. No column changes.
     """
     tag, place = spare_name(), spare_name()
     values = [docs[index] for index, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind]

@@ -67,7 +67,7 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Without one, the template decides. A URL
     is labelled by its rule, or else by ``is_bad``, a boolean that may be null; a template without labels is allowed.
     A null URL or one without ``://`` has an empty host and path. Repeated rows stay and each counts. Columns with the
-    names of the results are replaced.
+    names of the results are replaced. Paths may be of any depth, and no rows give no rows.
     """
     address = F.coalesce(F.col(url).cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(address, _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower())
