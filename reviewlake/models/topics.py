@@ -30,7 +30,7 @@ _LABEL_WORDS = 8
 _TRAINING_STEPS = 20
 
 
-def book_topics(features: DataFrame, topics: int = 16, width: int = 2**15, seed: int = 1) -> DataFrame:
+def book_topics(features: DataFrame, topics: int = 16, width: int = 2**14, seed: int = 1) -> DataFrame:
     """One row per book and ``topic``: the topic's leading words, its ``share`` in the book and whether it leads there.
 
     The ``topics`` are numbered from 0 by falling size, and a book's shares add up to 1. Words are hashed into vectors
