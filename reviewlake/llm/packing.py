@@ -7,20 +7,18 @@ for standing alone.
 """
 
 import math
-from array import array
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from reviewlake.functions import ColumnOrName
-from reviewlake.llm.batches import over_texts, prepare_workers, utf8
+from reviewlake.llm.batches import over_texts, prepare_workers
+from reviewlake.llm.tokenizing import block_encoder
 from reviewlake.operators.skew import HotKeys
 from reviewlake.scratch import materialize
 
@@ -29,9 +27,6 @@ CAPACITY = 4096
 # Ids are held as little-endian unsigned integers of this size.
 ID_BYTES = 4
 
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 64
-
 
 def token_pieces(
     docs: DataFrame,
@@ -130,25 +125,8 @@ def _pieces(text: ColumnOrName, definition: str, end_id: int, capacity: int, by_
     end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(texts: pa.Array) -> pa.Array:
-        documents = (ids + end for ids in map(_encoder(definition, by_word), utf8(texts)))
+        lists = block_encoder(definition, by_word)(texts)
+        documents = (ids.tobytes() + end for ids in lists.to_numpy(zero_copy_only=False))
         return pa.array([[ids[start : start + size] for start in range(0, len(ids), size)] for ids in documents])
 
     return over_texts(cut, text, "array<binary>")
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
-    """One for each worker, so that its cache of words outlasts a task."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(content: bytes) -> bytes:
-        return array("I", tokenizer.encode(content.decode(), add_special_tokens=False).ids).tobytes()
-
-    cached = lru_cache(_CACHED_WORDS)(ids_of)
-
-    def ids_by_word(content: bytes) -> bytes:
-        return b"".join([cached(word) if len(word) <= _LONGEST_CACHED_WORD else ids_of(word) for word in content.split()])
-
-    return ids_by_word if by_word else ids_of
