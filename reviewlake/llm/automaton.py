@@ -38,6 +38,8 @@ class NGrams:
     @classmethod
     def of(cls, texts: pa.Array, is_training: np.ndarray, order: int) -> "NGrams":
         words, counts = split_words(pc.ascii_lower(texts))
+        # Arrow would keep what splitting took, beside all that the arrays below need.
+        pa.default_memory_pool().release_unused()
         ends = np.cumsum(counts)
         marks = np.column_stack([ends - counts, ends]).ravel(), np.tile([START, END], len(texts))
         tokens = np.insert(words.indices.to_numpy() + FIRST_WORD, *marks)
