@@ -1,5 +1,7 @@
 """The bronze layer: raw exports as JSON Lines files."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +59,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     carried = [name for name in lines.columns if name != "raw_line"]
     return (
         lines.where(~is_blank_line("raw_line"))
-        .withColumn("parsed", fenced(parse_object(F.col("raw_line"), schema)))
+        .withColumn("parsed", _parsed_line(schema))
         .select("parsed.*", F.when(F.col("parsed").isNull(), F.col("raw_line")).alias("malformed_line"), *carried)
     )
 
@@ -84,8 +86,7 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str, schema: T.St
     Each stored row names its export in ``source_file``. Returns, per ``file_name``, how many lines it has and
     how many were blank, malformed and loaded. The source is read once, and the figures are counted from what is stored.
     """
-    parsed = fenced(parse_object(F.col("raw_line"), schema))
-    lines = on_all_cores(read_lines(spark, source)).withColumn("parsed", parsed)
+    lines = on_all_cores(read_lines(spark, source)).withColumn("parsed", _parsed_line(schema))
     outcome = F.when(F.col("parsed").isNotNull(), "loaded").when(is_blank_line("raw_line"), "blank")
     lines = lines.withColumns({"source_file": F.col("file_name"), "_outcome": outcome.otherwise("malformed")})
     rows = lines.select("parsed.*", "source_file", "_outcome")
@@ -100,3 +101,9 @@ def bronze_to_silver(spark: SparkSession, source: str, target: str, schema: T.St
             loaded.alias("loaded_rows"),
         )
     )
+
+
+@lru_cache
+def _parsed_line(schema: T.StructType) -> Column:
+    """The expression is large and slow to put together, and belongs to no session or table."""
+    return fenced(parse_object(F.col("raw_line"), schema))
