@@ -53,7 +53,7 @@ def update_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None
 
     is_early, reports = F.col("received_at") < F.lit(SECOND_DELIVERY_FROM), []
     for number, belongs in enumerate([is_early, ~is_early, is_early], 1):
-        target.deliver(inputs.changes.where(belongs))
+        _target(spark, data_dir, lake.root).deliver(inputs.changes.where(belongs))
         reports.append(materialize(_layers_by_book(lake).select(F.lit(number).alias("delivery"), "*")))
     return reduce(DataFrame.unionByName, reports)
 
