@@ -14,7 +14,7 @@ from reviewlake.operators.skew import HotKeys
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.plans.run import finished_lakehouse
 from reviewlake.schemas import CLEAN_REVIEWS, RAW_REVIEWS, REVIEW_CHANGES
-from reviewlake.sources.filesystem import join
+from reviewlake.sources.filesystem import FileSystem, join
 from reviewlake.sources.folders import read_parquet
 from reviewlake.sources.json_lines import LINES_BY_FILE, read_json, read_lines, well_formed
 
@@ -54,6 +54,12 @@ class Inputs:
         """The author list."""
         return read_parquet(self.spark, self.path("authors"))
 
+    @cached_property
+    def imported_authors(self) -> DataFrame | None:
+        """Author records taken over from other catalogs, if the folder has any."""
+        path = self.path("imported_authors")
+        return read_parquet(self.spark, path) if FileSystem(self.spark, path).exists(path) else None
+
     @cached_property
     def changes(self) -> DataFrame:
         """Creates, edits and deletes since the reviews were exported, each delivered at least once."""

@@ -35,19 +35,28 @@ _MIN_EVIDENCE = 0.7
 # A typo takes this many characters' worth off a name's weight, as one edit turns many short names into other real ones.
 _TYPO_COST = 2
 
+# What catalogs write in place of a name.
+_NOBODY = ("", "anonymous", "unknown", "various")
+
 _SERIES = r"\(([^()]+), #[0-9]+\)"
 
 
-def resolve_authors(books: DataFrame, authors: DataFrame) -> DataFrame:
+def resolve_authors(books: DataFrame, authors: DataFrame, imported: DataFrame | None = None) -> DataFrame:
     """One row per ``author_id``, with its ``person_id`` (the person's least id) and the person's usual full name.
 
     ``resolution`` is ``merged`` if the person has other ids too, ``namesake`` if look-alikes exist but are other
     people, and else ``unique``. ``evidence`` names what backed a merge; ``name_variants`` counts the id's own names.
+    ``imported`` are further records from other catalogs, with ``author_id``, ``name`` and a list of ``book_ids``.
     """
-    distinct_records = require_not_null(author_details(authors), ["author_id"]).distinct()
+    named, clues = author_details(authors), _clues(books)
+    if imported is not None:
+        credits = imported.select(F.col("author_id").cast("string"), F.lit("book"), F.explode("book_ids"))
+        named, clues = named.union(author_details(imported)), clues.union(credits)
+    clues = clues.where(F.col("author_id").isNotNull() & (F.trim("clue") != "")).distinct()
+    distinct_records = require_not_null(named, ["author_id"]).distinct()
     records = materialize(distinct_records.withColumn("spelling", plain_name("name")))
     lookalikes = materialize(_lookalikes(records))
-    matches = materialize(_matches(lookalikes, materialize(_clues(books))))
+    matches = materialize(_matches(lookalikes, materialize(clues)))
 
     ids = records.groupBy("author_id").agg(F.count("name").alias("name_variants"))
     links = matches.select("author_id", "anchor").toDF("node", "neighbour")
@@ -93,8 +102,8 @@ def _person_names(records: DataFrame, people: DataFrame) -> DataFrame:
 
 def _lookalikes(records: DataFrame) -> DataFrame:
     """Per spelling (``block``) that several ids have or resemble: those ids, with ``likeness`` and ``exact``."""
-    spelled = records.where(~is_blank("spelling") & ~is_blank("author_id")).select("author_id", "spelling")
     spelling = F.col("spelling")
+    spelled = records.where(~spelling.isin(*_NOBODY) & ~is_blank("author_id")).select("author_id", "spelling")
     full = spelled.where(abbreviated(spelling) != spelling)
     typos = spellings_within_one_edit(full.select(spelling.alias("wanted")), full.select(spelling.alias("known")))
     likeness = 1 - _TYPO_COST / F.greatest(F.length("wanted"), F.length("known"))
@@ -141,8 +150,7 @@ def _clues(books: DataFrame) -> DataFrame:
             "listing": F.when(in_team, F.col("team").cast("string")),
         }
     )
-    clues = described.unpivot("author_id", ["book", "title", "series", "coauthors", "listing"], "kind", "clue")
-    return clues.where(F.col("author_id").isNotNull() & (F.trim("clue") != "")).distinct()
+    return described.unpivot("author_id", ["book", "title", "series", "coauthors", "listing"], "kind", "clue")
 
 
 def _matches(lookalikes: DataFrame, clues: DataFrame) -> DataFrame:

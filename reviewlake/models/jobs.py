@@ -48,7 +48,7 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge author records that are one person under variant names, keep namesakes apart, and rate each person."""
     inputs = open_inputs(spark, data_dir)
-    people = identities.resolve_authors(inputs.books, inputs.authors)
+    people = identities.resolve_authors(inputs.books, inputs.authors, inputs.imported_authors)
     return identities.with_person_ratings(people, reportable(inputs.ratings), inputs.credits)
 
 

@@ -286,3 +286,13 @@ def test_author_ids_merge_only_on_a_similar_name_with_evidence(spark, tmp_path):
             ("p1", "p1", "Eve Verse", 1, "namesake", None, 0, None),
         ],
     )
+
+
+def test_imported_records_merge_along_a_chain_of_books_but_not_with_relatives_or_placeholders(spark, tmp_path):
+    folder = write_tables(tmp_path, books=[Book("b1", "Tides", "eng", "1")], authors=[("1", "Ada Reedmore")])
+    imported = [("2", "Reedmore, Ada", ["b1", "x", None]), ("3", "Ada Reedmor", ["x", "x"]), ("4", "Ada Reedmore", [])]
+    imported += [("5", "Tom Reedmore", ["y"]), ("3", None, ["y"]), ("6", "Various", ["z"]), ("7", "Various", ["z"])]
+    records = table(spark, imported, "author_id string, name string, book_ids array<string>")
+    records.write.parquet(f"{folder}/imported_authors.parquet")
+    people = jobs.resolve_author_identities(spark, folder).select("author_id", "person_id")
+    assert_rows(people, zip("1234567", "1114567", strict=True))
