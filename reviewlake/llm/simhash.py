@@ -76,8 +76,9 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     tag, place = spare_name(), spare_name()
     values = [docs[index] for index, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind]
-    identity = F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(*values).alias("hash")
-    tagged = docs.withColumn(tag, F.struct(*identity))
+    # With the nullable fields that it has once stored, the tag lets the window and the join share one shuffle.
+    as_stored = f"struct<unnamed: boolean, key: {docs.select(key).dtypes[0][1]}, hash: bigint>"
+    tagged = docs.withColumn(tag, F.struct(F.col(key).isNull(), key, F.xxhash64(*values)).cast(as_stored))
     groups = near_duplicate_groups(tagged.select(tag, text), tag, text, **options)
     survivors = groups.select(F.col("component_id").alias(tag)).distinct()
     once = tagged.withColumn(place, F.row_number().over(Window.partitionBy(tag).orderBy(key))).where(F.col(place) == 1)

@@ -10,7 +10,7 @@ from reviewlake.llm import jobs
 from reviewlake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, simhash
 from reviewlake.session import settings
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, sample_table, texts_table, words_of
-from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, table
+from tests.support import AS_IF_HUGE, assert_rows, data_dir, plan_of, rows_of, table
 
 
 def plain_simhash(text, size=3):
@@ -59,7 +59,10 @@ def test_one_whole_row_of_each_group_stays(spark):
     rows = [(5, one, "a"), (5, one, "a"), (None, one, "b"), (9, one.replace("k", "K"), "c"), (5, two, "d")]
     rows += [(None, three, None), (None, three, None), (8, None, "e"), (7, "", "f"), (7, "", "g")]
     docs = table(spark, rows, "doc_id bigint, text string, fingerprint string")
-    kept = rows_of(drop_near_duplicates(docs))
+    with settings(spark, AS_IF_HUGE):
+        result = drop_near_duplicates(docs)
+        assert plan_of(result).partition("LocalTableScan")[0].count("Exchange") == 1
+    kept = rows_of(result)
     assert_rows([row[:2] for row in kept], [(5, one), (5, two), (None, three), (7, "")])
     assert set(kept) <= set(rows)
 
