@@ -41,6 +41,12 @@ class _WordEncoder:
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        ids = self._encode(texts)
+        # The worker goes on to other work, for which Arrow would keep several copies' worth of memory.
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
         words, counts = split_words(texts.cast(pa.string()))
         places = pc.index_in(self._known["word"], words.dictionary)
         found = places.drop_null().to_numpy()
