@@ -97,7 +97,7 @@ def fit_language_identifier(
     letter teach nothing, and copies count once.
     """
     rows = labelled.select(whole_text(text).alias("text"), F.col(language).cast("string").alias("label"))
-    sample = stored_sample(sample_per_label(rows.where(F.col("text").rlike(r"\p{L}")), "text", rows_per_language))
+    sample = stored_sample(sample_per_label(rows, "text", rows_per_language, F.col("text").rlike(r"\p{L}")))
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
         return LanguageIdentifier()

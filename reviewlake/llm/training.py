@@ -27,13 +27,14 @@ def fold(key: ColumnOrName, folds: int) -> Column:
     return F.crc32(as_column(key).cast("string").cast("binary")) % folds
 
 
-def sample_per_label(df: DataFrame, key: str, rows_per_label: int) -> DataFrame:
+def sample_per_label(df: DataFrame, key: str, rows_per_label: int, usable: Column | bool = True) -> DataFrame:
     """At most ``rows_per_label`` distinct values of ``key`` for each non-null ``label``, numbered in ``place``.
 
     They are those with the least hashes, so neither row order nor partitioning matters. A threshold from the
-    labels' counts removes nearly all other rows before anything is shuffled.
+    labels' counts removes nearly all other rows, and those that are not ``usable``, before anything is shuffled.
+    Counting reads only the labels.
     """
-    df = df.select(key, "label").dropna()
+    df = df.select(key, "label").where(F.col("label").isNotNull())
     counts = df.groupBy("label").count().take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise ValueError(f"More than {MAX_LABELS} different labels")
@@ -42,7 +43,7 @@ def sample_per_label(df: DataFrame, key: str, rows_per_label: int) -> DataFrame:
         shares = [_SURPLUS * rows_per_label / count for _, count in counts]
         share = F.map_from_arrays(F.lit([label for label, _ in counts]), F.lit(shares))[F.col("label")]
     draw = F.xxhash64(key) / 2.0**64 + 0.5
-    return top_per_group(df.where(draw <= share).distinct(), ["label"], [draw, key], rows_per_label)
+    return top_per_group(df.where((draw <= share) & usable).distinct(), ["label"], [draw, key], rows_per_label)
 
 
 def stored_sample(sample: DataFrame) -> DataFrame:
