@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlake.changes.features import refreshed_features
 from reviewlake.changes.months import MonthlyReviews
 from reviewlake.changes.store import ReviewStore
-from reviewlake.inputs import Inputs
+from reviewlake.inputs import Inputs, LakehouseInputs
 from reviewlake.operators.linking import curate_reviews
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.schemas import BIGINT, CLEAN_REVIEWS, CURATED_REVIEWS, FEATURES, field_types, record, require_schema
@@ -25,10 +25,12 @@ CURRENT_REVIEWS = record(**field_types(CLEAN_REVIEWS), last_change_id=BIGINT)
 
 
 class ChangingLakehouse:
-    """The tables of ``lake`` as targets for changes. ``catalog`` has the books and authors behind its gold."""
+    """The tables of ``lake`` as targets for changes. ``inputs`` has the books and authors if the lake has none."""
 
-    def __init__(self, lake: Lakehouse, catalog: Inputs):
-        self.lake, self.catalog = lake, catalog
+    def __init__(self, lake: Lakehouse, inputs: Inputs):
+        self.lake, self.inputs = lake, inputs
+        has_catalog = is_stored(lake.spark, lake.silver("books"))
+        self.catalog = LakehouseInputs(lake.spark, lake.root, lake) if has_catalog else inputs
         self.store = ReviewStore(lake.spark, join(lake.root, "state", "changed_reviews"))
         self.reviews = Dataset(lake.spark, lake.silver("reviews"), CURRENT_REVIEWS)
         self.curated = Dataset(lake.spark, lake.gold("curated_reviews"), CURATED_REVIEWS, lake.fmt)

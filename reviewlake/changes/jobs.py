@@ -25,7 +25,7 @@ SECOND_DELIVERY_FROM = datetime(2025, 1, 16, tzinfo=UTC)
 def upsert_reviews(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 2) -> DataFrame:
     """Merge new, edited and deleted reviews into the stored clean reviews, batch by batch in order of receipt."""
     target = _with_reviews(spark, data_dir, root)
-    changes = in_order_of_receipt(target.catalog.changes, batches)
+    changes = in_order_of_receipt(target.inputs.changes, batches)
     for batch in range(batches):
         target.deliver(changes.where(F.col("delivery") == batch))
     return target.reviews.read()
@@ -35,16 +35,16 @@ def refresh_features(spark: SparkSession, data_dir: str, root: str | None = None
     """Bring the stored feature table up to date, including the book metrics of unchanged reviews."""
     target = _target(spark, data_dir, root)
     if not is_stored(spark, target.features.path):
-        by_book = target.catalog.features.hint("rebalance", "book_id").sortWithinPartitions("book_id")
+        by_book = target.inputs.features.hint("rebalance", "book_id").sortWithinPartitions("book_id")
         target.lake.store_gold("features_v1", by_book)
-    target.deliver(target.catalog.changes)
+    target.deliver(target.inputs.changes)
     return target.features.read()
 
 
 def update_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Carry two deliveries, then the first again, through silver, gold and the published table, and compare them."""
     target = _with_reviews(spark, data_dir, root, "orc")
-    lake, inputs = target.lake, target.catalog
+    lake, inputs = target.lake, target.inputs
     if not is_stored(spark, target.curated.path):
         lake.curate_from(target.reviews.read(), inputs.books, inputs.authors)
     if not is_stored(spark, target.features.path):
@@ -76,8 +76,8 @@ def rewrite_changed_months(spark: SparkSession, data_dir: str, root: str | None
     """Apply the changes to the clean reviews as stored by month, replacing only the months that differ."""
     target = _target(spark, data_dir, root)
     if not is_stored(spark, target.months.path):
-        target.months.replace(target.catalog.clean)
-    target.deliver(target.catalog.changes)
+        target.months.replace(target.inputs.clean)
+    target.deliver(target.inputs.changes)
     return target.update_months()
 
 
@@ -88,7 +88,7 @@ def _target(spark: SparkSession, data_dir: str, root: str | None, fmt: str = "pa
 def _with_reviews(spark: SparkSession, data_dir: str, root: str | None, fmt: str = "parquet") -> ChangingLakehouse:
     target = _target(spark, data_dir, root, fmt)
     if not is_stored(spark, target.reviews.path):
-        write_parquet(target.catalog.clean.withColumn("last_change_id", F.lit(None).cast("long")), target.reviews.path)
+        write_parquet(target.inputs.clean.withColumn("last_change_id", F.lit(None).cast("long")), target.reviews.path)
     return target
 
 

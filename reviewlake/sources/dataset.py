@@ -15,6 +15,8 @@ from reviewlake.sources.folders import TRANSACTIONAL_FORMATS, read_gold, recover
 _KEYS_FOR_THE_SCAN = 200
 _KEYS_PER_LIST = 10
 
+_SMALL_FILE_BYTES = 4 * 2**20
+
 
 def matching(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of ``stored`` with a ``key``, a text or number, that is in ``wanted``.
@@ -37,6 +39,7 @@ class Dataset:
     path: str
     schema: T.StructType
     fmt: str = "parquet"
+    max_small_files: int = 64
 
     def read(self) -> DataFrame:
         """The current rows, once any interrupted write is finished."""
@@ -50,13 +53,13 @@ class Dataset:
     def rewrite(self, wanted: DataFrame, key: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold a ``key`` of ``wanted`` with ``change`` of all their rows, which may add others.
 
-        New files keep each key's rows together and in order, so that later changes find them in few places. A
-        transactional format is replaced whole.
+        New files keep each key's rows together and in order, so that later changes find them in few places. Once there
+        are more than ``max_small_files``, those are rewritten along. A transactional format is replaced whole.
         """
         if self.fmt in TRANSACTIONAL_FORMATS:
             write_gold(change(self.read()).select(self.schema.names), self.path, self.fmt)
             return
-        names = self._files_with(wanted, key)
+        names = sorted({*self._files_with(wanted, key), *self._surplus_small_files()})
         rows = change(self._rows_in(names)).select(self.schema.names)
         replace_files(rows.hint("rebalance", key).sortWithinPartitions(key), self.path, names, self.fmt)
 
@@ -69,5 +72,13 @@ class Dataset:
         holders = matching(self.read().select(key, "_metadata.file_name"), wanted, key)
         return [row.file_name for row in holders.select("file_name").distinct().collect()]
 
+    def _surplus_small_files(self) -> list[str]:
+        stored = self.read()
+        if len(stored.inputFiles()) <= self.max_small_files:
+            return []
+        small = stored.where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES).select("_metadata.file_name").distinct()
+        names = [row.file_name for row in small.collect()]
+        return names if len(names) > self.max_small_files else []
+
     def _rows_in(self, names: list[str]) -> DataFrame:
         return self.spark.read.load([join(self.path, name) for name in names], self.fmt, self.schema)

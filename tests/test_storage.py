@@ -14,7 +14,7 @@ from reviewlake.sources import catalog, folders
 from reviewlake.sources.dataset import Dataset
 from reviewlake.sources.filesystem import FileSystem
 from reviewlake.sources.keyed_table import KeyedTable
-from tests.support import assert_rows, failing, files_in, rows_scanned, table
+from tests.support import assert_rows, data_files, failing, files_in, rows_scanned, table
 
 SCHEMA = record(value=INT, key=STRING)
 ROWS = [(1, "a"), (2, "b"), (3, "c")]
@@ -146,6 +146,17 @@ def test_a_death_while_files_are_replaced_leaves_the_old_or_the_new_rows(spark,
     assert_rows(dataset.read(), ROWS if fatal_move == 1 else [(10, "a"), *ROWS[1:]])
 
 
+def test_small_files_do_not_pile_up(spark, path):
+    folders.write_parquet(table(spark, ROWS, SCHEMA).coalesce(1), path)
+    dataset, counts = Dataset(spark, path, SCHEMA, max_small_files=2), []
+    for key in "xyz":
+        added = table(spark, [(0, key)], SCHEMA)
+        dataset.replace_rows(added, "key", added)
+        counts.append(len(data_files(path)))
+    assert counts == [2, 3, 1]
+    assert_rows(spark.read.parquet(path), ROWS + [(0, key) for key in "xyz"])
+
+
 def test_a_transactional_format_is_handed_to_spark_without_staging(spark, path, monkeypatch):
     rows, calls = table(spark, ROWS, SCHEMA), []
     monkeypatch.setattr(DataFrameWriter, "save", lambda _, to, **how: calls.append((to, how["format"], how["mode"])))
