@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 
 from reviewlake.changes.delivery import ChangingLakehouse
@@ -96,9 +97,11 @@ def _update(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    for dataset, name in reopen_lakehouse(spark, options.root).items():
-        spark.table(name).createOrReplaceTempView(dataset)
-    spark.sql(options.statement).show(options.rows, truncate=60)
+    with ExitStack() as views:
+        for dataset, name in reopen_lakehouse(spark, options.root).items():
+            spark.table(name).createTempView(dataset)
+            views.callback(spark.catalog.dropTempView, dataset)
+        spark.sql(options.statement).show(options.rows, truncate=60)
 
 
 def _run_job(options: argparse.Namespace) -> None:
