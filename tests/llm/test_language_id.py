@@ -25,7 +25,8 @@ def identifier(spark):
 
 def test_the_kernel_counts_shared_ngrams_of_the_whole_text():
     texts = ["Banana", "bandana", "", "é" * 70_000 + " ana"]
-    grams = [{f" {text.lower()} "[i : i + n] for n in (1, 2, 3) for i in range(len(text) + 2)} for text in texts]
+    framed = [f" {text.lower()} " for text in texts]
+    grams = [{text[i : i + n] for n in (1, 2, 3) for i in range(len(text))} for text in framed]
     landmarks = Landmarks.of([np.flatnonzero(spectrum(text, 3)) for text in texts], 3)
     expected = [[len(a & b) / math.sqrt(len(a) * len(b)) for b in grams] for a in grams]
     assert np.allclose(landmarks.kernel(texts), expected) and np.allclose(landmarks.own_kernel(), expected)
