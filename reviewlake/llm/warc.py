@@ -2,6 +2,7 @@
 
 import re
 import string
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, groupby
 from operator import itemgetter
@@ -12,14 +13,22 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import ColumnOrName, as_column
 from reviewlake.llm.batches import BLOCK_BYTES, prepare_workers
+from reviewlake.sources.filesystem import FileSystem, join
 
 VERSION = "WARC/1.1"
 
 # What follows a header, and also a block.
 _GAP = b"\r\n\r\n"
+_HEADER_END = re.compile(_GAP)
 _RECORD_START = re.compile(rb"WARC/\d+\.\d+\r\n")
 _CONTENT_LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d{1,18})\s*$")
 
+# Files are read in chunks that begin with this. It cannot overlap itself, so every task finds it in the same places.
+_CHUNK_START = b"WARC/"
+
+# No row holds more, so a record that states a greater length is not waited for.
+_MAX_BLOCK_BYTES = 2**31 - 1
+
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = string.digits + string.ascii_uppercase[:22]
 _BASE32_DIGITS = string.ascii_uppercase + "234567"
@@ -30,27 +39,35 @@ _RECORDS = pa.schema({"file": pa.string(), "header": pa.string(), "block": pa.bi
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file``, ``header``, ``block`` and ``damage`` of every record in the archives at ``path``.
 
-    Files named ``*.gz`` are streamed, whether compressed whole or record by record; any other is held in memory. A
-    record that is cut off or misstates its length, and anything between records, is a row that names its damage.
+    Every file is streamed through one task. Those named ``*.gz`` may be compressed whole or record by record, and are
+    read in place. Spark splits any other file, and as a block may itself hold records, a shuffle puts its parts back
+    in order. A record that is cut off or misstates its length, and anything between records, is a row that names its
+    damage.
     """
     prepare_workers(spark)
-    streamed = spark.read.text(path, lineSep=_GAP.decode(), pathGlobFilter="*.gz")
-    whole = spark.read.text(path, wholetext=True, pathGlobFilter="{*[!z],*[!g]z,*[!.]gz}")
-    content = F.col("value").cast("binary")
-    chunks = streamed.select("_metadata.file_path", F.concat(content, F.lit(_GAP)).alias("chunk"))
-    chunks = chunks.union(whole.select("_metadata.file_path", content))
-    return chunks.mapInArrow(_parse, "file string, header string, block binary, damage string")
+    zipped, split = (_chunks(spark, path, names) for names in ("*.gz", "{*[!z],*[!g]z,*[!.]gz}"))
+    chunks = zipped.union(split.repartition("file").sortWithinPartitions("file", "part", "number"))
+    return chunks.select("file", "chunk").mapInArrow(_parse, "file string, header string, block binary, damage string")
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
-    """Write each partition of the records, in order, as one archive in the new folder ``path``.
+    """Write each partition of the records, in order, as one ``*.warc.gz`` or ``*.warc`` in the new folder ``path``.
 
-    A null block is empty, and a row without a header is no record.
+    Every record is a gzip member of its own, as the standard recommends, so an index can point to its offset. A null
+    block is empty, and a row without a header is no record. The folder is complete once it has a file ``_SUCCESS``.
     """
-    block = F.coalesce("block", F.lit(b""))
-    record = F.concat(F.col("header").cast("binary"), F.lit(_GAP), block).cast("string")
-    writer = records.where(F.col("header").isNotNull()).select(record).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip" if compress else "none", lineSep=_GAP.decode())
+    files, staging = FileSystem(records.sparkSession, path), join(path, "_staging")
+    if files.exists(path):
+        raise FileExistsError(path)
+    record = F.concat(F.col("header").cast("binary"), F.lit(_GAP), F.coalesce("block", F.lit(b"")))
+    ending, extension = _GAP.decode(), ".warc"
+    if compress:
+        prepare_workers(records.sparkSession)
+        record, ending, extension = F.arrow_udf(_open_members, "binary")(record), "\0", ".warc.gz"
+    rows = records.where(F.col("header").isNotNull()).select(record.cast("string"))
+    rows.write.text(staging, compression="none", lineSep=ending)
+    for name in sorted(files.names_in(staging), key=lambda name: name == "_SUCCESS"):
+        files.move(join(staging, name), join(path, name.replace(".txt", extension)))
 
 
 def header_of(fields: Mapping[str, Column], block: ColumnOrName) -> Column:
@@ -93,6 +110,28 @@ def record_id(*parts: Column) -> Column:
     return F.regexp_replace(digits, r"^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
 
+def _open_members(records: pa.Array) -> pa.Array:
+    """Each record in gzip, but for a final zero byte, which the text writer adds as the end of its line.
+
+    A member ends with the highest byte of its size. Where that is not zero, from 16 MB on, an empty member follows.
+    """
+    members = (_gzip(record + _GAP) for record in records.fill_null(b"").to_pylist())
+    return pa.array([(member + _gzip(b"") if member[-1] else member)[:-1] for member in members], pa.binary())
+
+
+def _gzip(content: bytes) -> bytes:
+    return zlib.compress(content, zlib.Z_BEST_SPEED, zlib.MAX_WBITS | 16)
+
+
+def _chunks(spark: SparkSession, path: str, names: str) -> DataFrame:
+    return spark.read.text(path, lineSep=_CHUNK_START.decode(), pathGlobFilter=names).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").cast("binary").alias("chunk"),
+    )
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
     rows, size = [], 0
@@ -109,11 +148,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _records(chunks: Iterable[bytes]) -> Iterator[tuple[bytes | None, bytes, str | None]]:
     """The records of one file. Only the stated length ends a block, because a block may hold anything."""
-    chunks, buffer = iter(chunks), bytearray()
+    chunks = iter(chunks)
+    buffer = bytearray(next(chunks))
 
     def has(size: int) -> bool:
         while len(buffer) < size and (chunk := next(chunks, None)) is not None:
-            buffer.extend(chunk)
+            buffer.extend(_CHUNK_START + chunk)
         return len(buffer) >= size
 
     def take(size: int) -> bytes:
@@ -121,21 +161,26 @@ def _records(chunks: Iterable[bytes]) -> Iterator[tuple[bytes | None, bytes, str
         del buffer[:size]
         return taken
 
-    def up_to_next_record() -> bytes:
-        start = _RECORD_START.search(buffer)
-        return take(start.start() if start else len(buffer))
+    def up_to(pattern: re.Pattern) -> bytes:
+        searched = 0
+        while not (found := pattern.search(buffer, searched)):
+            searched = len(buffer)
+            if not has(searched + 1):
+                return take(searched)
+        return take(found.start())
 
     while has(1):
-        if stray := up_to_next_record():
+        if stray := up_to(_RECORD_START):
             if stray.strip():
                 yield None, stray, "not a record"
             continue
-        end = buffer.find(_GAP)
-        header = take(end + len(_GAP) if end >= 0 else len(buffer)).removesuffix(_GAP)
+        header = up_to(_HEADER_END)
+        take(len(_GAP))
         stated = _CONTENT_LENGTH.search(header)
-        size = int(stated[1]) if stated else 0
-        has(size + len(_GAP))
-        if stated and len(buffer) >= size and _GAP.startswith(buffer[size : size + len(_GAP)]):
-            yield header, take(size), None
-        else:
-            yield header, up_to_next_record().removesuffix(_GAP), "wrong length"
+        if stated and (size := int(stated[1])) <= _MAX_BLOCK_BYTES:
+            has(size + len(_GAP))
+            if len(buffer) >= size and _GAP.startswith(buffer[size : size + len(_GAP)]):
+                yield header, take(size), None
+                take(len(_GAP))
+                continue
+        yield header, up_to(_RECORD_START).removesuffix(_GAP), "wrong length"

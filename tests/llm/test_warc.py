@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewlake.llm.derivatives import derive_records
 from reviewlake.llm.warc import field, read_warc, write_warc
 from reviewlake.llm.web_pages import read_response
+from reviewlake.session import settings
 from tests.support import assert_rows, plan_of, rows_of, table
 
 RECORDS = "header string, block binary"
@@ -58,6 +59,44 @@ def test_damage_is_reported_and_the_records_after_it_are_read(spark, tmp_path):
     assert_rows(read_warc(spark, str(tmp_path)).select("block", "damage"), expected * 2)
 
 
+@pytest.mark.parametrize("part_bytes", [37, 101])
+def test_an_archive_that_spark_splits_is_read_in_order(spark, tmp_path, part_bytes):
+    blocks = [b"\r\n" * 41, b"WWARC/WARWARC/" * 12, serialized(*record("inner", b"abc")) * 2, b""]
+    records = [record(f"{number}/WARC/1.0", block) for number, block in enumerate(blocks)]
+    (tmp_path / "a.warc").write_bytes(b"".join(serialized(*one) for one in records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": part_bytes}):
+        assert rows_of(read_warc(spark, str(tmp_path)).drop("file")) == [(*one, None) for one in records]
+
+
+def test_a_missing_or_impossible_length_costs_only_its_own_record(spark, tmp_path):
+    damaged = [("WARC/1.0\r\nContent-Length: 99999999999", b"a"), ("WARC/1.0\r\nWARC-Type: response", b"b WARC/ c")]
+    good = record("good", b"d")
+    (tmp_path / "a.warc").write_bytes(b"".join(serialized(*one) for one in [*damaged, good]))
+    expected = [*((*one, "wrong length") for one in damaged), (*good, None)]
+    assert_rows(read_warc(spark, str(tmp_path)).drop("file"), expected)
+
+
+def test_each_written_record_can_be_unpacked_from_its_own_offset(spark, tmp_path):
+    records = [record("small", b"\0"), record("large", bytes(2**24)), record("last", b"\xff\r\n")]
+    write_warc(table(spark, records, RECORDS).coalesce(1), str(tmp_path / "out"))
+    (archive,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert [sha1(member) for member in members if member] == [sha1(serialized(*one)) for one in records]
+    lengths = read_warc(spark, str(tmp_path / "out")).select(F.length("block"), "damage")
+    assert_rows(lengths, [(len(block), None) for _, block in records])
+    assert (tmp_path / "out" / "_SUCCESS").exists()
+
+
+def test_an_existing_folder_is_not_written_to(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_warc(table(spark, [], RECORDS), str(tmp_path))
+
+
 def test_fields_are_found_whatever_their_case_and_folding(spark):
     header = table(spark, [("WARC/1.1\r\nempty:\r\nA.b:\r\n  one \r\nAxb: other\r\na.b: two",)], "header string")
     assert_rows(header.select([field("header", name) for name in ("a.B", "Empty", "b")]), [("one", None, None)])
