@@ -15,7 +15,7 @@ from reviewlake.llm.packing import pack_pieces, token_pieces
 from reviewlake.llm.quality_classifier import fit_quality_classifier, score_quality
 from reviewlake.llm.simhash import near_duplicate_groups
 from reviewlake.llm.training import fold
-from reviewlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from reviewlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mentions_any
 from reviewlake.sizing import estimated_bytes
 from reviewlake.sources.filesystem import join
 
@@ -27,6 +27,15 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# Words that are common in the addresses of gambling, adult, drug, loan and piracy spam, a line for each.
+SPAM_WORDS = """
+    bet bets betting casino casinos jackpot poker slots
+    escort escorts porn porno xxx
+    cialis pills viagra
+    payday
+    keygen warez
+""".split()
+
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -54,8 +63,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow each page's URL, by ``URL_RULES`` or else by the path templates that those rules label."""
-    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    """Whether to allow each page's URL, by ``URL_RULES`` or else by its path template.
+
+    The pages carry no labels, so the templates learn from the rules' verdicts and, where none fits, ``SPAM_WORDS``.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, URL_RULES, is_bad=mentions_any("url", SPAM_WORDS))
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

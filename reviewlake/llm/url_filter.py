@@ -86,6 +86,17 @@ def judge_urls(
     return judged.withColumn("verdict", verdict).drop(label, leaf)
 
 
+def mentions_any(url: ColumnOrName, words: Sequence[str]) -> Column:
+    """A weak label for ``judge_urls``: whether the host or the path has one of the lower-case ``words``, whole.
+
+    It decides nothing by itself. An article about a casino stays, since few others of its template mention one. The
+    query and the fragment do not count, and a null URL mentions nothing.
+    """
+    address = F.regexp_extract(F.coalesce(as_column(url).cast("string"), F.lit("")), _HOST_AND_PATH, 0)
+    own_words = F.regexp_extract_all(F.translate(address, _CAPITALS, _CAPITALS.lower()), F.lit(r"\p{L}+"), 0)
+    return F.arrays_overlap(own_words, F.lit(list(words)).cast("array<string>"))
+
+
 def path_shape(path: ColumnOrName) -> Column:
     """The path with wildcards for what is variable on its face: ids and numbers."""
     return F.regexp_replace(F.regexp_replace(path, _HEX_ID, "#id"), "[0-9]+", "#")

@@ -5,9 +5,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.llm.jobs import URL_RULES
-from reviewlake.llm.url_filter import Rule, judge_urls
+from reviewlake.llm.jobs import URL_RULES, url_verdicts
+from reviewlake.llm.url_filter import Rule, judge_urls, mentions_any
 from reviewlake.session import settings
+from tests.llm.corpus import write_corpus
 from tests.support import AS_IF_HUGE, assert_rows, table
 
 SLUGS = ["".join(letters) for letters in product("pqrs", repeat=2)]
@@ -57,6 +58,32 @@ def test_templates_carry_labels_to_unlabelled_urls_of_the_same_host(spark):
         assert_rows(result.select("url", "template", "purity", "verdict"), expected)
 
 
+def test_only_whole_words_of_the_host_and_the_path_are_mentions(spark):
+    cases = {
+        "http://Poker24.test": True,
+        "http://a.test/x_bet.html": True,
+        "http://alphabet.test/beté": False,
+        "http://a.test/?q=poker#bet": False,
+        "poker": False,
+        None: False,
+    }
+    urls = table(spark, zip(cases), "url string")
+    assert_rows(urls.select("url", mentions_any("url", ["bet", "poker"])), list(cases.items()))
+
+
+def test_the_job_blocks_templates_full_of_spam_but_not_single_mentions(spark, tmp_path):
+    verdicts = {
+        **{f"http://a.test/offers/poker-{slug}": "block" for slug in SLUGS},
+        "http://a.test/offers/harmless-name": "block",
+        **{f"http://a.test/news/{slug}": "allow" for slug in SLUGS},
+        "http://a.test/news/casino-closes": "allow",
+        **{f"http://poker.example.org/fr/{number}": "allow" for number in range(20)},
+    }
+    pages = [(key, url, None) for key, url in enumerate(verdicts)]
+    judged = url_verdicts(spark, write_corpus(tmp_path, pages=pages))
+    assert_rows(judged.select("page_id", "verdict"), list(enumerate(verdicts.values())))
+
+
 def test_an_unknown_verdict_is_refused(spark):
     with pytest.raises(ValueError, match="maybe"):
         judge_urls(table(spark, [], "url string"), [Rule("maybe", "org", "/")])
