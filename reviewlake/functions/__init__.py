@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def hashable_columns(df: DataFrame) -> list[Column]:
+    """Every column without a map in it, which Spark refuses to hash. Names may hold dots and backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name, data_type in df.dtypes if "map<" not in data_type]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions import ColumnOrName, hashable_columns
 from reviewlake.session import shuffle_partitions
 from reviewlake.sizing import estimated_bytes, fits_broadcast
 
@@ -29,7 +30,6 @@ _SPLITS_PER_PARTITION = 4
 _STORED_BYTES_PER_ROW = 200
 
 _ROW_IDS = ("review_id", "change_id")
-_SALT = "_salt"
 
 
 def rows_per_split(spark: SparkSession) -> int:
@@ -67,7 +67,7 @@ class HotKeys:
         table = F.map_from_arrays(F.lit(list(self.splits)).cast("array<bigint>"), F.lit(list(self.splits.values())))
         return F.when(key.isin(list(self.splits)), table[key]).otherwise(1)
 
-    def salt(self, *spread_by: str) -> Column:
+    def salt(self, *spread_by: ColumnOrName) -> Column:
         """The piece that the row belongs to. It follows from the row's values, so a retried task picks the same."""
         return F.pmod(F.xxhash64(*spread_by), self.pieces()).cast("int")
 
@@ -95,13 +95,14 @@ def spread_joins(
         raise ValueError(f"A {how} join would keep the copies of unmatched lookup rows")
     if hot and not set(hot.keys) <= set(keys):
         raise ValueError(f"Hot values of {list(hot.keys)} cannot serve a join on {list(keys)}")
+    salt = _salt_name(many, *lookups)
     if not all(map(fits_broadcast, lookups)) and (hot := hot or HotKeys.find(many, *keys)).splits:
-        many = many.withColumn(_SALT, hot.salt(*_telling_columns(many, keys)))
-        lookups = [lookup.withColumn(_SALT, hot.every_salt()) for lookup in lookups]
-        keys = [*keys, _SALT]
+        many = many.withColumn(salt, hot.salt(*_telling_columns(many, keys)))
+        lookups = [lookup.withColumn(salt, hot.every_salt()) for lookup in lookups]
+        keys = [*keys, salt]
     for lookup in lookups:
         many = many.join(lookup, list(keys), how)
-    return many.drop(_SALT)
+    return many.drop(salt)
 
 
 def attach(many: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -113,7 +114,14 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _telling_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
+def _salt_name(*tables: DataFrame) -> str:
+    name, taken = "_salt", {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _telling_columns(df: DataFrame, keys: Sequence[str]) -> list[ColumnOrName]:
     """What tells the rows of one key apart: their own ids, which lets Spark prune unused texts, or else everything."""
     ids = [name for name in df.columns if name in _ROW_IDS and name not in keys]
-    return ids or [name for name, data_type in df.dtypes if "map<" not in data_type]
+    return ids or hashable_columns(df)

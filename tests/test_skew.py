@@ -68,3 +68,11 @@ def test_joins_that_salting_would_falsify_are_refused(skewed):
         spread_join(skewed, skewed, ["book_id"], "full")
     with pytest.raises(ValueError, match="cannot serve"):
         spread_join(skewed, skewed, ["book_id"], hot=HotKeys(["user_id"], {}))
+
+
+def test_salting_leaves_columns_of_any_name_alone(spark):
+    many = spark.range(20).select(F.lit("hot").alias("key"), F.col("id").alias("_SALT"), F.lit(1).alias("a.`b"))
+    lookup = spark.range(1).select(F.lit("hot").alias("key"), F.lit(2).alias("_salt_"))
+    hot = HotKeys(["key"], {many.select(F.xxhash64("key")).first()[0]: 3})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(spread_join(many, lookup, ["key"], hot=hot), [("hot", number, 1, 2) for number in range(20)])
