@@ -3,7 +3,8 @@
 Records with the same id are one person, whatever their names. Records with different ids are one person only if
 
 * their names look alike: equal but for case, accents, punctuation, order, one typo or an initial, and
-* the catalog backs that up: they have a book, a title, a series or a set of co-authors in common.
+* the catalog backs that up: they have a book, a title, a series or their co-authors in common. If one of them
+  wrote a book with a single partner, any book of the other with that partner counts as well.
 
 Every such clue counts, the more the rarer it is: the title "Poems" or a busy translator proves little. A typo calls
 for more evidence the shorter the name is.
@@ -13,6 +14,7 @@ are certainly two people, and as the evidence of one cannot be told from the oth
 """
 
 import math
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +54,11 @@ def resolve_authors(books: DataFrame, authors: DataFrame, imported: DataFrame |
     if imported is not None:
         credits = imported.select(F.col("author_id").cast("string"), F.lit("book"), F.explode("book_ids"))
         named, clues = named.union(author_details(imported)), clues.union(credits)
-    clues = clues.where(F.col("author_id").isNotNull() & (F.trim("clue") != "")).distinct()
+    clues = materialize(clues.where(F.col("author_id").isNotNull() & (F.trim("clue") != "")).distinct())
     distinct_records = require_not_null(named, ["author_id"]).distinct()
     records = materialize(distinct_records.withColumn("spelling", plain_name("name")))
     lookalikes = materialize(_lookalikes(records))
-    matches = materialize(_matches(lookalikes, materialize(clues)))
+    matches = materialize(_matches(lookalikes, materialize(clues.union(_partner_clues(clues, lookalikes)).distinct())))
 
     ids = records.groupBy("author_id").agg(F.count("name").alias("name_variants"))
     links = matches.select("author_id", "anchor").toDF("node", "neighbour")
@@ -153,6 +155,31 @@ def _clues(books: DataFrame) -> DataFrame:
     return described.unpivot("author_id", ["book", "title", "series", "coauthors", "listing"], "kind", "clue")
 
 
+def _partner_clues(clues: DataFrame, lookalikes: DataFrame) -> DataFrame:
+    """The clue ``coauthors`` for both authors of a book by two, and for their look-alikes who know the same partner.
+
+    The authors of a larger book are never paired. Of a block and a partner, the books of the one who has fewer are
+    looked up among those of the other.
+    """
+    credits = clues.where((F.col("kind") == "book") & ~is_blank("author_id")).select("author_id", "clue")
+    ends = F.min("author_id").alias("one"), F.max("author_id").alias("other")
+    by_two = credits.groupBy("clue").agg(F.count("*").alias("authors"), *ends).where(F.col("authors") == 2)
+    couples = by_two.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("author_id", "partner")).distinct()
+
+    members = lookalikes.select("author_id", "block")
+    shelves = {"block": spread_join(credits, members, ["author_id"]), "partner": credits.toDF("partner", "clue")}
+    wanted = attach(couples, members, ["author_id"]).select(*shelves).distinct()
+    for side, shelf in shelves.items():
+        wanted = attach(wanted, shelf.groupBy(side).agg(F.count("*").alias(f"{side}_books")), [side])
+    wanted = materialize(wanted)
+
+    for fewer, more in permutations(shelves):
+        books = spread_join(wanted.where(F.col(f"{fewer}_books") <= F.col(f"{more}_books")), shelves[fewer], [fewer])
+        couples = couples.union(books.join(shelves[more], [more, "clue"]).select("author_id", "partner"))
+    clue = F.xxhash64("partner").cast("string")
+    return couples.where(F.col("author_id") != F.col("partner")).select("author_id", F.lit("coauthors"), clue)
+
+
 def _matches(lookalikes: DataFrame, clues: DataFrame) -> DataFrame:
     """Each id with the clues that tie it firmly to a look-alike, the one ``anchor`` among those who share a clue."""
     group = ["block", "kind", "clue"]

@@ -296,3 +296,16 @@ def test_imported_records_merge_along_a_chain_of_books_but_not_with_relatives_or
     records.write.parquet(f"{folder}/imported_authors.parquet")
     people = jobs.resolve_author_identities(spark, folder).select("author_id", "person_id")
     assert_rows(people, zip("1234567", "1114567", strict=True))
+
+
+def test_imported_records_merge_through_a_partner_but_not_through_two_anthologies(spark, tmp_path):
+    teams = [["1", "busy", "a"], ["3", "rare", "b"], ["5", "guest", "c"], ["guest", "d"], *[["busy"]] * 5, *[["3"]] * 5]
+    books = [Book(f"b{number}", f"Title {number}", "eng", team[0], team) for number, team in enumerate(teams)]
+    authors = [("1", "Ada Reedmore"), ("3", "Bo Linwood"), ("5", "Di Marsh")]
+    folder = write_tables(tmp_path, books=books, authors=authors)
+    imported = [("2", "Reedmore, Ada", ["b4"]), ("4", "Bo Linwood", ["x"]), ("6", "Di Marsh", ["b3"])]
+    records = table(spark, [*imported, ("rare", "Cy", ["x"])], "author_id string, name string, book_ids array<string>")
+    records.write.parquet(f"{folder}/imported_authors.parquet")
+    people = jobs.resolve_author_identities(spark, folder).where("resolution = 'merged'")
+    expected = [(author, person, "coauthors") for author, person in ("11", "21", "33", "43")]
+    assert_rows(people.select("author_id", "person_id", "evidence"), expected)
