@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.functions import ColumnOrName
+from reviewlake.functions import ColumnOrName, hashable_columns
 from reviewlake.llm.batches import over_texts, prepare_workers
 from reviewlake.llm.tokenizing import block_encoder
 from reviewlake.operators.skew import HotKeys
@@ -60,16 +60,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: i
 
     A hash of the row's values picks its shard and settles ties, so the partitioning does not matter. Repeated rows
     each get a place. A null length counts as 0, and one above the capacity is an error. Columns with the names of the
-    results are replaced.
+    results are replaced, and no rows give no rows.
     """
     prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    values = [pieces[index] for index, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]
     stored = materialize(
         pieces.select(
             F.struct("*").alias("row"),
             F.coalesce("length", F.lit(0)).alias("length"),
-            F.xxhash64(*values).alias("hash"),
+            F.xxhash64(*hashable_columns(pieces)).alias("hash"),
             F.monotonically_increasing_id().alias("number"),
         )
     )

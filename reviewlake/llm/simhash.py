@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions import ColumnOrName
+from reviewlake.functions import ColumnOrName, hashable_columns
 from reviewlake.graph.components import connected_components
 from reviewlake.llm.batches import over_texts, prepare_workers, spare_name, utf8
 from reviewlake.operators.skew import attach, spread_join
@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Among rows with the same key, a hash of their values decides. Of repeated rows one stays. No column changes.
     """
     tag, place = spare_name(), spare_name()
-    values = [docs[index] for index, (_, kind) in enumerate(docs.dtypes) if "map<" not in kind]
+    values = hashable_columns(docs)
     # With the nullable fields that it has once stored, the tag lets the window and the join share one shuffle.
     as_stored = f"struct<unnamed: boolean, key: {docs.select(key).dtypes[0][1]}, hash: bigint>"
     tagged = docs.withColumn(tag, F.struct(F.col(key).isNull(), key, F.xxhash64(*values)).cast(as_stored))
