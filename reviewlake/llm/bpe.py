@@ -76,6 +76,9 @@ def encode(text: ColumnOrName, vocabulary: Vocabulary, pattern: str = SPLIT_PATT
 
     A null or empty text has none. The names of special tokens are ordinary text. Pieces may be of any length, and of
     pairs with equal rank the leftmost merges first. Equal texts get equal ids, whatever else the table holds.
+
+    What counts as a letter or a number follows the Unicode version of the ``regex`` package. Next to a character that
+    is newer than the tables of tiktoken, the two can cut differently; the ids still decode to the text.
     """
     splitter = regex.compile(pattern)
     if splitter.groups:
