@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.batches import over_texts, whole_text, with_fields
-from reviewlake.llm.training import sample_per_label, stored_sample, sum_over
+from reviewlake.llm.training import label_counts, sample_per_label, sum_over
 
 UNDETERMINED = "und"
 
@@ -97,8 +97,8 @@ def fit_language_identifier(
     letter teach nothing, and copies count once.
     """
     rows = labelled.select(whole_text(text).alias("text"), F.col(language).cast("string").alias("label"))
-    sample = stored_sample(sample_per_label(rows, "text", rows_per_language, F.col("text").rlike(r"\p{L}")))
-    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
+    sample = sample_per_label(rows, "text", rows_per_language, F.col("text").rlike(r"\p{L}"))
+    languages = tuple(sorted(label_counts(sample)))
     if not languages:
         return LanguageIdentifier()
 

@@ -1,6 +1,8 @@
 """Bounded samples of labelled rows, and sums over them, for fitting classifiers."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,22 +30,33 @@ def fold(key: ColumnOrName, folds: int) -> Column:
 
 
 def sample_per_label(df: DataFrame, key: str, rows_per_label: int, usable: Column | bool = True) -> DataFrame:
-    """At most ``rows_per_label`` distinct values of ``key`` for each non-null ``label``, numbered in ``place``.
+    """A stored sample of ``rows_per_label`` distinct values of ``key`` for each non-null ``label``, or all it has.
 
-    They are those with the least hashes, so neither row order nor partitioning matters. A threshold from the
-    labels' counts removes nearly all other rows, and those that are not ``usable``, before anything is shuffled.
-    Counting reads only the labels.
+    They are the ``usable`` ones with the least hashes, numbered in ``place``, so row order, partitioning and copies do
+    not matter. A threshold from the labels' counts removes nearly all other rows before anything is shuffled. If it
+    leaves too few, because most rows of a label are copies or unusable, it is raised and the sample drawn again.
     """
     df = df.select(key, "label").where(F.col("label").isNotNull())
+    wanted, draw = _SURPLUS * rows_per_label, F.xxhash64(key) / 2.0**64 + 0.5
+    shares = {label: wanted / count for label, count in label_counts(df).items()}
+    while True:
+        threshold = F.create_map(*map(F.lit, chain(*shares.items())))[F.col("label")] if shares else F.lit(0.0)
+        drawn = df.where((draw <= threshold) & usable).distinct()
+        sample = stored_sample(top_per_group(drawn, ["label"], [draw, key], rows_per_label))
+        found = label_counts(sample)
+        short = [label for label, share in shares.items() if share < 1 and found[label] < rows_per_label]
+        if not short:
+            return sample
+        for label in short:
+            shares[label] *= wanted / max(found[label], 1)
+
+
+def label_counts(df: DataFrame) -> Counter:
+    """The number of rows of each ``label``, for which nothing else is read. More than ``MAX_LABELS`` are an error."""
     counts = df.groupBy("label").count().take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise ValueError(f"More than {MAX_LABELS} different labels")
-    share = F.lit(0.0)
-    if counts:
-        shares = [_SURPLUS * rows_per_label / count for _, count in counts]
-        share = F.map_from_arrays(F.lit([label for label, _ in counts]), F.lit(shares))[F.col("label")]
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
-    return top_per_group(df.where((draw <= share) & usable).distinct(), ["label"], [draw, key], rows_per_label)
+    return Counter(dict(counts))
 
 
 def stored_sample(sample: DataFrame) -> DataFrame:

@@ -64,6 +64,22 @@ def test_the_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark)
     assert len(set(first)) == 51 and ("only", "rare", 1) in first
 
 
+def test_copies_and_unusable_rows_do_not_shrink_the_sample(spark):
+    number = F.col("id")
+    text = F.when(number < 60, F.concat(F.lit("text "), number)).when(number % 3 == 0, "copy").otherwise("")
+    labelled = spark.range(90_000).select(text.alias("text"), (number % 3).alias("label"))
+    usable = F.col("text") != ""
+    by_hash = sorted(rows_of(labelled.where(usable).distinct().select(F.xxhash64("text"), "text", "label")))
+    expected = [row for label in range(3) for row in [row[1:] for row in by_hash if row[2] == label][:10]]
+    assert_rows(sample_per_label(labelled, "text", 10, usable).select("text", "label"), expected)
+
+
+def test_a_language_is_learned_although_nearly_all_its_rows_are_one_text(spark):
+    copies = spark.range(50_000).select(*map(F.lit, LESSONS[0]))
+    identifier = fit_language_identifier(table(spark, LESSONS, LABELLED).union(copies), rows_per_language=20)
+    assert identifier.languages == ("north", "south") and identifier.weights.shape == (24, 2)
+
+
 def test_held_out_accuracy(spark):
     result = jobs.document_languages(spark, data_dir("sf0.01")).toPandas().merge(sample_table("documents"))
     assert result.held_out.tolist() == [zlib.crc32(str(key).encode()) % 5 == 0 for key in result.doc_id]
