@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.batches import over_texts, utf8, whole_text, with_fields
 from reviewlake.llm.training import sample_per_label, stored_sample, sum_over
+from reviewlake.operators.skew import attach
 from reviewlake.scratch import materialize
 
 # Slots for words, byte triplets, triplets of character classes and distances between repeats.
@@ -77,16 +78,19 @@ def fit_quality_classifier(
     rows_per_label: int = 4096,
     dimensions: int = 48,
 ) -> NeighbourClassifier:
-    """Learn from at most ``rows_per_label`` documents for each ``label`` of 0 and 1 in ``labels``, joined by ``key``.
+    """Learn from at most ``rows_per_label`` texts for each ``label`` of 0 and 1 in ``labels``, joined by ``key``.
 
-    That bounds the broadcasts. Labels that are null, have another value or name no document are ignored. Copies of a
-    text become one neighbour with their mean label, and of several texts under one key the least is taken.
+    That bounds the broadcasts. Labels that are null, have another value or name no document are ignored, and a label
+    holds for every text under its key. Copies of a text become one neighbour with their mean label before the sample
+    is drawn, so that they cannot crowd out other texts. A mean of 0.5 or more counts towards the bound of label 1.
     """
-    texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text")).withColumn("hash", F.xxhash64("text"))
     marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("label"))
-    chosen = sample_per_label(materialize(marks.join(texts, "key", "left_semi")), "key", rows_per_label)
-    examples = texts.join(F.broadcast(chosen), "key").groupBy("key", "label").agg(F.min("text").alias("text"))
-    sample = stored_sample(examples.groupBy("text").agg(F.avg("label").alias("label")))
+    marked = attach(texts.drop("text"), marks.distinct(), ["key"])
+    means = materialize(marked.groupBy("hash").agg(F.avg("label").alias("label")))
+    drawn = sample_per_label(means.withColumn("label", F.col("label") >= 0.5), "hash", rows_per_label)
+    chosen = means.join(F.broadcast(drawn), "hash", "left_semi")
+    sample = stored_sample(texts.join(F.broadcast(chosen), "hash").select("text", "label").distinct())
     space = _fit_space(sample, dimensions)
 
     def packed_vectors(block: pa.Array) -> pa.Array:

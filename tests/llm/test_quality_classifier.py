@@ -28,6 +28,13 @@ def test_copies_become_one_neighbour_and_useless_labels_are_ignored(classifier):
     assert sorted(classifier.labels) == [0] * 31 + [0.5] + [1] * 29
 
 
+def test_a_large_group_of_copies_takes_one_place_in_the_sample(spark):
+    texts = [*map(prose, range(30)), *map(spoiled, range(30)), *[spoiled(0)] * 2000]
+    marks = table(spark, [(key, int(key < 30)) for key in range(len(texts))], LABELS)
+    classifier = fit_quality_classifier(texts_table(spark, texts), marks, rows_per_label=20)
+    assert sorted(classifier.labels) == [0] * 20 + [1] * 20
+
+
 def test_scores_are_the_weighted_vote_of_the_exact_neighbours(spark, classifier):
     texts = [*map(prose, range(100, 170)), *map(spoiled, range(100, 170)), *ODD_TEXTS]
     result = score_quality(texts_table(spark, texts).withColumn("predicted", F.lit("old")).coalesce(1), classifier)
