@@ -37,12 +37,12 @@ class RatingRevisionStream(Stream):
     """Pairs each create with its edits of the next 24 hours that give another rating, whichever arrives first.
 
     Spark's join of two streams fetches partners from its state one by one and cannot split a key, so a much-edited
-    review stalls it. Instead each batch is logged, and joined to just the days of the log around it.
+    review stalls it. Instead each batch is logged by day, and joined to just its own days and those next to them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.ratings = BatchLog(spark, self.path("ratings"), RATINGS)
+        self.ratings = BatchLog(spark, self.path("ratings"), RATINGS, ["day"])
         self.revisions = BatchLog(spark, self.path("revisions"), REVISIONS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -51,10 +51,11 @@ class RatingRevisionStream(Stream):
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
         arrived = self.ratings.append(batch, number)
-        first_day, last_day = arrived.agg(F.min("day") - 1, F.max("day") + 1).first()
+        # The calendar bounds what is fetched here.
+        days = {row.day + step for row in arrived.select("day").distinct().collect() for step in (-1, 0, 1)}
         # A pair that lies within the batch is found from its create only.
         partners = self.ratings.read(before=number).unionByName(arrived.where(is_type("edit")))
-        self.revisions.append(_revisions(arrived, partners.where(F.col("day").between(first_day, last_day))), number)
+        self.revisions.append(_revisions(arrived, partners.where(F.col("day").isin(days))), number)
 
     def result(self) -> DataFrame:
         return self.revisions.read()

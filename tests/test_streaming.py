@@ -15,6 +15,7 @@ from reviewlake.schemas import REVIEW_CHANGES
 from reviewlake.scratch import shared_folder
 from reviewlake.sources.keyed_table import KeyedTable
 from reviewlake.streaming.layers import CleanReviewStream
+from reviewlake.streaming.revisions import RatingRevisionStream
 from reviewlake.streaming.sessions import ReaderSessionStream
 from tests.samples import Review, change, messy_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, data_files, rows_of, run_sql
@@ -135,3 +136,18 @@ def test_a_batch_touches_only_the_days_of_its_sessions_and_leaves_no_scratch(spa
     assert_rows(stream.result().select("change_count", "book_count"), [(2, 2), (1, 1), (52, 2)])
     assert before & data_files(stream.path("sessions")) == {sorted(before)[1]}
     assert os.listdir(scratch) == scratch_before
+
+
+def test_a_late_edit_finds_its_create_without_reading_the_days_since(spark, tmp_path, inbox):
+    day, stream = 1440, RatingRevisionStream(spark, str(tmp_path / "stream"))
+    posted = {"early": day - 10, "quiet": 4 * day, "recent": 8 * day}
+    land(inbox, [change(minute, "create", minute, Review(name, rating="4")) for name, minute in posted.items()])
+    stream.catch_up(str(inbox))
+    logged = sorted((tmp_path / "stream" / "ratings").rglob("part-*"))
+    quiet_day = next(path for path in logged if "quiet" in pq.ParquetFile(path).read()["review_id"].to_pylist())
+    quiet_day.write_text("made up to fail any scan of this day")
+
+    edited = {name: posted[name] + 20 for name in ("early", "recent")}
+    land(inbox, [change(minute, "edit", minute, Review(name, rating="1")) for name, minute in edited.items()])
+    stream.catch_up(str(inbox))
+    assert_rows(stream.result().select("review_id", "seconds_between"), [("early", 1200), ("recent", 1200)])
