@@ -102,7 +102,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segme
 
     one, other = F.col("one"), F.col("other")
     manhattan = sum(F.abs(a - b) for a, b in zip(_bit_counts("one", width), _bit_counts("other", width), strict=True))
-    candidates = heavier.join(lighter, "cell").where((one != other) & (manhattan <= max_distance))
+    # Spark estimates the cells to be as few as the points, and would broadcast dozens of times its limit.
+    candidates = heavier.join(lighter.hint("merge"), "cell").where((one != other) & (manhattan <= max_distance))
     verified = candidates.where(F.bit_count(one.bitwiseXOR(other)) <= max_distance)
     return verified.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
 

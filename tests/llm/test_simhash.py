@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from reviewlake.llm import jobs
 from reviewlake.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, simhash
@@ -72,3 +73,8 @@ def test_sample_documents(spark):
     prints = dict(zip(docs.doc_id, map(plain_simhash, docs.text), strict=True))
     expected = [(key, f"{prints[key]:016x}", group) for key, group in plain_groups(prints).items()]
     assert_rows(jobs.duplicate_groups(spark, data_dir("sf0.01")), expected)
+
+
+def test_the_cells_are_never_broadcast(spark):
+    fingerprints = spark.range(100_000).select(F.xxhash64("id").alias("fingerprint"))
+    assert "Broadcast" not in plan_of(close_pairs(fingerprints))
