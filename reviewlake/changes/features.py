@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import fingerprint
-from reviewlake.operators.features import describe_reviews
-from reviewlake.operators.skew import HotKeys, spread_join
+from reviewlake.operators.features import attach_book_metrics, describe_reviews
+from reviewlake.operators.in_place import join_few
+from reviewlake.operators.skew import HotKeys
 from reviewlake.schemas import FEATURES
 
 BOOK_METRICS = ("avg_rating_per_book", "num_reviews_per_book")
@@ -15,11 +16,12 @@ def refreshed_features(features: DataFrame, decided: DataFrame, credits: DataFra
     """A stored feature table after the deciding change of each changed review. Applying them again is harmless.
 
     ``credits`` is the catalog's ``lead_credits``. Only the changed reviews are linked and described, and only their
-    old and new books get new metrics. The stored texts meet nothing but two tables of the size of the changes.
+    old and new books get new metrics. Most stored texts are not shuffled, even if the changes are too many to
+    broadcast.
     """
     hot_books = HotKeys.find(features, "book_id")
     arriving = describe_reviews(decided.where(~F.col("deleted")), credits, hot_books).withColumn("changed", F.lit(True))
-    stored = features.join(decided.select("review_id", F.lit(True).alias("changed")), "review_id", "left")
+    stored = join_few(features, decided.select("review_id", F.lit(True).alias("changed")), "review_id", "left")
     staying = F.col("changed").isNull()
 
     ratings = stored.select("book_id", "changed", F.when(staying, F.col("rating")).alias("rating"))
@@ -34,7 +36,7 @@ def refreshed_features(features: DataFrame, decided: DataFrame, credits: DataFra
         .where("touched")
     )
     rows = stored.where(staying).unionByName(arriving, allowMissingColumns=True)
-    updated = spread_join(rows, metrics, ["book_id"], "left", hot_books)
+    updated = attach_book_metrics(rows, metrics, hot_books, features)
     return updated.withColumns({name: F.coalesce(f"new_{name}", name) for name in BOOK_METRICS}).select(FEATURES.names)
 
 

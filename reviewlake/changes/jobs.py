@@ -46,7 +46,8 @@ def update_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None
     target = _with_reviews(spark, data_dir, root, "orc")
     lake, inputs = target.lake, target.inputs
     if not is_stored(spark, target.curated.path):
-        lake.curate_from(target.reviews.read(), inputs.books, inputs.authors)
+        silver = target.reviews.read()
+        lake.curate_from(silver, inputs.books, inputs.authors, source=silver)
     if not is_stored(spark, target.features.path):
         lake.derive_features()
     lake.publish()
@@ -82,7 +83,7 @@ def rewrite_changed_months(spark: SparkSession, data_dir: str, root: str | None
 
 
 def _target(spark: SparkSession, data_dir: str, root: str | None, fmt: str = "parquet") -> ChangingLakehouse:
-    return ChangingLakehouse(Lakehouse.at(spark, root, fmt), open_inputs(spark, data_dir))
+    return ChangingLakehouse(Lakehouse.at(spark, root, fmt), open_inputs(spark, data_dir, in_place=True))
 
 
 def _with_reviews(spark: SparkSession, data_dir: str, root: str | None, fmt: str = "parquet") -> ChangingLakehouse:

@@ -1,6 +1,6 @@
 """The tables that jobs start from: derived from a folder of raw tables, or read from a finished lakehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,15 @@ def open_inputs(spark: SparkSession, folder: str) -> "Inputs":
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one Parquet file or folder per table, named ``<table>.parquet``. Nothing in it is changed."""
+    """A folder with one Parquet file or folder per table, named ``<table>.parquet``. Nothing in it is changed.
+
+    ``in_place`` is for a job that derives a table with all the texts once and stores it. The raw reviews are then
+    scanned more often, so that most of them are never shuffled. The rows are the same either way.
+    """
 
     spark: SparkSession
     folder: str
+    in_place: bool = field(default=False, kw_only=True)
 
     def path(self, table: str) -> str:
         return join(self.folder, f"{table}.parquet")
@@ -73,7 +78,7 @@ class Inputs:
     @cached_property
     def clean(self) -> DataFrame:
         """One valid row per review."""
-        return clean_reviews(self.reviews)
+        return clean_reviews(self.reviews, self.in_place)
 
     @cached_property
     def ratings(self) -> DataFrame:

@@ -7,6 +7,7 @@ from reviewlake.functions import all_of, fenced
 from reviewlake.functions.dates import parse_date_added
 from reviewlake.functions.numbers import to_int
 from reviewlake.functions.text import has_min_length, is_blank, trim_text
+from reviewlake.operators.in_place import dedup_in_place
 from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.operators.rows import (
     MAX_RATING,
@@ -50,12 +51,14 @@ def rejection_reason() -> Column:
     )
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
+def clean_reviews(reviews: DataFrame, in_place: bool = False) -> DataFrame:
     """One valid row per ``review_id``: the least by the other six columns in order, nulls last.
 
-    Validation comes first, so an invalid copy never displaces a valid one.
+    Validation comes first, so an invalid copy never displaces a valid one. With ``in_place`` only the reviews that
+    repeat are shuffled, at the cost of further scans, which pays if the result is computed once and stored.
     """
-    return dedup_by_key(valid_reviews(reviews).select(CLEAN_REVIEWS.names), ["review_id"])
+    dedup = dedup_in_place if in_place else dedup_by_key
+    return dedup(valid_reviews(reviews).select(CLEAN_REVIEWS.names), ["review_id"])
 
 
 def clean_ratings(reviews: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.numbers import to_int
 from reviewlake.functions.text import has_min_length, normalize_text, trim_text, word_count
 from reviewlake.operators.aggregates import book_metrics
+from reviewlake.operators.in_place import dedup_in_place, join_in_place
 from reviewlake.operators.linking import author_details, book_details, build_bridge
 from reviewlake.operators.ranking import dedup_by_key
 from reviewlake.operators.rows import MIN_TEXT_LENGTH, conform_types, require_not_null
@@ -25,23 +26,33 @@ CREDIT_ORDER = ("title", "author_id", "name", "language")
 _SURVIVOR_ORDER = (*CREDIT_ORDER, "book_id", "user_id", "rating")
 
 
-def clean_curated(curated: DataFrame) -> DataFrame:
+def clean_curated(curated: DataFrame, in_place: bool = False) -> DataFrame:
     """Return to one row per review, with a known author, lower-case text, trimmed names and integer votes."""
-    survivors = _survivors(curated, CURATED_REVIEWS.names)
+    survivors = _survivors(curated, CURATED_REVIEWS.names, in_place)
     return conform_types(_trim_credit(survivors).withColumn("review_text", normalize_text("review_text")), GOLD_TYPES)
 
 
-def attach_book_metrics(reviews: DataFrame, metrics: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
-    """Put a table with one row per book on every review. A window would send a bestseller to a single task."""
-    return spread_join(reviews, metrics, ["book_id"], "left", hot_books)
+def attach_book_metrics(
+    reviews: DataFrame, metrics: DataFrame, hot_books: HotKeys | None = None, source: DataFrame | None = None
+) -> DataFrame:
+    """Put a table with one row per book on every review. A window would send a bestseller to a single task.
+
+    Given ``source``, the stored table that the reviews come from, those of the most reviewed books are not shuffled.
+    """
+    lookup = metrics if source is None else materialize(metrics)
+    return join_in_place(reviews, [lookup], ["book_id"], source, "left", hot_books)
 
 
-def build_features(curated: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
-    """The feature table of a curated table. Book metrics count each surviving review once, and shuffle no text."""
-    reviews = clean_curated(curated).withColumn("review_length", word_count("review_text"))
-    ratings = _survivors(curated, ["review_id", *_SURVIVOR_ORDER])
+def build_features(curated: DataFrame, hot_books: HotKeys | None = None, in_place: bool = False) -> DataFrame:
+    """The feature table of a curated table. Book metrics count each surviving review once, and shuffle no text.
+
+    ``in_place`` is for a stored table: it is scanned more often, so that most of its rows are never shuffled.
+    """
+    reviews = clean_curated(curated, in_place).withColumn("review_length", word_count("review_text"))
+    ratings = _survivors(curated, ["review_id", *_SURVIVOR_ORDER], in_place)
     metrics = book_metrics(conform_types(ratings, {name: GOLD_TYPES[name] for name in ("book_id", "rating")}))
-    return attach_book_metrics(reviews, metrics, hot_books or HotKeys.find(curated, "book_id")).select(FEATURES.names)
+    hot_books = hot_books or HotKeys.find(curated, "book_id")
+    return attach_book_metrics(reviews, metrics, hot_books, curated if in_place else None).select(FEATURES.names)
 
 
 def lead_credits(books: DataFrame, authors: DataFrame) -> DataFrame:
@@ -56,10 +67,13 @@ def lead_credits(books: DataFrame, authors: DataFrame) -> DataFrame:
     return _trim_credit(leads)
 
 
-def describe_reviews(reviews_clean: DataFrame, per_book: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
+def describe_reviews(
+    reviews_clean: DataFrame, per_book: DataFrame, hot_books: HotKeys | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Feature rows straight from clean reviews, for jobs that have no use for the curated table.
 
-    ``per_book`` is ``lead_credits``, with or without book metrics; reviews of other books are left out.
+    ``per_book`` is ``lead_credits``, with or without book metrics; reviews of other books are left out. ``source`` is
+    as in ``attach_book_metrics``.
     """
     described = reviews_clean.withColumns(
         {
@@ -68,19 +82,20 @@ def describe_reviews(reviews_clean: DataFrame, per_book: DataFrame, hot_books: H
             "review_length": word_count(F.col("review_text")),
         }
     )
-    joined = spread_join(described, materialize(per_book), ["book_id"], hot=hot_books)
+    joined = join_in_place(described, [materialize(per_book)], ["book_id"], source, hot=hot_books)
     present = joined.columns
     return joined.select([name for name in FEATURES.names if name in present])
 
 
-def _survivors(curated: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _survivors(curated: DataFrame, columns: Sequence[str], in_place: bool) -> DataFrame:
     """These columns of each review's least complete row, unless its text is too short once normalized."""
     require_columns(curated, CURATED_REVIEWS.names, "curated reviews")
     complete = require_not_null(curated, ["rating", "review_text", "book_id", "author_id"])
     # Lower-casing never shortens a text, so it can matter only for one that is too short as it stands.
     trimmed, lowered = (has_min_length(form("review_text"), MIN_TEXT_LENGTH) for form in (trim_text, normalize_text))
     rows = complete.select(*columns, (~trimmed & ~lowered).alias("too_short"))
-    return dedup_by_key(rows, ["review_id"], [*_SURVIVOR_ORDER, "too_short"]).where("NOT too_short").drop("too_short")
+    dedup = dedup_in_place if in_place else dedup_by_key
+    return dedup(rows, ["review_id"], [*_SURVIVOR_ORDER, "too_short"]).where("NOT too_short").drop("too_short")
 
 
 def _trim_credit(df: DataFrame) -> DataFrame:

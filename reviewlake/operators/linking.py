@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlake.operators.in_place import join_in_place
 from reviewlake.operators.ranking import distinct_rows
 from reviewlake.operators.rows import project, require_not_null, stack
-from reviewlake.operators.skew import HotKeys, spread_join, spread_joins
+from reviewlake.operators.skew import HotKeys, spread_join
 from reviewlake.schemas import CLEAN_REVIEWS, CURATED_REVIEWS, SchemaError, require_columns
 from reviewlake.scratch import materialize
 
@@ -113,14 +114,18 @@ def join_authors(df: DataFrame, authors: DataFrame, hot_authors: HotKeys | None
 
 
 def join_catalog(
-    reviews: DataFrame, books: DataFrame, named_links: DataFrame, hot_books: HotKeys | None = None
+    reviews: DataFrame,
+    books: DataFrame,
+    named_links: DataFrame,
+    hot_books: HotKeys | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """``join_books`` and ``join_bridge`` in one shuffle of the reviews, for links that went through ``join_authors``.
 
     The two are not joined with each other first, which would square the rows of a much-repeated book id even if
     no review names it.
     """
-    return spread_joins(reviews, [book_details(books), named_links], ["book_id"], hot=hot_books)
+    return join_in_place(reviews, [book_details(books), named_links], ["book_id"], source, hot=hot_books)
 
 
 def curate_reviews(
@@ -129,14 +134,16 @@ def curate_reviews(
     authors: DataFrame,
     bridge: DataFrame | None = None,
     hot_books: HotKeys | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """The curated table: one row per clean review, catalog row of its book, link of its book and author row.
 
     The links get their authors first and are stored, which tells their size. So the review texts are shuffled
-    once, and not at all for a small catalog.
+    once, and not at all for a small catalog. Given ``source``, the stored table that the reviews come from, those of
+    the most reviewed books stay in place with a catalog of any size.
     """
     named_links = materialize(join_authors(build_bridge(books, authors) if bridge is None else bridge, authors))
-    curated = join_catalog(reviews_clean.select(CLEAN_REVIEWS.names), books, named_links, hot_books)
+    curated = join_catalog(reviews_clean.select(CLEAN_REVIEWS.names), books, named_links, hot_books, source)
     return curated.select(CURATED_REVIEWS.names)
 
 

@@ -117,14 +117,21 @@ class Lakehouse:
 
     def curate(self) -> DataFrame:
         """Build the bridge and the gold curated table from the silver layer."""
-        return self.curate_from(*(self.read_silver(dataset) for dataset in ("reviews", "books", "authors")))
+        reviews, books, authors = map(self.read_silver, ("reviews", "books", "authors"))
+        return self.curate_from(reviews, books, authors, source=reviews)
 
     def curate_from(
-        self, reviews_clean: DataFrame, books: DataFrame, authors: DataFrame, hot_books: HotKeys | None = None
+        self,
+        reviews_clean: DataFrame,
+        books: DataFrame,
+        authors: DataFrame,
+        hot_books: HotKeys | None = None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Store the bridge and the gold curated table of the given tables, and return the latter as stored."""
         bridge = replace_in_place(build_bridge(books, authors), self.silver("book_authors"))
-        return self.store_gold("curated_reviews", curate_reviews(reviews_clean, books, authors, bridge, hot_books))
+        curated = curate_reviews(reviews_clean, books, authors, bridge, hot_books, source)
+        return self.store_gold("curated_reviews", curated)
 
     def publish(self) -> str:
         """Publish the gold curated table for SQL users and return its name."""
@@ -141,7 +148,7 @@ class Lakehouse:
 
     def derive_features(self) -> DataFrame:
         """Store the feature table of the gold curated table, check what was stored and return it."""
-        self.store_gold("features_v1", build_features(self.read_gold("curated_reviews")))
+        self.store_gold("features_v1", build_features(self.read_gold("curated_reviews"), in_place=True))
         return self.checked_features()
 
     def checked_features(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """Decisions about how to run a step that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.session import shuffle_partitions
 
@@ -14,9 +14,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if Spark is to broadcast nothing."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def partitions_for(df: DataFrame) -> int:

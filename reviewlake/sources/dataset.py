@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.functions import any_of
+from reviewlake.operators.in_place import join_few
+from reviewlake.sizing import fits_broadcast, partitions_for
 from reviewlake.sources.filesystem import join
 from reviewlake.sources.folders import TRANSACTIONAL_FORMATS, read_gold, recover, replace_files, write_gold
 
@@ -26,7 +28,7 @@ def matching(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     keys = wanted.select(key).dropna().distinct()
     values = [row[0] for row in keys.take(_KEYS_FOR_THE_SCAN + 1)]
     if len(values) > _KEYS_FOR_THE_SCAN:
-        return stored.join(keys, key, "left_semi").select(stored.columns)
+        return join_few(stored, keys, key, "left_semi").select(stored.columns)
     lists = (values[start : start + _KEYS_PER_LIST] for start in range(0, len(values), _KEYS_PER_LIST))
     return stored.where(any_of(F.col(key).isin(some) for some in lists))
 
@@ -53,20 +55,25 @@ class Dataset:
     def rewrite(self, wanted: DataFrame, key: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold a ``key`` of ``wanted`` with ``change`` of all their rows, which may add others.
 
-        New files keep each key's rows together and in order, so that later changes find them in few places. Once there
-        are more than ``max_small_files``, those are rewritten along. A transactional format is replaced whole.
+        A small rewrite brings each key's rows together and in order, so that later changes find them in few places. A
+        large one keeps the order that the rows have, which spares them a shuffle. Once there are more than
+        ``max_small_files``, those are rewritten along. A transactional format is replaced whole.
         """
         if self.fmt in TRANSACTIONAL_FORMATS:
             write_gold(change(self.read()).select(self.schema.names), self.path, self.fmt)
             return
         names = sorted({*self._files_with(wanted, key), *self._surplus_small_files()})
-        rows = change(self._rows_in(names)).select(self.schema.names)
-        replace_files(rows.hint("rebalance", key).sortWithinPartitions(key), self.path, names, self.fmt)
+        stored = self._rows_in(names)
+        rows = change(stored).select(self.schema.names)
+        if fits_broadcast(stored):
+            rows = rows.hint("rebalance", key).sortWithinPartitions(key)
+        replace_files(rows, self.path, names, self.fmt)
 
     def replace_rows(self, outdated: DataFrame, key: str, rows: DataFrame) -> None:
         """Remove the rows with a ``key`` of ``outdated``, and add ``rows``."""
-        keys, added = outdated.select(key), rows.select(self.schema.names)
-        self.rewrite(keys, key, lambda stored: stored.join(keys, key, "left_anti").unionByName(added))
+        keys = outdated.select(key)
+        added = rows.select(self.schema.names).coalesce(partitions_for(rows)).sortWithinPartitions(key)
+        self.rewrite(keys, key, lambda stored: join_few(stored, keys, key, "left_anti").unionByName(added))
 
     def _files_with(self, wanted: DataFrame, key: str) -> list[str]:
         holders = matching(self.read().select(key, "_metadata.file_name"), wanted, key)

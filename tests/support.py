@@ -2,15 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reviewlake.operators.skew import ROWS_PER_SPLIT_SETTING
@@ -54,6 +57,33 @@ def rows_scanned(df: DataFrame) -> int:
     return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
 
 
+def shuffled(df: DataFrame, metric: str = "shuffleBytesWritten") -> int:
+    """Compute ``df``, and add up a metric of all its shuffles."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        df = df.select("*")
+        df.collect()
+    nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.metrics().contains(metric):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
+@contextmanager
+def shuffles_of_writes(metric: str = "shuffleBytesWritten") -> Iterator[list[int]]:
+    """What is ``shuffled`` for each table that is written during a block."""
+    amounts, writer = [], ClassicDataFrame.write.fget
+
+    def measured(df: DataFrame):
+        amounts.append(shuffled(df, metric))
+        return writer(df)
+
+    with patch.object(ClassicDataFrame, "write", property(measured)):
+        yield amounts
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The relative paths of the files with rows below ``folder``. Spark never uses such a name twice."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
