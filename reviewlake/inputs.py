@@ -19,10 +19,10 @@ from reviewlake.sources.folders import read_parquet
 from reviewlake.sources.json_lines import LINES_BY_FILE, read_json, read_lines, well_formed
 
 
-def open_inputs(spark: SparkSession, folder: str) -> "Inputs":
+def open_inputs(spark: SparkSession, folder: str, in_place: bool = False) -> "Inputs":
     """The tables of ``folder``, which is either a folder of raw tables or the root of a lakehouse."""
     lake = finished_lakehouse(spark, folder)
-    return LakehouseInputs(spark, folder, lake) if lake else Inputs(spark, folder)
+    return LakehouseInputs(spark, folder, lake) if lake else Inputs(spark, folder, in_place=in_place)
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,8 @@ class Inputs:
     @cached_property
     def features(self) -> DataFrame:
         """The rows of the feature table, derived without building the curated table."""
-        return describe_reviews(self.clean, self.featured_books, self.hot_books)
+        source = self.reviews if self.in_place else None
+        return describe_reviews(self.clean, self.featured_books, self.hot_books, source)
 
     @cached_property
     def featured_reviews(self) -> DataFrame:

@@ -68,3 +68,7 @@ def test_the_same_rows_survive_in_place(spark):
 
 def test_deliveries_go_through_all_layers_without_shuffling_the_texts(spark, wordy_dir):
     assert text_shuffles(spark, "update_lakehouse", wordy_dir) < 1
+
+
+def test_features_are_shuffled_only_to_store_them_by_book(spark, wordy_dir):
+    assert text_shuffles(spark, "refresh_features", wordy_dir) < 1.5
