@@ -14,6 +14,7 @@ from reviewlake.changes.features import refreshed_features
 from reviewlake.changes.months import MonthlyReviews
 from reviewlake.changes.store import ReviewStore
 from reviewlake.inputs import Inputs, LakehouseInputs
+from reviewlake.operators.in_place import join_few
 from reviewlake.operators.linking import curate_reviews
 from reviewlake.plans.lakehouse import Lakehouse
 from reviewlake.schemas import BIGINT, CLEAN_REVIEWS, CURATED_REVIEWS, FEATURES, field_types, record, require_schema
@@ -70,7 +71,7 @@ class ChangingLakehouse:
             self.reviews.replace_rows(decided, "review_id", arriving)
         else:
             # The first change adds a column, and plain readers need all files to have the same ones.
-            staying = stored.select(CLEAN_REVIEWS.names).join(decided, "review_id", "left_anti")
+            staying = join_few(stored.select(CLEAN_REVIEWS.names), decided.select("review_id"), "review_id", "left_anti")
             write_parquet(arriving.unionByName(staying, allowMissingColumns=True), self.reviews.path)
 
     def _update_curated(self, decided: DataFrame) -> None:

@@ -72,3 +72,7 @@ def test_deliveries_go_through_all_layers_without_shuffling_the_texts(spark, wor
 
 def test_features_are_shuffled_only_to_store_them_by_book(spark, wordy_dir):
     assert text_shuffles(spark, "refresh_features", wordy_dir) < 1.5
+
+
+def test_an_upsert_does_not_shuffle_the_stored_texts(spark, wordy_dir):
+    assert text_shuffles(spark, "upsert_reviews", wordy_dir) < 0.5
