@@ -61,7 +61,7 @@ def update_lakehouse(spark: SparkSession, data_dir: str, root: str | None = None
 
 def diff_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the consumers of the feature table exactly what a refresh changes."""
-    inputs = open_inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir, in_place=True)
     # Stored, so that Spark knows their size and can spare the large table a shuffle when they are few.
     before, decided = materialize(inputs.features), materialize(deciding_changes(inputs.changes))
     return diff_features(before, refreshed_features(before, decided, inputs.lead_credits))

@@ -76,3 +76,7 @@ def test_features_are_shuffled_only_to_store_them_by_book(spark, wordy_dir):
 
 def test_an_upsert_does_not_shuffle_the_stored_texts(spark, wordy_dir):
     assert text_shuffles(spark, "upsert_reviews", wordy_dir) < 0.5
+
+
+def test_snapshots_are_compared_without_shuffling_the_texts(spark, wordy_dir):
+    assert text_shuffles(spark, "diff_feature_snapshots", wordy_dir) < 0.5
