@@ -93,7 +93,8 @@ class Inputs:
     @cached_property
     def curated_with_coauthors(self) -> DataFrame:
         """The curated table from which reporting starts, by the author lists if the catalog has them."""
-        return curate_reviews(self.clean, with_all_authors(self.books), self.authors, hot_books=self.hot_books)
+        books, source = with_all_authors(self.books), self.reviews if self.in_place else None
+        return curate_reviews(self.clean, books, self.authors, hot_books=self.hot_books, source=source)
 
     @cached_property
     def credits(self) -> DataFrame:

@@ -12,6 +12,7 @@ from reviewlake.functions.text import is_blank, standardize_case, word_count
 from reviewlake.operators.aggregates import book_measures, rating_totals, word_measures
 from reviewlake.operators.cleaning import REVIEW_IDS, with_instant
 from reviewlake.operators.features import GOLD_TYPES
+from reviewlake.operators.in_place import join_in_place
 from reviewlake.operators.linking import author_details, build_bridge
 from reviewlake.operators.ranking import distinct_rows
 from reviewlake.operators.rows import conform_types, drop_invalid_records, fill_defaults
@@ -46,8 +47,8 @@ def avg_rating_per_author(reporting: DataFrame) -> DataFrame:
 def merge_aggregates(reporting: DataFrame, hot_books: HotKeys | None = None) -> DataFrame:
     """Every reporting row with its book's rating and word statistics and its author's mean rating.
 
-    The figures are assembled per credit from one stored table without texts, so the reporting rows are read twice and
-    go through a single join.
+    The figures are assembled per credit from one stored table without texts, so the reporting rows go through a single
+    join. At most those of the less reviewed books are shuffled for it.
     """
     words = word_count("review_text").alias("words")
     narrow = materialize(reporting.select("review_id", "book_id", "author_id", "rating", words))
@@ -58,7 +59,7 @@ def merge_aggregates(reporting: DataFrame, hot_books: HotKeys | None = None) ->
     figures = attach(credits, _author_totals(credits), ["author_id"]).join(per_book, "book_id")
 
     hot_books = hot_books or HotKeys.find(narrow, "book_id")
-    return spread_join(reporting, materialize(figures), ["book_id", "author_id"], "left", hot_books).select(
+    return join_in_place(reporting, [materialize(figures)], ["book_id", "author_id"], narrow, "left", hot_books).select(
         *reporting.columns,
         "avg_rating_per_book",
         "num_reviews_per_book",

@@ -140,7 +140,7 @@ def build_features(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def prepare_reporting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Prepare the gold curated table, with all co-authors, for reports: valid keys, defaults and tidy names."""
-    curated = open_inputs(spark, data_dir).curated_with_coauthors
+    curated = open_inputs(spark, data_dir, in_place=True).curated_with_coauthors
     return reporting.prepare_reporting(Lakehouse.at(spark, root).store_gold("curated_reviews", curated))
 
 

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.sources.filesystem import FileSystem, join
-from reviewlake.sources.folders import read_gold, retire
+from reviewlake.sources.folders import read_gold, retire, write_options
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -28,7 +28,7 @@ def publish_rows(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     final, tag = f"{database}.{table}", uuid.uuid4().hex[:8]
     incoming, outgoing = f"{final}_incoming_{tag}", f"{final}_outgoing_{tag}"
 
-    df.write.saveAsTable(incoming, format=fmt)
+    df.write.saveAsTable(incoming, format=fmt, **write_options(spark, fmt))
     if replaces := spark.catalog.tableExists(final):
         _rename(spark, final, outgoing)
     try:

@@ -80,3 +80,7 @@ def test_an_upsert_does_not_shuffle_the_stored_texts(spark, wordy_dir):
 
 def test_snapshots_are_compared_without_shuffling_the_texts(spark, wordy_dir):
     assert text_shuffles(spark, "diff_feature_snapshots", wordy_dir) < 0.5
+
+
+def test_aggregates_are_merged_without_shuffling_the_texts(spark, wordy_dir):
+    assert text_shuffles(spark, "merge_aggregates", wordy_dir) < 0.5
