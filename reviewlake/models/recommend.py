@@ -6,7 +6,8 @@ from any of the reader's books, scaled by the stars that the reader gave that bo
 
 Every unread book has a score, every pair of companions counts, and the best are found exactly. For a reader of n books
 they lie among the first n + ``count`` companions of each, or among the most popular unread books. So no reader is
-compared with the whole catalog, nor with all companions of a bestseller.
+compared with the whole catalog, nor with all companions of a bestseller. And as enough of a book's first n + ``count``
+companions are unread, no score below that of the last one can make the list. Such candidates are never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,35 +17,57 @@ from reviewlake.graph.bipartite import BOOK, READER
 from reviewlake.operators.ranking import numbered, top_per_group
 from reviewlake.operators.rows import MAX_RATING
 from reviewlake.operators.skew import HotKeys, attach, spread_join
+from reviewlake.scratch import materialize
 from reviewlake.sizing import on_all_cores
 
 # A book with this many readers leads to its companions half of the time.
 _TRUST_READERS = 50
 
+# The candidates of a reader with more books than this are ranked in several pieces first.
+_BOOKS_PER_PIECE = 500
+
 
 def recommend_books(training: DataFrame, count: int = 10) -> DataFrame:
     """Per reader, the ``count`` best books that others have reviewed and the reader has not, or all if fewer."""
     history = reading_history(training)
+    read = history.select(READER, BOOK, "books", F.lit(float("inf")).alias("score"))
+    piece = F.pmod(F.hash(BOOK), F.ceil(F.col("books") / _BOOKS_PER_PIECE)).alias("piece")
+    # One shuffle serves to find each candidate's best score, to drop the reader's own books and to rank the others.
+    unread = (
+        scored_candidates(history, count)
+        .unionByName(read)
+        .select(READER, piece, BOOK, "score")
+        .repartition(READER, "piece")
+        .groupBy(READER, "piece", BOOK)
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < float("inf"))
+    )
+    best_first = [F.desc("score"), BOOK]
+    finalists = top_per_group(unread, [READER, "piece"], best_first, count).drop("piece", "place")
+    return top_per_group(finalists, [READER], best_first, count).select(READER, "place", BOOK, "score")
+
+
+def scored_candidates(history: DataFrame, count: int) -> DataFrame:
+    """Rows that include the ``count`` best unread books of each reader in ``history``, at their best score."""
     chart = _popularity_chart(history)
-    hot_books = HotKeys.find(history, BOOK)
+    hot_books, hot_readers = HotKeys.find(history, BOOK), HotKeys.find(history, READER)
     own = spread_join(history, chart.drop("popularity"), [BOOK], hot=hot_books)
+    companions = _companions(history, chart)
 
-    depth = F.col("books") + count
-    asking = on_all_cores(history).withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth, count))))
-    companions = _companions(history, chart).withColumn("tier", _tier(F.col("rank"), count))
-    by_company = spread_join(asking, companions, [BOOK, "tier"], hot=hot_books).where(F.col("rank") <= depth)
-
+    depth, score = F.col("books") + count, F.col("weight") * F.col("chance")
+    last_needed = spread_join(own.withColumn("rank", depth), companions, [BOOK, "rank"], "left", hot_books)
     openness = F.max(F.col("weight") * _TRUST_READERS / (F.col("readers") + _TRUST_READERS)).alias("weight")
-    popular = _popular_candidates(own, chart, count, hot_books).withColumnRenamed("popularity", "chance")
-    by_popularity = spread_join(popular, own.groupBy(READER).agg(openness), [READER], hot=HotKeys.find(history, READER))
+    readers = materialize(last_needed.groupBy(READER, "books").agg(openness, F.zeroifnull(F.max(score)).alias("floor")))
 
-    unread = (
-        by_popularity.unionByName(by_company.select(by_popularity.columns))
-        .groupBy(READER, F.col("candidate").alias(BOOK))
-        .agg(F.max(F.col("weight") * F.col("chance")).alias("score"))
-        .join(history, [READER, BOOK], "left_anti")
-    )
-    return top_per_group(unread, [READER], [F.desc("score"), BOOK], count).select(READER, "place", BOOK, "score")
+    asking = spread_join(on_all_cores(history), readers.select(READER, "floor"), [READER], hot=hot_readers)
+    asking = asking.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth, count))))
+    tiered = companions.withColumn("tier", _tier(F.col("rank"), count))
+    by_company = spread_join(asking, tiered, [BOOK, "tier"], hot=hot_books).where(F.col("rank") <= depth)
+
+    by_popularity = _popular_candidates(own, readers, chart, count, hot_books, hot_readers)
+    columns = READER, F.col("candidate").alias(BOOK), "books", score.alias("score"), "floor"
+    offers = by_popularity.withColumnRenamed("popularity", "chance").select(*columns).union(by_company.select(*columns))
+    return offers.where(F.col("score") >= F.col("floor")).drop("floor")
 
 
 def reading_history(training: DataFrame) -> DataFrame:
@@ -89,17 +112,20 @@ def _tier(rank: Column, count: int) -> Column:
     return F.floor(F.log2(1 + rank / (2 * count))).cast("int")
 
 
-def _popular_candidates(own: DataFrame, chart: DataFrame, count: int, hot_books: HotKeys) -> DataFrame:
-    """Rows that include each reader's ``count`` most popular unread books.
+def _popular_candidates(
+    own: DataFrame, readers: DataFrame, chart: DataFrame, count: int, hot_books: HotKeys, hot_readers: HotKeys
+) -> DataFrame:
+    """Rows that include each reader's ``count`` most popular unread books, with the columns of ``readers``.
 
     Those either head the chart or closely follow one of the reader's own books, which then ranks within the
     reader's number of books plus ``count``.
     """
     candidates = chart.select(F.col(BOOK).alias("candidate"), "popularity", "rank")
     head = candidates.where(F.col("rank") <= count).agg(F.collect_list(F.struct("candidate", "popularity"))).scalar()
-    leaders = own.select(READER).distinct().withColumn("head", head).select(READER, F.inline("head"))
+    leaders = readers.withColumn("head", head).select(*readers.columns, F.inline("head"))
 
     next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)).alias("rank")
     runners_up = chart.select(BOOK, next_ranks).join(candidates, "rank").drop("rank")
     in_the_way = own.where(F.col("rank") < F.col("books") + count).select(READER, BOOK)
+    in_the_way = spread_join(in_the_way, readers, [READER], hot=hot_readers)
     return leaders.unionByName(spread_join(in_the_way, runners_up, [BOOK], hot=hot_books).drop(BOOK))

@@ -16,7 +16,7 @@ from reviewlake.models.ratings import ratings_from_text
 from reviewlake.models.recommend import neighbouring_books, reading_history, recommend_books
 from reviewlake.session import settings
 from tests.samples import FEED_START, Book, Review, messy_tables, reviews_of, write_tables
-from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql, table
+from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql, shuffled, table
 
 CATALOG = {"books": [Book("b1", "Title", "eng", "a1", ["a1"])], "authors": [("a1", "Ada Reed")]}
 MANY_WORDS = ["".join(letters) for letters in product("abcdefg", repeat=4)][:2400]
@@ -182,6 +182,13 @@ def test_recommendations_are_the_best_of_all_unread_books(spark):
     assert_rows(recommend_books(timed_shelves(spark, shelves)).drop("book_id"), expected)
 
 
+def test_candidates_that_cannot_make_the_list_are_not_shuffled(spark):
+    chance, readers, books = random.Random(13), 200, 30
+    shelves = [chance.sample(range(200), books) for _ in range(readers)]
+    rows = shuffled(recommend_books(timed_shelves(spark, shelves)), "shuffleRecordsWritten")
+    assert rows < readers * books * 10
+
+
 def test_segments_are_tight(spark, sample):
     readers = jobs.segment_reviewers(spark, sample)
     expected = run_sql("SELECT user_id, review_count, avg_rating, avg_words FROM ${reviewer_features}", sample)
