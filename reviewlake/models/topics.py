@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.text import bare_words
 from reviewlake.operators.reporting import with_default_language
-from reviewlake.operators.skew import attach, spread_join
+from reviewlake.operators.skew import attach, rows_per_split, spread_join
 from reviewlake.schemas import record
 from reviewlake.scratch import materialize
+from reviewlake.session import shuffle_partitions
 from reviewlake.sizing import partitions_for
 
 # Clustering is measured as if a word had also met itself this often purely by chance, so that rare words show little.
@@ -26,6 +27,11 @@ _TRUST_BOOKS = 3
 # The weight of a word that does not cluster at all. It decides only for books that have no better words.
 _LEAST_WEIGHT = 0.01
 
+# Counting its words takes much longer than joining a review, so a bestseller is cut finer than for a join.
+_PIECES_PER_SPLIT = 10
+
+_BOOK = ["book_id", "title", "language", "num_reviews_per_book"]
+
 _LABEL_WORDS = 8
 _TRAINING_STEPS = 20
 
@@ -37,14 +43,8 @@ def book_topics(features: DataFrame, topics: int = 16, width: int = 2**14, seed:
     of fixed ``width``, and every step of the training draws on all books. A book whose reviews have no word at all has
     a single row with a null topic.
     """
-    books = ["book_id", "title", "language", "num_reviews_per_book"]
-    uses = materialize(
-        with_default_language(features)
-        .select(*books, F.explode_outer(F.array_distinct(bare_words("review_text"))).alias("word"))
-        .groupBy(*books, "word")
-        .agg(F.count("*").alias("reviews"))
-    )
-    catalog = uses.select(books).distinct()
+    uses = word_uses(with_default_language(features))
+    catalog = uses.where(F.col("word").isNull()).select(_BOOK)
     words = materialize(_weighted_words(uses, catalog).withColumn("slot", F.pmod(F.hash("word"), width)))
     # One row per slot, so the model's width bounds what is fetched here.
     names = dict(words.groupBy("slot").agg(F.max(F.struct("mass", "word"))["word"]).collect())
@@ -56,6 +56,29 @@ def book_topics(features: DataFrame, topics: int = 16, width: int = 2**14, seed:
     return described.select("book_id", "title", review_count, F.inline_outer("mix"))
 
 
+def word_uses(features: DataFrame) -> DataFrame:
+    """How many ``reviews`` of each book use each ``word``. A null word stands for the book, and alone has its title.
+
+    The reviews are brought together before they are split, so that their words need no shuffle. Only a bestseller's
+    are counted in several pieces and added up afterwards.
+    """
+    spark, word = features.sparkSession, F.col("word")
+    pieces = F.greatest(F.ceil(F.col("num_reviews_per_book") * _PIECES_PER_SPLIT / rows_per_split(spark)), F.lit(1))
+    words = F.array_append(F.array_distinct(bare_words("review_text")), F.lit(None))
+    counted = materialize(
+        features.select(*_BOOK, "review_text", F.pmod(F.hash("review_id"), pieces).alias("piece"))
+        .repartition(shuffle_partitions(spark), "book_id", "piece")
+        .sortWithinPartitions("book_id")
+        .select(*_BOOK, "piece", F.explode_outer(words).alias("word"))
+        .withColumn("title", F.when(word.isNull(), F.col("title")))
+        .groupBy(*_BOOK, "piece", word)
+        .agg(F.count("*").alias("reviews"))
+        .drop("piece")
+    )
+    added_up = counted.where(pieces > 1).groupBy(*_BOOK, word).agg(F.sum("reviews").alias("reviews"))
+    return counted.where(pieces == 1).unionByName(materialize(added_up))
+
+
 def _weighted_words(uses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every ``word`` with its ``weight``, and as its ``mass`` that weight times the books that it occurs in.
 

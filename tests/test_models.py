@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from reviewlake.models import jobs
 from reviewlake.models.ratings import ratings_from_text
 from reviewlake.models.recommend import neighbouring_books, reading_history, recommend_books
+from reviewlake.models.topics import word_uses
+from reviewlake.operators.skew import ROWS_PER_SPLIT_SETTING
 from reviewlake.session import settings
 from tests.samples import FEED_START, Book, Review, messy_tables, reviews_of, write_tables
-from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql, shuffled, table
+from tests.support import AS_IF_HUGE, assert_rows, data_dir, rows_of, run_sql, shuffled, shuffles_of_writes, table
 
 CATALOG = {"books": [Book("b1", "Title", "eng", "a1", ["a1"])], "authors": [("a1", "Ada Reed")]}
 MANY_WORDS = ["".join(letters) for letters in product("abcdefg", repeat=4)][:2400]
@@ -234,6 +236,18 @@ def test_topics_recover_planted_themes_without_filler_words_or_names(spark, tmp_
         assert set(words.split(", ")) <= set(themes[int(book) % 4])
 
 
+def test_words_are_counted_without_a_shuffle_except_for_a_bestseller(spark):
+    rows = [(f"r{n}", "best", "Best", "eng", 40, "good good read") for n in range(40)]
+    rows += [("long", "rare", "Rare", "eng", 1, " ".join(MANY_WORDS))]
+    book = "book_id string, title string, language string, num_reviews_per_book bigint"
+    with settings(spark, {ROWS_PER_SPLIT_SETTING: 100}), shuffles_of_writes("shuffleRecordsWritten") as moved:
+        uses = word_uses(table(spark, rows, f"review_id string, {book}, review_text string"))
+    expected = [("best", word, 40) for word in (None, "good", "read")]
+    expected += [("rare", word, 1) for word in (None, *MANY_WORDS)]
+    assert_rows(uses.select("book_id", "word", "reviews"), expected)
+    assert sum(moved) < 100
+
+
 def test_every_book_with_a_word_gets_all_topics_however_many_words_tell(spark, tmp_path):
     texts = [" ".join(MANY_WORDS[book % 12 :: 12]) for book in range(60)] + ["unrepeated"]
     reviews = [Review(f"{book}-{n}", str(book), review_text=text) for book, text in enumerate(texts) for n in range(3)]
